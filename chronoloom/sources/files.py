@@ -1,0 +1,22 @@
+"""The few file system calls that the library needs, made through Hadoop so that any store Spark reads will do."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """Return the Hadoop file system that holds `path`, and the path as that file system wants it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def escape_glob(path: str) -> str:
+    """Protect the characters that Spark's readers would take for wildcards."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Return the names of the folders directly under `parent` that a Spark write has completed, in order."""
+    file_system, pattern = hadoop_path(spark, f"{escape_glob(parent)}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])

@@ -1,0 +1,66 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chronoloom.sources.files import escape_glob, hadoop_path
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder that all executors reach. Only a single-machine session may go without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="chronoloom-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the shared one. It lasts until the enclosing `scratch_scope` or the application ends."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    made = _made_in_scope.get()
+    if made is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the work folders made inside the block when it ends, so that a long-lived job does not pile them up."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage.
+
+    Parquet is used rather than a row checkpoint because later steps then read only the columns they need,
+    and the planner sees the true size when it chooses a join.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark, "step")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
