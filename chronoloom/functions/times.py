@@ -41,6 +41,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (column(end) - column(start)).cast("decimal(18,6)")
 
 
+def whole_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Seconds from `start` to `end`, rounded down."""
+    return F.floor(seconds_between(start, end)).cast("long")
+
+
 def epoch_seconds(time: ColumnOrName) -> Column:
     return seconds_between(instant(EPOCH), time)
 

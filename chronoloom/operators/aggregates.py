@@ -1,11 +1,14 @@
 """Aggregations that are reduced before the shuffle, so that a group of any size costs little."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoloom.functions import ColumnOrName, column
+from chronoloom.functions.sketches import sketch_lane
+from chronoloom.operators.joins import lookup
 from chronoloom.operators.ordered import OrderedGroups, group_sum, running_sum
 from chronoloom.sources.scratch import materialize
 
@@ -19,6 +22,23 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     return best.select(*(name if name in keys else f"_best.{name}" for name in rows.columns))
 
 
+def top_with_ties(rows: DataFrame, keys: Sequence[str], score: str, places: int, name: str) -> DataFrame:
+    """Keep the rows that fewer than `places` rows of their key outscore, and add their rank as `name`.
+
+    Ranks are worked out on each key's best distinct scores, so a tie of any size stays spread over the tasks.
+    """
+    best_first = Window.partitionBy(*keys).orderBy(F.desc(score))
+    ranks = (
+        rows.groupBy(*keys, score)
+        .agg(F.count("*").alias("_ties"))
+        .withColumn("_place", F.row_number().over(best_first))
+        .where(F.col("_place") <= places)
+        .select(*keys, score, (F.sum("_ties").over(best_first) - F.col("_ties") + 1).alias(name))
+        .where(F.col(name) <= places)
+    )
+    return lookup(rows, ranks.withColumn(name, F.col(name).cast("int")), [*keys, score], "inner", nulls_match=True)
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate of all rows, for use in an expression over any frame."""
     return rows.agg(aggregate).scalar()
@@ -44,3 +64,22 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> D
         (F.sum(F.col("value") * F.col("times")).cast("double") / F.sum("times")).alias("mean"),
         F.avg(F.when(in_the_middle, F.col("value"))).cast("double").alias("median"),
     )
+
+
+def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
+    """Values of a column that fill more than `share` of its non-null rows, found in one pass with fixed memory.
+
+    `approx_rows` is never too low, and too high by less than half the share, so no such value is missed and none
+    with under half the share is reported. `total_rows` is exact.
+    """
+    tracked = F.lit(math.ceil(10 / share))
+    combined = F.call_function("approx_top_k_combine", "sketch", tracked)
+    most_frequent = F.call_function("approx_top_k_estimate", combined, F.lit(math.ceil(2 / share)))
+    return (
+        rows.where(F.col(name).isNotNull())
+        .groupBy(sketch_lane())
+        .agg(F.call_function("approx_top_k_accumulate", name, tracked).alias("sketch"), F.count("*").alias("n_rows"))
+        .agg(most_frequent.alias("items"), F.sum("n_rows").alias("total_rows"))
+        .select(F.inline("items").alias(name, "approx_rows"), "total_rows")
+        .where(F.col("approx_rows") > share * F.col("total_rows"))
+    )

@@ -3,6 +3,7 @@
 Every pass is written to the shared folder, so a lost executor repeats one pass at most.
 """
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,16 @@ def follow_parents(links: DataFrame) -> DataFrame:
     return union_all([*ended, unfinished.select("node", "parent")]).drop("goes_on")
 
 
+def link_sharers(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """Edges (`a`, `b`) that connect the nodes sharing a value, with `n_sharers`. `rows` are distinct.
+
+    Each node is tied to the least of its group, which connects the group as all pairs would.
+    """
+    groups = rows.groupBy(*shared).agg(F.min("node").alias("b"), F.count("*").alias("n_sharers"))
+    linked = lookup(rows, groups.where(F.col("n_sharers") > 1), shared, "inner")
+    return linked.select(F.col("node").alias("a"), "b", "n_sharers")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to `nodes` (one row per `node`) their `component`, named after its least node, and `component_size`.
 
