@@ -19,6 +19,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
 def decode(code: ColumnOrName, meanings: Mapping[str, object]) -> Column:
     """The value that `meanings` gives to the code, or null for any other code."""
     code = column(code)

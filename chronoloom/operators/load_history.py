@@ -15,44 +15,51 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronoloom.functions.logic import holds
+from chronoloom.functions.logic import any_of, holds
 from chronoloom.functions.times import OPEN_TIME, instant
+from chronoloom.operators.aggregates import overall
 from chronoloom.operators.changes import DELETE, OPERATION, UPDATE, mark_tombstones
-from chronoloom.operators.joins import lookup
+from chronoloom.operators.joins import lookup, union_all
 
 RUN = "batch_dttm"
 CLOSING_GAP = timedelta(seconds=1)
 
+Match = Literal["separate", "pair"]
 
-def flag_first_sight(
-    rows: DataFrame, log: DataFrame, history: DataFrame, columns: Sequence[str], flag: str
-) -> DataFrame:
-    """Add `flag` to rows of the log: their values of `columns` occur neither in history nor in an earlier run."""
-    sightings = log.select(*columns, RUN).unionByName(history.select(*columns), allowMissingColumns=True)
-    unseen = (
-        sightings.groupBy(*columns)
-        .agg(F.min(RUN).alias("_first_run"), F.bool_or(F.col(RUN).isNull()).alias("_in_history"))
-        .where(~F.col("_in_history"))
-        .drop("_in_history")
+
+def first_sightings(log: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of `columns` that the log has and history lacks, each with the `first_run` that delivers it."""
+    return (
+        union_all([log.select(*columns, RUN), history.select(*columns)])
+        .groupBy(*columns)
+        .agg(F.min(RUN).alias("first_run"), F.bool_or(F.col(RUN).isNull()).alias("in_history"))
+        .where(~F.col("in_history"))
+        .drop("in_history")
     )
-    return lookup(rows, unseen, columns).withColumn(flag, holds(F.col(RUN) == F.col("_first_run"))).drop("_first_run")
 
 
-def stage_increment(
-    log: DataFrame, history: DataFrame, key: str = "id", match: Literal["separate", "pair"] = "separate"
-) -> DataFrame:
+def flag_first_sight(rows: DataFrame, sightings: DataFrame, flag: str) -> DataFrame:
+    """Add `flag` to log rows: the row belongs to the run in which its value is first sighted."""
+    found = lookup(rows, sightings, [name for name in sightings.columns if name != "first_run"], nulls_match=True)
+    return found.withColumn(flag, holds(F.col(RUN) == F.col("first_run"))).drop("first_run")
+
+
+def stage_increment(log: DataFrame, history: DataFrame, key: str = "id", match: Match = "separate") -> DataFrame:
     """Return the log rows that history does not hold yet, repeats included.
 
     With `match="separate"` a row counts as held if its key is known and its hash is known under any key, so equal
     content under another key can hide a real change. `match="pair"` asks for both in one row and loses nothing.
+
+    Only keys and hashes are compared over the whole log. Whole rows are read from the first run with anything new.
     """
-    if match == "pair":
-        return flag_first_sight(log, log, history, [key, "hash"], "_new").where("_new").select(log.columns)
-    if match != "separate":
+    tests = {"separate": [["hash"], [key]], "pair": [[key, "hash"]]}
+    if match not in tests:
         raise ValueError(f"match is 'separate' or 'pair', not {match!r}")
-    flagged = flag_first_sight(log, log, history, ["hash"], "_new_hash")
-    flagged = flag_first_sight(flagged, log, history, [key], "_new_key")
-    return flagged.where(F.col("_new_hash") | F.col("_new_key")).select(log.columns)
+    sightings = {f"_new_{place}": first_sightings(log, history, columns) for place, columns in enumerate(tests[match])}
+    pending = log.where(F.col(RUN) >= overall(union_all(sightings.values()), F.min("first_run")))
+    for flag, unseen in sightings.items():
+        pending = flag_first_sight(pending, unseen, flag)
+    return pending.where(any_of(map(F.col, sightings))).select(log.columns)
 
 
 def open_versions(stage: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@
 from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,11 +13,11 @@ from pyspark.sql.types import StructType
 
 from chronoloom.operators.aggregates import overall
 from chronoloom.operators.changes import OPERATION, is_delete, is_update
-from chronoloom.operators.load_history import RUN, merge_history, stage_increment
+from chronoloom.operators.load_history import RUN, Match, merge_history, stage_increment
 from chronoloom.plans.warehouse.log import HASHED_LOG, IMAGE, with_hash
 from chronoloom.plans.warehouse.marts import all_marts, history_calendar
 from chronoloom.session import side_by_side
-from chronoloom.sources.inputs import read_path
+from chronoloom.sources.inputs import read_path, spread
 from chronoloom.sources.schemas import CHANGE_LOG, DATE, FLAG, INT, TEXT, TIME, optional, required
 from chronoloom.sources.tables import Table
 
@@ -53,8 +52,6 @@ MARTS = {
     "deleted": DATED_VERSION,
 }
 
-Match = Literal["separate", "pair"]
-
 
 class Warehouse:
     """The eight tables under one location. Each load reads the stored layer below it, and can be repeated."""
@@ -75,7 +72,7 @@ class Warehouse:
 
     def load_stage(self, log: DataFrame, label: str = "") -> None:
         """Replace the stage with the log rows that history does not hold."""
-        self.stage.replace(stage_increment(with_hash(log), self.history.read(), match=self.match), label)
+        self.stage.replace(stage_increment(with_hash(spread(log)), self.history.read(), match=self.match), label)
 
     def load_history(self) -> None:
         """Close and append versions in one write. A stage is merged only once."""

@@ -12,7 +12,7 @@ from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.changes import OPERATION, is_delete, with_new_keys
 from chronoloom.operators.joins import without_keys
 from chronoloom.operators.ordered import OrderedGroups
-from chronoloom.sources.inputs import read_path, read_source
+from chronoloom.sources.inputs import read_path, read_source, spread
 from chronoloom.sources.schemas import CHANGE_LOG, PRODUCT_IMAGE, TEXT, enforce_not_null, required, required_columns
 from chronoloom.sources.tables import Table
 
@@ -53,7 +53,7 @@ def live_products(log: DataFrame) -> DataFrame:
 def ingest_changes(spark: SparkSession, changes_path: str, log_path: str) -> int:
     """Append the captured changes that the stored log lacks, with their hash, and return how many rows that was."""
     log = Table(spark, log_path, HASHED_LOG)
-    changes = with_hash(read_path(spark, changes_path, CHANGE_LOG))
+    changes = with_hash(spread(read_path(spark, changes_path, CHANGE_LOG)))
     return log.rows_of(log.append(without_keys(changes, log.read(), ["change_seq"]))).count()
 
 

@@ -10,7 +10,7 @@ from chronoloom.operators.aggregates import overall
 from chronoloom.operators.capture_history import VALID_FROM, VALID_TO
 from chronoloom.operators.changes import OPERATION, is_delete, is_insert, is_update
 from chronoloom.operators.joins import union_all
-from chronoloom.operators.load_history import RUN, flag_first_sight
+from chronoloom.operators.load_history import RUN, first_sightings, flag_first_sight
 from chronoloom.operators.load_history import stage_increment as unheld_rows
 from chronoloom.plans import RUN_TIME
 from chronoloom.plans.warehouse.continuous import ContinuousHistory
@@ -79,8 +79,8 @@ def stage_increment_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all runs stage when id and hash are matched together; `recovered` rows are lost when they are not."""
     log, history = with_hash(read_log(spark, data_dir)), no_rows(spark, HISTORY)
     staged = unheld_rows(log, history, match="pair")
-    staged = flag_first_sight(staged, log, history, ["hash"], "new_hash")
-    staged = flag_first_sight(staged, log, history, ["id"], "new_id")
+    for name in ("hash", "id"):
+        staged = flag_first_sight(staged, first_sightings(log, history, [name]), f"new_{name}")
     return staged.select(*log.columns, (~F.col("new_hash") & ~F.col("new_id")).alias("recovered"))
 
 

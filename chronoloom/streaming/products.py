@@ -10,9 +10,10 @@ from chronoloom.functions.times import hour_start
 from chronoloom.operators.aggregates import overall
 from chronoloom.operators.changes import OPERATION, diff_rows, is_delete, merge_action
 from chronoloom.operators.joins import flag_keys, lookup
+from chronoloom.operators.load_history import Match
 from chronoloom.plans.products.sequences import lead_times, orders_and_arrivals, stock_outs
 from chronoloom.plans.warehouse.continuous import ContinuousHistory
-from chronoloom.plans.warehouse.layers import Match, Warehouse
+from chronoloom.plans.warehouse.layers import Warehouse
 from chronoloom.plans.warehouse.log import CHANGE_ORDER, STATE_COLUMNS, last_changes
 from chronoloom.sources.schemas import BIGINT, CHANGE_LOG, FLAG, TIME, optional, required
 from chronoloom.sources.scratch import materialize
