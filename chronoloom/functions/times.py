@@ -18,10 +18,14 @@ OPEN_TIME = datetime(2999, 12, 31, 23, 59, 59)
 EPOCH = datetime(1970, 1, 1)
 
 
+def in_utc(value: datetime) -> datetime:
+    """The time on a UTC clock, without a zone. A value that has none is taken to be in UTC already."""
+    return value.replace(tzinfo=None) - (value.utcoffset() or timedelta())
+
+
 def instant(value: datetime) -> Column:
-    """A zone-less timestamp literal. A value with a zone is converted to UTC."""
-    in_utc = value.replace(tzinfo=None) - (value.utcoffset() or timedelta())
-    return F.lit(in_utc.isoformat(sep=" ")).cast("timestamp_ntz")
+    """A zone-less timestamp literal."""
+    return F.lit(in_utc(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_of(time: ColumnOrName) -> Column:

@@ -79,6 +79,8 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
         rows.where(F.col(name).isNotNull())
         .groupBy(sketch_lane())
         .agg(F.call_function("approx_top_k_accumulate", name, tracked).alias("sketch"), F.count("*").alias("n_rows"))
+        # Grouping by a constant gives no row for no input; Spark cannot combine zero sketches.
+        .groupBy(F.lit(name))
         .agg(most_frequent.alias("items"), F.sum("n_rows").alias("total_rows"))
         .select(F.inline("items").alias(name, "approx_rows"), "total_rows")
         .where(F.col("approx_rows") > share * F.col("total_rows"))

@@ -39,13 +39,13 @@ def follow_parents(links: DataFrame) -> DataFrame:
 
 
 def link_sharers(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
-    """Edges (`a`, `b`) that connect the nodes sharing a value, with `n_sharers`. `rows` are distinct.
+    """Edges (`a`, `b`) that connect the nodes sharing a value, with the value's number of rows as `n_rows`.
 
     Each node is tied to the least of its group, which connects the group as all pairs would.
     """
-    groups = rows.groupBy(*shared).agg(F.min("node").alias("b"), F.count("*").alias("n_sharers"))
-    linked = lookup(rows, groups.where(F.col("n_sharers") > 1), shared, "inner")
-    return linked.select(F.col("node").alias("a"), "b", "n_sharers")
+    groups = rows.groupBy(*shared).agg(F.min("node").alias("b"), F.max("node").alias("_last"), F.count("*").alias("n_rows"))
+    linked = lookup(rows, groups.where(F.col("b") < F.col("_last")), shared, "inner")
+    return linked.select(F.col("node").alias("a"), "b", "n_rows")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from chronoloom.sources.scratch import materialize
 MIN_SLICE_ROWS_SETTING = "spark.chronoloom.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
 
+_SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 16
 _SLICE = "_slice"
 
@@ -90,16 +91,12 @@ def min_after(value: ColumnOrName) -> Scan:
 
 
 def group_max(value: ColumnOrName) -> Scan:
-    return _aggregate(value, F.max, _Windows.whole, F.greatest)
-
-
-def group_min(value: ColumnOrName) -> Scan:
-    return _aggregate(value, F.min, _Windows.whole, F.least)
+    return _aggregate(value, F.max, _Windows.whole, _of_all_slices)
 
 
 def group_sum(value: ColumnOrName) -> Scan:
     """The sum of a never-null whole number or flag over the whole group."""
-    return _aggregate(column(value).cast("long"), F.sum, _Windows.whole, _add)
+    return _aggregate(column(value).cast("long"), F.sum, _Windows.whole, _of_all_slices)
 
 
 @dataclass(frozen=True)
@@ -220,9 +217,10 @@ class _Cuts:
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> _Cuts | None:
-    """Cut hot keys into slices of about half a shuffle partition, or return None if no key exceeds two slices.
+    """Cut hot keys into slices of about a quarter of a shuffle partition, or return None if no key fills two.
 
-    There are at most four cuts per shuffle partition however large the data is, so they can be broadcast.
+    The number of cuts is limited by the number of shuffle partitions, not by the data, so they can be broadcast.
+    Reaching that limit would only make some slices longer.
     """
     settings = rows.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
@@ -231,7 +229,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     rate = min(1.0, _SAMPLED_ROWS_PER_SLICE / min_slice_rows)
     sizes = rows.select(*keys).sample(rate, seed=1).groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
     total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
-    slice_rows = max(min_slice_rows, (total or 0) / (2 * partitions))
+    slice_rows = max(min_slice_rows, (total or 0) / (_SLICES_PER_PARTITION * partitions))
     if (largest or 0) <= 2 * slice_rows:
         return None
 
@@ -242,7 +240,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
         .sample(rate, seed=2)
         .withColumn("_ends_slice", place % round(slice_rows * rate) == 0)
         .where("_ends_slice")
-        .limit(4 * partitions)
+        .limit(2 * _SLICES_PER_PARTITION * partitions)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"), F.count("*").alias("_wanted"))
     )
@@ -276,3 +274,7 @@ def _aggregate(value: ColumnOrName, function: Callable, frame: Callable, merge:
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+
+
+def _of_all_slices(own_slice: Column, all_slices: Column) -> Column:
+    return F.coalesce(all_slices, own_slice)

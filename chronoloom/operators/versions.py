@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chronoloom.functions.times import OPEN_DATE
 from chronoloom.functions.validity import END, START, valid_on
 from chronoloom.operators.aggregates import greatest_per_key
-from chronoloom.operators.joins import lookup, with_keys, without_keys
+from chronoloom.operators.joins import lookup, union_all, with_keys
 
 # Which of a key's several versions counts: the one that starts last, then the one entered last.
 PRECEDENCE = [START, "processed_dttm"]
@@ -21,24 +21,33 @@ def version_on(versions: DataFrame, keys: Sequence[str], day: date) -> DataFrame
 
 
 def upsert_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
-    """Let the last incoming row of each key and start, by `sequence`, replace all stored rows of that key and start."""
+    """Let the last incoming row of each key and start replace all stored rows of that key and start.
+
+    `sequence` is a further column of `incoming` that numbers its rows.
+    """
     identity = [*keys, START]
-    deciding = greatest_per_key(incoming, identity, [sequence]).select(stored.columns)
-    return without_keys(stored, incoming, identity, nulls_match=True).unionByName(deciding)
+    deciding = incoming.groupBy(*identity).agg(F.max(sequence).alias("_deciding"))
+    return _surviving(stored, incoming, deciding, identity, sequence).select(stored.columns)
 
 
-def rechain_versions(versions: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For the keys in `touched`, end each version at the key's next start and mark it superseded; open the last."""
+def upsert_and_rechain(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
+    """`upsert_versions`, after which each version of an incoming key ends at the key's next start.
+
+    Those versions are marked superseded, and the last one is left open. Other keys are not touched.
+    """
+    identity = [*keys, START]
     # The window sees a key's distinct start dates, not its rows.
     next_start = F.lead(START).over(Window.partitionBy(*keys).orderBy(START))
-    starts = with_keys(versions.select(*keys, START).distinct(), touched, keys)
-    ends = starts.select(
-        *keys, START, F.coalesce(next_start, F.lit(OPEN_DATE)).alias("_end"), next_start.isNotNull().alias("_superseded")
+    chains = (
+        union_all([with_keys(stored, incoming, keys), incoming])
+        .groupBy(*identity)
+        .agg(F.max(sequence).alias("_deciding"))
+        .withColumns({"_end": F.coalesce(next_start, F.lit(OPEN_DATE)), "_superseded": next_start.isNotNull()})
     )
     return (
-        lookup(versions, ends, [*keys, START])
+        _surviving(stored, incoming, chains, identity, sequence)
         .withColumns({END: F.coalesce("_end", END), "deleted_flg": F.coalesce("_superseded", "deleted_flg")})
-        .select(versions.columns)
+        .select(stored.columns)
     )
 
 
@@ -63,3 +72,11 @@ def attribute_changes(versions: DataFrame, keys: Sequence[str], attributes: Sequ
         .select(*keys, START, F.inline(F.array(*compared)), "user_nm", "processed_dttm")
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
+
+
+def _surviving(
+    stored: DataFrame, incoming: DataFrame, deciding: DataFrame, identity: Sequence[str], sequence: str
+) -> DataFrame:
+    """A stored row has no sequence number, so it survives exactly where no incoming row decides."""
+    rows = lookup(union_all([stored, incoming]), deciding, identity, nulls_match=True)
+    return rows.where(F.col(sequence).eqNullSafe(F.col("_deciding")))

@@ -1,6 +1,6 @@
 """The account model's stored tables: parties, accounts, the links between them, and four dictionaries."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronoloom.operators.joins import without_keys
-from chronoloom.operators.versions import rechain_versions, upsert_versions, version_on
+from chronoloom.operators.versions import upsert_and_rechain, upsert_versions, version_on
 from chronoloom.session import side_by_side
 from chronoloom.sources.delimited import JUDGED_LINES, is_accepted, judge_lines, typed_rows
-from chronoloom.sources.inputs import read_source, source_path
+from chronoloom.sources.inputs import read_dictionary_csv, read_source, source_path
 from chronoloom.sources.schemas import ACCOUNT_MODEL, BUSINESS_KEYS
 from chronoloom.sources.scratch import materialize
 from chronoloom.sources.tables import Commit, Table
@@ -93,12 +93,16 @@ class AccountModel:
         table.replace(upsert_versions(table.read(), incoming, keys or BUSINESS_KEYS[name], "line_id"))
         return counts
 
+    def import_dictionary(self, csv_path: str, name: str, user: str, at: datetime) -> int:
+        """Replace a dictionary with the content of CSV files, recorded as entered by `user`; return its rows."""
+        table = self.tables[name]
+        return table.rows_of(table.replace(read_dictionary_csv(self.spark, csv_path, table.schema, user, at))).count()
+
     def merge_account_versions(self, lines: DataFrame) -> dict[str, int]:
         """Merge new and backdated account versions in, and close the versions that they supersede."""
         table = self.tables[ACCOUNTS_TABLE]
         incoming, counts = self._screen(lines, ACCOUNTS_TABLE, table.schema)
-        merged = upsert_versions(table.read(), incoming, [ACCOUNT], "line_id")
-        table.replace(rechain_versions(merged, incoming, [ACCOUNT]))
+        table.replace(upsert_and_rechain(table.read(), incoming, [ACCOUNT], "line_id"))
         return counts
 
     def _screen(self, lines: DataFrame, name: str, schema: StructType) -> tuple[DataFrame, dict[str, int]]:

@@ -4,9 +4,12 @@ A clue is a value that records of one person tend to have in common: a form of t
 contact or the day the person became a customer. Matching joins on clues and never compares records pairwise.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronoloom.functions.logic import all_of
 from chronoloom.functions.text import canonical_phone, is_placeholder, name_words
 from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.joins import lookup
@@ -14,49 +17,62 @@ from chronoloom.operators.versions import PRECEDENCE
 from chronoloom.plans.phones.contacts import PARTY
 from chronoloom.sources.scratch import materialize
 
+CLUE = ["clue", "value"]
+
 # Names run surname, given name, patronymic. A typo, initials or a new surname leave one of the shorter forms intact.
-NAME_FORMS = ["name", "initials", "given_names"]
-RECORD_CLUES = [*NAME_FORMS, *(f"{form}_opened" for form in NAME_FORMS)]
-CONTACT_CLUES = ["contact", "contact_opened", *(f"{form}_contact" for form in NAME_FORMS)]
-CLUES = [*RECORD_CLUES, *CONTACT_CLUES]
+_NAME_FORMS = ["name", "initials", "given_names"]
 
+# Each kind of clue, with the parts that must all agree.
+CLUES = {
+    **{part: [part] for part in [*_NAME_FORMS, "contact"]},
+    **{f"{part}_opened": [part, "opened"] for part in [*_NAME_FORMS, "contact"]},
+    **{f"{form}_contact": [form, "contact"] for form in _NAME_FORMS},
+}
 
-def party_clues(parties: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The distinct `(counterparty_rk, clue, value)` of all versions, stored.
 
-    Contacts are combined only with a party's latest name, so clues grow with the rows and not with their product.
-    """
+def name_forms(parties: DataFrame) -> DataFrame:
+    """Store each party version with the hashed forms of its name, which are null if it has none."""
     words = F.col("words")
     given_names = F.slice(words, 2, F.array_size(words))
-    records = (
-        parties.withColumn("words", name_words("counterparty_name"))
-        .where(F.array_size(words) > 0)
-        .select(
+    initials = F.transform(given_names, lambda word: F.left(word, F.lit(1)))
+    return materialize(
+        parties.withColumn("words", name_words("counterparty_name")).select(
             PARTY,
             *PRECEDENCE,
-            F.array_join(words, "").alias("name"),
-            F.concat_ws(" ", words[0], F.transform(given_names, lambda word: F.left(word, F.lit(1)))).alias("initials"),
-            F.when(F.array_size(words) > 2, F.array_join(given_names, "")).alias("given_names"),
-            F.col("counterparty_open_date").cast("string").alias("opened"),
+            F.when(F.array_size(words) > 0, F.xxhash64(F.array_join(words, ""))).alias("name"),
+            F.when(F.array_size(words) > 1, F.xxhash64(words[0], initials)).alias("initials"),
+            F.when(F.array_size(words) > 2, F.xxhash64(given_names)).alias("given_names"),
+            F.col("counterparty_open_date").alias("opened"),
         )
     )
-    records = materialize(records)
-    reachable = contacts.select(PARTY, "contact_desc").distinct().select(PARTY, _contact_value().alias("contact"))
-    with_names = lookup(reachable.dropna(), greatest_per_key(records, [PARTY], PRECEDENCE), [PARTY])
-    return materialize(_spread(records, RECORD_CLUES).unionByName(_spread(with_names, CONTACT_CLUES)).distinct())
+
+
+def party_clues(records: DataFrame, contacts: DataFrame, kinds: Sequence[str] = tuple(CLUES)) -> DataFrame:
+    """The `clue` and hashed `value` pairs of the parties in `records` (from `name_forms`), possibly repeated.
+
+    Contacts are combined only with a party's latest name, so clues grow with the rows and not with their product.
+    """
+    latest = greatest_per_key(records, [PARTY], [F.col("name").isNotNull(), *PRECEDENCE])
+    reachable = lookup(contacts.select(PARTY, "contact_desc").distinct(), latest, [PARTY], "inner")
+    reachable = reachable.withColumn("contact", _contact_value())
+    of_records = _one_row_per_clue(records, [kind for kind in kinds if "contact" not in CLUES[kind]])
+    return of_records.unionByName(_one_row_per_clue(reachable, [kind for kind in kinds if "contact" in CLUES[kind]]))
+
+
+def sole_holders(clues: DataFrame, holder: str) -> DataFrame:
+    """The clues that only one value of the column `holder` has, each with that value."""
+    holders = clues.groupBy(*CLUE).agg(F.min(holder).alias(holder), (F.min(holder) == F.max(holder)).alias("is_sole"))
+    return holders.where("is_sole").drop("is_sole")
 
 
 def _contact_value() -> Column:
     phone, text = canonical_phone("contact_desc"), F.lower(F.trim("contact_desc"))
-    return F.when(text.contains("@"), text).when(~is_placeholder(phone), phone)
-
+    return F.when(F.col("contact_desc").contains("@"), text).when(~is_placeholder(phone), phone)
 
-def _spread(rows: DataFrame, clues: list[str]) -> DataFrame:
-    """One row per clue whose parts are all known."""
 
-    def entry(clue: str) -> Column:
-        first, _, second = clue.rpartition("_")
-        value = F.col(clue) if clue in rows.columns else F.concat(first, F.lit("|"), second)
-        return F.struct(F.lit(clue).alias("clue"), value.alias("value"))
+def _one_row_per_clue(rows: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    def entry(kind: str) -> Column:
+        is_complete = all_of(F.col(part).isNotNull() for part in CLUES[kind])
+        return F.struct(F.lit(kind).alias("clue"), F.when(is_complete, F.xxhash64(*CLUES[kind])).alias("value"))
 
-    return rows.select(PARTY, F.inline(F.array(*map(entry, clues)))).where(F.col("value").isNotNull())
+    return rows.select(PARTY, F.inline(F.array(*map(entry, kinds)))).where(F.col("value").isNotNull())

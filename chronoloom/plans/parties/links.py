@@ -53,5 +53,5 @@ def households(contacts: DataFrame, bridge: DataFrame, day: date) -> DataFrame:
     private = contacts.where(valid_on(day) & ~has_type("MobileWorkNumber"))
     held = materialize(held_phones(private, bridge, day).select(F.col(CUSTOMER).alias("node"), "phone_num").distinct())
     edges = link_sharers(held.where(F.col("phone_num").rlike("[0-9]")), ["phone_num"])
-    homes = connected_components(held.select("node").distinct(), edges.where(F.col("n_sharers") <= MAX_PHONE_SHARERS))
+    homes = connected_components(held.select("node").distinct(), edges.where(F.col("n_rows") <= MAX_PHONE_SHARERS))
     return homes.toDF(CUSTOMER, "household_rk", "household_size")

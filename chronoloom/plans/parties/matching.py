@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoloom.functions.validity import START
 from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.classifier import Classifier
 from chronoloom.operators.joins import flag_keys, lookup, with_keys, without_keys
-from chronoloom.plans.parties.clues import CLUES, party_clues
+from chronoloom.plans.parties.clues import CLUE, CLUES, name_forms, party_clues, sole_holders
 from chronoloom.plans.phones.contacts import MASTER, PARTY, PartyData
 from chronoloom.plans.phones.rules import from_local_system, from_master_system
 from chronoloom.sources.scratch import materialize
@@ -17,21 +17,21 @@ from chronoloom.sources.scratch import materialize
 MIN_CONFIDENCE = 0.5
 
 
-def candidate_masters(clues: DataFrame, locals_: DataFrame, masters: DataFrame) -> DataFrame:
+def candidate_masters(data: PartyData) -> DataFrame:
     """Pair each local with the masters that its clues identify, flagging the kinds of clue that do.
 
     A clue identifies a master if no other master has it. A common name or a shared phone therefore identifies
     nobody on its own, and the combined clues decide among its bearers. `lead` is how many kinds of clue the
     candidate has over all the local's other candidates together.
     """
-    identifying = (
-        with_keys(clues, masters, [PARTY])
-        .groupBy("clue", "value")
-        .agg(F.min(PARTY).alias(MASTER), F.count("*").alias("n_masters"))
-        .where(F.col("n_masters") == 1)
-    )
+    records = name_forms(data.parties)
+
+    def clues_of(role: Column) -> DataFrame:
+        return party_clues(with_keys(records, data.parties.where(role), [PARTY]), data.contacts)
+
+    identifying = sole_holders(clues_of(from_master_system()), PARTY).withColumnRenamed(PARTY, MASTER)
     candidates = materialize(
-        lookup(with_keys(clues, locals_, [PARTY]), identifying, ["clue", "value"], "inner")
+        lookup(clues_of(from_local_system()), identifying, CLUE, "inner")
         .where(F.col(PARTY) != F.col(MASTER))
         .groupBy(PARTY, MASTER)
         .agg(*(F.bool_or(F.col("clue") == clue).alias(clue) for clue in CLUES))
@@ -45,7 +45,7 @@ def proposed_masters(data: PartyData, train_before: date) -> DataFrame:
     """Learn from the bridge rows that start before a day, and propose a master for each local without such a row."""
     known = data.bridge.where(F.col(START) < train_before)
     locals_ = data.parties.where(from_local_system()).select(PARTY).distinct()
-    candidates = candidate_masters(party_clues(data.parties, data.contacts), locals_, data.parties.where(from_master_system()))
+    candidates = candidate_masters(data)
 
     examples = flag_keys(with_keys(candidates, known.dropna(subset=[MASTER]), [PARTY]), known, [PARTY, MASTER], "is_linked")
     features = {**{clue: clue for clue in CLUES}, "lead": F.signum("lead")}

@@ -8,53 +8,57 @@ from pyspark.sql import functions as F
 from chronoloom.functions.logic import holds
 from chronoloom.functions.times import OPEN_DATE
 from chronoloom.functions.validity import END, START, valid_on
+from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.graph import connected_components, link_sharers
-from chronoloom.operators.joins import lookup, union_all, without_keys
-from chronoloom.plans.parties.clues import party_clues
+from chronoloom.operators.joins import flag_keys, lookup, union_all, with_keys, without_keys
+from chronoloom.plans.parties.clues import CLUE, name_forms, party_clues, sole_holders
 from chronoloom.plans.phones.contacts import CUSTOMER, MASTER, PARTY, PartyData, current_links
 from chronoloom.plans.phones.rules import MASTER_SOURCE, from_master_system
 from chronoloom.sources.scratch import materialize
 from chronoloom.sources.tables import publish
 
-# Clues that two different people practically never share. Relatives share contacts, and namesakes names, but not both.
-DECISIVE_CLUES = ["name_contact", "name_opened", "initials_contact", "initials_opened", "contact_opened"]
+# Clues that two people practically never share. Relatives share contacts and namesakes names, but not both.
+DECISIVE_CLUES = ["name_contact", "name_opened", "initials_contact", "initials_opened"]
+
+# Clues too weak to merge two masters, but enough to place a local party if only one known person has them.
+SUGGESTIVE_CLUES = ["name", "initials", "given_names_contact", "given_names_opened"]
 
 
 def cluster_persons(data: PartyData, day: date) -> DataFrame:
     """Give every party key its `person`, and say whether it `is_master` and `is_current_master`.
 
-    Keys that share a decisive clue are one person. A group of local keys that no clue ties to a master stays with
-    the master that most of them are linked to now: the bridge is overruled by evidence, not by the lack of it.
+    Keys that share a decisive clue are one person. The bridge is overruled by such evidence, not by the lack of it:
+    merged masters stay merged, and locals that nothing decisive ties to a master stay with the one they are linked
+    to. Locals without a link either go where their suggestive clues point.
     """
-    keys = data.parties.groupBy(F.col(PARTY).alias("node")).agg(
-        F.bool_or(from_master_system()).alias("is_master"),
-        F.bool_or(from_master_system() & holds(valid_on(day))).alias("is_current_master"),
+    keys = materialize(
+        data.parties.groupBy(F.col(PARTY).alias("node")).agg(
+            F.bool_or(from_master_system()).alias("is_master"),
+            F.bool_or(from_master_system() & holds(valid_on(day))).alias("is_current_master"),
+        )
     )
-    decisive = party_clues(data.parties, data.contacts).where(F.col("clue").isin(DECISIVE_CLUES))
-    edges = link_sharers(decisive.withColumnRenamed(PARTY, "node"), ["clue", "value"])
+    links = current_links(data.bridge, day)
+    masters = keys.where("is_master").select(F.col("node").alias(PARTY), F.col("node").alias(CUSTOMER))
+    merges = with_keys(with_keys(links, masters, [PARTY]), masters, [CUSTOMER]).toDF("a", "b")
+    clues = materialize(party_clues(name_forms(data.parties), data.contacts, DECISIVE_CLUES + SUGGESTIVE_CLUES))
+    is_decisive = F.col("clue").isin(DECISIVE_CLUES)
+    edges = union_all([merges, link_sharers(clues.where(is_decisive).withColumnRenamed(PARTY, "node"), CLUE)])
     groups = materialize(connected_components(keys, edges).withColumnRenamed("node", PARTY).drop("component_size"))
-
-    masters = groups.where("is_master")
-    linked = lookup(without_keys(groups, masters, ["component"]), current_links(data.bridge, day), [PARTY], "inner")
-    linked = lookup(linked, masters.select(F.col(PARTY).alias(CUSTOMER), F.col("component").alias("host")), [CUSTOMER], "inner")
-    hosts = (
-        linked.groupBy("component", "host")
-        .agg((-F.count("*")).alias("rank"))
-        .groupBy("component")
-        .agg(F.min(F.struct("rank", "host"))["host"].alias("host"))
-    )
-    return lookup(groups, hosts, ["component"]).withColumn("person", F.coalesce("host", "component")).drop("host", "component")
+    hosted = lookup(groups, _hosts_of_masterless(groups, links, clues.where(~is_decisive)), ["component"])
+    return hosted.withColumn("person", F.coalesce("host", "component")).drop("host", "component")
 
 
 def assign_master_keys(persons: DataFrame, bridge: DataFrame, day: date) -> DataFrame:
     """Give each party its person's master key, chosen so that as few links as possible change.
 
-    The key is that of a current master if the person has one, else of any master; among equals, the one that most
-    parties are linked to now, then the least.
+    The key is that of a current master if the person has one, else of any master. Among equals, one that has not
+    been merged into another is preferred, then the one that most parties are linked to, then the least.
     """
-    followers = current_links(bridge, day).groupBy(F.col(CUSTOMER).alias(PARTY)).agg(F.count("*").alias("followers"))
-    members = materialize(lookup(persons, followers, [PARTY]).fillna(0, ["followers"]))
-    claim = F.struct(~F.col("is_current_master"), ~F.col("is_master"), -F.col("followers"), PARTY)
+    links = current_links(bridge, day).where(F.col(PARTY) != F.col(CUSTOMER))
+    followers = links.groupBy(F.col(CUSTOMER).alias(PARTY)).agg(F.count("*").alias("followers"))
+    members = flag_keys(lookup(persons, followers, [PARTY]), links, [PARTY], "is_merged")
+    members = materialize(members.fillna(0, ["followers"]))
+    claim = F.struct(~F.col("is_current_master"), ~F.col("is_master"), "is_merged", -F.col("followers"), PARTY)
     chosen = members.groupBy("person").agg(F.min(claim)[PARTY].alias(MASTER))
     return lookup(members, chosen, ["person"], "inner").select(PARTY, MASTER)
 
@@ -65,13 +69,15 @@ def version_links(bridge: DataFrame, assigned: DataFrame, day: date) -> DataFram
     A current row that disagrees is 'closed' on that day, a missing link is 'opened', and all others are 'kept'.
     Rows that start after the day are left to whoever planned them.
     """
-    judged = lookup(bridge, assigned.withColumnRenamed(MASTER, "assigned_rk"), [PARTY])
-    is_wrong = valid_on(day) & F.col("assigned_rk").isNotNull() & ~F.col(MASTER).eqNullSafe(F.col("assigned_rk"))
-    old = judged.withColumns(
+    wanted = F.col("assigned_rk")
+    is_wrong = valid_on(day) & wanted.isNotNull() & ~wanted.eqNullSafe(F.col(MASTER))
+    old = lookup(bridge, assigned.withColumnRenamed(MASTER, "assigned_rk"), [PARTY]).withColumns(
         {END: F.when(is_wrong, day).otherwise(F.col(END)), "change": F.when(is_wrong, "closed").otherwise("kept")}
     )
     missing = without_keys(assigned.where(F.col(PARTY) != F.col(MASTER)), bridge.where(valid_on(day)), [PARTY, MASTER])
-    new = missing.withColumns({START: F.lit(day), END: F.lit(OPEN_DATE), "src_cd": F.lit(MASTER_SOURCE), "change": F.lit("opened")})
+    new = missing.withColumns(
+        {START: F.lit(day), END: F.lit(OPEN_DATE), "src_cd": F.lit(MASTER_SOURCE), "change": F.lit("opened")}
+    )
     return union_all([old.drop("assigned_rk"), new])
 
 
@@ -79,3 +85,18 @@ def rebuild_bridge(data: PartyData, target: str, day: date) -> DataFrame:
     """Write the rebuilt bridge to `target` and return it. Rebuilding from the result changes nothing."""
     assigned = materialize(assign_master_keys(cluster_persons(data, day), data.bridge, day))
     return publish(version_links(data.bridge, assigned, day), target)
+
+
+def _hosts_of_masterless(groups: DataFrame, links: DataFrame, hints: DataFrame) -> DataFrame:
+    """For each component without a master, the component with one that most of its links, then hints, lead to."""
+    members = materialize(flag_keys(groups, groups.where("is_master"), ["component"], "has_master"))
+    homeless = members.where(~F.col("has_master")).select(PARTY, "component")
+    hosts = members.where("has_master").select(PARTY, "is_master", F.col("component").alias("host"))
+
+    linked_hosts = hosts.where("is_master").withColumnRenamed(PARTY, CUSTOMER)
+    by_link = lookup(lookup(homeless, links, [PARTY], "inner"), linked_hosts, [CUSTOMER], "inner")
+    hinted_hosts = sole_holders(lookup(hints, hosts, [PARTY], "inner"), "host")
+    by_hint = lookup(lookup(hints, homeless, [PARTY], "inner").distinct(), hinted_hosts, CLUE, "inner")
+    votes = union_all([by_link, by_hint]).groupBy("component", "host")
+    votes = votes.agg(F.count(CUSTOMER).alias("links"), F.count("clue").alias("hints"))
+    return greatest_per_key(votes, ["component"], ["links", "hints"]).select("component", "host")

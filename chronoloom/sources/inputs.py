@@ -37,6 +37,9 @@ def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, files_per_arrival: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that appear at `path`, oldest first and each only once."""
+    if Table(spark, path, schema).exists():
+        # The file source would take the files of a write that never finishes for arrivals.
+        raise ValueError(f"{path} is a stored table; stream from the folder that its rows arrive in")
     reader = spark.readStream.schema(schema)
     if files_per_arrival:
         reader = reader.option("maxFilesPerTrigger", files_per_arrival)

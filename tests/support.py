@@ -1,19 +1,26 @@
 """Helpers that the tests share."""
 
+import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from inspect import getmembers, isfunction, signature
-from types import ModuleType
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chronoloom.operators.ordered import MIN_SLICE_ROWS_SETTING
 from chronoloom.sources.inputs import source_path
 from chronoloom.sources.schemas import SOURCE_TABLES
+from chronoloom.sources.tables import Table
 
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
@@ -31,15 +38,51 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def queries_in(module: ModuleType) -> dict:
-    """The module's own functions of `(spark, data_dir)`, by name."""
-    return {
-        name: function
-        for name, function in getmembers(module, isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
+def write_rows(path: Path | str, rows: Sequence[tuple], schema: StructType) -> str:
+    """Write rows as one Parquet file. Nulls are let through, whatever the schema requires."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema.toNullable())), path)
+    return str(path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
+    for name, rows in tables.items():
+        write_rows(source_path(str(folder), name), rows, SOURCE_TABLES[name])
+    return str(folder)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A frame of the rows. It is built through Arrow, which spares every action on it a Python worker."""
+    schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run the frame and return the plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_write_to(table_name: str) -> Iterator[None]:
+    """Make the job in the block die when it comes to write the table whose path ends so."""
+    write = Table._write
+
+    def write_or_stop(table: Table, *arguments):
+        if table.path.endswith(table_name):
+            raise Stopped("stopped on purpose")
+        return write(table, *arguments)
+
+    with patch.object(Table, "_write", write_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
 
 
 def database(folder: str) -> duckdb.DuckDBPyConnection:
@@ -98,4 +141,4 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
 
 def tiny_slices(spark: SparkSession):
     """Treat keys of a few rows as hot, so that small inputs take the path that large skewed ones do."""
-    return settings(spark, {MIN_SLICE_ROWS_SETTING: 2, "spark.sql.shuffle.partitions": 32})
+    return settings(spark, {MIN_SLICE_ROWS_SETTING: 2})
