@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from inspect import getdoc, signature
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from chronoloom.catalog import all_queries
 from chronoloom.functions.times import in_utc
@@ -24,7 +25,7 @@ from chronoloom.plans.warehouse.source_table import capture_extract_changes, ref
 from chronoloom.session import build_session
 from chronoloom.sources.inputs import read_path
 from chronoloom.sources.schemas import ACCOUNT_MODEL, LANDING_LINES
-from chronoloom.sources.tables import publish
+from chronoloom.sources.tables import Table, publish
 from chronoloom.streaming import accounts, contacts, products
 from chronoloom.streaming.job import StreamJob
 
@@ -32,6 +33,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder with one <table>.parquet per source table"},
     "--location": {"required": True, "help": "folder of the job's tables"},
     "--target": {"required": True, "help": "table to write"},
+    "--table": {"required": True, "help": "a stored table"},
     "--log": {"required": True, "help": "the change log"},
     "--changes": {"required": True, "help": "captured changes to store"},
     "--extracts": {"required": True, "help": "full extracts of the product table"},
@@ -110,6 +112,7 @@ def _parser() -> ArgumentParser:
     command(_stream_contacts, *_STREAM_OPTIONS, "--data", "--run-time")
     command(_stream_phone_history, *_STREAM_OPTIONS, "--data", "--run-time")
     command(_stream_accounts, *_STREAM_OPTIONS)
+    command(_superseded, "--table")
     return parser
 
 
@@ -237,6 +240,11 @@ def _stream_accounts(spark: SparkSession, options: Namespace) -> dict:
     return _follow(accounts.AccountIngest(spark, options.location), options)
 
 
+def _superseded(spark: SparkSession, options: Namespace) -> dict:
+    """List the folders of a table that can be archived."""
+    return {"folders": Table(spark, options.table, StructType()).superseded_folders()}
+
+
 def _follow(job: StreamJob, options: Namespace) -> dict:
     job.start(options.source, options.checkpoint, options.every).awaitTermination()
     return {"rows": job.result().count()}

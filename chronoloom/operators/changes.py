@@ -35,9 +35,8 @@ def merge_action(deleted: Column) -> Column:
 
 def mark_tombstones(changes: DataFrame, deleted_at: ColumnOrName) -> DataFrame:
     """Add `deleted_flg` ('Y' or 'N') and, for a delete, `deleted_dttm`."""
-    return changes.withColumns(
-        {"deleted_flg": F.when(is_delete(), "Y").otherwise("N"), "deleted_dttm": F.when(is_delete(), column(deleted_at))}
-    )
+    flag, time = F.when(is_delete(), "Y").otherwise("N"), F.when(is_delete(), column(deleted_at))
+    return changes.withColumns({"deleted_flg": flag, "deleted_dttm": time})
 
 
 def pair_states(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,7 +40,7 @@ def period_faults(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     `covered_until` is how far the earlier sound periods reach.
     """
-    periods = OrderedGroups.of(rows.select(*keys, START, END).dropna(subset=[START, END]), keys, [START, END], distinct=True)
+    dated = rows.select(*keys, START, END).dropna(subset=[START, END])
     start, end, covered_until = F.col(START), F.col(END), F.col("covered_until")
     rule = (
         F.when(end < start, "inverted")
@@ -49,7 +49,9 @@ def period_faults(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .when(start > covered_until, "gap")
     )
     return (
-        periods.scan(covered_until=max_before(F.when(covers_a_day(), end)))
-        .rows.select(*keys, START, END, rule.alias("rule"), F.when(covers_a_day(), covered_until).alias("covered_until"))
+        OrderedGroups.of(dated, keys, [START, END], distinct=True)
+        .scan(covered_until=max_before(F.when(covers_a_day(), end)))
+        .with_columns(rule=rule, covered_until=F.when(covers_a_day(), covered_until))
+        .rows.select(*keys, START, END, "rule", "covered_until")
         .where(F.col("rule").isNotNull())
     )

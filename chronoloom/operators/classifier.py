@@ -40,7 +40,8 @@ class Classifier:
         total, positive = (value or 0 for value in cells.agg(F.sum("weight"), F.sum(F.expr("weight * label"))).first())
         model = None
         if 0 < positive < total:
-            learner = LogisticRegression(weightCol="weight", regParam=shrinkage / total, standardization=False, tol=1e-5)
+            penalty = shrinkage / total
+            learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
             model = learner.fit(_hasher(features).transform(cells))
         return cls(features, (positive + 1) / (total + 2), model)
 

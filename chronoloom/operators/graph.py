@@ -32,9 +32,8 @@ def follow_parents(links: DataFrame) -> DataFrame:
             F.col("node").alias("root"), F.struct("root", "hops", "goes_on").alias("onward")
         )
         hops = (F.col("hops") + F.col("onward.hops")).alias("hops")
-        paths = materialize(
-            lookup(unfinished, onward, ["root"], "inner").select("node", "parent", "onward.root", hops, "onward.goes_on")
-        )
+        extended = lookup(unfinished, onward, ["root"], "inner")
+        paths = materialize(extended.select("node", "parent", "onward.root", hops, "onward.goes_on"))
     return union_all([*ended, unfinished.select("node", "parent")]).drop("goes_on")
 
 
@@ -43,8 +42,10 @@ def link_sharers(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
 
     Each node is tied to the least of its group, which connects the group as all pairs would.
     """
-    groups = rows.groupBy(*shared).agg(F.min("node").alias("b"), F.max("node").alias("_last"), F.count("*").alias("n_rows"))
-    linked = lookup(rows, groups.where(F.col("b") < F.col("_last")), shared, "inner")
+    groups = rows.groupBy(*shared).agg(
+        F.min("node").alias("b"), F.count("*").alias("n_rows"), (F.min("node") < F.max("node")).alias("_is_shared")
+    )
+    linked = lookup(rows, groups.where("_is_shared"), shared, "inner")
     return linked.select(F.col("node").alias("a"), "b", "n_rows")
 
 

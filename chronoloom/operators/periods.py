@@ -7,7 +7,6 @@ grouping and equi-joins on nodes do the rest.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +18,6 @@ from chronoloom.operators.joins import lookup
 from chronoloom.operators.search import count_up_to
 from chronoloom.sources.scratch import materialize
 
-CALENDAR_DAYS = date.max.toordinal()
-
 
 def merge_periods(rows: DataFrame, keys: Sequence[str], *measures: Column, detail: Sequence[str] = ()) -> DataFrame:
     """Merge each key's touching and overlapping periods into the longest unbroken ones.
@@ -78,10 +75,12 @@ def value_on_day(
     The timeline's periods must not overlap within a key, which leaves it at most one period per calendar day.
     """
     periods = timeline.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(START, END, value))).alias("_periods"))
-    rows = lookup(rows, periods.withColumn("_starts", F.col("_periods")[START]), keys)
+    periods = materialize(periods.withColumn("_starts", F.col("_periods")[START]))
+    longest = periods.agg(F.max(F.array_size("_starts"))).first()[0] or 0
+    rows = lookup(rows, periods, keys)
     for name, day in days.items():
         latest_begun = F.get("_periods", F.col(name) - 1)
-        rows = count_up_to(rows, name, "_starts", day, CALENDAR_DAYS)
+        rows = count_up_to(rows, name, "_starts", day, longest)
         rows = rows.withColumn(name, F.when(latest_begun[END] > column(day), latest_begun[value]))
     return rows.drop("_periods", "_starts")
 

@@ -32,15 +32,19 @@ def close_pairs(texts: DataFrame, crowded_above: int = 64) -> DataFrame:
     """
     # A text stands as the shorter of a pair under its own length, and as the longer under up to two less.
     roles = [(False, 0), *((True, extra) for extra in range(MAX_EDITS + 1))]
-    entries = texts.select("text", F.inline(_constants(roles, "longer", "extra"))).where(F.length("text") >= F.col("extra"))
-    entries = entries.withColumns({"rest": F.col("text"), "bucket": F.length("text") - F.col("extra")})
+    entries = (
+        texts.select("text", F.inline(_constants(roles, "longer", "extra")))
+        .withColumns({"rest": F.col("text"), "bucket": F.length("text") - F.col("extra")})
+        .where(F.col("bucket") >= 0)
+    )
+    smaller_side = F.least(F.count_if("longer"), F.count_if(~F.col("longer")))
 
     found = []
     while True:
         entries = _split_buckets(entries)
         crowded = materialize(
             entries.groupBy("bucket")
-            .agg(F.least(F.count_if("longer"), F.count_if(~F.col("longer"))).alias("rows"), F.min(_size()).alias("size"))
+            .agg(smaller_side.alias("rows"), F.min(_size()).alias("size"))
             .where((F.col("rows") > crowded_above) & (F.col("size") > MAX_EDITS))
             .select("bucket")
         )

@@ -47,7 +47,7 @@ class AccountModel:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.tables = {name: Table(spark, source_path(location, name), schema) for name, schema in ACCOUNT_MODEL.items()}
+        self.tables = {name: Table(spark, source_path(location, name), ACCOUNT_MODEL[name]) for name in ACCOUNT_MODEL}
         self.receipts = Table(spark, f"{location}/receipts", JUDGED_LINES)
         self.quarantine = Table(spark, f"{location}/quarantine", JUDGED_LINES)
 
@@ -124,5 +124,5 @@ class AccountModel:
         return side_by_side(self.spark, {name: partial(fill, name) for name in self.tables})
 
     def _set_aside(self, judged: DataFrame) -> None:
-        refused = judged.where(~is_accepted())
-        self.quarantine.append(without_keys(refused, self.quarantine.read(), ["line_id", "line_text"], nulls_match=True))
+        refused, known = judged.where(~is_accepted()), self.quarantine.read()
+        self.quarantine.append(without_keys(refused, known, ["line_id", "line_text"], nulls_match=True))

@@ -85,7 +85,10 @@ def month_end_stock(accounts: DataFrame, day: date) -> DataFrame:
     months = accounts.where(is_open()).select(
         ACCOUNT, *group, F.trunc(START, "month").alias(START), F.least(F.trunc(END, "month"), this_month).alias(END)
     )
-    moves = F.array(*(F.struct(F.col(edge).alias("month"), F.lit(step).alias("move")) for edge, step in [(START, 1), (END, -1)]))
+    moves = F.array(
+        F.struct(F.col(START).alias("month"), F.lit(1).alias("move")),
+        F.struct(F.col(END).alias("month"), F.lit(-1).alias("move")),
+    )
     by_month = Window.partitionBy(*group).orderBy("month")
     return (
         merge_periods(months, [ACCOUNT, *group])

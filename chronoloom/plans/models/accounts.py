@@ -48,6 +48,6 @@ def predicted_closures(accounts: DataFrame, cut_off: date) -> DataFrame:
         "status": STATUS,
         "age_in_group": crossed(balance_group, magnitude(F.floor(F.col("age_days") / 183))),
     }
-    past = open_at_cut_offs(accounts, cut_off, _TRAINING_YEARS_BACK)
-    scored = Classifier.fit(past, features, "closed", shrinkage=5).score(open_at_cut_offs(accounts, cut_off, [0]), "p_close")
+    past, present = (open_at_cut_offs(accounts, cut_off, years) for years in (_TRAINING_YEARS_BACK, [0]))
+    scored = Classifier.fit(past, features, "closed", shrinkage=5).score(present, "p_close")
     return scored.select(ACCOUNT, "balance_cd", "closed", "p_close")

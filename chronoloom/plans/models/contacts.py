@@ -38,5 +38,5 @@ def predicted_quality(contacts: DataFrame, train_before: date) -> DataFrame:
         "type": "contact_type_cd",
         "spelling": spelling_class(),
     }
-    others = labelled.where(~trains).select(PARTY, _VALUE, "contact_type_cd", "src_cd", "trust_system_flg", START, "is_good")
-    return Classifier.fit(labelled.where(trains), features, "is_good").score(others, "p_good")
+    scored = Classifier.fit(labelled.where(trains), features, "is_good").score(labelled.where(~trains), "p_good")
+    return scored.select(PARTY, _VALUE, "contact_type_cd", "src_cd", "trust_system_flg", START, "is_good", "p_good")

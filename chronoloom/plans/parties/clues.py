@@ -13,7 +13,6 @@ from chronoloom.functions.logic import all_of
 from chronoloom.functions.text import canonical_phone, is_placeholder, name_words
 from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.joins import lookup
-from chronoloom.operators.versions import PRECEDENCE
 from chronoloom.plans.phones.contacts import PARTY
 from chronoloom.sources.scratch import materialize
 
@@ -31,18 +30,21 @@ CLUES = {
 
 
 def name_forms(parties: DataFrame) -> DataFrame:
-    """Store each party version with the hashed forms of its name, which are null if it has none."""
+    """Store each party's distinct names and opening dates, with the hashed forms of the name (null without one)."""
     words = F.col("words")
     given_names = F.slice(words, 2, F.array_size(words))
     initials = F.transform(given_names, lambda word: F.left(word, F.lit(1)))
     return materialize(
-        parties.withColumn("words", name_words("counterparty_name")).select(
+        parties.groupBy(PARTY, "counterparty_name", F.col("counterparty_open_date").alias("opened"))
+        .agg(F.max("processed_dttm").alias("entered"))
+        .withColumn("words", name_words("counterparty_name"))
+        .select(
             PARTY,
-            *PRECEDENCE,
+            "entered",
+            "opened",
             F.when(F.array_size(words) > 0, F.xxhash64(F.array_join(words, ""))).alias("name"),
             F.when(F.array_size(words) > 1, F.xxhash64(words[0], initials)).alias("initials"),
             F.when(F.array_size(words) > 2, F.xxhash64(given_names)).alias("given_names"),
-            F.col("counterparty_open_date").alias("opened"),
         )
     )
 
@@ -52,7 +54,7 @@ def party_clues(records: DataFrame, contacts: DataFrame, kinds: Sequence[str] =
 
     Contacts are combined only with a party's latest name, so clues grow with the rows and not with their product.
     """
-    latest = greatest_per_key(records, [PARTY], [F.col("name").isNotNull(), *PRECEDENCE])
+    latest = greatest_per_key(records, [PARTY], [F.col("name").isNotNull(), "entered"])
     reachable = lookup(contacts.select(PARTY, "contact_desc").distinct(), latest, [PARTY], "inner")
     reachable = reachable.withColumn("contact", _contact_value())
     of_records = _one_row_per_clue(records, [kind for kind in kinds if "contact" not in CLUES[kind]])

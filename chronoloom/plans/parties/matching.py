@@ -47,10 +47,11 @@ def proposed_masters(data: PartyData, train_before: date) -> DataFrame:
     locals_ = data.parties.where(from_local_system()).select(PARTY).distinct()
     candidates = candidate_masters(data)
 
-    examples = flag_keys(with_keys(candidates, known.dropna(subset=[MASTER]), [PARTY]), known, [PARTY, MASTER], "is_linked")
+    of_linked_locals = with_keys(candidates, known.dropna(subset=[MASTER]), [PARTY])
+    examples = flag_keys(of_linked_locals, known, [PARTY, MASTER], "is_linked")
     features = {**{clue: clue for clue in CLUES}, "lead": F.signum("lead")}
     scored = Classifier.fit(examples, features, "is_linked").score(without_keys(candidates, known, [PARTY]), "score")
 
-    confident = scored.where(F.col("score") >= MIN_CONFIDENCE).select(PARTY, F.col(MASTER).alias("proposed_rk"), "score", "lead")
-    best = greatest_per_key(confident, [PARTY], ["score", "lead"]).drop("lead")
+    confident = scored.where(F.col("score") >= MIN_CONFIDENCE).select(PARTY, MASTER, "score", "lead")
+    best = greatest_per_key(confident, [PARTY], ["score", "lead"]).drop("lead").withColumnRenamed(MASTER, "proposed_rk")
     return lookup(without_keys(locals_, known, [PARTY]), best, [PARTY])

@@ -22,7 +22,8 @@ GOLDEN_PARTY_RECORD = f"""
         UNION
         SELECT counterparty_rk, uniq_counterparty_rk FROM {CURRENT_BRIDGE} WHERE uniq_counterparty_rk IN (FROM masters))
     SELECT mdm_customer_rk,
-           first(counterparty_name ORDER BY place, processed_dttm DESC, counterparty_name) FILTER (place > 0) AS best_name,
+           first(counterparty_name ORDER BY place, processed_dttm DESC, counterparty_name)
+               FILTER (place > 0) AS best_name,
            first(src_cd ORDER BY place) FILTER (place > 0) AS name_src_cd,
            min(counterparty_open_date) AS first_open_date, count(DISTINCT counterparty_rk) AS n_members,
            count(DISTINCT counterparty_type_cd) > 1 AS type_conflict

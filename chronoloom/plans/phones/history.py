@@ -74,7 +74,9 @@ def elect_owners(contacts: DataFrame, as_of: datetime, weights: Weights = DEFAUL
     )
 
 
-def elect_main_phones(owned: DataFrame, like: DataFrame | None = None, weights: Weights = DEFAULT_WEIGHTS) -> OrderedGroups:
+def elect_main_phones(
+    owned: DataFrame, like: DataFrame | None = None, weights: Weights = DEFAULT_WEIGHTS
+) -> OrderedGroups:
     """Group the result of `elect_owners` by customer, and add the customer's score and `main_phone_flg`."""
     return (
         OrderedGroups.of(owned, [PARTY], [TYPE, PHONE, *_nulls_last(START, END)], like=like)

@@ -37,7 +37,7 @@ def scorecard(contacts: DataFrame, day: date) -> DataFrame:
     """
     cell = ["src_cd", "contact_type_cd"]
     grain = F.get(F.lit(["source_type", "source", "type", "total"]), F.grouping_id().cast("int")).alias("grain")
-    tests = {"current_share": valid_on(day), "trusted_share": F.col("trust_system_flg"), "good_share": has_good_quality()}
+    tests = {"current_share": valid_on(day), "trusted_share": "trust_system_flg", "good_share": has_good_quality()}
 
     counts = (
         contacts.groupBy(*cell)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chronoloom.functions.validity import END, START, valid_on
 from chronoloom.plans import RUN_DAY, RUN_TIME
 from chronoloom.plans.phones import contacts, history, profiling, usage
-from chronoloom.plans.phones.contacts import BRIDGE_TABLE, CONTACTS_TABLE, PARTY, PartyData
+from chronoloom.plans.phones.contacts import CONTACTS_TABLE, PARTY, PartyData
 from chronoloom.plans.phones.history import PHONE, TYPE
 from chronoloom.sources.inputs import read_source
 from chronoloom.sources.scratch import work_folder
@@ -107,4 +107,5 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_phones(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
-    return contacts.held_phones(read_source(spark, data_dir, CONTACTS_TABLE), read_source(spark, data_dir, BRIDGE_TABLE), day)
+    data = PartyData.in_folder(spark, data_dir)
+    return contacts.held_phones(data.contacts, data.bridge, day)

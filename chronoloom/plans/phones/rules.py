@@ -14,7 +14,13 @@ INDIVIDUAL = "физическое лицо"
 
 # Points for the source systems and the phone types, best first, and the validator's verdicts that count as good.
 SOURCE_POINTS = {"MDMP": 4000, "WAYN": 3000, "RTLL": 2000, "RTLS": 1000, "CFTB": 0}
-TYPE_POINTS = {"NotificPhone": 400, "ATMPhone": 300, "MobilePersonalPhone": 200, "MobileWorkNumber": 100, "HomePhone": 0}
+TYPE_POINTS = {
+    "NotificPhone": 400,
+    "ATMPhone": 300,
+    "MobilePersonalPhone": 200,
+    "MobileWorkNumber": 100,
+    "HomePhone": 0,
+}
 GOOD_QUALITY = ["GOOD", "GOOD;;", "GOOD_REPLACED_CODE"]
 
 SOURCES = list(SOURCE_POINTS)

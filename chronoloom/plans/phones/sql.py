@@ -18,7 +18,9 @@ def _current_on(day: str) -> str:
 
 
 def _customers_on(day: str) -> str:
-    return f"(SELECT DISTINCT counterparty_rk FROM counterparty WHERE src_cd = 'MDMP' AND {_current_on(day)} AND {IS_INDIVIDUAL})"
+    return f"""(
+        SELECT DISTINCT counterparty_rk FROM counterparty
+        WHERE src_cd = 'MDMP' AND {_current_on(day)} AND {IS_INDIVIDUAL})"""
 
 
 def _rekeyed_on(day: str) -> str:
@@ -64,7 +66,9 @@ def _versions_on(day: str) -> str:
 
 
 def _history_on(day: str) -> str:
-    return f"SELECT * FROM {_versions_on(day)} QUALIFY lag([{_FLAGS}]) OVER ({_VERSION_ORDER}) IS DISTINCT FROM [{_FLAGS}]"
+    return f"""
+        SELECT * FROM {_versions_on(day)}
+        QUALIFY lag([{_FLAGS}]) OVER ({_VERSION_ORDER}) IS DISTINCT FROM [{_FLAGS}]"""
 
 
 IS_CURRENT = _current_on("2025-02-01")
@@ -139,7 +143,8 @@ def _master_on(day: str) -> str:
 
 CONTACT_MASTER_AS_OF = f"""
     SELECT *, (master_then <> master_now) IS TRUE AS relinked
-    FROM (SELECT *, {_master_on("c.effective_from_date")} AS master_then, {_master_on("DATE '2025-02-01'")} AS master_now
+    FROM (SELECT *, {_master_on("c.effective_from_date")} AS master_then,
+                 {_master_on("DATE '2025-02-01'")} AS master_now
           FROM (SELECT DISTINCT counterparty_rk, contact_desc, effective_from_date
                 FROM counterparty_contact WHERE {IS_LOCAL}) c)"""
 
@@ -160,14 +165,16 @@ MAIN_PHONE_TIMELINE = f"""
     WITH held AS (FROM {HELD_PHONES} WHERE effective_from_date < effective_to_date AND src_cd IN {SOURCES}),
     stretches AS (
         SELECT *, lead(first_day) OVER (PARTITION BY mdm_customer_rk ORDER BY first_day) AS next_day
-        FROM (SELECT DISTINCT mdm_customer_rk, unnest([effective_from_date, effective_to_date]) AS first_day FROM held)),
+        FROM (SELECT DISTINCT mdm_customer_rk, unnest([effective_from_date, effective_to_date]) AS first_day
+              FROM held)),
     won AS (
         SELECT s.*, min({{
                    'untrusted': trust_system_flg IS NOT TRUE, 'bad': NOT {IS_GOOD},
                    'source': list_position({SOURCES}, src_cd), 'type': list_position({TYPES}, contact_type_cd),
                    'age': DATE '2999-12-31' - effective_from_date, 'phone': phone_num}}).phone AS phone_num
         FROM stretches s JOIN held h
-          ON h.mdm_customer_rk = s.mdm_customer_rk AND effective_from_date <= first_day AND effective_to_date > first_day
+          ON h.mdm_customer_rk = s.mdm_customer_rk
+         AND effective_from_date <= first_day AND effective_to_date > first_day
         GROUP BY ALL),
     marked AS (
         SELECT *, (lag(phone_num) OVER w = phone_num AND lag(next_day) OVER w = first_day) IS NOT TRUE AS begins

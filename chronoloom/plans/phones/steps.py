@@ -29,7 +29,8 @@ _VERSION = [PARTY, TYPE, PHONE, START, END]
 def master_individuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of the master parties that are private persons."""
     data = PartyData.in_folder(spark, data_dir)
-    return individual_versions(data.parties, data.party_types).select(PARTY, START, END, "counterparty_type_cd", "src_cd")
+    versions = individual_versions(data.parties, data.party_types)
+    return versions.select(PARTY, START, END, "counterparty_type_cd", "src_cd")
 
 
 def source_priority(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,5 +58,5 @@ def late_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_products(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The whole log of a repeatable tenth of the products, with a nested hundredth marked. Needs no shuffle."""
     draw = uniform_draw("id", seed)
-    sampled = read_log(spark, data_dir).where(draw < 0.1)
-    return sampled.select("change_seq", "id", "status_nm", OPERATION, "load_dttm", (draw < 0.01).alias("in_one_percent"))
+    sampled = read_log(spark, data_dir).where(draw < 0.1).withColumn("in_one_percent", draw < 0.01)
+    return sampled.select("change_seq", "id", "status_nm", OPERATION, "load_dttm", "in_one_percent")

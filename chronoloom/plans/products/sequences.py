@@ -46,13 +46,14 @@ def transitions(log: DataFrame) -> DataFrame:
 def estimated_dwell_times(log: DataFrame) -> DataFrame:
     """Per status, quantiles of the time until the product's next change, each within 0.01% of its true rank."""
     stay = seconds_between("load_dttm", "next_dttm").cast("double")
-    quantiles = F.percentile_approx(stay, list(DWELL_QUANTILES.values()), 10_000)
+    estimates = F.percentile_approx(stay, list(DWELL_QUANTILES.values()), 10_000)
+    quantiles = [estimates[place].alias(name) for place, name in enumerate(DWELL_QUANTILES)]
     return (
         ordered_changes(log, "status_nm", OPERATION)
         .scan(next_dttm=following("load_dttm"))
         .rows.where(~is_delete() & F.col("next_dttm").isNotNull())
         .groupBy("status_nm")
-        .agg(F.count("*").alias("n_stays"), *(quantiles[place].alias(name) for place, name in enumerate(DWELL_QUANTILES)))
+        .agg(F.count("*").alias("n_stays"), *quantiles)
     )
 
 
@@ -67,7 +68,8 @@ def stock_outs(log: DataFrame) -> DataFrame:
         ordered_changes(log, "status_nm", OPERATION)
         .scan(was_out=previous(is_out), place=running_sum(F.lit(1)), size=group_sum(F.lit(1)))
         .where(is_out != holds("was_out"))
-        .scan(episode_no=running_sum(is_out), ending=following(F.struct("load_dttm", state_name().alias("by"), "place")))
+        .with_columns(state=state_name())
+        .scan(episode_no=running_sum(is_out), ending=following(F.struct("load_dttm", "state", "place")))
         .rows.where(is_out)
         .select(
             "id",
@@ -75,7 +77,7 @@ def stock_outs(log: DataFrame) -> DataFrame:
             F.col("change_seq").alias("start_seq"),
             F.col("load_dttm").alias("start_dttm"),
             ending["load_dttm"].alias("end_dttm"),
-            ending["by"].alias("ended_by"),
+            ending["state"].alias("ended_by"),
             (F.coalesce(ending["place"], F.col("size") + 1) - F.col("place")).alias("n_changes"),
         )
     )
@@ -92,6 +94,10 @@ def lives(log: DataFrame) -> DataFrame:
     begins = is_insert() | F.coalesce("after_delete", F.lit(True))
     ends = is_delete() | F.coalesce("before_insert", F.lit(True))
     outcome = F.when(is_delete(), "deleted").when(F.col("before_insert"), "replaced").otherwise("live")
+
+    def first_time_in(status: str) -> Column:
+        return F.min(F.when(leaves_in_status(status), F.col("load_dttm")))
+
     return (
         ordered_changes(log, "status_nm", OPERATION)
         .scan(after_delete=previous(is_delete()), before_insert=following(is_insert()))
@@ -101,7 +107,7 @@ def lives(log: DataFrame) -> DataFrame:
             F.min("load_dttm").alias("start_dttm"),
             F.max("load_dttm").alias("last_dttm"),
             F.count("*").alias("n_changes"),
-            *(F.min(F.when(leaves_in_status(status), F.col("load_dttm"))).alias(name) for name, status in MILESTONES.items()),
+            *(first_time_in(status).alias(name) for name, status in MILESTONES.items()),
             F.max(F.when(ends, F.col("status_nm"))).alias("last_status"),
             F.max(F.when(ends, outcome)).alias("outcome"),
         )

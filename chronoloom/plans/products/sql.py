@@ -71,7 +71,8 @@ PRODUCT_LIFECYCLE = f"""
 
 LATE_CHANGES_REPORT = f"""
     SELECT batch_dttm, count(*) AS n_changes, count(*) FILTER (lag_us > 86400e6) AS n_late,
-           count(*) FILTER (later_run < batch_dttm) AS n_out_of_order, floor(max(lag_us) / 3600e6)::BIGINT AS max_lag_hours,
+           count(*) FILTER (later_run < batch_dttm) AS n_out_of_order,
+           floor(max(lag_us) / 3600e6)::BIGINT AS max_lag_hours,
            round_even(1000 * n_late / n_changes, 0)::INT AS late_per_mille
     FROM (SELECT *, epoch_us(batch_dttm) - epoch_us(load_dttm) AS lag_us,
                  min(batch_dttm) OVER ({IN_ORDER} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later_run

@@ -53,9 +53,15 @@ def account_faults(accounts: DataFrame, holdings: DataFrame) -> DataFrame:
             for name, (code, digits) in codes_in_number().items()
         },
     }
-    link_rules = {"link_before_opening": F.col(START) < F.col("opened"), "link_after_closing": F.col(START) > F.col("closed")}
-    lives = accounts.groupBy(ACCOUNT).agg(F.min("account_open_date").alias("opened"), F.min("account_close_date").alias("closed"))
-    findings = [broken_rules(accounts, version_rules), broken_rules(lookup(holdings, lives, [ACCOUNT], "inner"), link_rules)]
+    link_rules = {
+        "link_before_opening": F.col(START) < F.col("opened"),
+        "link_after_closing": F.col(START) > F.col("closed"),
+    }
+    lives = accounts.groupBy(ACCOUNT).agg(
+        F.min("account_open_date").alias("opened"), F.min("account_close_date").alias("closed")
+    )
+    links = lookup(holdings, lives, [ACCOUNT], "inner")
+    findings = [broken_rules(accounts, version_rules), broken_rules(links, link_rules)]
     distinct_findings = union_all(found.distinct().select("rule", ACCOUNT) for found in findings)
     return distinct_findings.groupBy("rule", ACCOUNT).agg(F.count("*").alias("n_rows"))
 
@@ -64,8 +70,8 @@ def gate_verdicts(model: AccountModel) -> DataFrame:
     """For every account, its number of distinct versions and the rules of the gate that it fails."""
     versions = model.read(ACCOUNTS_TABLE).distinct()
     for dictionary, code in {"status": STATUS, "currency": CURRENCY}.items():
-        known = model.read("dict_account_code").where(F.col("dict_nm") == dictionary).select(F.col("dict_cd").alias(code))
-        versions = flag_keys(versions, known, [code], f"known_{dictionary}")
+        known = model.read("dict_account_code").where(F.col("dict_nm") == dictionary)
+        versions = flag_keys(versions, known.withColumnRenamed("dict_cd", code), [code], f"known_{dictionary}")
     accounts = versions.groupBy(ACCOUNT).agg(
         F.count("*").alias("n_versions"),
         F.size(F.collect_set(START)).alias("n_start_dates"),
@@ -91,11 +97,11 @@ def run_quality_gate(model: AccountModel, location: str) -> DataFrame:
     """Replace the tables `published`, `quarantine` and `rule_counts` under `location`, and return the verdicts."""
     verdicts = materialize(gate_verdicts(model))
     failing = verdicts.where(~F.col("published")).select(ACCOUNT, "failed_rules")
-    versions = model.read(ACCOUNTS_TABLE)
+    versions = model.read(ACCOUNTS_TABLE).distinct()
     each_rule = failing.select(F.explode(F.split("failed_rules", ",")).alias("rule"))
     outputs = {
-        "published": lookup(versions, failing, [ACCOUNT], "left_anti").distinct(),
-        "quarantine": lookup(versions, failing, [ACCOUNT], "inner").distinct(),
+        "published": lookup(versions, failing, [ACCOUNT], "left_anti"),
+        "quarantine": lookup(versions, failing, [ACCOUNT], "inner"),
         "rule_counts": each_rule.groupBy("rule").agg(F.count("*").alias("n_accounts")),
     }
     side_by_side(model.spark, {name: partial(publish, rows, f"{location}/{name}") for name, rows in outputs.items()})

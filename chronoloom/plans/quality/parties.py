@@ -17,14 +17,15 @@ def election_faults(phone_history: DataFrame, day: date) -> DataFrame:
     current = phone_history.where((F.col("business_start_dt") <= day) & (F.col("business_end_dt") > day))
 
     def not_one_winner(rows: DataFrame, key: str, flag: str, winner: str, none: str, several: str) -> DataFrame:
-        counted = rows.groupBy(key).agg(F.count_distinct(F.when(F.col(flag), F.col(winner))).alias("n"))
-        rule = F.when(F.col("n") == 0, none).otherwise(several)
-        return counted.where(F.col("n") != 1).select(rule.alias("rule"), F.col(key).cast("string").alias("key_value"), "n")
+        winners = F.count_distinct(F.when(F.col(flag), F.col(winner)))
+        counted = rows.groupBy(F.col(key).cast("string").alias("key_value")).agg(winners.alias("n"))
+        return counted.where(F.col("n") != 1).withColumn("rule", F.when(F.col("n") == 0, none).otherwise(several))
 
     undecided = current.where(F.col("main_dup_flg").isNull()).groupBy(F.col("phone_num").alias("key_value"))
+    duplicates = current.where("duplication_flg")
     findings = [
         not_one_winner(current, CUSTOMER, "main_phone_flg", "phone_num", "no_main_phone", "several_main_phones"),
-        not_one_winner(current.where("duplication_flg"), "phone_num", "main_dup_flg", CUSTOMER, "no_owner", "several_owners"),
+        not_one_winner(duplicates, "phone_num", "main_dup_flg", CUSTOMER, "no_owner", "several_owners"),
         undecided.agg(F.lit("undecided_owner").alias("rule"), F.count("*").alias("n")),
     ]
     return union_all(findings).select("rule", F.lit("phone_history").alias("table_name"), "key_value", "n")

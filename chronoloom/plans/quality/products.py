@@ -87,7 +87,9 @@ def extract_disagreements(extracts: DataFrame, log: DataFrame) -> DataFrame:
         .withColumn("snapshot_dttm", F.explode(F.slice(schedule, F.col("extract_no") + 1, F.col("n_extracts"))))
     )
     in_log, in_source = F.col("before"), F.col("after")
-    finding = F.when(in_log.isNull(), "missing_in_log").when(in_source.isNull(), "missing_in_source").otherwise("different")
+    finding = (
+        F.when(in_log.isNull(), "missing_in_log").when(in_source.isNull(), "missing_in_source").otherwise("different")
+    )
     return pair_states(logged, one_row_per_product(extracts, "snapshot_dttm"), ["snapshot_dttm", "id"]).select(
         "snapshot_dttm",
         "id",

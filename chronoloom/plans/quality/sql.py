@@ -34,7 +34,8 @@ CHECK_UNIQUE = " UNION ALL ".join(
 )
 
 CHECK_REFERENCES = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column}::VARCHAR AS missing_value, count(*) AS n_rows
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column}::VARCHAR AS missing_value,
+               count(*) AS n_rows
         FROM {table} WHERE {column} IS NOT NULL AND {column} NOT IN ({parents}) GROUP BY ALL"""
     for table, column, parents in [
         ("bank_account", "dict_status_cd", _STATUSES),
@@ -90,7 +91,8 @@ ACCOUNT_QUALITY_GATE = f"""
     SELECT *, failed_rules = '' AS published FROM (
         SELECT account_num, count(*) AS n_versions, concat_ws(',',
             if({_WELL_FORMED}, NULL, 'number'),
-            if(bool_or(effective_to_date < effective_from_date OR account_close_date < account_open_date), 'dates', NULL),
+            if(bool_or(effective_to_date < effective_from_date OR account_close_date < account_open_date),
+               'dates', NULL),
             if(count(*) > count(DISTINCT effective_from_date), 'unique', NULL),
             if(bool_and(dict_status_cd IN ({_STATUSES}) AND dict_currency_cd IN ({_CURRENCIES})), NULL, 'codes'),
             if(account_num IN (SELECT account_num FROM counterparty_x_account WHERE counterparty_rk IN ({_PARTIES})),
@@ -105,7 +107,8 @@ CHECK_PHONES = f"""
                if(n = 0, 'no_main_phone', 'several_main_phones') AS rule
         FROM valid GROUP BY mdm_customer_rk HAVING n <> 1
         UNION ALL
-        SELECT phone_num, count(DISTINCT mdm_customer_rk) FILTER (main_dup_flg) AS n, if(n = 0, 'no_owner', 'several_owners')
+        SELECT phone_num, count(DISTINCT mdm_customer_rk) FILTER (main_dup_flg) AS n,
+               if(n = 0, 'no_owner', 'several_owners')
         FROM valid WHERE duplication_flg GROUP BY phone_num HAVING n <> 1
         UNION ALL
         SELECT phone_num, count(*), 'undecided_owner' FROM valid WHERE main_dup_flg IS NULL GROUP BY phone_num)"""
@@ -155,7 +158,8 @@ CHECK_HISTORY = f"""
 
 SOURCE_RECONCILE = f"""
     WITH logged AS (
-        FROM (SELECT DISTINCT snapshot_dttm FROM tracking_products) JOIN cdc_tracking_products ON load_dttm < snapshot_dttm
+        FROM (SELECT DISTINCT snapshot_dttm FROM tracking_products)
+        JOIN cdc_tracking_products ON load_dttm < snapshot_dttm
         QUALIFY row_number() OVER (PARTITION BY snapshot_dttm, id ORDER BY load_dttm DESC, change_seq DESC) = 1
             AND operation_type <> 'D')
     SELECT snapshot_dttm, id,

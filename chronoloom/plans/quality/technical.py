@@ -85,6 +85,7 @@ def _in_versioned_tables(check: Callable[[str, list[str]], DataFrame]) -> DataFr
     def labelled(table: str) -> DataFrame:
         keys = BUSINESS_KEYS[table]
         key_value = F.concat_ws("|", *(F.col(key).cast("string") for key in keys))
-        return check(table, keys).select(F.lit(table).alias("table_name"), key_value.alias("key_value"), "*").drop(*keys)
+        findings = check(table, keys).select(F.lit(table).alias("table_name"), key_value.alias("key_value"), "*")
+        return findings.drop(*keys)
 
     return union_all(map(labelled, VERSIONED_TABLES))

@@ -34,4 +34,5 @@ LANDED_ENTRY_TIMES = f"""
     FROM (SELECT line_id, string_split(line_text, '|')[-1] AS entered FROM landing_lines)"""
 
 CREATION_CALENDAR = f"""
-    SELECT DISTINCT {calendar_attributes("create_dttm::DATE")} FROM cdc_tracking_products WHERE create_dttm IS NOT NULL"""
+    SELECT DISTINCT {calendar_attributes("create_dttm::DATE")}
+    FROM cdc_tracking_products WHERE create_dttm IS NOT NULL"""

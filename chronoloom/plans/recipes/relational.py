@@ -135,7 +135,8 @@ def distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party and contact value, with the number of known parties that have the value."""
     pairs = read_source(spark, data_dir, CONTACTS_TABLE).select(PHONE, PARTY)
-    return OrderedGroups.of(pairs, [PHONE], [PARTY], distinct=True).scan(n_parties=group_sum(F.col(PARTY).isNotNull())).rows
+    phones = OrderedGroups.of(pairs, [PHONE], [PARTY], distinct=True)
+    return phones.scan(n_parties=group_sum(F.col(PARTY).isNotNull())).rows
 
 
 def latest_account_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,8 @@ def newest_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product id that the log or an extract has, once."""
-    return read_log(spark, data_dir).select("id").union(read_source(spark, data_dir, EXTRACTS_TABLE).select("id")).distinct()
+    log, extracts = read_log(spark, data_dir), read_source(spark, data_dir, EXTRACTS_TABLE)
+    return log.select("id").union(extracts.select("id")).distinct()
 
 
 def delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,13 @@ VERSIONS_ENTERED_OUT_OF_TIME = """
     SELECT * FROM counterparty
     WHERE processed_dttm < effective_from_date OR (processed_dttm >= effective_to_date AND NOT deleted_flg)"""
 
-LOCAL_CONTACTS_OF_OTHER_TYPES = f"SELECT * FROM counterparty_contact WHERE {IS_LOCAL} AND contact_type_cd NOT IN {TYPES}"
+LOCAL_CONTACTS_OF_OTHER_TYPES = f"""
+    SELECT * FROM counterparty_contact WHERE {IS_LOCAL} AND contact_type_cd NOT IN {TYPES}"""
 
 LINKS_VALID_AT = """
     SELECT * FROM counterparty_x_uniq_counterparty
-    WHERE effective_from_date < TIMESTAMP '2025-02-01 12:00:00' AND effective_to_date >= TIMESTAMP '2025-02-01 12:00:00'"""
+    WHERE effective_from_date < TIMESTAMP '2025-02-01 12:00:00'
+      AND effective_to_date >= TIMESTAMP '2025-02-01 12:00:00'"""
 
 LINK_PHASES = f"""
     SELECT *, CASE WHEN effective_from_date > DATE '2025-02-01' THEN 'planned'
@@ -63,7 +65,8 @@ CHANGES_BY_KIND_OF_DAY = """
     FROM cdc_tracking_products"""
 
 EXTRACT_ROWS_OF_CHANGED_PRODUCTS = """
-    SELECT * FROM tracking_products SEMI JOIN (FROM cdc_tracking_products WHERE operation_type IN ('U', 'D')) USING (id)"""
+    SELECT * FROM tracking_products
+    SEMI JOIN (FROM cdc_tracking_products WHERE operation_type IN ('U', 'D')) USING (id)"""
 
 ACCOUNT_HOLDERS = "SELECT * FROM counterparty SEMI JOIN counterparty_x_account USING (counterparty_rk)"
 

@@ -19,7 +19,8 @@ from chronoloom.plans.warehouse.marts import all_marts, history_calendar
 from chronoloom.session import side_by_side
 from chronoloom.sources.inputs import read_path, spread
 from chronoloom.sources.schemas import CHANGE_LOG, DATE, FLAG, INT, TEXT, TIME, optional, required
-from chronoloom.sources.tables import Table
+from chronoloom.sources.scratch import materialize
+from chronoloom.sources.tables import Commit, Table
 
 CHANGE = StructType([HASHED_LOG[name] for name in ["id", *IMAGE, OPERATION, "load_dttm", "hash"]])
 STAGE = StructType([*CHANGE, HASHED_LOG[RUN]])
@@ -72,14 +73,12 @@ class Warehouse:
 
     def load_stage(self, log: DataFrame, label: str = "") -> None:
         """Replace the stage with the log rows that history does not hold."""
-        self.stage.replace(stage_increment(with_hash(spread(log)), self.history.read(), match=self.match), label)
+        self.stage.replace(self._unheld(log), label)
 
     def load_history(self) -> None:
         """Close and append versions in one write. A stage is merged only once."""
-        staged = self.stage.commits()
-        if staged:
-            merged = merge_history(self.history.read(), self.stage.rows_of(staged[-1]))
-            self.history.replace(merged, f"stage-{staged[-1].number}")
+        if staged := self.stage.commits():
+            self._merge(self.stage.rows_of(staged[-1]), staged[-1])
 
     def load_calendar(self) -> None:
         self.calendar.replace(history_calendar(self.history.read()))
@@ -95,9 +94,23 @@ class Warehouse:
         self.load_calendar()
         self.load_marts(as_of)
 
+    def reload_all(self, log: DataFrame, as_of: datetime) -> None:
+        """Start from empty tables and leave them as the log's last daily run would, with only that run staged."""
+        self.reset()
+        all_runs = materialize(self._unheld(log))
+        self._merge(all_runs, self.stage.replace(all_runs.where(F.col(RUN) == overall(log, F.max(RUN)))))
+        self.load_calendar()
+        self.load_marts(as_of)
+
     def row_counts(self) -> dict[str, int]:
         return side_by_side(self.spark, {name: table.read().count for name, table in self.tables.items()})
 
+    def _unheld(self, log: DataFrame) -> DataFrame:
+        return stage_increment(with_hash(spread(log)), self.history.read(), match=self.match)
+
+    def _merge(self, rows: DataFrame, staged: Commit) -> None:
+        self.history.replace(merge_history(self.history.read(), rows), f"stage-{staged.number}")
+
 
 def refresh_warehouse(
     spark: SparkSession, log_path: str, location: str, run_time: datetime, match: Match = "separate"
@@ -119,9 +132,7 @@ def rebuild_warehouse(
     """Empty all layers and reload the whole log as its runs loaded it. Return the rows that each run affected."""
     log = read_path(spark, log_path, CHANGE_LOG)
     warehouse = Warehouse(spark, location, match)
-    warehouse.reset()
-    warehouse.load_all(log, run_time)
-    warehouse.stage.replace(warehouse.stage.read().where(F.col(RUN) == overall(log, F.max(RUN))))
+    warehouse.reload_all(log, run_time)
     return rows_per_run(log, warehouse.history.read())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from chronoloom.functions.hashing import content_hash
 from chronoloom.functions.times import day_of, instant, midnight
-from chronoloom.operators.aggregates import greatest_per_key
+from chronoloom.operators.aggregates import greatest_per_key, overall
 from chronoloom.operators.changes import OPERATION, is_delete, with_new_keys
 from chronoloom.operators.joins import without_keys
 from chronoloom.operators.ordered import OrderedGroups
@@ -53,8 +53,10 @@ def live_products(log: DataFrame) -> DataFrame:
 def ingest_changes(spark: SparkSession, changes_path: str, log_path: str) -> int:
     """Append the captured changes that the stored log lacks, with their hash, and return how many rows that was."""
     log = Table(spark, log_path, HASHED_LOG)
-    changes = with_hash(spread(read_path(spark, changes_path, CHANGE_LOG)))
-    return log.rows_of(log.append(without_keys(changes, log.read(), ["change_seq"]))).count()
+    changes = read_path(spark, changes_path, CHANGE_LOG)
+    # The bound lets Parquet skip the older part of the log.
+    held = log.read().where(F.col("change_seq") >= overall(changes, F.min("change_seq")))
+    return log.rows_of(log.append(without_keys(with_hash(spread(changes)), held, ["change_seq"]))).count()
 
 
 def record_changes(changes: DataFrame, log_path: str, label: str) -> DataFrame:

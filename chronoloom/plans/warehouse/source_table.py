@@ -23,11 +23,22 @@ from chronoloom.operators.joins import with_keys, without_keys
 from chronoloom.plans.warehouse.log import CHANGE_ORDER, IMAGE, STATE_COLUMNS, last_changes, record_changes
 from chronoloom.plans.warehouse.statuses import ORDERED, STOPPED
 from chronoloom.sources.inputs import read_path
-from chronoloom.sources.schemas import BIGINT, CHANGE_LOG, FLAG, PRODUCT_EXTRACTS, PRODUCT_IMAGE, TEXT, optional, required
+from chronoloom.sources.schemas import (
+    BIGINT,
+    CHANGE_LOG,
+    FLAG,
+    PRODUCT_EXTRACTS,
+    PRODUCT_IMAGE,
+    TEXT,
+    optional,
+    required,
+)
 from chronoloom.sources.tables import KeyedTable, Table
 
 # `request_seq` names the request that a row was inserted for; `updated` marks the rows that the latest update changed.
-PRODUCTS = StructType([optional("id", BIGINT), *PRODUCT_IMAGE, optional("request_seq", BIGINT), required("updated", FLAG)])
+PRODUCTS = StructType(
+    [optional("id", BIGINT), *PRODUCT_IMAGE, optional("request_seq", BIGINT), required("updated", FLAG)]
+)
 REPLICA = StructType([required("id", BIGINT), *PRODUCT_IMAGE, required("origin", TEXT)])
 
 

@@ -34,7 +34,8 @@ JUDGED_LOG = f"""(
 
 HISTORY_LOAD = f"""
     SELECT {CHANGE_COLUMNS}, batch_dttm AS valid_from_dttm,
-           strftime(if(closing > batch_dttm, closing - INTERVAL 1 SECOND, {_OPEN}), '%Y-%m-%d %H:%M:%S') AS valid_to_dttm,
+           strftime(if(closing > batch_dttm, closing - INTERVAL 1 SECOND, {_OPEN}), '%Y-%m-%d %H:%M:%S')
+               AS valid_to_dttm,
            if(operation_type = 'D', 'Y', 'N') AS deleted_flg,
            if(operation_type = 'D', update_dttm, NULL) AS deleted_dttm
     FROM (SELECT *, max(batch_dttm) FILTER (operation_type IN ('U', 'D')) OVER (PARTITION BY id) AS closing

@@ -32,8 +32,8 @@ def judge_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFram
     The verdict is the first that applies of 'unknown_table', 'field_count', 'required', 'bad_value' and 'loaded'.
     """
     by_table = decode("target_table", {name: _judgement(schema) for name, schema in schemas.items()})
-    judged = _split(lines).withColumn("_judgement", F.coalesce(by_table, _verdict("unknown_table")))
-    return judged.select(*lines.columns, "_judgement.*")
+    judged = _split(lines).withColumn("_words", F.split(F.coalesce(by_table, F.lit("unknown_table")), " ", 2))
+    return judged.select(*lines.columns, F.get("_words", 0).alias("verdict"), F.get("_words", 1).alias("bad_column"))
 
 
 def is_accepted() -> Column:
@@ -62,17 +62,13 @@ def _text(place: int) -> Column:
 
 
 def _judgement(schema: StructType) -> Column:
-    fields = list(enumerate(schema))
-    verdict = F.when(~holds(F.array_size("_fields") == len(fields)), _verdict("field_count"))
-    for place, field in fields:
+    """The verdict, followed by the column that causes it, if one does."""
+    fields = [(field, _text(place)) for place, field in enumerate(schema)]
+    verdict = F.when(~holds(F.array_size("_fields") == len(fields)), "field_count")
+    for field, text in fields:
         if not field.nullable:
-            verdict = verdict.when(_text(place).isNull(), _verdict("required", field.name))
-    for place, field in fields:
+            verdict = verdict.when(text.isNull(), f"required {field.name}")
+    for field, text in fields:
         if field.dataType != TEXT:
-            is_malformed = _text(place).isNotNull() & parsed(_text(place), field.dataType).isNull()
-            verdict = verdict.when(is_malformed, _verdict("bad_value", field.name))
-    return verdict.otherwise(_verdict(LOADED))
-
-
-def _verdict(verdict: str, bad_column: str | None = None) -> Column:
-    return F.struct(F.lit(verdict).alias("verdict"), F.lit(bad_column).cast("string").alias("bad_column"))
+            verdict = verdict.when(text.isNotNull() & parsed(text, field.dataType).isNull(), f"bad_value {field.name}")
+    return verdict.otherwise(LOADED)

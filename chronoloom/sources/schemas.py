@@ -176,9 +176,8 @@ def enforce_not_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast the columns of `schema`, and enforce the required ones."""
-    typed = rows.select([F.col(field.name).cast(field.dataType) for field in schema])
-    return enforce_not_null(typed, required_columns(schema))
+    """Select the columns of `schema`, cast as an SQL insert would cast them, and enforce the required ones."""
+    return enforce_not_null(rows.select(schema.names).to(schema.toNullable()), required_columns(schema))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

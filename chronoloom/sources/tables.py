@@ -83,9 +83,15 @@ class Table:
         return [Commit(int(name["number"]), name["kind"], name["label"], f"{self.path}/{name[0]}") for name in names]
 
     def live_commits(self) -> list[Commit]:
-        """Return the writes that make up the present content. Folders of older ones can be archived."""
+        """Return the writes that make up the present content."""
         return _since_last(self.commits(), {"truncate", "replace"})
 
+    def superseded_folders(self) -> list[str]:
+        """Return the folders that the present content does not need, for the store's own retention to deal with."""
+        commits = self.commits()
+        live = _since_last(commits, {"truncate", "replace"})
+        return [commit.folder for commit in commits[: len(commits) - len(live)]]
+
     def _next_number(self) -> int:
         return max((commit.number for commit in self.commits()), default=0) + 1
 

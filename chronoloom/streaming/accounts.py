@@ -26,7 +26,8 @@ class AccountIngest(StreamJob):
         self.quarantine = model.quarantine
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return judge_lines(arrivals.where(F.col("target_table") == ACCOUNTS_TABLE), {ACCOUNTS_TABLE: self.accounts.schema})
+        lines = arrivals.where(F.col("target_table") == ACCOUNTS_TABLE)
+        return judge_lines(lines, {ACCOUNTS_TABLE: self.accounts.schema})
 
     def absorb(self, arrival: DataFrame, label: str) -> None:
         judged, schema = materialize(arrival), self.accounts.schema

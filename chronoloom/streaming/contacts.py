@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chronoloom.functions.logic import holds
 from chronoloom.operators.changes import diff_rows
 from chronoloom.operators.joins import lookup, union_all, with_keys
-from chronoloom.plans.phones.contacts import CUSTOMER, PARTY, PartyData, current_links, rekey_contacts, routes_to_individuals
+from chronoloom.plans.phones.contacts import (
+    CUSTOMER,
+    PARTY,
+    PartyData,
+    current_links,
+    rekey_contacts,
+    routes_to_individuals,
+)
 from chronoloom.plans.phones.history import PHONE, collapse, elect_main_phones, elect_owners, history_table
 from chronoloom.plans.phones.rules import from_local_system, from_master_system
-from chronoloom.functions.logic import holds
 from chronoloom.session import side_by_side
 from chronoloom.sources.schemas import BIGINT, CONTACTS, FLAG, INT, TEXT, optional, required
 from chronoloom.sources.scratch import materialize
@@ -39,7 +46,8 @@ class ContactResolution(StreamJob):
 
     def absorb(self, arrival: DataFrame, label: str) -> None:
         local = lookup(arrival.where(from_local_system()), self.links, [PARTY])
-        others = arrival.where(~holds(from_local_system())).withColumn(CUSTOMER, F.when(from_master_system(), F.col(PARTY)))
+        own_key = F.when(from_master_system(), F.col(PARTY))
+        others = arrival.where(~holds(from_local_system())).withColumn(CUSTOMER, own_key)
         contacts, has_master = local.unionByName(others), F.col(CUSTOMER).isNotNull()
         side_by_side(
             self.spark,
@@ -81,5 +89,6 @@ class PhoneHistoryUpkeep(StreamJob):
 
     def _owner_changes(self, arrival: DataFrame) -> DataFrame:
         stored = with_keys(self.owned.read(), arrival, [PHONE], nulls_match=True)
-        contacts = materialize(rekey_contacts(arrival, self.routes).unionByName(stored.select(REKEYED_CONTACTS.names)).distinct())
+        arrived = rekey_contacts(arrival, self.routes)
+        contacts = materialize(arrived.unionByName(stored.select(arrived.columns)).distinct())
         return diff_rows(stored, elect_owners(contacts, self.run_time).select(OWNED_CONTACTS.names))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from chronoloom.functions.times import hour_start
 from chronoloom.operators.aggregates import overall
 from chronoloom.operators.changes import OPERATION, diff_rows, is_delete, merge_action
-from chronoloom.operators.joins import flag_keys, lookup
+from chronoloom.operators.joins import flag_keys, lookup, without_keys
 from chronoloom.operators.load_history import Match
 from chronoloom.plans.products.sequences import lead_times, orders_and_arrivals, stock_outs
 from chronoloom.plans.warehouse.continuous import ContinuousHistory
@@ -25,7 +25,10 @@ def _log_fields(*names: str) -> StructType:
     return StructType([CHANGE_LOG[name] for name in names])
 
 
-HOURLY_COUNTS = StructType([required("window_start", TIME), *_log_fields(OPERATION, "status_nm"), required("n_changes", BIGINT)])
+HOURLY_GROUP = StructType([required("window_start", TIME), *_log_fields(OPERATION, "status_nm")])
+HOURLY_COUNTS = StructType([*HOURLY_GROUP, required("n_changes", BIGINT)])
+COUNTED_CHANGES = StructType([*HOURLY_GROUP, CHANGE_LOG["change_seq"]])
+STATUS_CHANGES = _log_fields("id", *CHANGE_ORDER, "status_nm", OPERATION)
 STOCK_OUTS = StructType(
     [
         required("id", BIGINT),
@@ -109,21 +112,28 @@ class HistoryUpkeep(StreamJob):
 class HourlyChangeCounts(StreamJob):
     """Counts distinct changes per hour of capture time, operation and status.
 
-    A copy may come at any time, so the stream's state remembers every capture number.
+    A copy may come at any time, so every capture number must be remembered. They are kept in a table, not in the
+    stream's state: there only the hours that an arrival reaches back to are read, and copies are dropped before the
+    shuffle, which a streaming `dropDuplicates` does not do.
     """
 
     schema = CHANGE_LOG
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark)
-        self.counts = KeyedTable(spark, f"{location}/report/hourly_changes", HOURLY_COUNTS, HOURLY_COUNTS.names[:-1])
+        self.counted = Table(spark, f"{location}/detail/counted_changes", COUNTED_CHANGES)
+        self.counts = KeyedTable(spark, f"{location}/report/hourly_changes", HOURLY_COUNTS, HOURLY_GROUP.names)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        changes = arrivals.select("change_seq", hour_start("load_dttm").alias("window_start"), OPERATION, "status_nm")
-        return changes.dropDuplicates(["change_seq"]).groupBy(self.counts.keys).agg(F.count("*").alias("n_changes"))
+        return arrivals.withColumn("window_start", hour_start("load_dttm")).select(COUNTED_CHANGES.names)
 
     def absorb(self, arrival: DataFrame, label: str) -> None:
-        self.counts.append(arrival, label)
+        in_reach = F.col("window_start") >= overall(arrival, F.min("window_start"))
+        uncounted = without_keys(arrival.distinct(), self.counted.read().where(in_reach), ["change_seq"])
+        group = HOURLY_GROUP.names
+        added = self.counted.rows_of(self.counted.append(uncounted, label)).groupBy(group).count()
+        totals = lookup(added, self.counts.read(), group, nulls_match=True)
+        self.counts.append(totals.withColumn("n_changes", F.coalesce("n_changes", F.lit(0)) + F.col("count")), label)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -140,12 +150,15 @@ class StockOutAlerts(StreamJob):
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=72)):
         super().__init__(spark)
         self.patience = patience
-        self.changes = Table(spark, f"{location}/detail/status_changes", _log_fields("id", *CHANGE_ORDER, "status_nm", OPERATION))
+        self.changes = Table(spark, f"{location}/detail/status_changes", STATUS_CHANGES)
         self.episodes = KeyedTable(spark, f"{location}/detail/stock_outs", STOCK_OUTS, ["start_seq"])
         self.alerts = KeyedTable(spark, f"{location}/report/stock_out_alerts", STOCK_OUTS, ["start_seq"])
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select(STATUS_CHANGES.names)
+
     def absorb(self, arrival: DataFrame, label: str) -> None:
-        arrived = self.changes.rows_of(self.changes.append(arrival, label))
+        arrived = self.changes.rows_of(self.changes.append(arrival.distinct(), label))
         revised = self.episodes.rows_of(self.episodes.merge(self._episode_changes(arrived), label))
 
         def unsettled(rows: DataFrame) -> DataFrame:
@@ -165,7 +178,8 @@ class StockOutAlerts(StreamJob):
         earliest = arrived.groupBy("id").agg(F.min(position).alias("restart"))
         reaches_arrival = F.col("cleared_dttm").isNull() | (F.col("cleared_dttm") >= F.col("restart.load_dttm"))
         affected = materialize(lookup(self.episodes.read(), earliest, ["id"], "inner").where(reaches_arrival))
-        starts = affected.select("id", F.struct(F.col("start_dttm").alias("load_dttm"), F.col("start_seq").alias("change_seq")))
+        start = F.struct(F.col("start_dttm").alias("load_dttm"), F.col("start_seq").alias("change_seq"))
+        starts = affected.select("id", start)
         restarts = earliest.union(starts).groupBy("id").agg(F.min("restart").alias("restart"))
 
         recent = lookup(self.changes.read(), restarts, ["id"], "inner").where(position >= F.col("restart"))
@@ -192,12 +206,13 @@ class OrderLeadTimes(StreamJob):
     def absorb(self, arrival: DataFrame, label: str) -> None:
         # A new event can change only the orders placed up to `within` before it, and those look `within` ahead.
         spans = (
-            self.events.rows_of(self.events.append(arrival, label))
+            self.events.rows_of(self.events.append(arrival.distinct(), label))
             .groupBy("id")
             .agg((F.min("load_dttm") - self.within).alias("first_order"), F.max("load_dttm").alias("last_order"))
         )
         last_needed = F.when(F.col("is_arrival"), F.col("last_order") + self.within).otherwise(F.col("last_order"))
-        nearby = lookup(self.events.read(), spans, ["id"], "inner").where(F.col("load_dttm").between(F.col("first_order"), last_needed))
+        is_nearby = F.col("load_dttm").between(F.col("first_order"), last_needed)
+        nearby = lookup(self.events.read(), spans, ["id"], "inner").where(is_nearby)
         self.matches.append(lead_times(materialize(nearby.select(ORDER_EVENTS.names)), self.within), label)
 
     def result(self) -> DataFrame:

@@ -37,7 +37,8 @@ DAMAGED = account_line("ACT", "2021-02-30")
 
 
 def landed(spark, lines, first_id=1):
-    return frame(spark, [(number, date(2025, 2, 1), *line) for number, line in enumerate(lines, first_id)], LANDING_LINES)
+    numbered = [(number, date(2025, 2, 1), *line) for number, line in enumerate(lines, first_id)]
+    return frame(spark, numbered, LANDING_LINES)
 
 
 def sizes(model: AccountModel) -> dict[str, int]:

@@ -11,7 +11,7 @@ from chronoloom.plans.phones.rules import SOURCES
 from chronoloom.plans.products import queries as products
 from chronoloom.plans.products.sql import DAYS
 from chronoloom.plans.warehouse.sql import CHANGES, IN_ORDER
-from tests.support import bag, data_dir, database
+from tests.support import bag, data_dir, exact
 
 
 @pytest.fixture(params=["sf0.1", "odd_dir", "empty_dir"])
@@ -19,18 +19,14 @@ def folder(request):
     return request.getfixturevalue(request.param) if request.param.endswith("_dir") else data_dir(request.param)
 
 
-def exact(folder: str, sql: str) -> list[tuple]:
-    return database(folder).execute(sql).fetchall()
-
-
 def is_close(estimate: int, truth: int, share: float = 0.05) -> bool:
     return abs(estimate - truth) <= max(share * truth, 2 if truth else 0)
 
 
 def test_contact_profile(spark, folder):
     measures = "count(*), count(*) - count(contact_desc), count(DISTINCT counterparty_rk), count(DISTINCT contact_desc)"
-    rows = exact(folder, f"SELECT grouping(src_cd) = 1, src_cd, {measures} FROM counterparty_contact GROUP BY ROLLUP (src_cd)")
-    truth = {row[:2]: row[2:] for row in rows}
+    sql = f"SELECT grouping(src_cd) = 1, src_cd, {measures} FROM counterparty_contact GROUP BY ROLLUP (src_cd)"
+    truth = {row[:2]: row[2:] for row in exact(folder, sql)}
     found = phones.approx_contact_profile(spark, folder).collect()
     assert bag(row[:2] for row in found) == bag(truth)
     for row in found:
@@ -49,13 +45,14 @@ def test_frequent_phones(spark, folder):
 
 
 def test_source_overlap(spark, folder):
-    rows = exact(folder, "SELECT src_cd, list(contact_desc) FROM counterparty_contact WHERE contact_desc IS NOT NULL GROUP BY ALL")
-    values = {source: set(held) for source, held in rows if source in SOURCES}
+    sql = "SELECT src_cd, list(contact_desc) FROM counterparty_contact WHERE contact_desc IS NOT NULL GROUP BY ALL"
+    values = {source: set(held) for source, held in exact(folder, sql) if source in SOURCES}
     found = phones.approx_source_overlap(spark, folder).collect()
     assert sorted(row[:2] for row in found) == list(combinations(sorted(values), 2))
     for a, b, union, common in found:
         allowed = max(0.02 * len(values[a] | values[b]), 2)
-        assert abs(union - len(values[a] | values[b])) <= allowed and abs(common - len(values[a] & values[b])) <= allowed
+        assert abs(union - len(values[a] | values[b])) <= allowed
+        assert abs(common - len(values[a] & values[b])) <= allowed
         assert 0 <= common <= union
 
 
@@ -74,7 +71,8 @@ def test_dwell_quantiles(spark, folder):
     stays = exact(
         folder,
         f"""SELECT status_nm, list(stay ORDER BY stay)
-            FROM (SELECT *, (epoch_us(lead(load_dttm) OVER ({IN_ORDER})) - epoch_us(load_dttm)) / 1e6 AS stay FROM {CHANGES})
+            FROM (SELECT *, (epoch_us(lead(load_dttm) OVER ({IN_ORDER})) - epoch_us(load_dttm)) / 1e6 AS stay
+                  FROM {CHANGES})
             WHERE operation_type <> 'D' AND stay IS NOT NULL GROUP BY ALL""",
     )
     found = {status: rest for status, *rest in products.approx_dwell_quantiles(spark, folder).collect()}
@@ -96,12 +94,16 @@ def test_samples_have_their_size_in_both_halves_and_hold_whole_histories(spark):
     ids = sorted({row[1] for row in log})
     for part in (ids, ids[: len(ids) // 2], ids[len(ids) // 2 :]):
         for share, chosen in ((0.1, tenth), (0.01, hundredth)):
-            assert abs(len(chosen.intersection(part)) - share * len(part)) <= 4 * math.sqrt(share * (1 - share) * len(part))
+            deviation = abs(len(chosen.intersection(part)) - share * len(part))
+            assert deviation <= 4 * math.sqrt(share * (1 - share) * len(part))
 
 
 def test_a_products_place_in_the_sample_depends_only_on_its_id_and_the_seed(spark):
     def chosen(scale: str, seed: int) -> set[int]:
         return {row.id for row in products.sample_products(spark, data_dir(scale), seed).collect()}
 
-    small, large = ({key for (key,) in exact(data_dir(scale), "SELECT id FROM cdc_tracking_products")} for scale in ("sf0.001", "sf0.01"))
+    def all_ids(scale: str) -> set[int]:
+        return {key for (key,) in exact(data_dir(scale), "SELECT id FROM cdc_tracking_products")}
+
+    small, large = all_ids("sf0.001"), all_ids("sf0.01")
     assert chosen("sf0.001", 42) & large == chosen("sf0.01", 42) & small != chosen("sf0.01", 43) & small

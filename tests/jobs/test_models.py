@@ -20,11 +20,7 @@ from chronoloom.plans.phones.sql import IS_LOCAL
 from chronoloom.plans.warehouse.log import read_log
 from chronoloom.plans.warehouse.sql import IS_LAST
 from chronoloom.sources.inputs import read_source
-from tests.support import bag, data_dir, database, frame
-
-
-def exact(folder: str, sql: str) -> list[tuple]:
-    return database(folder).execute(sql).fetchall()
+from tests.support import bag, data_dir, exact, frame
 
 
 def model_error(rows: list[tuple]) -> float:
@@ -105,7 +101,8 @@ def test_contact_quality_is_predicted_without_the_verdicts_of_the_scored_rows(sp
     scored, present = queries.contact_quality_model(spark, folder).collect(), contacts_that(folder, train=False)
     assert bag(row[:-1] for row in scored) == bag(present)
     judged = [row for row in scored if row.is_good is not None]
-    assert model_error(judged) < 0.8 * rule_error(contacts_that(folder, train=True), [row[:-1] for row in judged], slice(3, 5))
+    by_channel = rule_error(contacts_that(folder, train=True), [row[:-1] for row in judged], slice(3, 5))
+    assert model_error(judged) < 0.8 * by_channel
 
     old_verdicts = F.when(F.expr("effective_from_date < '2024-01-01'"), F.col("contact_quality_code"))
     unjudged = read_source(spark, folder, "counterparty_contact").withColumn("contact_quality_code", old_verdicts)
@@ -118,7 +115,8 @@ def test_masters_are_proposed_better_than_by_name_and_without_later_links(spark)
     proposals = party_match_model(spark, folder).collect()
     unlinked = f"""
         SELECT DISTINCT counterparty_rk FROM counterparty WHERE {IS_LOCAL}
-        EXCEPT SELECT counterparty_rk FROM counterparty_x_uniq_counterparty WHERE effective_from_date < DATE '2024-01-01'"""
+        EXCEPT
+        SELECT counterparty_rk FROM counterparty_x_uniq_counterparty WHERE effective_from_date < DATE '2024-01-01'"""
     assert bag(row[:1] for row in proposals) == bag(exact(folder, unlinked))
     assert all((row.proposed_rk is None) == (row.score is None) for row in proposals)
 
@@ -136,7 +134,8 @@ def test_masters_are_proposed_better_than_by_name_and_without_later_links(spark)
     assert right_minus_wrong(proposals) > 1.1 * right_minus_wrong(exact(folder, by_name))
 
     data = PartyData.in_folder(spark, folder)
-    blind = proposed_masters(replace(data, bridge=data.bridge.where("effective_from_date < '2024-01-01'")), date(2024, 1, 1))
+    past_only = replace(data, bridge=data.bridge.where("effective_from_date < '2024-01-01'"))
+    blind = proposed_masters(past_only, date(2024, 1, 1))
     assert bag(blind.drop("score")) == bag(row[:2] for row in proposals)
 
 

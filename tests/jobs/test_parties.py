@@ -25,8 +25,8 @@ PEOPLE = [
 
 
 def test_the_bridge_is_changed_by_evidence_only_and_keeps_its_past(spark, tmp_path):
-    audit = ("clerk", False, datetime(2020, 1, 1))
-    parties = [(key, name, "P1", date(2019, 1, day), system, LONG_AGO, OPEN, *audit) for key, system, name, day, *_ in PEOPLE]
+    version = (LONG_AGO, OPEN, "clerk", False, datetime(2020, 1, 1))
+    parties = [(key, name, "P1", date(2019, 1, day), system, *version) for key, system, name, day, *_ in PEOPLE]
     contacts = [(key, LONG_AGO, OPEN, phone, "HomePhone", None, None, system) for key, system, _, _, phone, _ in PEOPLE]
     data = PartyData(
         frame(spark, parties, ACCOUNT_MODEL["counterparty"]),
@@ -36,7 +36,7 @@ def test_the_bridge_is_changed_by_evidence_only_and_keeps_its_past(spark, tmp_pa
     )
     assert bag(rebuild_bridge(data, str(tmp_path), RUN_DAY).drop("src_cd")) == bag(
         [
-            # Of two keys for one person, the one in use survives. The namesakes 3 and 103 and the relative 4 stay apart.
+            # Of one person's two keys, the one in use survives. Namesakes (3, 103) and a relative (4) stay apart.
             (1, 2, RUN_DAY, OPEN, "opened"),
             (101, 2, LONG_AGO, OPEN, "kept"),
             # A link that the records contradict is ended, not erased.

@@ -5,7 +5,13 @@ import pytest
 
 from chronoloom.functions.times import OPEN_DATE as OPEN
 from chronoloom.plans.phones.contacts import PartyData
-from chronoloom.plans.phones.history import collapse, elected_contacts, history_table, merge_phone_history, publish_phone_history
+from chronoloom.plans.phones.history import (
+    collapse,
+    elected_contacts,
+    history_table,
+    merge_phone_history,
+    publish_phone_history,
+)
 from chronoloom.plans.phones.rules import DEFAULT_WEIGHTS, INDIVIDUAL
 from chronoloom.plans.quality.parties import election_faults
 from chronoloom.sources.schemas import BRIDGE, CONTACTS
@@ -41,21 +47,21 @@ CONTACT_ROWS = [
 
 @pytest.fixture(scope="module")
 def data(spark):
-    parties = [(key, "2" if key == 7 else "1", "MDMP", year(2020), year(2023) if key == 8 else OPEN) for key in range(1, 9)]
+    parties = [(key, "1", "MDMP", year(2020), OPEN) for key in range(1, 7)]
+    parties += [(7, "2", "MDMP", year(2020), OPEN), (8, "1", "MDMP", year(2020), year(2023))]
+    party_types = [("1", "MDMP", INDIVIDUAL), ("2", "MDMP", "company"), ("2", "RTLL", INDIVIDUAL)]
+    code = "counterparty_type_cd string, src_cd string"
     return PartyData(
-        frame(spark, parties, "counterparty_rk long, counterparty_type_cd string, src_cd string, effective_from_date date, effective_to_date date"),
-        frame(
-            spark,
-            [("1", INDIVIDUAL, "MDMP"), ("2", "company", "MDMP"), ("2", INDIVIDUAL, "RTLL")],
-            "counterparty_type_cd string, counterparty_type_desc string, src_cd string",
-        ),
+        frame(spark, parties, f"counterparty_rk long, {code}, effective_from_date date, effective_to_date date"),
+        frame(spark, party_types, f"{code}, counterparty_type_desc string"),
         frame(spark, CONTACT_ROWS, CONTACTS),
         frame(spark, [(101, 1, year(2020), OPEN, "MDMP"), (102, 2, year(2020), year(2023), "MDMP")], BRIDGE),
     )
 
 
 def test_scores_and_elections_of_a_worked_case(data):
-    columns = ["counterparty_rk", "contact_desc", "value_1", "value_2", "duplication_flg", "main_dup_flg", "main_phone_flg"]
+    flags = ["duplication_flg", "main_dup_flg", "main_phone_flg"]
+    columns = ["counterparty_rk", "contact_desc", "value_1", "value_2", *flags]
     assert bag(elected_contacts(data, AS_OF).rows.select(columns)) == bag(
         [
             (1, "555-01", 10114400, 10114410, True, True, False),

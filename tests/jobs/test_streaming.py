@@ -68,7 +68,8 @@ def test_continuous_history(spark, odd_dir, odd_rows, location, run_with_a_stop)
 
 
 def test_warehouse(spark, odd_dir, odd_rows, location, run_with_a_stop):
-    log, edges = odd_rows["cdc_tracking_products"], [datetime.min, datetime(2025, 1, 5), datetime(2025, 1, 20), datetime.max]
+    log = odd_rows["cdc_tracking_products"]
+    edges = [datetime.min, datetime(2025, 1, 5), datetime(2025, 1, 20), datetime.max]
     whole_runs = [[row for row in log if start <= row[-1] < end] for start, end in zip(edges, edges[1:])]
     job = products.WarehouseRefresh(spark, location, RUN_TIME)
     assert_matches_sql(end_as_text(run_with_a_stop(job, whole_runs, "calendar")), sql.STREAM_WAREHOUSE_REFRESH, odd_dir)

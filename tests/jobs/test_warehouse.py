@@ -87,7 +87,8 @@ def test_daily_runs_fill_the_calendar_and_the_marts(loaded_daily):
         "stopped": [6, 10],
         "deleted": [5, 10],
     }
-    assert bag(loaded_daily.calendar.read().select("day_of_week", "is_holiday")) == {(5, False): 4, (6, True): 4, (0, True): 1}
+    days = loaded_daily.calendar.read().select("day_of_week", "is_holiday")
+    assert bag(days) == {(5, False): 4, (6, True): 4, (0, True): 1}
 
 
 def test_matching_by_pair_loads_the_delete_that_equal_content_hides(spark, log_path, tmp_path):
@@ -100,6 +101,7 @@ def test_a_rebuild_over_other_content_leaves_what_the_daily_runs_did(spark, load
     warehouse.load_all(read_log(spark, odd_dir), AS_OF)
     report = rebuild_warehouse(spark, log_path, warehouse.location, AS_OF)
     assert bag(report) == bag([(FRIDAY, 4, 4, 0, 4), (SATURDAY, 4, 4, 3, 8), (SUNDAY, 2, 1, 2, 9)])
+    warehouse.load_history()
     assert contents(warehouse) == contents(loaded_daily)
 
 
@@ -161,7 +163,8 @@ def test_merging_late_changes_equals_a_rebuild_and_is_repeatable(spark, odd_dir,
 
 def test_changes_to_the_source_reach_the_warehouse_through_its_log(spark, tmp_path):
     source = ProductSource(spark, str(tmp_path))
-    requests = frame(spark, [(at(5), 30), (at(4), 40), (at(5), 20), (at(5), 20)], "load_dttm timestamp_ntz, change_seq long")
+    asked = [(at(5), 30), (at(4), 40), (at(5), 20), (at(5), 20)]
+    requests = frame(spark, asked, "load_dttm timestamp_ntz, change_seq long")
 
     def statuses(*rows):
         return frame(spark, rows, "id long, status_nm string")

@@ -31,6 +31,15 @@ MASTERS = list(range(1, 25))
 LOCALS = list(range(101, 125))
 ACCOUNTS = [*(f"1511101113001{serial:07d}" for serial in range(1, 20)), "1511101113001000001\n", "n/a"]
 
+# What a landed line's field is replaced with, to damage the line on purpose.
+DAMAGED_FIELDS = ["", "2025-02-30", "2025-1-5", "TRUE", " 7", "a|b", "2025-01-05\n", "2025-01-05"]
+
+
+def as_field(value: object) -> str:
+    if value is None:
+        return ""
+    return str(value).lower() if isinstance(value, bool) else str(value)
+
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     random = Random(seed)
@@ -93,7 +102,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return pick(["151", "163"]), pick(["15111", "16321"]), pick(["Cards", None]), pick("AL"), *period(), *audit()
 
     def code():
-        entry = pick([("status", "ACT"), ("status", "CLS"), ("currency", "011"), ("currency", "022"), ("status", "999")])
+        entry = pick(["status ACT", "status CLS", "currency 011", "currency 022", "status 999"]).split()
         return *entry, pick(["one name", "another"]), None, *period(), *audit()
 
     def image():
@@ -106,7 +115,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         captured = datetime(2024, 12, 27) + timedelta(days=3 * random.randrange(12), hours=pick([0, 0, 12.5]))
         captured -= timedelta(microseconds=pick([0, 0, 0, 1]))
         run = datetime.combine(captured.date(), datetime.min.time()) + timedelta(days=pick([1, 1, 1, 4, 40]))
-        return next(sequence_numbers), hot(1, range(2, 40)), *image(), pick("IUUUUUDX"), captured, min(run, datetime(2025, 2, 1))
+        run = min(run, datetime(2025, 2, 1))
+        return next(sequence_numbers), hot(1, range(2, 40)), *image(), pick("IUUUUUDX"), captured, run
 
     def extract():
         return hot(1, [*range(2, 45), None]), *image(), datetime(2025, 1, pick([5, 14, 20]))
@@ -145,10 +155,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     def line():
         target = hot("bank_account", list(makers))
-        fields = ["" if value is None else str(value).replace("True", "true").replace("False", "false") for value in makers[target]()]
+        fields = list(map(as_field, makers[target]()))
         if random.random() < 0.4:
-            # Damaged on purpose.
-            fields[random.randrange(len(fields))] = pick(["", "2025-02-30", "2025-1-5", "TRUE", " 7", "a|b", "2025-01-05\n", "2025-01-05"])
+            fields[random.randrange(len(fields))] = pick(DAMAGED_FIELDS)
         return target, pick(["|".join(fields)] * 20 + ["", None])
 
     tables["landing_lines"] = [(number, DAYS[-1], *rest) for number, rest in enumerate(table(200, line), 1)]

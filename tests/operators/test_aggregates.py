@@ -1,5 +1,5 @@
-import statistics
 from random import Random
+from statistics import fmean, median
 
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ def test_the_median_is_exact_for_odd_even_and_hot_groups(spark, slicing):
     random = Random(1)
     groups = {size: [random.randrange(2 * size) for _ in range(size)] for size in (1, 2, 3, 4, 7, 200, 301)}
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key int, value int")
-    expected = [(key, len(values), statistics.fmean(values), float(statistics.median(values))) for key, values in groups.items()]
+    expected = [(key, len(values), fmean(values), float(median(values))) for key, values in groups.items()]
     assert_same_rows(distribution(rows, ["key"], "value").collect(), expected)
 
 

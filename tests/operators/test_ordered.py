@@ -83,7 +83,8 @@ def test_a_scan_after_a_filter_reaches_across_emptied_slices(spark, slicing):
     groups = OrderedGroups.of(frame(spark, rows, SCHEMA), ["key"], ["place"])
     scanned = groups.where(F.col("value") > 40).scan(before=previous("value"))
     kept = in_groups([row for row in rows if (row[2] or 0) > 40])
-    assert bag(scanned.rows) == bag((*row, before) for group in kept for row, before in zip(group, [None, *known(group)]))
+    expected = [(*row, before) for group in kept for row, before in zip(group, [None, *known(group)])]
+    assert bag(scanned.rows) == bag(expected)
 
 
 def test_copies_are_dropped_even_if_they_are_most_of_the_rows(spark, slicing):

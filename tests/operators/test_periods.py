@@ -23,7 +23,8 @@ def random_periods(seed: int) -> list[tuple]:
     for _ in range(150):
         start = random.randrange(2, 90)
         end = random.choice([None, *(DAYS[start + length] for length in (-1, 0, 1, 1, 2, 3, 5, 9, 40))])
-        rows.append((random.choice([0, random.choice(KEYS)]), DAYS[start], end, random.randrange(30), random.randrange(4)))
+        key = random.choice([0, random.choice(KEYS)])
+        rows.append((key, DAYS[start], end, random.randrange(30), random.randrange(4)))
     return rows
 
 

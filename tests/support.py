@@ -1,11 +1,10 @@
 """Helpers that the tests share."""
 
-import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,12 +58,27 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the frame and return the plan that adaptive execution ended up with."""
     result.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return plan_of(result).split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def plans_of_writes() -> Iterator[list[str]]:
+    """Collect the plan of everything that the block writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
 
 
 class Stopped(Exception):
@@ -96,6 +110,10 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(folder: str, sql: str) -> list[tuple]:
+    return database(folder).execute(sql).fetchall()
+
+
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

@@ -1,11 +1,12 @@
 """Every query whose result can be stated exactly, against that statement in DuckDB."""
 
+import re
 from importlib import import_module
 
 import pytest
 
 from chronoloom.catalog import JOB_MODULES, SMALL_QUERY_MODULES, queries_in
-from tests.support import assert_matches_sql, data_dir, queries_in, tiny_slices
+from tests.support import assert_matches_sql, data_dir, plan_of, plans_of_writes, tiny_slices
 
 # Estimates, samples and learned results. `tests/jobs` holds them to error bounds and held-out outcomes.
 WITHOUT_SQL = {
@@ -37,9 +38,12 @@ SMALL_QUERIES = [case for module in SMALL_QUERY_MODULES for case in cases(module
 
 
 @pytest.mark.parametrize(("query", "sql"), JOBS)
-def test_on_sample_data(spark, query, sql):
+def test_on_sample_data_with_no_product_join_or_python_step(spark, query, sql):
     folder = data_dir("sf0.001")
-    assert_matches_sql(query(spark, folder), sql, folder)
+    with plans_of_writes() as plans:
+        result = query(spark, folder)
+    assert_matches_sql(result, sql, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", "".join([*plans, plan_of(result)]))
 
 
 @pytest.mark.parametrize(("query", "sql"), JOBS + SMALL_QUERIES)

@@ -8,7 +8,7 @@ from chronoloom.cli import main
 from chronoloom.plans.phones.history import history_table
 from chronoloom.plans.phones.sql import PHONE_HISTORY
 from chronoloom.plans.warehouse.sql import CURRENT_STATE, HISTORY_LOAD, MART_ACTUAL
-from tests.support import assert_matches_sql, database
+from tests.support import assert_matches_sql, exact
 
 NOON = "--run-time 2025-02-01T12:00:00"
 
@@ -23,7 +23,7 @@ def run(spark, capsys):
 
 
 def size(folder: str, sql: str) -> int:
-    return len(database(folder).execute(sql).fetchall())
+    return len(exact(folder, sql))
 
 
 def test_every_query_is_listed_under_a_name_of_its_own(capsys):

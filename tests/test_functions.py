@@ -44,7 +44,8 @@ def test_a_time_in_the_sessions_daylight_saving_gap_is_not_moved(spark):
 
 def test_the_calendar_counts_weekdays_from_sunday_and_weeks_by_iso(spark):
     sunday, monday = date(2024, 12, 29), date(2024, 12, 30)
-    assert [tuple(row) for row in frame(spark, [(sunday,), (monday,)], "x date").select(calendar_columns("x")).collect()] == [
+    calendar = frame(spark, [(sunday,), (monday,)], "x date").select(calendar_columns("x"))
+    assert [tuple(row) for row in calendar.collect()] == [
         (20241229, sunday, 2024, 4, 12, 52, 29, 0, False, True, 2024),
         (20241230, monday, 2024, 4, 12, 1, 30, 1, True, False, 2024),
     ]
@@ -52,7 +53,8 @@ def test_the_calendar_counts_weekdays_from_sunday_and_weeks_by_iso(spark):
 
 def test_at_midnight_sharp_the_version_that_just_ended_still_holds(spark):
     edge = date(2025, 2, 1)
-    versions = frame(spark, [("old", date.min, edge), ("new", edge, date.max)], f"name string, {START} date, {END} date")
+    rows = [("old", date.min, edge), ("new", edge, date.max)]
+    versions = frame(spark, rows, f"name string, {START} date, {END} date")
     assert versions.where(valid_at(datetime(2025, 2, 1))).select("name").collect() == [("old",)]
     assert versions.where(valid_at(datetime(2025, 2, 1, 0, 0, 1))).select("name").collect() == [("new",)]
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,10 +35,16 @@ def test_a_table_is_created_filled_replaced_and_emptied(spark, table):
     assert bag(read_path(spark, table.path, SCHEMA)) == bag([(1, "a"), (2, "b")])
     table.replace(table.read().withColumn("id", F.col("id") * 10))
     assert bag(table.read()) == bag([(10, "a"), (20, "b")])
+    assert table.superseded_folders() == [commit.folder for commit in table.commits()[:3]]
     table.truncate()
     assert table.read().count() == 0 and table.read().dtypes == [("id", "bigint"), ("name", "string")]
 
 
+def test_rows_that_lack_a_column_are_refused_even_if_it_is_optional(spark, table):
+    with pytest.raises(AnalysisException, match="name"):
+        table.append(spark.range(3))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(frame(spark, [(1, "kept")], SCHEMA))
     faulty = spark.range(100).select(F.nullif("id", F.lit(99)).alias("id"), F.lit("lost").alias("name"))
@@ -67,7 +74,8 @@ def test_merges_act_like_changes_to_a_dictionary_across_compactions(spark, tmp_p
         deleted, inserted = (random.sample([*"abcdef", None], 3) for _ in range(2))
         changes = [(99, name, "delete") for name in deleted] + [(step, name, "insert") for name in inserted]
         table.merge(frame(spark, changes, "id long, name string, action string"))
-        expected = {name: value for name, value in expected.items() if name not in deleted} | dict.fromkeys(inserted, step)
+        expected = {name: value for name, value in expected.items() if name not in deleted}
+        expected |= dict.fromkeys(inserted, step)
         assert bag(table.read().select("name", "id")) == bag(expected.items())
         assert len(table.live_commits()) <= 4
 
@@ -111,7 +119,8 @@ def test_lines_get_the_first_verdict_that_applies(spark):
     }
     lines = frame(spark, [("t", line) for line in expected] + [("T", "other")], "target_table string, line_text string")
     judged = judge_lines(lines, {"t": schema})
-    assert {line: tuple(verdict) for _, line, *verdict in judged.collect()} == {**expected, "other": ("unknown_table", None)}
+    verdicts = {line: tuple(verdict) for _, line, *verdict in judged.collect()}
+    assert verdicts == {**expected, "other": ("unknown_table", None)}
     assert bag(typed_rows(judged.where(is_accepted()), schema)) == bag(
         [(1, date(2024, 2, 29), True, datetime(2024, 3, 10, 2, 30)), (2, None, False, datetime(2024, 3, 10))]
     )
@@ -122,7 +131,8 @@ HEADER = "dict_nm,dict_cd,dict_name,dict_strcd,effective_from_date,effective_to_
 
 def load_csv(spark, tmp_path, text):
     (tmp_path / "codes.csv").write_text(text, encoding="utf-8")
-    return read_dictionary_csv(spark, str(tmp_path), ACCOUNT_MODEL["dict_account_code"], "loader", datetime(2025, 1, 1)).collect()
+    schema = ACCOUNT_MODEL["dict_account_code"]
+    return read_dictionary_csv(spark, str(tmp_path), schema, "loader", datetime(2025, 1, 1)).collect()
 
 
 def test_a_csv_dictionary_is_typed_and_stamped(spark, tmp_path):
@@ -136,7 +146,7 @@ def test_a_csv_dictionary_is_typed_and_stamped(spark, tmp_path):
     [
         (f"{HEADER}\ncurrency,011,mark,,soon,2999-12-31\n", "MALFORMED_RECORD"),
         (f"{HEADER}\ncurrency,,mark,,2012-01-01,2999-12-31\n", "required column dict_cd"),
-        (HEADER.replace("dict_nm,dict_cd", "dict_cd,dict_nm") + "\n011,currency,mark,,2012-01-01,2999-12-31\n", "header"),
+        (HEADER.replace("dict_nm", "kind") + "\ncurrency,011,mark,,2012-01-01,2999-12-31\n", "header"),
     ],
 )
 def test_a_faulty_csv_dictionary_fails_the_load(spark, tmp_path, text, complaint):
