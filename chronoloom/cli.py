@@ -4,7 +4,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from inspect import getdoc, signature
 
 from pyspark.sql import SparkSession
@@ -21,10 +21,10 @@ from chronoloom.plans.quality.accounts import run_quality_gate
 from chronoloom.plans.warehouse.layers import rebuild_warehouse, refresh_warehouse
 from chronoloom.plans.warehouse.log import compact_log, ingest_changes
 from chronoloom.plans.warehouse.onboarding import Feed, onboard_feed
-from chronoloom.plans.warehouse.source_table import capture_extract_changes, refresh_replica
+from chronoloom.plans.warehouse.source_table import ProductSource, capture_extract_changes, refresh_replica
 from chronoloom.session import build_session
 from chronoloom.sources.inputs import read_path
-from chronoloom.sources.schemas import ACCOUNT_MODEL, LANDING_LINES
+from chronoloom.sources.schemas import ACCOUNT_MODEL, CHANGE_LOG, LANDING_LINES
 from chronoloom.sources.tables import Table, publish
 from chronoloom.streaming import accounts, contacts, products
 from chronoloom.streaming.job import StreamJob
@@ -36,6 +36,7 @@ _OPTIONS = {
     "--table": {"required": True, "help": "a stored table"},
     "--log": {"required": True, "help": "the change log"},
     "--changes": {"required": True, "help": "captured changes to store"},
+    "--requests": {"required": True, "help": "inserts, updates and deletes to carry out, in the form of log rows"},
     "--extracts": {"required": True, "help": "full extracts of the product table"},
     "--lines": {"required": True, "help": "landed text lines"},
     "--csv": {"required": True, "help": "CSV file or folder, with a header"},
@@ -47,6 +48,7 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time that the run describes; by default now, in UTC"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a further parameter of the query"},
     "--match": {"choices": ["separate", "pair"], "default": "separate", "help": "how staging compares id and hash"},
     "--extend-end": {"action": "store_true", "help": "merge unchanged versions instead of dropping them"},
     "--merge": {"action": "store_true", "help": "write only the rows that changed"},
@@ -61,6 +63,7 @@ _LOG_STREAMS = {
     "stock-out-alerts": products.StockOutAlerts,
     "lead-times": products.OrderLeadTimes,
 }
+_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat, int: int, str: str}
 _STREAM_OPTIONS = ["--source", "--location", "--checkpoint", "--every"]
 
 
@@ -89,9 +92,9 @@ def _parser() -> ArgumentParser:
         return added
 
     commands.add_parser("list", help="List the queries.")
-    command(_query, "--data", "--target", "--run-time", "--expect-empty").add_argument(
-        "name", choices=all_queries(), metavar="NAME"
-    )
+    query = command(_query, "--data", "--target", "--run-time", "--set", "--expect-empty")
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    command(_change_products, "--requests", "--location", "--run-time")
     command(_capture_changes, "--extracts", "--log")
     command(_ingest_changes, "--changes", "--log")
     command(_compact_log, "--log", "--target", "--cut-off")
@@ -123,9 +126,19 @@ def _run_time(options: Namespace) -> datetime:
 def _query(spark: SparkSession, options: Namespace) -> dict:
     """Run a query over a folder of source tables and store its result."""
     query, run_time = all_queries()[options.name], _run_time(options)
-    dates = {"run_time": run_time, "day": run_time.date()}
-    accepted = {name: value for name, value in dates.items() if name in signature(query).parameters}
-    return {"rows": publish(query(spark, options.data, **accepted), options.target).count()}
+    kinds = {name: type(parameter.default) for name, parameter in signature(query).parameters.items()}
+    arguments = {name: value for name, value in {"run_time": run_time, "day": run_time.date()}.items() if name in kinds}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if kinds.get(name) not in _PARSERS:
+            raise SystemExit(f"{options.name} has no parameter {name} that --set can give")
+        arguments[name] = _PARSERS[kinds[name]](text)
+    return {"rows": publish(query(spark, options.data, **arguments), options.target).count()}
+
+
+def _change_products(spark: SparkSession, options: Namespace) -> dict:
+    """Insert, update and delete products in the source table, logging every change."""
+    requests = read_path(spark, options.requests, CHANGE_LOG)
+    return ProductSource(spark, options.location).apply(requests, _run_time(options))
 
 
 def _capture_changes(spark: SparkSession, options: Namespace) -> dict:

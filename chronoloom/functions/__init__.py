@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions, and none depends on the session's time zone."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +10,8 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested value as a single literal, where `lit` would build one expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -17,8 +17,7 @@ NULL_TIME = datetime(1990, 1, 1)
 
 def epoch_text(time: ColumnOrName) -> Column:
     """Seconds since 1970 as the shortest plain decimal, such as `1733134784` or `1733134784.82`."""
-    six_places = epoch_seconds(time).cast("string")
-    return F.rtrim(F.rtrim(six_places, F.lit("0")), F.lit("."))
+    return F.regexp_replace(epoch_seconds(time).cast("string"), r"\.?0+$", "")
 
 
 def content_text(fields: Iterable[StructField]) -> Column:

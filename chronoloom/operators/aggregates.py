@@ -10,7 +10,7 @@ from chronoloom.functions import ColumnOrName, column
 from chronoloom.functions.sketches import sketch_lane
 from chronoloom.operators.joins import lookup
 from chronoloom.operators.ordered import OrderedGroups, group_sum, running_sum
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -10,7 +10,7 @@ from chronoloom.functions.times import OPEN_TIME, instant
 from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.joins import lookup
 from chronoloom.operators.ordered import OrderedGroups, following, max_after, previous, running_sum
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 VALID_FROM = "valid_from_dttm"
 VALID_TO = "valid_to_dttm"

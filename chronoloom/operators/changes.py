@@ -74,8 +74,8 @@ def diff_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def with_new_keys(rows: DataFrame, table: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Give `rows`, taken in `order`, consecutive keys after the greatest one in `table`."""
+def with_new_keys(rows: DataFrame, table: DataFrame, key: str, order: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """Give `rows`, taken in `order` if there is one, consecutive keys after the greatest one in `table`."""
     return number_rows(rows, order, key, after=last_key(table, key))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoloom.functions import ColumnOrName, column
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 _HASHED_FEATURES = 1 << 15
 

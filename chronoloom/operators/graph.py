@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronoloom.operators.joins import flag_keys, lookup, union_all
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 
 def follow_parents(links: DataFrame) -> DataFrame:

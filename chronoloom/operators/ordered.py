@@ -13,16 +13,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chronoloom.functions import ColumnOrName, column
+from chronoloom.functions import ColumnOrName, column, constant
 from chronoloom.operators.joins import lookup
 from chronoloom.operators.search import count_up_to
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.chronoloom.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+DEFAULT_MIN_SLICE_ROWS = 16_000
 
 _SLICES_PER_PARTITION = 4
-_SAMPLED_ROWS_PER_SLICE = 16
+_SAMPLED_ROWS_PER_SLICE = 32
 _SLICE = "_slice"
 
 
@@ -190,15 +190,17 @@ class OrderedGroups:
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0) -> DataFrame:
     """Add the column `name`, counting all rows in `order` from `after + 1`, without a single-task sort.
 
-    Each range of the order is numbered by its own task; only one count per range is collected.
+    Each task numbers its own range of the order, and only one count per task is collected. With an empty `order`
+    the rows are numbered where they lie.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranged.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    ranges = sorted(placed.groupBy("_range").agg(F.count("*"), F.min(name)).collect())
-    firsts = accumulate((size for _, size, _ in ranges), initial=after + 1)
-    shifts = {number: first - lowest for (number, _, lowest), first in zip(ranges, firsts)}
-    by_range = F.array(*(F.lit(shifts.get(number, 0)).cast("long") for number in range(max(shifts, default=0) + 1)))
-    return placed.withColumn(name, F.col(name) + F.get(by_range, "_range")).drop("_range")
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(rows.withColumns({"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    tasks = sorted(placed.groupBy("_task").agg(F.count("*"), F.min(name)).collect())
+    firsts = accumulate((size for _, size, _ in tasks), initial=after + 1)
+    shifts = {task: first - lowest for (task, _, lowest), first in zip(tasks, firsts)}
+    by_task = constant([shifts.get(task, 0) for task in range(max(shifts, default=0) + 1)], "array<long>")
+    return placed.withColumn(name, F.col(name) + F.get(by_task, "_task")).drop("_task")
 
 
 @dataclass(frozen=True)

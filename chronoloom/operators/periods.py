@@ -16,7 +16,7 @@ from chronoloom.functions.logic import holds
 from chronoloom.functions.validity import END, START, covers_a_day
 from chronoloom.operators.joins import lookup
 from chronoloom.operators.search import count_up_to
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 
 def merge_periods(rows: DataFrame, keys: Sequence[str], *measures: Column, detail: Sequence[str] = ()) -> DataFrame:

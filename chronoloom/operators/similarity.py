@@ -11,15 +11,19 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronoloom.functions import constant
 from chronoloom.operators.joins import lookup, union_all
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 MAX_EDITS = 2
 _PARTS = MAX_EDITS + 2
 
+# A text enters once as the shorter of a pair, and as the longer once for each number of extra characters it may have.
+_ROLES = [{"longer": False, "extra": 0}, *({"longer": True, "extra": extra} for extra in range(MAX_EDITS + 1))]
+
 # The two parts left out, and by how much an edit in the first may have moved the text between them.
 _LAYOUTS = [
-    (first, second, shift)
+    {"first": first, "second": second, "shift": shift}
     for first, second in combinations(range(_PARTS), 2)
     for shift in ((0,) if second == first + 1 else (-1, 0, 1))
 ]
@@ -30,10 +34,8 @@ def close_pairs(texts: DataFrame, crowded_above: int = 64) -> DataFrame:
 
     `texts` is read several times, so it should be stored.
     """
-    # A text stands as the shorter of a pair under its own length, and as the longer under up to two less.
-    roles = [(False, 0), *((True, extra) for extra in range(MAX_EDITS + 1))]
     entries = (
-        texts.select("text", F.inline(_constants(roles, "longer", "extra")))
+        texts.select("text", F.inline(constant(_ROLES, "array<struct<longer: boolean, extra: int>>")))
         .withColumns({"rest": F.col("text"), "bucket": F.length("text") - F.col("extra")})
         .where(F.col("bucket") >= 0)
     )
@@ -74,7 +76,7 @@ def _split_buckets(entries: DataFrame) -> DataFrame:
     reachable = (second == first + 1) | F.when(F.col("longer"), F.abs(extra - shift) <= 1).otherwise(shift == 0)
     return (
         entries.withColumn("size", _size())
-        .select("*", F.inline(_constants(_LAYOUTS, "first", "second", "shift")))
+        .select("*", F.inline(constant(_LAYOUTS, "array<struct<first: int, second: int, shift: int>>")))
         .where(reachable & (cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
         .select(
             "text",
@@ -99,7 +101,3 @@ def _compare(entries: DataFrame) -> DataFrame:
         )
         .where(F.col("distance") > 0)
     )
-
-
-def _constants(rows: list[tuple], *names: str) -> Column:
-    return F.array(*(F.struct(*(F.lit(value).alias(name) for value, name in zip(row, names))) for row in rows))

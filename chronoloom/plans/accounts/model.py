@@ -9,16 +9,13 @@ from pyspark.sql.types import StructType
 
 from chronoloom.operators.joins import without_keys
 from chronoloom.operators.versions import upsert_and_rechain, upsert_versions, version_on
+from chronoloom.scratch import materialize
 from chronoloom.session import side_by_side
 from chronoloom.sources.delimited import JUDGED_LINES, is_accepted, judge_lines, typed_rows
 from chronoloom.sources.inputs import read_dictionary_csv, read_source, source_path
-from chronoloom.sources.schemas import ACCOUNT_MODEL, BUSINESS_KEYS
-from chronoloom.sources.scratch import materialize
+from chronoloom.sources.schemas import ACCOUNTS_TABLE, ACCOUNT_MODEL, BUSINESS_KEYS
 from chronoloom.sources.tables import Commit, Table
 
-ACCOUNTS_TABLE = "bank_account"
-HOLDINGS_TABLE = "counterparty_x_account"
-
 ACCOUNT = "account_num"
 HOLDER = "counterparty_rk"
 STATUS = "dict_status_cd"

@@ -7,21 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chronoloom.operators.versions import attribute_changes
 from chronoloom.plans import RUN_DAY
 from chronoloom.plans.accounts import reports
-from chronoloom.plans.accounts.model import (
-    ACCOUNT,
-    ACCOUNTS_TABLE,
-    BALANCE,
-    CURRENCY,
-    DIVISION,
-    HOLDINGS_TABLE,
-    STATUS,
-    AccountModel,
-)
+from chronoloom.plans.accounts.model import ACCOUNT, BALANCE, CURRENCY, DIVISION, STATUS, AccountModel
+from chronoloom.scratch import work_folder
 from chronoloom.session import report
 from chronoloom.sources.inputs import read_source
-from chronoloom.sources.scratch import work_folder
+from chronoloom.sources.schemas import ACCOUNTS_TABLE, HOLDINGS_TABLE, LINES_TABLE
 
-LINES_TABLE = "landing_lines"
 LAST_REPORTED_YEAR_END = date(2023, 12, 31)
 AUDITED_ATTRIBUTES = ["account_type", STATUS, CURRENCY, BALANCE, "account_close_date", DIVISION]
 

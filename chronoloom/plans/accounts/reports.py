@@ -11,18 +11,8 @@ from chronoloom.operators.aggregates import greatest_per_key, top_with_ties
 from chronoloom.operators.joins import lookup, union_all
 from chronoloom.operators.periods import merge_periods, overlap_join
 from chronoloom.operators.versions import PRECEDENCE
-from chronoloom.plans.accounts.model import (
-    ACCOUNT,
-    ACCOUNTS_TABLE,
-    BALANCE,
-    CURRENCY,
-    DIVISION,
-    HOLDER,
-    HOLDINGS_TABLE,
-    STATUS,
-    AccountModel,
-    is_open,
-)
+from chronoloom.plans.accounts.model import ACCOUNT, BALANCE, CURRENCY, DIVISION, HOLDER, STATUS, AccountModel, is_open
+from chronoloom.sources.schemas import ACCOUNTS_TABLE, HOLDINGS_TABLE, PARTIES_TABLE
 from chronoloom.sources.tables import publish
 
 _CHART_COLUMNS = ["dict_balance_account_1_cd", "dict_balance_account_name", "dict_balance_account_sign"]
@@ -45,7 +35,7 @@ def publish_account_table(model: AccountModel, day: date, target: str) -> DataFr
 
     party_type = ["counterparty_type_cd", "src_cd"]
     party_types = model.on_day("dict_counterparty_type", day).select(*party_type, "counterparty_type_desc")
-    parties = lookup(model.on_day("counterparty", day), party_types, party_type)
+    parties = lookup(model.on_day(PARTIES_TABLE, day), party_types, party_type)
     lookups = {
         STATUS: names_of("status", STATUS),
         CURRENCY: names_of("currency", CURRENCY),

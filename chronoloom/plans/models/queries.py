@@ -4,11 +4,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronoloom.plans.accounts.model import ACCOUNTS_TABLE
 from chronoloom.plans.models import accounts, contacts, products
-from chronoloom.plans.phones.contacts import CONTACTS_TABLE
 from chronoloom.plans.warehouse.log import read_log
 from chronoloom.sources.inputs import read_source
+from chronoloom.sources.schemas import ACCOUNTS_TABLE, CONTACTS_TABLE
 
 
 def status_forecast(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:

@@ -14,7 +14,7 @@ from chronoloom.functions.text import canonical_phone, is_placeholder, name_word
 from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.joins import lookup
 from chronoloom.plans.phones.contacts import PARTY
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 CLUE = ["clue", "value"]
 

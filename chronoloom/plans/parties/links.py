@@ -12,7 +12,7 @@ from chronoloom.operators.joins import lookup
 from chronoloom.operators.similarity import close_pairs
 from chronoloom.plans.phones.contacts import CUSTOMER, MASTER, PARTY, held_phones
 from chronoloom.plans.phones.rules import from_master_system, has_type
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 # Shorter names are too vague for two edits to mean a typo.
 MIN_NAME_LENGTH = 10

@@ -12,7 +12,7 @@ from chronoloom.operators.joins import flag_keys, lookup, with_keys, without_key
 from chronoloom.plans.parties.clues import CLUE, CLUES, name_forms, party_clues, sole_holders
 from chronoloom.plans.phones.contacts import MASTER, PARTY, PartyData
 from chronoloom.plans.phones.rules import from_local_system, from_master_system
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 MIN_CONFIDENCE = 0.5
 

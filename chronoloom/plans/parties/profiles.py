@@ -19,7 +19,7 @@ from chronoloom.plans.phones.contacts import (
     rekey_contacts,
     routes_to_individuals,
 )
-from chronoloom.plans.phones.rules import SOURCE_POINTS, SOURCES, from_master_system, has_good_quality, is_phone
+from chronoloom.plans.phones.rules import SOURCES, SOURCE_POINTS, from_master_system, has_good_quality, is_phone
 
 
 def golden_records(parties: DataFrame, bridge: DataFrame, day: date) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoloom.plans import RUN_DAY, RUN_TIME
-from chronoloom.plans.accounts.model import ACCOUNTS_TABLE, HOLDINGS_TABLE
 from chronoloom.plans.parties import links, matching, profiles, rebuild
-from chronoloom.plans.phones.contacts import BRIDGE_TABLE, PartyData
+from chronoloom.plans.phones.contacts import PartyData
+from chronoloom.scratch import work_folder
 from chronoloom.sources.inputs import read_source
-from chronoloom.sources.scratch import work_folder
+from chronoloom.sources.schemas import ACCOUNTS_TABLE, BRIDGE_TABLE, HOLDINGS_TABLE, PARTIES_TABLE
 
 
 def golden_party_record(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
@@ -26,7 +26,7 @@ def customer_profile(spark: SparkSession, data_dir: str, run_time: datetime = RU
 
 def similar_party_names(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
     """Master party names that differ by a typo, as candidates for merging."""
-    return links.similar_names(read_source(spark, data_dir, "counterparty"), day)
+    return links.similar_names(read_source(spark, data_dir, PARTIES_TABLE), day)
 
 
 def master_key_resolution(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:

@@ -14,7 +14,7 @@ from chronoloom.operators.joins import flag_keys, lookup, union_all, with_keys,
 from chronoloom.plans.parties.clues import CLUE, name_forms, party_clues, sole_holders
 from chronoloom.plans.phones.contacts import CUSTOMER, MASTER, PARTY, PartyData, current_links
 from chronoloom.plans.phones.rules import MASTER_SOURCE, from_master_system
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 from chronoloom.sources.tables import publish
 
 # Clues that two people practically never share. Relatives share contacts and namesakes names, but not both.

@@ -21,15 +21,13 @@ from chronoloom.plans.phones.rules import (
     is_phone,
 )
 from chronoloom.sources.inputs import read_path, source_path
-from chronoloom.sources.schemas import CONTACTS, SOURCE_TABLES
+from chronoloom.sources.schemas import BRIDGE_TABLE, CONTACTS, CONTACTS_TABLE, PARTIES_TABLE, SOURCE_TABLES
 
 PARTY = "counterparty_rk"
 MASTER = "uniq_counterparty_rk"
 CUSTOMER = "mdm_customer_rk"
 
-CONTACTS_TABLE = "counterparty_contact"
-BRIDGE_TABLE = "counterparty_x_uniq_counterparty"
-_INPUT_TABLES = ["counterparty", "dict_counterparty_type", CONTACTS_TABLE, BRIDGE_TABLE]
+_INPUT_TABLES = [PARTIES_TABLE, "dict_counterparty_type", CONTACTS_TABLE, BRIDGE_TABLE]
 
 
 @dataclass(frozen=True)

@@ -18,8 +18,8 @@ from chronoloom.operators.changes import diff_rows
 from chronoloom.operators.ordered import OrderedGroups, following, group_max, previous
 from chronoloom.plans.phones.contacts import CUSTOMER, PARTY, PartyData, consolidate
 from chronoloom.plans.phones.rules import DEFAULT_WEIGHTS, Weights, has_good_quality, has_type
+from chronoloom.scratch import materialize
 from chronoloom.sources.schemas import BIGINT, DATE, FLAG, TEXT, optional, required
-from chronoloom.sources.scratch import materialize
 from chronoloom.sources.tables import KeyedTable
 
 PHONE = "contact_desc"

@@ -13,7 +13,7 @@ from chronoloom.operators.aggregates import frequent_values
 from chronoloom.operators.joins import lookup, union_all
 from chronoloom.plans.phones.contacts import PARTY
 from chronoloom.plans.phones.rules import SOURCES, has_good_quality, is_phone
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 VALUE = "contact_desc"
 

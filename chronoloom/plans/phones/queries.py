@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from chronoloom.functions.validity import END, START, valid_on
 from chronoloom.plans import RUN_DAY, RUN_TIME
 from chronoloom.plans.phones import contacts, history, profiling, usage
-from chronoloom.plans.phones.contacts import CONTACTS_TABLE, PARTY, PartyData
+from chronoloom.plans.phones.contacts import PARTY, PartyData
 from chronoloom.plans.phones.history import PHONE, TYPE
+from chronoloom.scratch import work_folder
 from chronoloom.sources.inputs import read_source
-from chronoloom.sources.scratch import work_folder
+from chronoloom.sources.schemas import CONTACTS_TABLE
 from chronoloom.sources.tables import publish
 
 PREVIOUS_RUN_TIME = datetime(2025, 1, 1, 12)

@@ -10,7 +10,6 @@ from chronoloom.operators.capture_history import drop_unchanged
 from chronoloom.operators.ordered import OrderedGroups
 from chronoloom.plans import RUN_TIME
 from chronoloom.plans.phones.contacts import (
-    CONTACTS_TABLE,
     PARTY,
     PartyData,
     consolidate,
@@ -20,8 +19,9 @@ from chronoloom.plans.phones.contacts import (
 )
 from chronoloom.plans.phones.history import PHONE, TYPE, elect_owners, elected_contacts, flag_duplicates, role_flags
 from chronoloom.plans.phones.rules import SOURCE_POINTS, from_local_system, from_master_system
+from chronoloom.scratch import materialize
 from chronoloom.sources.inputs import read_source
-from chronoloom.sources.scratch import materialize
+from chronoloom.sources.schemas import CONTACTS_TABLE
 
 _VERSION = [PARTY, TYPE, PHONE, START, END]
 

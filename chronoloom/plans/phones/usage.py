@@ -8,8 +8,8 @@ from chronoloom.functions.validity import END, START, covers_a_day
 from chronoloom.operators.ordered import OrderedGroups, max_before
 from chronoloom.operators.periods import merge_periods, winning_timeline
 from chronoloom.plans.phones.contacts import CUSTOMER
-from chronoloom.plans.phones.rules import SOURCE_POINTS, SOURCES, TYPE_POINTS, has_good_quality, has_type
-from chronoloom.sources.scratch import materialize
+from chronoloom.plans.phones.rules import SOURCES, SOURCE_POINTS, TYPE_POINTS, has_good_quality, has_type
+from chronoloom.scratch import materialize
 
 _PERIOD = {START: "period_from", END: "period_to"}
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronoloom.functions.sketches import distinct_sketch, estimate_distinct
+from chronoloom.functions.sketches import distinct_sketch, estimate_distinct, sketch_lane
 from chronoloom.functions.times import calendar_columns, day_of, is_weekend, week_start
 from chronoloom.operators.aggregates import overall
 from chronoloom.operators.changes import is_delete, is_insert, is_update
@@ -106,7 +106,12 @@ def estimated_active_products(log: DataFrame) -> DataFrame:
 
     The log is sketched once per day; the spans only merge those sketches.
     """
-    daily = log.groupBy(capture_day()).agg(F.count("*").alias("n_rows"), distinct_sketch("id").alias("ids"))
+    daily = (
+        log.groupBy(capture_day(), sketch_lane())
+        .agg(F.count("*").alias("n_rows"), distinct_sketch("id").alias("ids"))
+        .groupBy(DAY)
+        .agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("ids").alias("ids"))
+    )
     age = F.col("age")
     remembered = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(ACTIVITY_SPANS) - 1))))
     return (

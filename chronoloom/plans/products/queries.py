@@ -6,7 +6,7 @@ from chronoloom.functions.hashing import uniform_draw
 from chronoloom.operators.changes import OPERATION
 from chronoloom.plans.products import daily, sequences
 from chronoloom.plans.warehouse.log import read_log
-from chronoloom.sources.scratch import work_folder
+from chronoloom.scratch import work_folder
 from chronoloom.sources.tables import publish
 
 

@@ -10,19 +10,10 @@ from chronoloom.functions.text import is_wholly
 from chronoloom.functions.validity import END, START
 from chronoloom.operators.checks import broken_rules
 from chronoloom.operators.joins import flag_keys, lookup, union_all, with_keys
-from chronoloom.plans.accounts.model import (
-    ACCOUNT,
-    ACCOUNTS_TABLE,
-    BALANCE,
-    CURRENCY,
-    DIVISION,
-    HOLDER,
-    HOLDINGS_TABLE,
-    STATUS,
-    AccountModel,
-)
+from chronoloom.plans.accounts.model import ACCOUNT, BALANCE, CURRENCY, DIVISION, HOLDER, STATUS, AccountModel
+from chronoloom.scratch import materialize
 from chronoloom.session import side_by_side
-from chronoloom.sources.scratch import materialize
+from chronoloom.sources.schemas import ACCOUNTS_TABLE, HOLDINGS_TABLE, PARTIES_TABLE
 from chronoloom.sources.tables import publish
 
 
@@ -78,7 +69,7 @@ def gate_verdicts(model: AccountModel) -> DataFrame:
         F.bool_or((F.col(END) < F.col(START)) | closed_before_opened()).alias("bad_dates"),
         F.bool_and(F.col("known_status") & F.col("known_currency")).alias("known_codes"),
     )
-    held = with_keys(model.read(HOLDINGS_TABLE), model.read("counterparty"), [HOLDER])
+    held = with_keys(model.read(HOLDINGS_TABLE), model.read(PARTIES_TABLE), [HOLDER])
     rules = {
         "number": ~number_is_well_formed(),
         "dates": F.col("bad_dates"),

@@ -9,7 +9,7 @@ from chronoloom.functions.validity import END, START, covers_a_day, valid_on
 from chronoloom.operators.joins import lookup, union_all
 from chronoloom.operators.periods import overlap_join
 from chronoloom.plans.phones.contacts import CUSTOMER, MASTER, PARTY
-from chronoloom.sources.scratch import materialize
+from chronoloom.scratch import materialize
 
 
 def election_faults(phone_history: DataFrame, day: date) -> DataFrame:

@@ -6,14 +6,14 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoloom.plans import RUN_DAY, RUN_TIME
-from chronoloom.plans.accounts.model import ACCOUNTS_TABLE, HOLDINGS_TABLE, AccountModel
-from chronoloom.plans.phones.contacts import BRIDGE_TABLE
+from chronoloom.plans.accounts.model import AccountModel
 from chronoloom.plans.phones.queries import phone_history
 from chronoloom.plans.quality import accounts, parties, products, technical
 from chronoloom.plans.warehouse.log import read_log
-from chronoloom.plans.warehouse.queries import EXTRACTS_TABLE, stored_history
+from chronoloom.plans.warehouse.queries import stored_history
+from chronoloom.scratch import work_folder
 from chronoloom.sources.inputs import read_source
-from chronoloom.sources.scratch import work_folder
+from chronoloom.sources.schemas import ACCOUNTS_TABLE, BRIDGE_TABLE, EXTRACTS_TABLE, HOLDINGS_TABLE
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:

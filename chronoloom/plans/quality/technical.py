@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from chronoloom.functions.validity import END, START
 from chronoloom.operators.checks import missing_values, orphans, period_faults, repeated_keys
 from chronoloom.operators.joins import union_all
-from chronoloom.plans.accounts.model import ACCOUNT, ACCOUNTS_TABLE, BALANCE, CURRENCY, DIVISION, HOLDINGS_TABLE, STATUS
-from chronoloom.plans.phones.contacts import BRIDGE_TABLE, CONTACTS_TABLE, MASTER, PARTY
-from chronoloom.sources.schemas import BUSINESS_KEYS
+from chronoloom.plans.accounts.model import ACCOUNT, BALANCE, CURRENCY, DIVISION, STATUS
+from chronoloom.plans.phones.contacts import MASTER, PARTY
+from chronoloom.sources.schemas import (
+    ACCOUNTS_TABLE,
+    BRIDGE_TABLE,
+    BUSINESS_KEYS,
+    CONTACTS_TABLE,
+    HOLDINGS_TABLE,
+    PARTIES_TABLE,
+)
 
 TableReader = Callable[[str], DataFrame]
 
@@ -28,24 +35,24 @@ class ForeignKey(NamedTuple):
 
 _ALWAYS_NEEDED = [PARTY, START, END, "src_cd"]
 NEEDED_FOR_PHONES = {
-    "counterparty": [*_ALWAYS_NEEDED, "counterparty_type_cd"],
+    PARTIES_TABLE: [*_ALWAYS_NEEDED, "counterparty_type_cd"],
     CONTACTS_TABLE: [*_ALWAYS_NEEDED, "contact_desc", "contact_type_cd"],
     BRIDGE_TABLE: [*_ALWAYS_NEEDED, MASTER],
 }
 
-VERSIONED_TABLES = ["counterparty", ACCOUNTS_TABLE, HOLDINGS_TABLE, "dict_bank_division", "dict_balance_account"]
+VERSIONED_TABLES = [PARTIES_TABLE, ACCOUNTS_TABLE, HOLDINGS_TABLE, "dict_bank_division", "dict_balance_account"]
 
 FOREIGN_KEYS = [
     ForeignKey(ACCOUNTS_TABLE, STATUS, "dict_account_code", "dict_cd", "status"),
     ForeignKey(ACCOUNTS_TABLE, CURRENCY, "dict_account_code", "dict_cd", "currency"),
     ForeignKey(ACCOUNTS_TABLE, BALANCE, "dict_balance_account", BALANCE),
     ForeignKey(ACCOUNTS_TABLE, DIVISION, "dict_bank_division", DIVISION),
-    ForeignKey("counterparty", "counterparty_type_cd", "dict_counterparty_type", "counterparty_type_cd"),
+    ForeignKey(PARTIES_TABLE, "counterparty_type_cd", "dict_counterparty_type", "counterparty_type_cd"),
     ForeignKey(HOLDINGS_TABLE, ACCOUNT, ACCOUNTS_TABLE, ACCOUNT),
-    ForeignKey(HOLDINGS_TABLE, PARTY, "counterparty", PARTY),
-    ForeignKey(CONTACTS_TABLE, PARTY, "counterparty", PARTY),
-    ForeignKey(BRIDGE_TABLE, PARTY, "counterparty", PARTY),
-    ForeignKey(BRIDGE_TABLE, MASTER, "counterparty", PARTY),
+    ForeignKey(HOLDINGS_TABLE, PARTY, PARTIES_TABLE, PARTY),
+    ForeignKey(CONTACTS_TABLE, PARTY, PARTIES_TABLE, PARTY),
+    ForeignKey(BRIDGE_TABLE, PARTY, PARTIES_TABLE, PARTY),
+    ForeignKey(BRIDGE_TABLE, MASTER, PARTIES_TABLE, PARTY),
 ]
 
 

@@ -19,11 +19,10 @@ from chronoloom.functions.times import (
 from chronoloom.operators.changes import OPERATION
 from chronoloom.operators.load_history import CLOSING_GAP, RUN
 from chronoloom.plans import RUN_TIME
-from chronoloom.plans.accounts.queries import LINES_TABLE
 from chronoloom.plans.warehouse.log import HASHED_FIELDS, read_log
 from chronoloom.sources.delimited import parsed
 from chronoloom.sources.inputs import read_source
-from chronoloom.sources.schemas import TIME
+from chronoloom.sources.schemas import LINES_TABLE, TIME
 
 
 def filled_images(spark: SparkSession, data_dir: str) -> DataFrame:

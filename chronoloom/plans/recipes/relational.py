@@ -13,16 +13,23 @@ from chronoloom.operators.changes import DELETE, INSERT, OPERATION, UPDATE, is_d
 from chronoloom.operators.joins import lookup, with_keys, without_keys
 from chronoloom.operators.ordered import OrderedGroups, group_max, group_sum, previous, running_sum
 from chronoloom.plans import RUN_DAY, RUN_TIME
-from chronoloom.plans.accounts.model import ACCOUNT, ACCOUNTS_TABLE, HOLDINGS_TABLE, STATUS, AccountModel
-from chronoloom.plans.phones.contacts import BRIDGE_TABLE, CONTACTS_TABLE, CUSTOMER, PARTY, current_links
+from chronoloom.plans.accounts.model import ACCOUNT, STATUS, AccountModel
+from chronoloom.plans.phones.contacts import CUSTOMER, PARTY, current_links
 from chronoloom.plans.phones.history import PHONE, TYPE
 from chronoloom.plans.phones.rules import PHONE_TYPES, from_local_system, has_good_quality
 from chronoloom.plans.products.daily import full_calendar
 from chronoloom.plans.quality.accounts import codes_in_number
-from chronoloom.plans.warehouse.log import read_log, ordered_changes
+from chronoloom.plans.warehouse.log import ordered_changes, read_log
 from chronoloom.plans.warehouse.marts import with_calendar
-from chronoloom.plans.warehouse.queries import EXTRACTS_TABLE
 from chronoloom.sources.inputs import read_source
+from chronoloom.sources.schemas import (
+    ACCOUNTS_TABLE,
+    BRIDGE_TABLE,
+    CONTACTS_TABLE,
+    EXTRACTS_TABLE,
+    HOLDINGS_TABLE,
+    PARTIES_TABLE,
+)
 
 
 def contacts_in_business_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +48,7 @@ def versions_entered_out_of_time(spark: SparkSession, data_dir: str) -> DataFram
     """Party versions entered before they began, or after they had ended without being marked superseded."""
     entered = day_of("processed_dttm")
     is_odd = (entered < F.col(START)) | ((entered >= F.col(END)) & ~F.col("deleted_flg"))
-    return read_source(spark, data_dir, "counterparty").where(is_odd)
+    return read_source(spark, data_dir, PARTIES_TABLE).where(is_odd)
 
 
 def local_contacts_of_other_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +88,7 @@ def party_types_in_words(spark: SparkSession, data_dir: str, day: date = RUN_DAY
     """Party versions with what their own system's dictionary now calls their type."""
     model, code = AccountModel(spark, data_dir), ["counterparty_type_cd", "src_cd"]
     entries = model.on_day("dict_counterparty_type", day).select(*code, "counterparty_type_desc")
-    return lookup(model.read("counterparty").select(PARTY, START, *code), entries, code, "inner")
+    return lookup(model.read(PARTIES_TABLE).select(PARTY, START, *code), entries, code, "inner")
 
 
 def holdings_of_current_parties(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
@@ -112,12 +119,12 @@ def extract_rows_of_changed_products(spark: SparkSession, data_dir: str) -> Data
 def account_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of parties that have ever held an account."""
     model = AccountModel(spark, data_dir)
-    return with_keys(model.read("counterparty"), model.read(HOLDINGS_TABLE), [PARTY])
+    return with_keys(model.read(PARTIES_TABLE), model.read(HOLDINGS_TABLE), [PARTY])
 
 
 def parties_without_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of parties that have no contact under their own key."""
-    parties, contacts = (read_source(spark, data_dir, name) for name in ("counterparty", CONTACTS_TABLE))
+    parties, contacts = (read_source(spark, data_dir, name) for name in (PARTIES_TABLE, CONTACTS_TABLE))
     return without_keys(parties, contacts, [PARTY])
 
 
@@ -183,4 +190,4 @@ def delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _names_on(model: AccountModel, day: date) -> DataFrame:
-    return model.on_day("counterparty", day).select(PARTY, "counterparty_name")
+    return model.on_day(PARTIES_TABLE, day).select(PARTY, "counterparty_name")

@@ -4,16 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoloom.operators.joins import union_all
-from chronoloom.plans.accounts.model import ACCOUNTS_TABLE, HOLDINGS_TABLE
-from chronoloom.plans.accounts.queries import LINES_TABLE, dictionary_load
-from chronoloom.plans.phones.contacts import CONTACTS_TABLE, PARTY
-from chronoloom.plans.warehouse.log import LOG_TABLE, read_log
-from chronoloom.plans.warehouse.queries import EXTRACTS_TABLE
+from chronoloom.plans.accounts.queries import dictionary_load
+from chronoloom.plans.phones.contacts import PARTY
+from chronoloom.plans.warehouse.log import read_log
 from chronoloom.plans.warehouse.source_table import last_extract_time
+from chronoloom.scratch import work_folder
 from chronoloom.sources.delimited import is_accepted, judge_lines, typed_rows
 from chronoloom.sources.inputs import read_source
-from chronoloom.sources.schemas import SOURCE_TABLES, conform
-from chronoloom.sources.scratch import work_folder
+from chronoloom.sources.schemas import (
+    ACCOUNTS_TABLE,
+    CONTACTS_TABLE,
+    EXTRACTS_TABLE,
+    HOLDINGS_TABLE,
+    LINES_TABLE,
+    LOG_TABLE,
+    PARTIES_TABLE,
+    SOURCE_TABLES,
+    conform,
+)
 from chronoloom.sources.tables import Table, publish
 
 
@@ -32,8 +40,8 @@ def holdings_in_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the acceptable party lines, which give their values by position, into typed rows."""
-    schema = SOURCE_TABLES["counterparty"]
-    judged = judge_lines(read_source(spark, data_dir, LINES_TABLE), {"counterparty": schema})
+    schema = SOURCE_TABLES[PARTIES_TABLE]
+    judged = judge_lines(read_source(spark, data_dir, LINES_TABLE), {PARTIES_TABLE: schema})
     return typed_rows(judged.where(is_accepted()), schema)
 
 

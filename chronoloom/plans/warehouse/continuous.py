@@ -8,8 +8,8 @@ from chronoloom.operators.capture_history import VALID_FROM, VALID_TO, chain_ver
 from chronoloom.operators.changes import OPERATION, mark_tombstones
 from chronoloom.operators.ordered import OrderedGroups
 from chronoloom.plans.warehouse.log import IMAGE
+from chronoloom.scratch import materialize
 from chronoloom.sources.schemas import CHANGE_LOG, TEXT, TIME, optional, required
-from chronoloom.sources.scratch import materialize
 from chronoloom.sources.tables import KeyedTable
 
 _CHANGE = ["change_seq", "id", *IMAGE, OPERATION]

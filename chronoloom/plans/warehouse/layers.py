@@ -16,10 +16,10 @@ from chronoloom.operators.changes import OPERATION, is_delete, is_update
 from chronoloom.operators.load_history import RUN, Match, merge_history, stage_increment
 from chronoloom.plans.warehouse.log import HASHED_LOG, IMAGE, with_hash
 from chronoloom.plans.warehouse.marts import all_marts, history_calendar
+from chronoloom.scratch import materialize
 from chronoloom.session import side_by_side
 from chronoloom.sources.inputs import read_path, spread
 from chronoloom.sources.schemas import CHANGE_LOG, DATE, FLAG, INT, TEXT, TIME, optional, required
-from chronoloom.sources.scratch import materialize
 from chronoloom.sources.tables import Commit, Table
 
 CHANGE = StructType([HASHED_LOG[name] for name in ["id", *IMAGE, OPERATION, "load_dttm", "hash"]])

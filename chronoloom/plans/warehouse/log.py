@@ -13,10 +13,17 @@ from chronoloom.operators.changes import OPERATION, is_delete, with_new_keys
 from chronoloom.operators.joins import without_keys
 from chronoloom.operators.ordered import OrderedGroups
 from chronoloom.sources.inputs import read_path, read_source, spread
-from chronoloom.sources.schemas import CHANGE_LOG, PRODUCT_IMAGE, TEXT, enforce_not_null, required, required_columns
+from chronoloom.sources.schemas import (
+    CHANGE_LOG,
+    LOG_TABLE,
+    PRODUCT_IMAGE,
+    TEXT,
+    enforce_not_null,
+    required,
+    required_columns,
+)
 from chronoloom.sources.tables import Table
 
-LOG_TABLE = "cdc_tracking_products"
 IMAGE = [field.name for field in PRODUCT_IMAGE]
 HASHED_FIELDS = [*PRODUCT_IMAGE, CHANGE_LOG[OPERATION]]
 HASHED_LOG = StructType([*CHANGE_LOG, required("hash", TEXT)])
@@ -67,7 +74,7 @@ def record_changes(changes: DataFrame, log_path: str, label: str) -> DataFrame:
     log = Table(changes.sparkSession, log_path, HASHED_LOG)
     commit = log.find(label)
     if commit is None:
-        numbered = with_new_keys(changes, log.read(), "change_seq", ["load_dttm", "id", *IMAGE])
+        numbered = with_new_keys(changes, log.read(), "change_seq")
         next_run = midnight(F.date_add(day_of("load_dttm"), 1))
         commit = log.append(with_hash(numbered.withColumn("batch_dttm", next_run)), label)
     return log.rows_of(commit)

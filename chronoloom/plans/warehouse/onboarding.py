@@ -7,8 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronoloom.files import escape_glob
 from chronoloom.operators.capture_history import VALID_FROM, VALID_TO, tracked_history
-from chronoloom.sources.files import escape_glob
 from chronoloom.sources.inputs import source_path
 from chronoloom.sources.schemas import enforce_not_null
 from chronoloom.sources.tables import publish

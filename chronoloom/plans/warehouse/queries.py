@@ -1,6 +1,6 @@
 """The warehouse jobs, each run over a folder of source tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from chronoloom.plans.warehouse.layers import CHANGE, HISTORY, Warehouse, rebuil
 from chronoloom.plans.warehouse.log import (
     HASHED_LOG,
     IMAGE,
-    LOG_TABLE,
     compact_log,
     ingest_changes,
     last_changes,
@@ -34,16 +33,15 @@ from chronoloom.plans.warehouse.source_table import (
     last_extract_time,
     refresh_replica,
 )
+from chronoloom.scratch import work_folder
 from chronoloom.session import report
 from chronoloom.sources.inputs import read_path, read_source, source_path
-from chronoloom.sources.schemas import CHANGE_LOG, no_rows
-from chronoloom.sources.scratch import work_folder
+from chronoloom.sources.schemas import CHANGE_LOG, EXTRACTS_TABLE, LOG_TABLE, PARTIES_TABLE, no_rows
 from chronoloom.sources.tables import publish
 
-EXTRACTS_TABLE = "tracking_products"
 COMPACTION_CUT_OFF = datetime(2025, 1, 1)
 PARTY_FEED = Feed(
-    table="counterparty",
+    table=PARTIES_TABLE,
     keys=["counterparty_rk"],
     time="processed_dttm",
     tracked=["counterparty_name", "counterparty_type_cd", "src_cd"],
@@ -54,8 +52,19 @@ def warehouse_daily_refresh(spark: SparkSession, data_dir: str, run_time: dateti
     """Perform the log's last daily run on the stored history of the earlier ones, and return the five marts."""
     warehouse = stored_history(earlier_runs(read_log(spark, data_dir)))
     report("warehouse rows", refresh_warehouse(spark, source_path(data_dir, LOG_TABLE), warehouse.location, run_time))
-    marts = (table.read().select(F.lit(name).alias("mart"), "*") for name, table in warehouse.marts.items())
-    return end_as_text(union_all(marts))
+    return _stacked_marts(warehouse)
+
+
+def source_to_marts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """A whole day from end to end: change the source table, capture and load the changes, and return the five marts.
+
+    The table starts as the latest extract. What was logged since is applied to it as requests, a day before the run.
+    """
+    source, requests = _source_and_requests(spark, data_dir)
+    report("products", source.apply(requests, run_time - timedelta(days=1)))
+    location = work_folder(spark, "warehouse")
+    report("warehouse rows", refresh_warehouse(spark, source.log_path, location, run_time))
+    return _stacked_marts(Warehouse(spark, location))
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -226,6 +235,11 @@ def end_as_precise_text(versions: DataFrame) -> DataFrame:
     return versions.withColumn(VALID_TO, precise_time_text(VALID_TO))
 
 
+def _stacked_marts(warehouse: Warehouse) -> DataFrame:
+    marts = (table.read().select(F.lit(name).alias("mart"), "*") for name, table in warehouse.marts.items())
+    return end_as_text(union_all(marts))
+
+
 def _refreshed_mart(warehouse: Warehouse, name: str, run_time: datetime) -> DataFrame:
     warehouse.load_marts(run_time, [name])
     return end_as_text(warehouse.marts[name].read())

@@ -15,6 +15,8 @@ from chronoloom.operators.changes import (
     UPDATE,
     capture_changes,
     is_delete,
+    is_insert,
+    is_update,
     merge_action,
     update_by_key,
     with_new_keys,
@@ -88,6 +90,14 @@ class ProductSource:
         self.products.replace(without_keys(table, ids, ["id"]), _label(DELETE, at))
         return logged
 
+    def apply(self, requests: DataFrame, at: datetime) -> dict[str, int]:
+        """Carry out requests given as log rows: the inserts, then each product's last update, then the deletes."""
+        return {
+            "inserted": self.insert(requests.where(is_insert()), at),
+            "updated": self.update(last_changes(requests.where(is_update())), at),
+            "deleted": self.delete(requests.where(is_delete()), at),
+        }
+
     def _log(self, rows: DataFrame, operation: str, at: datetime) -> int:
         changes = rows.select("id", *IMAGE, F.lit(operation).alias(OPERATION), instant(at).alias("load_dttm"))
         return record_changes(changes, self.log_path, _label(operation, at)).count()

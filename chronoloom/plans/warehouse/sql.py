@@ -176,3 +176,23 @@ REPLICA_MERGE = f"""
     UNION ALL
     SELECT id, status_nm, create_dttm, update_dttm, 'snapshot'
     FROM {CLEAN_EXTRACTS} ANTI JOIN deciding USING (id) WHERE snapshot_dttm = {_FIRST_EXTRACT}"""
+
+_DAY_BEFORE = "TIMESTAMP '2025-01-31 12:00:00'"
+SOURCE_TO_MARTS = f"""
+    WITH {_SOURCE_AND_REQUESTS},
+    inserted AS (
+        SELECT id, status_nm, {_DAY_BEFORE} AS create_dttm, {_DAY_BEFORE} AS update_dttm
+        FROM ({INSERT_WITH_KEYS}) WHERE request_seq IS NOT NULL),
+    revised AS (
+        SELECT p.id, if(r.id IS NULL, p.status_nm, r.status_nm), p.create_dttm,
+               if(r.id IS NULL, p.update_dttm, {_DAY_BEFORE}), r.id IS NOT NULL AS updated
+        FROM (FROM products UNION ALL FROM inserted) p
+        LEFT JOIN (FROM requests WHERE operation_type = 'U' QUALIFY {IS_LAST}) r
+               ON r.id = if(p.status_nm <> 'stopped', p.id, NULL)),
+    captured AS MATERIALIZED (
+        SELECT *, {_DAY_BEFORE} AS load_dttm, TIMESTAMP '2025-02-01' AS batch_dttm
+        FROM (SELECT *, 'I' AS operation_type FROM inserted
+              UNION ALL SELECT * EXCLUDE (updated), 'U' FROM revised WHERE updated
+              UNION ALL SELECT * EXCLUDE (updated), 'D' FROM revised
+                        WHERE id IN (SELECT id FROM requests WHERE operation_type = 'D')))
+    {WAREHOUSE_DAILY_REFRESH.replace("cdc_tracking_products", "captured")}"""

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronoloom.sources.files import escape_glob, hadoop_path
+from chronoloom.files import escape_glob, hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -4,12 +4,13 @@ Spark's CSV reader and casts forgive too much for this (`2025-1-5`, ` true`), so
 type's exact form.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from chronoloom.functions import constant
 from chronoloom.functions.logic import decode, holds
 from chronoloom.functions.text import is_wholly
 from chronoloom.sources.schemas import BIGINT, DATE, FLAG, LANDING_LINES, TEXT, TIME, optional, required
@@ -30,10 +31,35 @@ def judge_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFram
     """Add each line's `verdict` against the schema of its `target_table`, and the first `bad_column`.
 
     The verdict is the first that applies of 'unknown_table', 'field_count', 'required', 'bad_value' and 'loaded'.
+    The schemas go in as one constant, so the generated code does not grow with the number of tables.
     """
-    by_table = decode("target_table", {name: _judgement(schema) for name, schema in schemas.items()})
-    judged = _split(lines).withColumn("_words", F.split(F.coalesce(by_table, F.lit("unknown_table")), " ", 2))
-    return judged.select(*lines.columns, F.get("_words", 0).alias("verdict"), F.get("_words", 1).alias("bad_column"))
+    layouts = constant(
+        {name: schema.jsonValue()["fields"] for name, schema in schemas.items()},
+        "map<string, array<struct<name: string, type: string, nullable: boolean>>>",
+    )
+    types = dict.fromkeys(field.dataType for schema in schemas.values() for field in schema if field.dataType != TEXT)
+
+    def is_missing(field: Column, text: Column) -> Column:
+        return (text == "") & ~field["nullable"]
+
+    def is_malformed(field: Column, text: Column) -> Column:
+        return (text != "") & decode(field["type"], {kind.jsonValue(): parsed(text, kind).isNull() for kind in types})
+
+    fits = holds(F.array_size("_fields") == F.array_size("_layout"))
+    verdict = (
+        F.when(F.col("_layout").isNull(), "unknown_table")
+        .when(~fits, "field_count")
+        .when(F.col("_missing").isNotNull(), "required")
+        .when(F.col("_malformed").isNotNull(), "bad_value")
+        .otherwise(LOADED)
+    )
+    return (
+        _split(lines)
+        .withColumn("_layout", F.try_element_at(layouts, "target_table"))
+        .withColumns({"_missing": _first_column(is_missing), "_malformed": _first_column(is_malformed)})
+        .withColumns({"verdict": verdict, "bad_column": F.when(fits, F.coalesce("_missing", "_malformed"))})
+        .select(*lines.columns, "verdict", "bad_column")
+    )
 
 
 def is_accepted() -> Column:
@@ -42,7 +68,8 @@ def is_accepted() -> Column:
 
 def typed_rows(lines: DataFrame, schema: StructType, *also: str) -> DataFrame:
     """Turn accepted lines into rows of `schema`, followed by the lines' columns named in `also`."""
-    values = (_text(place).try_cast(field.dataType).alias(field.name) for place, field in enumerate(schema))
+    texts = (F.get("_fields", place) for place in range(len(schema)))
+    values = (F.when(text != "", text).try_cast(field.dataType).alias(field.name) for text, field in zip(texts, schema))
     return _split(lines).select(*values, *also)
 
 
@@ -56,19 +83,6 @@ def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_fields", F.explode(F.array(F.split("line_text", r"\|"))))
 
 
-def _text(place: int) -> Column:
-    text = F.get("_fields", place)
-    return F.when(text != "", text)
-
-
-def _judgement(schema: StructType) -> Column:
-    """The verdict, followed by the column that causes it, if one does."""
-    fields = [(field, _text(place)) for place, field in enumerate(schema)]
-    verdict = F.when(~holds(F.array_size("_fields") == len(fields)), "field_count")
-    for field, text in fields:
-        if not field.nullable:
-            verdict = verdict.when(text.isNull(), f"required {field.name}")
-    for field, text in fields:
-        if field.dataType != TEXT:
-            verdict = verdict.when(text.isNotNull() & parsed(text, field.dataType).isNull(), f"bad_value {field.name}")
-    return verdict.otherwise(LOADED)
+def _first_column(is_faulty: Callable[[Column, Column], Column]) -> Column:
+    faulty = F.filter("_layout", lambda field, place: is_faulty(field, F.get("_fields", place)))
+    return F.get(faulty, 0)["name"]

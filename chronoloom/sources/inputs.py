@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chronoloom.files import escape_glob
 from chronoloom.functions.times import instant
-from chronoloom.sources.files import escape_glob
 from chronoloom.sources.schemas import AUDIT, SOURCE_TABLES, conform
 from chronoloom.sources.tables import Table
 

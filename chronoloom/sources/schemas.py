@@ -21,6 +21,15 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+PARTIES_TABLE = "counterparty"
+CONTACTS_TABLE = "counterparty_contact"
+BRIDGE_TABLE = "counterparty_x_uniq_counterparty"
+ACCOUNTS_TABLE = "bank_account"
+HOLDINGS_TABLE = "counterparty_x_account"
+LINES_TABLE = "landing_lines"
+LOG_TABLE = "cdc_tracking_products"
+EXTRACTS_TABLE = "tracking_products"
+
 BIGINT = LongType()
 INT = IntegerType()
 DOUBLE = DoubleType()
@@ -49,14 +58,14 @@ def versioned(*fields: StructField) -> StructType:
 
 
 ACCOUNT_MODEL = {
-    "counterparty": versioned(
+    PARTIES_TABLE: versioned(
         required("counterparty_rk", BIGINT),
         optional("counterparty_name", TEXT),
         required("counterparty_type_cd", TEXT),
         optional("counterparty_open_date", DATE),
         optional("src_cd", TEXT),
     ),
-    "bank_account": versioned(
+    ACCOUNTS_TABLE: versioned(
         required("account_num", TEXT),
         optional("account_type", TEXT),
         required("dict_status_cd", TEXT),
@@ -66,7 +75,7 @@ ACCOUNT_MODEL = {
         optional("account_close_date", DATE),
         required("dict_bank_division_cd", TEXT),
     ),
-    "counterparty_x_account": versioned(required("counterparty_rk", BIGINT), required("account_num", TEXT)),
+    HOLDINGS_TABLE: versioned(required("counterparty_rk", BIGINT), required("account_num", TEXT)),
     "dict_counterparty_type": versioned(
         required("counterparty_type_cd", TEXT),
         required("counterparty_type_desc", TEXT),
@@ -95,9 +104,9 @@ ACCOUNT_MODEL = {
 
 # What a version belongs to, in each table of the account model.
 BUSINESS_KEYS = {
-    "counterparty": ["counterparty_rk"],
-    "bank_account": ["account_num"],
-    "counterparty_x_account": ["counterparty_rk", "account_num"],
+    PARTIES_TABLE: ["counterparty_rk"],
+    ACCOUNTS_TABLE: ["account_num"],
+    HOLDINGS_TABLE: ["counterparty_rk", "account_num"],
     "dict_counterparty_type": ["counterparty_type_cd", "src_cd"],
     "dict_bank_division": ["dict_bank_division_cd"],
     "dict_balance_account": ["dict_balance_account_2_cd"],
@@ -151,11 +160,11 @@ PRODUCT_EXTRACTS = StructType([optional("id", BIGINT), *PRODUCT_IMAGE, required(
 
 SOURCE_TABLES = {
     **ACCOUNT_MODEL,
-    "counterparty_contact": CONTACTS,
-    "counterparty_x_uniq_counterparty": BRIDGE,
-    "landing_lines": LANDING_LINES,
-    "cdc_tracking_products": CHANGE_LOG,
-    "tracking_products": PRODUCT_EXTRACTS,
+    CONTACTS_TABLE: CONTACTS,
+    BRIDGE_TABLE: BRIDGE,
+    LINES_TABLE: LANDING_LINES,
+    LOG_TABLE: CHANGE_LOG,
+    EXTRACTS_TABLE: PRODUCT_EXTRACTS,
 }
 
 

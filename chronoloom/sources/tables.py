@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chronoloom.files import escape_glob, finished_folders
 from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.joins import without_keys
-from chronoloom.sources.files import escape_glob, finished_folders
 from chronoloom.sources.schemas import BIGINT, TEXT, conform, no_rows, required
 
 _LABEL = r"[\w.-]*"

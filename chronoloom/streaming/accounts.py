@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoloom.operators.joins import without_keys
-from chronoloom.plans.accounts.model import ACCOUNTS_TABLE, AccountModel
+from chronoloom.plans.accounts.model import AccountModel
+from chronoloom.scratch import materialize
 from chronoloom.sources.delimited import is_accepted, judge_lines, typed_rows
-from chronoloom.sources.schemas import LANDING_LINES
-from chronoloom.sources.scratch import materialize
+from chronoloom.sources.schemas import ACCOUNTS_TABLE, LANDING_LINES
 from chronoloom.streaming.job import StreamJob
 
 

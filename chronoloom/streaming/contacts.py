@@ -20,9 +20,9 @@ from chronoloom.plans.phones.contacts import (
 )
 from chronoloom.plans.phones.history import PHONE, collapse, elect_main_phones, elect_owners, history_table
 from chronoloom.plans.phones.rules import from_local_system, from_master_system
+from chronoloom.scratch import materialize
 from chronoloom.session import side_by_side
 from chronoloom.sources.schemas import BIGINT, CONTACTS, FLAG, INT, TEXT, optional, required
-from chronoloom.sources.scratch import materialize
 from chronoloom.sources.tables import KeyedTable, Table
 from chronoloom.streaming.job import StreamJob
 

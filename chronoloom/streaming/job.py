@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from chronoloom.scratch import scratch_scope
 from chronoloom.sources.inputs import read_arrivals
-from chronoloom.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):

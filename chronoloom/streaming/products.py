@@ -15,8 +15,8 @@ from chronoloom.plans.products.sequences import lead_times, orders_and_arrivals,
 from chronoloom.plans.warehouse.continuous import ContinuousHistory
 from chronoloom.plans.warehouse.layers import Warehouse
 from chronoloom.plans.warehouse.log import CHANGE_ORDER, STATE_COLUMNS, last_changes
+from chronoloom.scratch import materialize
 from chronoloom.sources.schemas import BIGINT, CHANGE_LOG, FLAG, TIME, optional, required
-from chronoloom.sources.scratch import materialize
 from chronoloom.sources.tables import KeyedTable, Table
 from chronoloom.streaming.job import StreamJob
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronoloom.functions.validity import END, START
 from chronoloom.plans import RUN_DAY, RUN_TIME
-from chronoloom.plans.accounts.queries import LINES_TABLE
-from chronoloom.plans.phones.contacts import BRIDGE_TABLE, CONTACTS_TABLE, CUSTOMER, PARTY, PartyData
-from chronoloom.plans.warehouse.log import LOG_TABLE
+from chronoloom.plans.phones.contacts import CUSTOMER, PARTY, PartyData
 from chronoloom.plans.warehouse.queries import end_as_precise_text, end_as_text
+from chronoloom.scratch import work_folder
 from chronoloom.sources.inputs import read_source, source_path
-from chronoloom.sources.scratch import work_folder
+from chronoloom.sources.schemas import BRIDGE_TABLE, CONTACTS_TABLE, LINES_TABLE, LOG_TABLE
 from chronoloom.streaming import accounts, contacts, products
 from chronoloom.streaming.job import StreamJob
 

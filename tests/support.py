@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -68,17 +69,20 @@ def final_plan(result: DataFrame) -> str:
     return plan_of(result).split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def plans_of_writes() -> Iterator[list[str]]:
-    """Collect the plan of everything that the block writes."""
-    plans, write = [], DataFrameWriter.parquet
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join may pair all rows with all, and no row may pass through a Python function."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(rows))
+
+
+def checking_plans_of_writes():
+    """Apply `assert_scalable_plan` to everything that a block writes."""
+    write = DataFrameWriter.parquet
 
-    def record_and_write(writer: DataFrameWriter, path: str) -> None:
-        plans.append(plan_of(writer._df))
+    def check_and_write(writer: DataFrameWriter, path: str) -> None:
+        assert_scalable_plan(writer._df)
         write(writer, path)
 
-    with patch.object(DataFrameWriter, "parquet", record_and_write):
-        yield plans
+    return patch.object(DataFrameWriter, "parquet", check_and_write)
 
 
 class Stopped(Exception):

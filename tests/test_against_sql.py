@@ -1,12 +1,14 @@
 """Every query whose result can be stated exactly, against that statement in DuckDB."""
 
-import re
+from collections import ChainMap
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
-from chronoloom.catalog import JOB_MODULES, SMALL_QUERY_MODULES, queries_in
-from tests.support import assert_matches_sql, data_dir, plan_of, plans_of_writes, tiny_slices
+from chronoloom.catalog import JOB_MODULES, SMALL_QUERY_MODULES, Query, queries_in
+from tests.support import assert_matches_sql, assert_scalable_plan, checking_plans_of_writes, data_dir, tiny_slices
 
 # Estimates, samples and learned results. `tests/jobs` holds them to error bounds and held-out outcomes.
 WITHOUT_SQL = {
@@ -24,35 +26,41 @@ WITHOUT_SQL = {
 }
 
 
-def cases(module: str, sql_module: str) -> list:
+def cases(module: str, sql_module: str) -> dict[str, tuple[Query, str]]:
     statements = import_module(sql_module)
-    return [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for name, query in queries_in(module).items()
-        if name not in WITHOUT_SQL
-    ]
+    exact = {name: query for name, query in queries_in(module).items() if name not in WITHOUT_SQL}
+    return {name: (query, getattr(statements, name.upper())) for name, query in exact.items()}
 
 
-JOBS = [case for module in JOB_MODULES for case in cases(module, module.replace(".queries", ".sql"))]
-SMALL_QUERIES = [case for module in SMALL_QUERY_MODULES for case in cases(module, f"{module}_sql")]
+CASES = ChainMap(
+    *(cases(module, f"{module}_sql") for module in SMALL_QUERY_MODULES),
+    *(cases(module, module.replace(".queries", ".sql")) for module in JOB_MODULES),
+)
 
 
-@pytest.mark.parametrize(("query", "sql"), JOBS)
-def test_on_sample_data_with_no_product_join_or_python_step(spark, query, sql):
-    folder = data_dir("sf0.001")
-    with plans_of_writes() as plans:
-        result = query(spark, folder)
-    assert_matches_sql(result, sql, folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", "".join([*plans, plan_of(result)]))
+@pytest.fixture(scope="module", params=["sample", "odd", pytest.param("empty", marks=pytest.mark.exhaustive)])
+def folder(request, spark):
+    """Sample data; or awkward rows, with their hot keys cut into slices; or no rows at all."""
+    with tiny_slices(spark) if request.param == "odd" else nullcontext():
+        yield data_dir("sf0.001") if request.param == "sample" else request.getfixturevalue(f"{request.param}_dir")
+
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """Run the selected comparisons several at a time, since on so few rows each keeps only one core busy."""
+
+    def compare(name: str) -> None:
+        query, sql = CASES[name]
+        result = query(spark, folder)
+        assert_scalable_plan(result)
+        assert_matches_sql(result, sql, folder)
 
-@pytest.mark.parametrize(("query", "sql"), JOBS + SMALL_QUERIES)
-def test_on_odd_rows_with_hot_keys(spark, odd_dir, query, sql):
-    with tiny_slices(spark):
-        assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+    selected = (item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    with checking_plans_of_writes(), ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize(("query", "sql"), JOBS + SMALL_QUERIES)
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("name", CASES)
+def test_the_query_returns_what_its_sql_does(comparisons, name):
+    comparisons[name].result()

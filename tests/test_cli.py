@@ -55,3 +55,10 @@ def test_a_run_time_with_a_zone_is_read_as_that_instant(run, spark, odd_dir, tmp
 def test_a_check_with_findings_can_fail_its_task(run, odd_dir, empty_dir, tmp_path):
     assert run(f"query check_accounts --data {odd_dir} --target {tmp_path} --expect-empty", status=1)["rows"] > 0
     assert run(f"query check_accounts --data {empty_dir} --target {tmp_path} --expect-empty") == {"rows": 0}
+
+
+def test_a_querys_own_parameters_can_be_set(run, odd_dir, tmp_path):
+    forecast = f"query status_forecast --data {odd_dir} --target {tmp_path}"
+    assert run(f"{forecast} --set days=2") == {"rows": 3 * 8}
+    with pytest.raises(SystemExit, match="no parameter weeks"):
+        run(f"{forecast} --set weeks=2")

@@ -9,11 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chronoloom.files import escape_glob
+from chronoloom.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from chronoloom.sources.delimited import is_accepted, judge_lines, typed_rows
-from chronoloom.sources.files import escape_glob
 from chronoloom.sources.inputs import read_dictionary_csv, read_path
 from chronoloom.sources.schemas import ACCOUNT_MODEL, BIGINT, DATE, FLAG, TEXT, TIME, optional, required
-from chronoloom.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from chronoloom.sources.tables import KeyedTable, Table
 from tests.support import bag, frame
 
