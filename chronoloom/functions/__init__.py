@@ -15,3 +15,12 @@ def column(value: ColumnOrName) -> Column:
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested value as a single literal, where `lit` would build one expression per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def computed_once(value: ColumnOrName) -> Column:
+    """The value, as a column that later filters must read and cannot be rewritten in terms of.
+
+    The optimizer pushes a filter below a projection by copying the projected expression into it, once per mention.
+    It does not do that across a generator.
+    """
+    return F.explode(F.array(value))

@@ -15,6 +15,7 @@ from chronoloom.functions import ColumnOrName, column
 from chronoloom.functions.logic import holds
 from chronoloom.functions.validity import END, START, covers_a_day
 from chronoloom.operators.joins import lookup
+from chronoloom.operators.ordered import OrderedGroups, group_sum, running_sum
 from chronoloom.operators.search import count_up_to
 from chronoloom.scratch import materialize
 
@@ -113,6 +114,29 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str], crowded
     )
 
 
+def conflicting_periods(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The distinct periods in which two rows of a key claim different values, named `lesser` and `greater`.
+
+    A key's values are halved again and again, and only the two halves of each cut are joined. Every two different
+    values are parted by exactly one cut, and rows with the same value never meet.
+    """
+    claims = rows.select(*keys, value, START, END).dropna()
+    values = OrderedGroups.of(claims.select(*keys, value), keys, [value], distinct=True)
+    rivals = values.scan(_place=running_sum(F.lit(1)), _values=group_sum(F.lit(1))).where(F.col("_values") > 1).rows
+    half = _shift_right(F.col("_place") - 1, "_level")
+    halves = materialize(
+        lookup(claims, rivals, [*keys, value], "inner")
+        .distinct()
+        .select("*", _each_level(F.col("_values") - 1))
+        .select(*claims.columns, _node_id(F.shiftright(half, 1)).alias("_cut"), half.bitwiseAND(1).alias("_side"))
+    )
+    lesser, greater = (
+        halves.where(F.col("_side") == side).drop("_side").withColumnRenamed(value, name)
+        for side, name in enumerate(["lesser", "greater"])
+    )
+    return overlap_join(lesser, greater, [*keys, "_cut"]).select(*keys, "lesser", "greater", START, END).distinct()
+
+
 def _at_meeting_points(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], is_left: bool) -> DataFrame:
     """Repeat a crowded key's rows at the nodes that cover them and, with the opposite sign, above their start."""
     sign = 1 if is_left else -1

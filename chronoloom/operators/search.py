@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronoloom.functions import ColumnOrName, column
+from chronoloom.functions import ColumnOrName, column, computed_once
 
 
 def count_up_to(rows: DataFrame, name: str, ascending: ColumnOrName, value: ColumnOrName, max_size: int) -> DataFrame:
@@ -13,4 +13,5 @@ def count_up_to(rows: DataFrame, name: str, ascending: ColumnOrName, value: Colu
     for bit in reversed(range(max_size.bit_length())):
         further = found + (1 << bit)
         rows = rows.withColumn(name, F.when(F.get(ascending, further - 1) <= value, further).otherwise(found))
-    return rows
+    # Each step mentions the one before three times, so a filter pushed through them all would grow exponentially.
+    return rows.withColumn(name, computed_once(found))

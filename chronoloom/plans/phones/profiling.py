@@ -17,8 +17,8 @@ from chronoloom.scratch import materialize
 
 VALUE = "contact_desc"
 
-# 2^17 entries give a standard error of 0.3% of the union.
-_OVERLAP_SKETCH_BITS = 17
+# 2^16 entries give a standard error of 0.4% of the union.
+_OVERLAP_SKETCH_BITS = 16
 
 
 def spellings(contacts: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronoloom.functions.validity import END, START, covers_a_day, valid_on
-from chronoloom.operators.joins import lookup, union_all
-from chronoloom.operators.periods import overlap_join
+from chronoloom.functions.validity import END, START, valid_on
+from chronoloom.operators.joins import union_all
+from chronoloom.operators.periods import conflicting_periods
 from chronoloom.plans.phones.contacts import CUSTOMER, MASTER, PARTY
-from chronoloom.scratch import materialize
 
 
 def election_faults(phone_history: DataFrame, day: date) -> DataFrame:
@@ -33,13 +32,6 @@ def election_faults(phone_history: DataFrame, day: date) -> DataFrame:
 
 def bridge_conflicts(bridge: DataFrame, day: date) -> DataFrame:
     """The periods in which a party key is linked to two different masters at once."""
-    links = bridge.select(PARTY, MASTER, START, END).dropna().where(covers_a_day())
-    contested = links.groupBy(PARTY).agg((F.min(MASTER) < F.max(MASTER)).alias("several")).where("several")
-    links = materialize(lookup(links, contested, [PARTY], "left_semi").distinct())
-    return (
-        overlap_join(links.withColumnRenamed(MASTER, "master_a"), links.withColumnRenamed(MASTER, "master_b"), [PARTY])
-        .where(F.col("master_a") < F.col("master_b"))
-        .select(PARTY, "master_a", "master_b", START, END, valid_on(day).alias("is_current"))
-        .distinct()
-        .withColumnsRenamed({START: "overlap_from", END: "overlap_to"})
-    )
+    conflicts = conflicting_periods(bridge, [PARTY], MASTER).withColumn("is_current", valid_on(day))
+    names = {"lesser": "master_a", "greater": "master_b", START: "overlap_from", END: "overlap_to"}
+    return conflicts.withColumnsRenamed(names)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from chronoloom.functions import constant
+from chronoloom.functions import computed_once, constant
 from chronoloom.functions.logic import decode, holds
 from chronoloom.functions.text import is_wholly
 from chronoloom.sources.schemas import BIGINT, DATE, FLAG, LANDING_LINES, TEXT, TIME, optional, required
@@ -79,8 +79,7 @@ def parsed(text: Column, data_type: DataType) -> Column:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    # A generator stops the optimizer from pushing a later filter below the split and repeating it for every field.
-    return lines.withColumn("_fields", F.explode(F.array(F.split("line_text", r"\|"))))
+    return lines.withColumn("_fields", computed_once(F.split("line_text", r"\|")))
 
 
 def _first_column(is_faulty: Callable[[Column, Column], Column]) -> Column:

@@ -124,12 +124,16 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         live = self.live_commits()
-        merges = [commit for commit in live if commit.kind == "merge"]
-        settled = self._scan([commit for commit in live if commit.kind != "merge"], self.schema)
+        if not live:
+            return no_rows(self.spark, self.schema)
+        oldest, *merges = live
+        inserted = F.col("action") == "insert"
+        settled = self.rows_of(oldest)
+        if oldest.kind == "merge":
+            settled = settled.where(inserted).select(self.schema.names)
         if not merges:
             return settled
         changes = self._scan(merges, self._merge_schema)
-        inserted = F.col("action") == "insert"
         deciding = greatest_per_key(changes, self.keys, ["commit_no", inserted]) if len(merges) > 1 else changes
         untouched = without_keys(settled, changes, self.keys, nulls_match=True)
         return untouched.unionByName(deciding.where(inserted).select(self.schema.names))

@@ -17,7 +17,7 @@ from chronoloom.operators.ordered import (
     previous,
     running_sum,
 )
-from tests.support import bag, final_plan, frame, settings
+from tests.support import bag, final_plan, frame, plan_of, settings
 
 SCHEMA = "key string, place int, value int"
 
@@ -104,6 +104,15 @@ def test_no_task_gets_a_whole_hot_key(spark):
     assert max(number for _, _, number in per_task) == 20_000
 
 
+def test_the_plan_stays_small_with_the_thousands_of_slices_of_a_large_cluster(spark):
+    rows = spark.range(20_000).select((F.col("id") < 0).alias("key"), "id")
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: 4, "spark.sql.shuffle.partitions": 2_000}):
+        groups = OrderedGroups.of(rows, ["key"], ["id"])
+    scanned = groups.scan(before=previous("id")).scan(number=running_sum(F.col("before").isNotNull())).rows
+    assert len(plan_of(scanned)) < 100_000
+    assert scanned.where("number = id AND before <=> nullif(id - 1, -1)").count() == 20_000
+
+
 def test_without_hot_keys_dropping_copies_and_all_scans_share_one_shuffle(spark):
     groups = OrderedGroups.of(frame(spark, skewed_rows(5), SCHEMA), ["key"], ["place"], distinct=True)
     scanned = groups.scan(before=previous("value")).scan(best=group_max("before"), least=min_after("value"))

@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronoloom.functions.validity import END, START
-from chronoloom.operators.periods import merge_periods, overlap_join, value_on_day, winning_timeline
+from chronoloom.operators.periods import (
+    conflicting_periods,
+    merge_periods,
+    overlap_join,
+    value_on_day,
+    winning_timeline,
+)
 from tests.support import bag, frame
 
 DAYS = [date(2024, 1, 1) + timedelta(days=n) for n in range(140)]
@@ -80,7 +86,18 @@ def test_overlapping_periods_are_paired_exactly_once(spark, crowded_above):
     )
 
 
-def test_a_long_history_on_both_sides_is_joined_without_trying_all_pairs(spark):
+def test_conflicts_are_the_overlaps_of_different_values(spark, slicing):
+    rows = random_periods(7)
+    expected = {
+        (a[0], a[3], b[3], max(a[1], b[1]), min(a[2], b[2]))
+        for a in rows
+        for b in rows
+        if a[0] == b[0] and a[3] < b[3] and a[2] and b[2] and max(a[1], b[1]) < min(a[2], b[2])
+    }
+    assert bag(conflicting_periods(frame(spark, rows * 2, SCHEMA), ["key"], "rank")) == bag(expected)
+
+
+def test_touching_periods_of_a_long_daily_history_do_not_pair(spark):
     day = F.date_add(F.lit(DAYS[0]), F.col("id").cast("int"))
     days = spark.range(5_000).select((F.col("id") < 0).alias("key"), day.alias(START), F.date_add(day, 1).alias(END))
     assert overlap_join(days, days, ["key"]).count() == 5_000
