@@ -18,5 +18,14 @@ def escape_glob(path: str) -> str:
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Return the names of the folders directly under `parent` that a Spark write has completed, in order."""
-    file_system, pattern = hadoop_path(spark, f"{escape_glob(parent)}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+    return sorted(marker.getPath().getParent().getName() for marker in _matches(spark, parent, "*/_SUCCESS"))
+
+
+def holds_plain_parquet(spark: SparkSession, folder: str) -> bool:
+    """Whether Parquet files or partition folders lie directly in `folder`."""
+    return bool(_matches(spark, folder, "{*.parquet,*=*}"))
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = hadoop_path(spark, f"{escape_glob(folder)}/{pattern}")
+    return file_system.globStatus(path) or []

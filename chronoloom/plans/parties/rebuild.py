@@ -14,7 +14,7 @@ from chronoloom.operators.joins import flag_keys, lookup, union_all, with_keys,
 from chronoloom.plans.parties.clues import CLUE, name_forms, party_clues, sole_holders
 from chronoloom.plans.phones.contacts import CUSTOMER, MASTER, PARTY, PartyData, current_links
 from chronoloom.plans.phones.rules import MASTER_SOURCE, from_master_system
-from chronoloom.scratch import materialize
+from chronoloom.scratch import materialize, scratch_scope
 from chronoloom.sources.tables import publish
 
 # Clues that two people practically never share. Relatives share contacts and namesakes names, but not both.
@@ -29,7 +29,7 @@ def cluster_persons(data: PartyData, day: date) -> DataFrame:
 
     Keys that share a decisive clue are one person. The bridge is overruled by such evidence, not by the lack of it:
     merged masters stay merged, and locals that nothing decisive ties to a master stay with the one they are linked
-    to. Locals without a link either go where their suggestive clues point.
+    to. If they have no link, they go where their suggestive clues point.
     """
     keys = materialize(
         data.parties.groupBy(F.col(PARTY).alias("node")).agg(
@@ -83,8 +83,9 @@ def version_links(bridge: DataFrame, assigned: DataFrame, day: date) -> DataFram
 
 def rebuild_bridge(data: PartyData, target: str, day: date) -> DataFrame:
     """Write the rebuilt bridge to `target` and return it. Rebuilding from the result changes nothing."""
-    assigned = materialize(assign_master_keys(cluster_persons(data, day), data.bridge, day))
-    return publish(version_links(data.bridge, assigned, day), target)
+    with scratch_scope(data.bridge.sparkSession):
+        assigned = materialize(assign_master_keys(cluster_persons(data, day), data.bridge, day))
+        return publish(version_links(data.bridge, assigned, day), target)
 
 
 def _hosts_of_masterless(groups: DataFrame, links: DataFrame, hints: DataFrame) -> DataFrame:

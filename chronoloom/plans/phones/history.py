@@ -18,7 +18,7 @@ from chronoloom.operators.changes import diff_rows
 from chronoloom.operators.ordered import OrderedGroups, following, group_max, previous
 from chronoloom.plans.phones.contacts import CUSTOMER, PARTY, PartyData, consolidate
 from chronoloom.plans.phones.rules import DEFAULT_WEIGHTS, Weights, has_good_quality, has_type
-from chronoloom.scratch import materialize
+from chronoloom.scratch import materialize, scratch_scope
 from chronoloom.sources.schemas import BIGINT, DATE, FLAG, TEXT, optional, required
 from chronoloom.sources.tables import KeyedTable
 
@@ -118,7 +118,8 @@ def publish_phone_history(
 ) -> DataFrame:
     """Replace the table at `target` with the phone history at `run_time`, and return its rows."""
     table = history_table(data.contacts.sparkSession, target)
-    return table.rows_of(table.replace(collapse(elected_contacts(data, run_time, weights), extend_end)))
+    with scratch_scope(table.spark):
+        return table.rows_of(table.replace(collapse(elected_contacts(data, run_time, weights), extend_end)))
 
 
 def merge_phone_history(
@@ -126,8 +127,9 @@ def merge_phone_history(
 ) -> DataFrame:
     """Bring the table at `target` up to `run_time` by writing only what changed, and return those changes."""
     table = history_table(data.contacts.sparkSession, target)
-    changes = diff_rows(table.read(), collapse(elected_contacts(data, run_time, weights), extend_end))
-    return table.rows_of(table.merge(changes)).select(changes.columns)
+    with scratch_scope(table.spark):
+        changes = diff_rows(table.read(), collapse(elected_contacts(data, run_time, weights), extend_end))
+        return table.rows_of(table.merge(changes)).select(changes.columns)
 
 
 def _points(condition: Column, points: int) -> Column:

@@ -16,10 +16,21 @@ from chronoloom.operators.changes import OPERATION, is_delete, is_update
 from chronoloom.operators.load_history import RUN, Match, merge_history, stage_increment
 from chronoloom.plans.warehouse.log import HASHED_LOG, IMAGE, with_hash
 from chronoloom.plans.warehouse.marts import all_marts, history_calendar
-from chronoloom.scratch import materialize
+from chronoloom.scratch import materialize, scratch_scope
 from chronoloom.session import side_by_side
 from chronoloom.sources.inputs import read_path, spread
-from chronoloom.sources.schemas import CHANGE_LOG, DATE, FLAG, INT, TEXT, TIME, optional, required
+from chronoloom.sources.schemas import (
+    BIGINT,
+    CHANGE_LOG,
+    DATE,
+    FLAG,
+    INT,
+    TEXT,
+    TIME,
+    enforce_not_null,
+    optional,
+    required,
+)
 from chronoloom.sources.tables import Commit, Table
 
 CHANGE = StructType([HASHED_LOG[name] for name in ["id", *IMAGE, OPERATION, "load_dttm", "hash"]])
@@ -45,6 +56,7 @@ DATED_VERSION = StructType(
         *(VERSION[name] for name in ["hash", "valid_from_dttm", "valid_to_dttm"]),
     ]
 )
+RUN_SIZES = StructType([HASHED_LOG[RUN], required("delivered_rows", BIGINT)])
 MARTS = {
     "actual": VERSION,
     "outdated": VERSION,
@@ -66,9 +78,11 @@ class Warehouse:
         self.calendar = Table(spark, f"{location}/detail/calendar", CALENDAR)
         self.marts = {name: Table(spark, f"{location}/report/{name}", schema) for name, schema in MARTS.items()}
         self.tables = {"stage": self.stage, "history": self.history, "calendar": self.calendar, **self.marts}
+        self.compared_runs = Table(spark, f"{location}/stage/compared_runs", RUN_SIZES)
 
     def reset(self) -> None:
         """Create the tables that are missing and empty the others."""
+        self.compared_runs.truncate()
         side_by_side(self.spark, {name: table.truncate for name, table in self.tables.items()})
 
     def load_stage(self, log: DataFrame, label: str = "") -> None:
@@ -94,6 +108,17 @@ class Warehouse:
         self.load_calendar()
         self.load_marts(as_of)
 
+    def refresh(self, log: DataFrame, as_of: datetime) -> None:
+        """`load_all` for a log that only grows, without reading again the runs whose size has not changed.
+
+        The log's length tells a rerun, which must leave the stage as it is, from a second run with more to load.
+        """
+        sizes = materialize(run_sizes(log))
+        first_changed = overall(sizes.subtract(self.compared_runs.read()), F.min(RUN))
+        length = sizes.agg(F.sum("delivered_rows")).first()[0] or 0
+        self.load_all(log.where(F.col(RUN) >= first_changed), as_of, label=f"{as_of:%Y%m%dT%H%M%S}-{length}")
+        self.compared_runs.replace(sizes)
+
     def reload_all(self, log: DataFrame, as_of: datetime) -> None:
         """Start from empty tables and leave them as the log's last daily run would, with only that run staged."""
         self.reset()
@@ -101,6 +126,7 @@ class Warehouse:
         self._merge(all_runs, self.stage.replace(all_runs.where(F.col(RUN) == overall(log, F.max(RUN)))))
         self.load_calendar()
         self.load_marts(as_of)
+        self.compared_runs.replace(run_sizes(log))
 
     def row_counts(self) -> dict[str, int]:
         return side_by_side(self.spark, {name: table.read().count for name, table in self.tables.items()})
@@ -119,10 +145,9 @@ def refresh_warehouse(
 
     Runs that were missed are caught up as if each had happened. `run_time` is the time that the marts describe.
     """
-    log = read_path(spark, log_path, CHANGE_LOG)
     warehouse = Warehouse(spark, location, match)
-    # The log only grows, so its length tells a rerun from a second run with more to load.
-    warehouse.load_all(log, run_time, label=f"{run_time:%Y%m%dT%H%M%S}-{log.count()}")
+    with scratch_scope(spark):
+        warehouse.refresh(read_path(spark, log_path, CHANGE_LOG), run_time)
     return warehouse.row_counts()
 
 
@@ -132,10 +157,15 @@ def rebuild_warehouse(
     """Empty all layers and reload the whole log as its runs loaded it. Return the rows that each run affected."""
     log = read_path(spark, log_path, CHANGE_LOG)
     warehouse = Warehouse(spark, location, match)
-    warehouse.reload_all(log, run_time)
+    with scratch_scope(spark):
+        warehouse.reload_all(log, run_time)
     return rows_per_run(log, warehouse.history.read())
 
 
+def run_sizes(log: DataFrame) -> DataFrame:
+    return enforce_not_null(log, [RUN]).groupBy(RUN).agg(F.count("*").alias("delivered_rows"))
+
+
 def rows_per_run(log: DataFrame, history: DataFrame) -> DataFrame:
     """For every run, the rows it was given, loaded and closed, and the size of history after it."""
     # Both windows see one row per run, since the rows are counted first.
@@ -148,8 +178,8 @@ def rows_per_run(log: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.sum("loaded").alias("loaded_rows"), F.sum("closed").alias("closed_rows"))
     )
     return (
-        log.groupBy(F.col(RUN).alias("run_dttm"))
-        .agg(F.count("*").alias("delivered_rows"))
+        run_sizes(log)
+        .withColumnRenamed(RUN, "run_dttm")
         .join(loads, "run_dttm", "left")
         .fillna(0, ["loaded_rows", "closed_rows"])
         .withColumn("history_rows", F.sum("loaded_rows").over(Window.orderBy("run_dttm")))

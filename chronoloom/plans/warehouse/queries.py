@@ -14,7 +14,14 @@ from chronoloom.operators.load_history import RUN, first_sightings, flag_first_s
 from chronoloom.operators.load_history import stage_increment as unheld_rows
 from chronoloom.plans import RUN_TIME
 from chronoloom.plans.warehouse.continuous import ContinuousHistory
-from chronoloom.plans.warehouse.layers import CHANGE, HISTORY, Warehouse, rebuild_warehouse, refresh_warehouse
+from chronoloom.plans.warehouse.layers import (
+    CHANGE,
+    HISTORY,
+    Warehouse,
+    rebuild_warehouse,
+    refresh_warehouse,
+    run_sizes,
+)
 from chronoloom.plans.warehouse.log import (
     HASHED_LOG,
     IMAGE,
@@ -50,7 +57,9 @@ PARTY_FEED = Feed(
 
 def warehouse_daily_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Perform the log's last daily run on the stored history of the earlier ones, and return the five marts."""
-    warehouse = stored_history(earlier_runs(read_log(spark, data_dir)))
+    loaded = earlier_runs(read_log(spark, data_dir))
+    warehouse = stored_history(loaded)
+    warehouse.compared_runs.replace(run_sizes(loaded))
     report("warehouse rows", refresh_warehouse(spark, source_path(data_dir, LOG_TABLE), warehouse.location, run_time))
     return _stacked_marts(warehouse)
 

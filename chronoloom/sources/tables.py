@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronoloom.files import escape_glob, finished_folders
+from chronoloom.files import escape_glob, finished_folders, holds_plain_parquet
 from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.joins import without_keys
 from chronoloom.sources.schemas import BIGINT, TEXT, conform, no_rows, required
@@ -104,6 +104,8 @@ class Table:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         number = self._next_number()
+        if number == 1 and holds_plain_parquet(self.spark, self.path):
+            raise ValueError(f"{self.path} holds Parquet data that a table there would hide; load it into a new one")
         folder = f"{self.path}/{number:09d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         conform(rows, schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return Commit(number, kind, label, folder)

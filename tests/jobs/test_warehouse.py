@@ -109,7 +109,7 @@ def test_a_run_stopped_at_every_step_in_turn_ends_with_the_same_tables(spark, lo
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.load_all(frame(spark, LOG[:8], CHANGE_LOG), SATURDAY)
     earlier_history = bag(warehouse.history.read())
-    for step in ["stage/products", "product_history", "calendar", "report/stopped"]:
+    for step in ["stage/products", "product_history", "calendar", "report/stopped", "compared_runs"]:
         with stop_at_write_to(step):
             refresh_warehouse(spark, log_path, warehouse.location, AS_OF)
         assert bag(warehouse.history.read()) in (earlier_history, bag(loaded_daily.history.read()))
@@ -120,6 +120,15 @@ def test_a_run_stopped_at_every_step_in_turn_ends_with_the_same_tables(spark, lo
     assert (counts["stage"], counts["history"]) == (0, 9)
 
 
+def test_a_row_added_to_a_run_that_was_already_compared_is_still_loaded(spark, tmp_path):
+    log_folder, location = str(tmp_path / "log"), str(tmp_path / "warehouse")
+    write_rows(f"{log_folder}/first.parquet", LOG[:6] + LOG[7:], CHANGE_LOG)
+    assert refresh_warehouse(spark, log_folder, location, AS_OF)["history"] == 8
+    write_rows(f"{log_folder}/straggler.parquet", LOG[6:7], CHANGE_LOG)
+    counts = refresh_warehouse(spark, log_folder, location, AS_OF)
+    assert (counts["stage"], counts["history"]) == (1, 9)
+
+
 def test_ingesting_keeps_repeats_but_adds_nothing_twice(spark, log_path, tmp_path):
     stored = str(tmp_path / "log")
     assert ingest_changes(spark, write_rows(tmp_path / "first.parquet", LOG[:4] + LOG[:1], CHANGE_LOG), stored) == 5

@@ -15,7 +15,7 @@ from chronoloom.sources.delimited import is_accepted, judge_lines, typed_rows
 from chronoloom.sources.inputs import read_dictionary_csv, read_path
 from chronoloom.sources.schemas import ACCOUNT_MODEL, BIGINT, DATE, FLAG, TEXT, TIME, optional, required
 from chronoloom.sources.tables import KeyedTable, Table
-from tests.support import bag, frame
+from tests.support import bag, frame, write_rows
 
 SCHEMA = StructType([required("id", BIGINT), optional("name", TEXT)])
 
@@ -40,6 +40,13 @@ def test_a_table_is_created_filled_replaced_and_emptied(spark, table):
     assert table.read().count() == 0 and table.read().dtypes == [("id", "bigint"), ("name", "string")]
 
 
+def test_a_table_is_not_started_over_plain_parquet_files(spark, table):
+    write_rows(f"{table.path}/part-0.parquet", [(1, "kept")], SCHEMA)
+    with pytest.raises(ValueError, match="would hide"):
+        table.append(frame(spark, [(2, "new")], SCHEMA))
+    assert bag(read_path(spark, table.path, SCHEMA)) == bag([(1, "kept")])
+
+
 def test_rows_that_lack_a_column_are_refused_even_if_it_is_optional(spark, table):
     with pytest.raises(AnalysisException, match="name"):
         table.append(spark.range(3))
