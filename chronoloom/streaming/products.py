@@ -87,7 +87,11 @@ class CurrentState(StreamJob):
         return last_changes(arrivals.select(*STATE_COLUMNS, OPERATION))
 
     def absorb(self, arrival: DataFrame, label: str) -> None:
-        self.products.merge(arrival.select(*STATE_COLUMNS, merge_action(is_delete())), label)
+        if self.products.find(label):
+            # Spark saves the stream's state only as the batch is read, so a repeated one must be read all the same.
+            arrival.write.format("noop").mode("append").save()
+        else:
+            self.products.merge(arrival.select(*STATE_COLUMNS, merge_action(is_delete())), label)
 
     def result(self) -> DataFrame:
         return self.products.read()

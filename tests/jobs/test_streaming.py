@@ -1,6 +1,8 @@
-"""Each streaming job gets its input in shuffled portions, is killed part-way through one, and is started again."""
+"""Each streaming job gets its input in shuffled portions, and is killed both during and right after one of them."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -10,13 +12,26 @@ from chronoloom.plans.warehouse import sql as warehouse_sql
 from chronoloom.plans.warehouse.queries import end_as_precise_text, end_as_text
 from chronoloom.sources.schemas import CHANGE_LOG
 from chronoloom.streaming import accounts, contacts, products, sql
-from tests.support import assert_matches_sql, bag, database, stop_at_write_to, write_rows
+from tests.support import Stopped, assert_matches_sql, bag, database, stop_at_write_to, write_rows
 
 
 def thirds(rows: list[tuple]) -> list[list[tuple]]:
     return [rows[start::3] for start in range(3)]
 
 
+@contextmanager
+def stop_before_progress_is_saved(job):
+    """Let the job finish all writes of its next arrival and then die, so that Spark hands the arrival over again."""
+    absorb = job.absorb
+
+    def absorb_and_stop(arrival, label):
+        absorb(arrival, label)
+        raise Stopped("stopped on purpose")
+
+    with patch.object(job, "absorb", absorb_and_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 @pytest.fixture
 def location(tmp_path):
     return str(tmp_path / "tables")
@@ -24,13 +39,14 @@ def location(tmp_path):
 
 @pytest.fixture
 def deliver(tmp_path):
-    """Drop one more file into the inbox and let the job catch up."""
+    """Drop any rows into the inbox as one more file, and let the job catch up."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def deliver_to(job, rows, checkpoint="checkpoint"):
-        write_rows(inbox / f"{len(list(inbox.iterdir()))}.parquet", rows, job.schema)
-        return job.catch_up(str(inbox), str(tmp_path / checkpoint), files_per_arrival=1)
+    def deliver_to(job, rows=()):
+        if rows:
+            write_rows(inbox / f"{len(list(inbox.iterdir()))}.parquet", rows, job.schema)
+        return job.catch_up(str(inbox), str(tmp_path / "checkpoint"), files_per_arrival=1)
 
     return deliver_to
 
@@ -42,7 +58,9 @@ def run_with_a_stop(deliver):
         deliver(job, first)
         with stop_at_write_to(stop_at):
             deliver(job, second)
-        return deliver(job, third)
+        with stop_before_progress_is_saved(job):
+            deliver(job, third)
+        return deliver(job)
 
     return run
 
