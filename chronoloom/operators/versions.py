@@ -39,7 +39,7 @@ def upsert_and_rechain(stored: DataFrame, incoming: DataFrame, keys: Sequence[st
     # The window sees a key's distinct start dates, not its rows.
     next_start = F.lead(START).over(Window.partitionBy(*keys).orderBy(START))
     chains = (
-        union_all([with_keys(stored, incoming, keys), incoming])
+        union_all([with_keys(stored.select(identity).distinct(), incoming, keys), incoming])
         .groupBy(*identity)
         .agg(F.max(sequence).alias("_deciding"))
         .withColumns({"_end": F.coalesce(next_start, F.lit(OPEN_DATE)), "_superseded": next_start.isNotNull()})

@@ -132,7 +132,7 @@ class Warehouse:
         return side_by_side(self.spark, {name: table.read().count for name, table in self.tables.items()})
 
     def _unheld(self, log: DataFrame) -> DataFrame:
-        return stage_increment(with_hash(spread(log)), self.history.read(), match=self.match)
+        return stage_increment(with_hash(spread(log, "change_seq")), self.history.read(), match=self.match)
 
     def _merge(self, rows: DataFrame, staged: Commit) -> None:
         self.history.replace(merge_history(self.history.read(), rows), f"stage-{staged.number}")

@@ -63,7 +63,8 @@ def ingest_changes(spark: SparkSession, changes_path: str, log_path: str) -> int
     changes = read_path(spark, changes_path, CHANGE_LOG)
     # The bound lets Parquet skip the older part of the log.
     held = log.read().where(F.col("change_seq") >= overall(changes, F.min("change_seq")))
-    return log.rows_of(log.append(without_keys(with_hash(spread(changes)), held, ["change_seq"]))).count()
+    unheld = without_keys(with_hash(spread(changes, "change_seq")), held, ["change_seq"])
+    return log.rows_of(log.append(unheld)).count()
 
 
 def record_changes(changes: DataFrame, log_path: str, label: str) -> DataFrame:

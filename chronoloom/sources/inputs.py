@@ -27,10 +27,10 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, source_path(data_dir, name), SOURCE_TABLES[name])
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores out to all of them, ahead of costly work per row."""
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Deal a scan too small to occupy most cores out to all of them, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def read_arrivals(

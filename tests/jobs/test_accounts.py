@@ -92,6 +92,17 @@ def test_a_backdated_version_is_fitted_between_its_neighbours(spark, model):
         assert model.quarantine.read().count() == 1
 
 
+def test_a_link_may_start_on_the_closing_day_but_not_after(spark, model):
+    closed = ("bank_account", f"{NUMBER}|card|CLS|022|15111|2020-01-01|2020-07-02|3001|{SINCE_2020}")
+    links = [
+        ("counterparty_x_account", f"1|{NUMBER}|{start}|2999-12-31|clerk|false|{start}")
+        for start in ("2020-01-01", "2020-07-02", "2020-07-03", "2020-07-03")
+    ]
+    model.load_lines(landed(spark, [closed, *links]))
+    faults = account_faults(model.read("bank_account"), model.read("counterparty_x_account"))
+    assert bag(faults) == bag([("link_after_closing", NUMBER, 1), ("currency_mismatch", NUMBER, 1)])
+
+
 def test_a_dictionary_outside_the_model_loads_by_its_schema_and_key(spark, model):
     schema = versioned(optional("colour_cd", TEXT), required("colour_nm", TEXT))
     for names in (["R|red", "|unknown"], ["G|green", "|none"]):
