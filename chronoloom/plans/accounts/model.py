@@ -62,8 +62,9 @@ class AccountModel:
         If `strict`, a table with a refused line gets nothing, and `RefusedLines` is raised after the others are
         loaded. Such a table's lines get no receipt, so they can be mended and sent again.
         """
-        for interrupted in self.receipts.commits()[-1:]:
-            self._distribute(interrupted)
+        deliveries = self.receipts.commits()
+        if deliveries and not self.quarantine.find(_label(deliveries[-1])):
+            self._distribute(deliveries[-1])
         judged = judge_lines(without_keys(lines, self.receipts.read(), ["line_id"]), ACCOUNT_MODEL)
         failed = []
         if strict:
@@ -110,16 +111,22 @@ class AccountModel:
         return typed_rows(judged.where(is_accepted()), schema, "line_id"), counts.first().asDict()
 
     def _distribute(self, delivery: Commit) -> dict[str, int]:
+        """Fill the tables from one write of receipts. The quarantine comes last and marks the delivery as done."""
         judged = self.receipts.rows_of(delivery)
 
         def fill(name: str) -> int:
             table = self.tables[name]
             rows = typed_rows(judged.where(is_accepted() & (F.col("target_table") == name)), table.schema)
-            return table.rows_of(table.append(rows, f"delivery-{delivery.number}")).count()
+            return table.rows_of(table.append(rows, _label(delivery))).count()
 
-        self._set_aside(judged)
-        return side_by_side(self.spark, {name: partial(fill, name) for name in self.tables})
+        written = side_by_side(self.spark, {name: partial(fill, name) for name in self.tables})
+        self._set_aside(judged, _label(delivery))
+        return written
 
-    def _set_aside(self, judged: DataFrame) -> None:
+    def _set_aside(self, judged: DataFrame, label: str = "") -> None:
         refused, known = judged.where(~is_accepted()), self.quarantine.read()
-        self.quarantine.append(without_keys(refused, known, ["line_id", "line_text"], nulls_match=True))
+        self.quarantine.append(without_keys(refused, known, ["line_id", "line_text"], nulls_match=True), label)
+
+
+def _label(delivery: Commit) -> str:
+    return f"delivery-{delivery.number}"

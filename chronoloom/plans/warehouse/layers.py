@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chronoloom.functions.times import instant
 from chronoloom.operators.aggregates import overall
 from chronoloom.operators.changes import OPERATION, is_delete, is_update
+from chronoloom.operators.joins import flag_keys
 from chronoloom.operators.load_history import RUN, Match, merge_history, stage_increment
 from chronoloom.plans.warehouse.log import HASHED_LOG, IMAGE, with_hash
 from chronoloom.plans.warehouse.marts import all_marts, history_calendar
@@ -67,7 +69,7 @@ MARTS = {
 
 
 class Warehouse:
-    """The eight tables under one location. Each load reads the stored layer below it, and can be repeated."""
+    """The tables under one location. Each load reads the stored layer below it, and can be repeated."""
 
     def __init__(self, spark: SparkSession, location: str, match: Match = "separate"):
         self.spark = spark
@@ -113,10 +115,14 @@ class Warehouse:
 
         The log's length tells a rerun, which must leave the stage as it is, from a second run with more to load.
         """
-        sizes = materialize(run_sizes(log))
-        first_changed = overall(sizes.subtract(self.compared_runs.read()), F.min(RUN))
-        length = sizes.agg(F.sum("delivered_rows")).first()[0] or 0
-        self.load_all(log.where(F.col(RUN) >= first_changed), as_of, label=f"{as_of:%Y%m%dT%H%M%S}-{length}")
+        sizes = run_sizes(log)
+        first_changed, length = (
+            flag_keys(sizes, self.compared_runs.read(), sizes.columns, "is_unchanged")
+            .agg(F.min(F.when(~F.col("is_unchanged"), F.col(RUN))), F.sum("delivered_rows"))
+            .first()
+        )
+        pending = log.where(F.col(RUN) >= instant(first_changed)) if first_changed else log.limit(0)
+        self.load_all(pending, as_of, label=f"{as_of:%Y%m%dT%H%M%S}-{length or 0}")
         self.compared_runs.replace(sizes)
 
     def reload_all(self, log: DataFrame, as_of: datetime) -> None:
@@ -146,8 +152,7 @@ def refresh_warehouse(
     Runs that were missed are caught up as if each had happened. `run_time` is the time that the marts describe.
     """
     warehouse = Warehouse(spark, location, match)
-    with scratch_scope(spark):
-        warehouse.refresh(read_path(spark, log_path, CHANGE_LOG), run_time)
+    warehouse.refresh(read_path(spark, log_path, CHANGE_LOG), run_time)
     return warehouse.row_counts()
 
 

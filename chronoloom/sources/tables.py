@@ -87,7 +87,10 @@ class Table:
         return _since_last(self.commits(), {"truncate", "replace"})
 
     def superseded_folders(self) -> list[str]:
-        """Return the folders that the present content does not need, for the store's own retention to deal with."""
+        """Return the folders that the present content does not need, for the store's own retention to deal with.
+
+        Their labels go with them, so keep those of any job that may still be started again.
+        """
         commits = self.commits()
         live = _since_last(commits, {"truncate", "replace"})
         return [commit.folder for commit in commits[: len(commits) - len(live)]]

@@ -72,6 +72,13 @@ def test_lines_are_loaded_once_even_if_a_stopped_load_is_rerun_with_more(spark,
     assert sizes(model) == CLEAN_COUNTS and model.quarantine.read().count() == 1
 
 
+def test_a_finished_delivery_does_not_come_back_into_a_table_that_has_forgotten_it(spark, model):
+    model.load_lines(landed(spark, CLEAN))
+    model.tables["counterparty"].truncate()
+    model.load_lines(landed(spark, CLEAN))
+    assert sizes(model) == {**CLEAN_COUNTS, "counterparty": 0}
+
+
 def test_a_strict_load_withholds_a_table_until_its_lines_are_mended(spark, model):
     with pytest.raises(RefusedLines) as refusal:
         model.load_lines(landed(spark, [*CLEAN, DAMAGED]), strict=True)
