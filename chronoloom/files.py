@@ -16,6 +16,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file that `DataFrame.inputFiles` has named."""
+    file_system, path = hadoop_path(spark, spark._jvm.java.net.URI(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Return the names of the folders directly under `parent` that a Spark write has completed, in order."""
     return sorted(marker.getPath().getParent().getName() for marker in _matches(spark, parent, "*/_SUCCESS"))

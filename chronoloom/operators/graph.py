@@ -50,7 +50,14 @@ def link_sharers(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to `nodes` (one row per `node`) their `component`, named after its least node, and `component_size`.
+    """Add to `nodes` (one row per `node`) their `component`, named after its least node, and `component_size`."""
+    labelled = materialize(_relabel(nodes.withColumn("_label", F.col("node")), "_label", component_leaders(edges)))
+    components = labelled.groupBy("_label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return lookup(labelled, components, ["_label"], "inner").drop("_label")
+
+
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """One row for each `node` that has a neighbour, with a `leader` that its whole component shares.
 
     `edges` joins nodes `a` and `b`. Each pass contracts neighbourhoods into single nodes; components that are
     complete drop out, so later passes work only on the few long chains.
@@ -64,15 +71,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         contractions.append(leaders)
         edges = _simple(_relabel(_relabel(edges, "a", leaders), "b", leaders))
 
-    labelled = nodes.withColumn("_label", F.col("node"))
-    if contractions:
-        final = contractions.pop()
-        for leaders in reversed(contractions):
-            final = _relabel(leaders, "leader", final)
-        labelled = _relabel(labelled, "_label", final)
-    labelled = materialize(labelled)
-    components = labelled.groupBy("_label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return lookup(labelled, components, ["_label"], "inner").drop("_label")
+    final = contractions.pop() if contractions else edges.toDF("node", "leader")
+    for leaders in reversed(contractions):
+        final = _relabel(leaders, "leader", final)
+    return final
 
 
 def _simple(edges: DataFrame) -> DataFrame:

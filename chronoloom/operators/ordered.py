@@ -121,14 +121,16 @@ class OrderedGroups:
         *,
         like: DataFrame | None = None,
         distinct: bool = False,
+        min_slice_rows: int | None = None,
     ) -> "OrderedGroups":
         """Group `rows`. This runs a small job that samples their keys.
 
         If `rows` are costly to compute, pass as `like` a stored frame whose keys and order are spread at least as
         unevenly; it is sampled in their place. `distinct` drops repeated rows, where possible in the same shuffle.
+        `min_slice_rows` takes the place of the session's setting.
         """
         order = [column(term) for term in order]
-        cuts = _find_cuts(rows if like is None else like, keys, order)
+        cuts = _find_cuts(rows if like is None else like, keys, order, min_slice_rows)
         if cuts is not None:
             # Slice summaries read the rows a second time.
             rows = cuts.assign(rows if like is None else materialize(rows), keys, order)
@@ -218,7 +220,9 @@ class _Cuts:
         return rows.withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), F.col(_SLICE))).drop("_cuts", "_position")
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> _Cuts | None:
+def _find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], min_slice_rows: int | None
+) -> _Cuts | None:
     """Cut hot keys into slices of about a quarter of a shuffle partition, or return None if no key fills two.
 
     The number of cuts is limited by the number of shuffle partitions, not by the data, so they can be broadcast.
@@ -226,7 +230,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     """
     settings = rows.sparkSession.conf
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_slice_rows = min_slice_rows or int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
     rate = min(1.0, _SAMPLED_ROWS_PER_SLICE / min_slice_rows)
     sizes = rows.select(*keys).sample(rate, seed=1).groupBy(*keys).agg((F.count("*") / rate).alias("_size"))

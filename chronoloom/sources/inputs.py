@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronoloom.files import escape_glob
+from chronoloom.files import escape_glob, file_size
 from chronoloom.functions.times import instant
 from chronoloom.sources.schemas import AUDIT, SOURCE_TABLES, conform
 from chronoloom.sources.tables import Table
 
+_SMALL_SCAN_BYTES = 64 << 20
+
 
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet file, a folder of such files or a `Table`, so that one job's output can be another's input."""
@@ -27,10 +29,12 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, source_path(data_dir, name), SOURCE_TABLES[name])
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Deal a scan too small to occupy most cores out to all of them, ahead of costly work per row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Deal a scan of a few small files out to all cores, ahead of costly work per row. Others are left as they are."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < 2 * len(files) <= cores and sum(file_size(spark, file) for file in files) <= _SMALL_SCAN_BYTES
+    return scan.repartition(cores, *by) if is_small else scan
 
 
 def read_arrivals(
