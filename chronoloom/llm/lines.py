@@ -2,7 +2,7 @@
 
 A window is a shortest run of lines that is worth removing. The least line hash of each window is a fingerprint
 (Schleimer et al., "Winnowing", 2003), so two equal runs always share one, and most lines are never shuffled.
-Positions with a shared fingerprint are extended backwards and forwards to the windows around them. The extensions are
+Positions with a shared fingerprint are extended backwards and forwards over the lines around them. The extensions are
 matched by their hash with the earliest one, not pair by pair, so a footer on a third of all pages costs one row per
 page. Overlapping matches join up into the whole repeated run.
 """
@@ -93,17 +93,17 @@ class _Windows:
     min_lines: int
     min_chars: int
 
-    def starting_at(self, lines: Column, start: Column) -> Column:
-        """The window that starts at a line, or null if too little follows."""
+    def runs_from(self, lines: Column, start: Column) -> Column:
+        """The runs of up to `min_lines` that start at a line and are worth removing. The first is its window."""
         ahead = F.slice(lines, start + 1, self.min_lines)
         runs = F.transform(ahead, lambda _, more: F.slice(lines, start + 1, more + 1))
-        return F.get(F.filter(runs, lambda run: (F.size(run) == self.min_lines) | (total(run.chars) >= self.min_chars)), 0)
+        return F.filter(runs, lambda run: (F.size(run) == self.min_lines) | (total(run.chars) >= self.min_chars))
 
     def fingerprints(self, lines: Column) -> Column:
         """Each line that is the least of some window, with the lines `around` it and its place among those."""
 
         def least_place(_: Column, start: Column) -> Column:
-            hashes = self.starting_at(lines, start).hash
+            hashes = F.get(self.runs_from(lines, start), 0).hash
             return start + let(hashes, lambda bound: F.array_position(bound, F.array_min(bound))).cast("int") - 1
 
         def describe(place: Column) -> Column:
@@ -114,14 +114,17 @@ class _Windows:
         return F.transform(F.array_distinct(F.array_compact(F.transform(lines, least_place))), describe)
 
     def through(self, around: Column, centre: Column) -> Column:
-        """The windows that hold the line at `centre`, each as two hashes and its `first` and `last` line."""
-        windows = F.transform(indices(centre + 1), lambda start: self.starting_at(around, start))
+        """The line at `centre` extended both ways: each run as two hashes and its `first` and `last` line."""
+
+        def reaching_centre(start: Column) -> Column:
+            return F.filter(self.runs_from(around, start), lambda run: start + F.size(run) > centre)
+
         return F.transform(
-            F.filter(windows, lambda window, start: window.isNotNull() & (start + F.size(window) > centre)),
-            lambda window: F.struct(
-                F.array_min(window.hash).alias("least"),
-                F.xxhash64(window.hash, window.chars).alias("content"),
-                F.array_min(window.number).alias("first"),
-                F.array_max(window.number).alias("last"),
+            F.flatten(F.transform(indices(centre + 1), reaching_centre)),
+            lambda run: F.struct(
+                F.array_min(run.hash).alias("least"),
+                F.xxhash64(run.hash, run.chars).alias("content"),
+                F.array_min(run.number).alias("first"),
+                F.array_max(run.number).alias("last"),
             ),
         )
