@@ -27,7 +27,7 @@ from chronoloom.scratch import materialize
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?。！？\s][^.!?。！？\n]*[.!?。！？]*")
 _STEM_LENGTHS = (4, 5, 6, 7)
-_BIAS = -4.0
+_BIAS = -2.0
 _LEAST_LEAK, _MOST_LEAK = 1e-4, 0.25
 _VERDICT = pa.struct(
     {
@@ -43,15 +43,15 @@ class Training:
 
     It reads at most `max_examples` distinct texts and `max_bytes` of each class, chosen by their hash, and weighs them
     up to the whole class. Of the cues whose link to the label is worth `min_evidence` nats, the `max_cues` strongest
-    get a weight. Each unit of weight costs `penalty` nats.
+    get a weight. Its prior is normal around zero, with a deviation of `prior_scale` times that evidence.
     """
 
     max_examples: int = 20_000
     max_bytes: int = 32 << 20
     max_cues: int = 20_000
-    min_evidence: float = 6.0
-    penalty: float = 0.5
-    steps: int = 200
+    min_evidence: float = 5.0
+    prior_scale: float = 0.2
+    steps: int = 120
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,8 @@ def fit_toxicity(
     class_weights = np.array([n_labelled[0], n_labelled[1]]) / n_sampled
     class_weights /= class_weights.min()
     cues = _screen_cues(sample, n_sampled, class_weights, training)
-    weights, leak = _maximise_likelihood(_collect_bags(sample, cues), len(cues), class_weights, training)
+    deviations = training.prior_scale * np.array(list(cues.values()))
+    weights, leak = _maximise_posterior(_collect_bags(sample, list(cues)), deviations, class_weights, training.steps)
     return ToxicityModel({cue: weight for cue, weight in zip(cues, weights.tolist()) if weight > 0}, leak)
 
 
@@ -163,8 +164,10 @@ def _choose(examples: DataFrame, training: Training) -> pa.Table:
     return first.filter(np.cumsum(first["n_bytes"].to_numpy()) <= training.max_bytes)
 
 
-def _screen_cues(sample: DataFrame, n_sampled: np.ndarray, class_weights: np.ndarray, training: Training) -> list[str]:
-    """The cues that occur mostly in toxic texts, by the log-likelihood ratio against occurring at random."""
+def _screen_cues(
+    sample: DataFrame, n_sampled: np.ndarray, class_weights: np.ndarray, training: Training
+) -> dict[str, float]:
+    """The cues that occur mostly in toxic texts, with the log-likelihood ratio against occurring at random."""
 
     def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +195,7 @@ def _screen_cues(sample: DataFrame, n_sampled: np.ndarray, class_weights: np.nda
         .orderBy(F.desc("evidence"), "cue")
         .limit(training.max_cues)
     )
-    return [row.cue for row in strongest.collect()]
+    return dict(strongest.collect())
 
 
 @dataclass(frozen=True)
@@ -228,19 +231,20 @@ def _collect_bags(sample: DataFrame, cues: list[str]) -> _Bags:
     return _Bags(*(part.to_numpy() for part in parts))
 
 
-def _maximise_likelihood(
-    bags: _Bags, n_cues: int, class_weights: np.ndarray, training: Training
+def _maximise_posterior(
+    bags: _Bags, deviations: np.ndarray, class_weights: np.ndarray, n_steps: int
 ) -> tuple[np.ndarray, float]:
     """Fit the weights and the leak to the document labels by resilient gradient steps (Riedmiller and Braun, 1993)."""
-    importance, is_toxic = class_weights[bags.toxic], bags.toxic == 1
+    importance, is_toxic, n_cues = class_weights[bags.toxic], bags.toxic == 1, len(deviations)
     weights, steps, last_signs = np.zeros(n_cues), np.full(n_cues, 0.1), np.zeros(n_cues)
     leak = _MOST_LEAK
-    for _ in range(training.steps):
+    for _ in range(n_steps):
         evidence = np.bincount(bags.sentence_of_entry, weights[bags.cue_of_entry])
         hazards = np.bincount(bags.document_of_sentence, _hazard(evidence), len(is_toxic)) - math.log1p(-leak)
         blame = importance * is_toxic / -np.expm1(-hazards)
         by_sentence = (blame - importance)[bags.document_of_sentence] / (1 + np.exp(-_BIAS - evidence))
-        signs = np.sign(np.bincount(bags.cue_of_entry, by_sentence[bags.sentence_of_entry], n_cues) - training.penalty)
+        by_cue = np.bincount(bags.cue_of_entry, by_sentence[bags.sentence_of_entry], n_cues)
+        signs = np.sign(by_cue - weights / deviations**2)
         steps = np.clip(steps * np.where(signs * last_signs < 0, 0.5, 1.2), 1e-3, 0.5)
         weights, last_signs = np.maximum(weights + signs * steps, 0), signs
         leak = float(np.clip(leak * blame.sum() / importance.sum(), _LEAST_LEAK, _MOST_LEAK))
