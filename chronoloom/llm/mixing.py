@@ -19,15 +19,12 @@ from pyspark.sql import functions as F
 from chronoloom.functions import ColumnOrName, column
 from chronoloom.llm.expressions import WORD, text_or_empty
 from chronoloom.llm.rows import attach, unused_name
-from chronoloom.operators.joins import lookup
-from chronoloom.operators.ordered import OrderedGroups, running_sum
 from chronoloom.scratch import materialize
 
 Source = str | None
 Pattern = tuple[Source, ...]
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
-_MIN_SLICE_ROWS = 32
 _FILLERS = 64
 _ROUTE = pa.struct({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "share": pa.float64()})
 _PLAN = pa.schema(
@@ -178,18 +175,30 @@ def _plan(patterns: Iterable[tuple], weights: Weights, budget_share: float, max_
     return planned
 
 
+def _in_drawn_order(sized: DataFrame) -> DataFrame:
+    """One row per pattern and draw, with its `size` and the total `reached` up to and including it.
+
+    Draws are uniform, so their leading bits cut even the largest pattern into equal ranges, about one per task.
+    """
+    bits = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    ranged = sized.withColumn("range", F.shiftright("draw", 64 - bits))
+    before = F.sum("size").over(Window.partitionBy("key").orderBy("range")) - F.col("size")
+    ranges = ranged.groupBy("key", "range").agg(F.sum("size").alias("size")).select("key", "range", before.alias("before"))
+    within = F.sum("size").over(Window.partitionBy("key", "range").orderBy("draw"))
+    draws = ranged.groupBy("key", "range", "draw").agg(F.sum("size").alias("size"))
+    return draws.join(ranges, ["key", "range"]).withColumn("reached", F.col("before") + within)
+
+
 def _last_pass(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Per pattern, the draws that its partial pass takes: all below `cutoff`, and the `fillers`.
 
     The cut-off is the first document that does not fit. Those just after it fill what room is left, and the shortest
     one passed over is added if that ends nearer to the quota. The miss is at most half the cut-off document.
     """
-    partial = F.broadcast(plan.where("rest > 0").select("key", "rest"))
-    draws = sized.groupBy("key", "draw").agg(F.sum("size").alias("size"))
-    in_order = OrderedGroups.of(draws, ["key"], ["draw"], like=sized, min_slice_rows=_MIN_SLICE_ROWS)
     beyond = (
-        lookup(in_order.scan(reached=running_sum("size")).rows, partial, ["key"], "inner")
-        .where("reached > rest AND size > 0")
+        _in_drawn_order(sized.where("size > 0"))
+        .join(F.broadcast(plan.where("rest > 0").select("key", "rest")), "key")
+        .where("reached > rest")
         .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("draw")))
         .where(F.col("place") <= _FILLERS)
         .groupBy("key")
