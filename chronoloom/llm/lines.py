@@ -24,7 +24,7 @@ def remove_repeated_lines(
     """Delete every run of at least `min_lines` lines, or of at least `min_chars` characters, that started earlier too.
 
     Earlier means in a document with a lower id, or higher up in the same one. Lines are compared without the white
-    space around them. Blank lines are passed over, and go only from inside a deleted run.
+    space around them. Blank lines are passed over, and go only from between two deleted lines.
 
     Replaces the text, and adds `n_lines` (before), `n_removed_lines` and `removed_runs`, the `first` and `last` line
     of each deleted stretch, counted from 0. The first occurrence of a line always stays.
@@ -59,33 +59,44 @@ def remove_repeated_lines(
     )
 
     def delete(found: Column) -> dict[str, Column]:
-        gone = F.coalesce(found.lines, F.array())
+        runs = F.when(found.isNull(), F.array()).otherwise(_runs(found.lines, lines))
 
         def remaining(bound: Column) -> Column:
+            gone = F.flatten(F.transform(runs, lambda run: F.sequence(run.first, run.last)))
             return F.transform(F.array_except(indices(F.size(bound)), gone), lambda line: F.get(bound, line))
 
-        firsts = F.array_except(gone, F.transform(gone, lambda line: line + 1))
-        lasts = F.array_except(gone, F.transform(gone, lambda line: line - 1))
         return {
             text_col: F.when(found.isNull(), F.col(text_col)).otherwise(F.array_join(let(lines, remaining), "\n")),
             "n_lines": F.size(lines).cast("long"),
-            "n_removed_lines": F.size(gone).cast("long"),
-            "removed_runs": F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last"))),
+            "n_removed_lines": total(F.transform(runs, lambda run: run.last - run.first + 1)),
+            "removed_runs": runs,
         }
 
     return attach(docs, key, removed, delete)
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE))
+
+
 def _hashed(lines: Column) -> Column:
-    """The `hash`, the `chars` and the `number` of each line that is not blank."""
-    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
-    described = F.transform(
-        trimmed,
-        lambda line, number: F.struct(
-            F.xxhash64(line).alias("hash"), F.length(line).alias("chars"), number.alias("number")
-        ),
-    )
-    return F.filter(described, lambda line: line.chars > 0)
+    """The `hash` and the `chars` of each line that is not blank, and its `number` among those."""
+
+    def describe(line: Column, number: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars"), number.alias("number"))
+
+    return F.transform(F.array_remove(F.transform(lines, _trimmed), ""), describe)
+
+
+def _runs(numbers: Column, lines: Column) -> Column:
+    """Sorted `numbers` of lines that are not blank, as stretches from a `first` to a `last` place among all `lines`."""
+    firsts = F.array_except(numbers, F.transform(numbers, lambda number: number + 1))
+    lasts = F.array_except(numbers, F.transform(numbers, lambda number: number - 1))
+
+    def stretches(places: Column) -> Column:
+        return F.zip_with(firsts, lasts, lambda a, b: F.struct(places[a].alias("first"), places[b].alias("last")))
+
+    return let(F.array_compact(F.transform(lines, lambda line, place: F.when(_trimmed(line) != "", place))), stretches)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from xxhash import xxh64_intdigest
 
@@ -56,7 +57,10 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def repeated_lines(texts: Iterable[str | None], min_lines: int, min_chars: int) -> list[set[int]]:
-    """For each text in order, the numbers of its lines that lie in a long enough run which started earlier too."""
+    """For each text in order, the numbers of its lines that lie in a long enough run which started earlier too.
+
+    The blank lines between two of those are included.
+    """
     seen, removed = set(), []
     for text in texts:
         lines = [(at, line.strip(" \t\x0b\x0c\r")) for at, line in enumerate((text or "").split("\n"))]
@@ -68,6 +72,9 @@ def repeated_lines(texts: Iterable[str | None], min_lines: int, min_chars: int)
                 if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                     removed[-1].update(range(lines[start][0], lines[end - 1][0] + 1))
                 seen.add(run)
+        for (above, _), (below, _) in pairwise(lines):
+            if {above, below} <= removed[-1]:
+                removed[-1].update(range(above, below))
     return removed
 
 
