@@ -73,7 +73,7 @@ def drop_near_duplicates(
     key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
     classes = _linked_classes(prints, max_distance, tile_rows)
     survivors = classes.where(F.col("node") == F.col("first.node")).select(F.col("first.key").alias(key))
-    others = F.struct(F.lit(0), *(docs[number] for number, name in enumerate(docs.columns) if name != text_col))
+    others = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name != text_col))
     return (
         docs.withColumn(key, row_key(id_col, text_col))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others.cast("string"))))
