@@ -22,9 +22,21 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+def finished_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
     """Return the names of the folders directly under `parent` that a Spark write has completed, in order."""
-    return sorted(marker.getPath().getParent().getName() for marker in _matches(spark, parent, "*/_SUCCESS"))
+    markers = _matches(spark, parent, f"{prefix}*/_SUCCESS")
+    if not markers:
+        return []
+    # One text for all paths, since each call into the JVM costs far more than listing a folder does.
+    apache = spark._jvm.org.apache
+    listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(markers))
+    return sorted(re.findall(r"([^/]+)/_SUCCESS[,}]", listing))
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    file_system, path = hadoop_path(spark, old)
+    if not file_system.rename(path, hadoop_path(spark, new)[1]):
+        raise OSError(f"{old} could not be renamed to {new}")
 
 
 def holds_plain_parquet(spark: SparkSession, folder: str) -> bool:

@@ -3,7 +3,7 @@
 Adaptive execution splits a skewed join partition only if both sides come straight from a shuffle. A side that has
 just been grouped by the join key does not: Spark reuses its partitioning, and the hot key of the other side then
 stays in one task. Null-safe equality partitions on other expressions than the grouping did, so the joins here always
-use it. They give no broadcast hint; Spark broadcasts a side when it has measured it to be small.
+use it. They broadcast no rows by hint; Spark broadcasts a side when it has measured it to be small.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,8 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronoloom.functions import ColumnOrName
 from chronoloom.functions.logic import all_of
 
+_FILTER_INDEX_BITS = 21
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -36,6 +39,23 @@ def without_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], nulls_
     return lookup(rows, listed.select(*keys).distinct(), keys, "left_anti", nulls_match)
 
 
+def possibly_with_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """Keep the rows whose key occurs in `listed`, and a few others, without shuffling them. Nulls match.
+
+    What is broadcast is a Bloom filter of at most two million 64-bit words, however long the list is. It stays
+    selective up to some tens of millions of keys. The keys must have the same types on both sides.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(digest, 64 - _FILTER_INDEX_BITS)
+    one = F.lit(1).cast("long")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(digest, skip).bitwiseAND(63).cast("int")) for skip in (0, 6, 12)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
 def flag_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the column `flag`, which says whether the row's key occurs in `listed`."""
     found = lookup(rows, listed.select(*keys).distinct().withColumn(flag, F.lit(True)), keys)

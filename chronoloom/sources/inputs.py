@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from chronoloom.files import escape_glob, file_size
 from chronoloom.functions.times import instant
 from chronoloom.sources.schemas import AUDIT, SOURCE_TABLES, conform
-from chronoloom.sources.tables import Table
+from chronoloom.sources.tables import APPENDED_FOLDERS, PERIOD, Table, only_grows
 
 _SMALL_SCAN_BYTES = 64 << 20
 
@@ -17,7 +17,17 @@ _SMALL_SCAN_BYTES = 64 << 20
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet file, a folder of such files or a `Table`, so that one job's output can be another's input."""
     table = Table(spark, path, schema)
-    return table.read() if table.exists() else spark.read.schema(schema).parquet(escape_glob(path))
+    live = table.live_commits()
+    if any(commit.kind == "merge" for commit in live):
+        raise ValueError(f"{path} holds merges, which only a KeyedTable with its keys can apply")
+    return table.rows_of(*live) if live else spark.read.schema(schema).parquet(escape_glob(path))
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of whatever `read_path` would find at `path`, for a table that the library does not declare."""
+    folders = [commit.folder for commit in Table(spark, path, StructType()).live_commits()] or [path]
+    reader = spark.read.option("ignoreInvalidPartitionPaths", True)
+    return reader.parquet(*map(escape_glob, folders)).drop(PERIOD).schema
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -40,13 +50,14 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, files_per_arrival: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear at `path`, oldest first and each only once."""
-    if Table(spark, path, schema).exists():
-        # The file source would take the files of a write that never finishes for arrivals.
-        raise ValueError(f"{path} is a stored table; stream from the folder that its rows arrive in")
+    """Stream the Parquet files that appear at `path`, or the appends to a `Table` there, oldest first and each once."""
     reader = spark.readStream.schema(schema)
     if files_per_arrival:
         reader = reader.option("maxFilesPerTrigger", files_per_arrival)
+    if commits := Table(spark, path, schema).commits():
+        if not only_grows(commits):
+            raise ValueError(f"{path} has been rewritten; only a table that is just appended to can be followed")
+        return reader.parquet(f"{escape_glob(path)}/{APPENDED_FOLDERS}", recursiveFileLookup=True)
     # The file source refuses the path of a single file, but takes a pattern that matches only that path.
     parent, separator, name = escape_glob(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")

@@ -13,47 +13,85 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronoloom.files import escape_glob, finished_folders, holds_plain_parquet
+from chronoloom.files import escape_glob, finished_folders, holds_plain_parquet, rename
 from chronoloom.operators.aggregates import greatest_per_key
-from chronoloom.operators.joins import without_keys
-from chronoloom.sources.schemas import BIGINT, TEXT, conform, no_rows, required
+from chronoloom.operators.joins import union_all, without_keys
+from chronoloom.sources.schemas import BIGINT, DATE, TEXT, conform, no_rows, optional, required
+
+PERIOD = "stored_period"
+APPENDED_FOLDERS = "?????????-append-*"
 
 _LABEL = r"[\w.-]*"
-_FOLDER = re.compile(rf"(?P<number>\d{{9}})-(?P<kind>truncate|replace|append|merge)-(?P<label>{_LABEL})-[0-9a-f]{{8}}")
+_FOLDER = re.compile(
+    rf"(?P<number>\d{{9}})-(?P<kind>truncate|replace|append|gather|merge)-(?P<label>{_LABEL})"
+    r"-(?P<token>[0-9a-f]{8})(?P<dated>\.dated)?"
+)
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write."""
+    """One finished write. Its `token` tells it from the write with the same number in any other table."""
 
     number: int
     kind: str
     label: str
+    token: str
+    is_dated: bool
     folder: str
 
+    @classmethod
+    def at(cls, parent: str, name: str) -> "Commit":
+        number, kind, label, token, dated = _FOLDER.fullmatch(name).groups()
+        return cls(int(number), kind, label, token, bool(dated), f"{parent}/{name}")
+
+    @property
+    def supersedes_from(self) -> int:
+        """The number of the first write whose place this one takes. A gathering is labelled with it and its depth."""
+        if self.kind == "gather":
+            return int(self.label.partition(".")[0])
+        return 0 if self.kind in ("truncate", "replace") else self.number
+
+    @property
+    def depth(self) -> int:
+        """How often the rows have been gathered."""
+        return int(self.label.partition(".")[2]) if self.kind == "gather" else 0
+
 
 class Table:
-    """A table at `path` whose rows are cast to `schema` and checked for its required columns on every write."""
+    """A table at `path` whose rows are cast to `schema` and checked for its required columns on every write.
+
+    With a `period`, a date computed from each row, writes are partitioned by it and reads can skip whole periods.
+    Every `max_appends` appends are gathered into one folder, and as many of those again, so that a read opens few
+    folders while a row is rewritten only a logarithmic number of times.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, period: Column | None = None, max_appends: int = 16
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.period = period
+        self.max_appends = max_appends
+        self._known: list[Commit] = []
 
     def exists(self) -> bool:
         return bool(self.commits())
 
-    def read(self) -> DataFrame:
-        """Return the rows as they are now. Later writes do not change the returned frame."""
-        return self._scan(self.live_commits(), self.schema)
+    def read(self, periods: Column | None = None) -> DataFrame:
+        """Return the rows as they are now. Later writes do not change the returned frame.
 
-    def rows_of(self, commit: Commit) -> DataFrame:
-        """Return what one write wrote. Counting these rows reads only file footers."""
-        return self._scan([commit], self.schema)
+        `periods` is a condition on the column `PERIOD` that lets rows be left out unread if they fail it.
+        """
+        return self._scan(self.live_commits(), self.schema, periods)
+
+    def rows_of(self, *commits: Commit) -> DataFrame:
+        """Return what these writes wrote. Counting the rows reads only file footers."""
+        return self._scan(commits, self.schema)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -69,39 +107,64 @@ class Table:
         return self.find(label) or self._write("replace", rows, self.schema, label)
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
-        return self.find(label) or self._write("append", rows, self.schema, label)
+        if done := self.find(label):
+            return done
+        while len(last := self.live_commits()[-self.max_appends :]) == self.max_appends and _are_alike(last):
+            self._write("gather", self.rows_of(*last), self.schema, f"{last[0].number}.{last[0].depth + 1}")
+        return self._write("append", rows, self.schema, label)
 
     def find(self, label: str) -> Commit | None:
         """Return the write made under `label`, if there has been one."""
-        if not label:
-            return None
-        return next((commit for commit in _since_last(self.commits(), {"truncate"}) if commit.label == label), None)
+        return self.labelled().get(label) if label else None
+
+    def labelled(self) -> dict[str, Commit]:
+        """Return the labelled writes since the table was last emptied, oldest first."""
+        commits = self.commits()
+        start = max((place for place, commit in enumerate(commits) if commit.kind == "truncate"), default=0)
+        return {commit.label: commit for commit in commits[start:] if commit.label and commit.kind != "gather"}
 
     def commits(self) -> list[Commit]:
-        """Return all finished writes, oldest first."""
-        names = filter(None, map(_FOLDER.fullmatch, finished_folders(self.spark, self.path)))
-        return [Commit(int(name["number"]), name["kind"], name["label"], f"{self.path}/{name[0]}") for name in names]
+        """Return all finished writes, oldest first. Folders that were seen finished are not looked into again."""
+        known = self._known
+        if not known:
+            known = self._listed()
+        else:
+            while newer := self._listed(f"{known[-1].number + 1:09d}-"):
+                known = known + newer
+        self._known = known
+        return list(known)
 
     def live_commits(self) -> list[Commit]:
         """Return the writes that make up the present content."""
-        return _since_last(self.commits(), {"truncate", "replace"})
+        return _live(self.commits())
 
     def superseded_folders(self) -> list[str]:
         """Return the folders that the present content does not need, for the store's own retention to deal with.
 
-        Their labels go with them, so keep those of any job that may still be started again.
+        Their labels go with them, and streams read the appended ones. So keep those of any job that may still be
+        started again.
         """
-        commits = self.commits()
-        live = _since_last(commits, {"truncate", "replace"})
-        return [commit.folder for commit in commits[: len(commits) - len(live)]]
+        commits = self._listed()
+        live = set(_live(commits))
+        return [commit.folder for commit in commits if commit not in live]
+
+    def _listed(self, prefix: str = "") -> list[Commit]:
+        names = filter(_FOLDER.fullmatch, finished_folders(self.spark, self.path, prefix))
+        return [Commit.at(self.path, name) for name in names]
 
     def _next_number(self) -> int:
         return max((commit.number for commit in self.commits()), default=0) + 1
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        if not commits:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(escape_glob(commit.folder) for commit in commits))
+    def _scan(self, commits: Sequence[Commit], schema: StructType, periods: Column | None = None) -> DataFrame:
+        parts = []
+        if plain := [escape_glob(commit.folder) for commit in commits if not commit.is_dated]:
+            parts.append(self.spark.read.schema(schema).parquet(*plain))
+        if dated := [escape_glob(commit.folder) for commit in commits if commit.is_dated]:
+            # Each write is the root of its own partition folders, which Spark accepts only when told so.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            rows = reader.schema(StructType([*schema, optional(PERIOD, DATE)])).parquet(*dated)
+            parts.append((rows if periods is None else rows.where(periods)).drop(PERIOD))
+        return union_all(parts) if parts else no_rows(self.spark, schema)
 
     def _write(self, kind: str, rows: DataFrame, schema: StructType, label: str = "") -> Commit:
         if not re.fullmatch(_LABEL, label):
@@ -109,9 +172,20 @@ class Table:
         number = self._next_number()
         if number == 1 and holds_plain_parquet(self.spark, self.path):
             raise ValueError(f"{self.path} holds Parquet data that a table there would hide; load it into a new one")
-        folder = f"{self.path}/{number:09d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
-        conform(rows, schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return Commit(number, kind, label, folder)
+        is_dated = self.period is not None and kind not in ("truncate", "merge")
+        name = f"{number:09d}-{kind}-{label}-{uuid.uuid4().hex[:8]}{'.dated' if is_dated else ''}"
+        commit, rows = Commit.at(self.path, name), conform(rows, schema)
+        writer = rows.write
+        if is_dated:
+            writer = rows.withColumn(PERIOD, self.period).hint("rebalance", PERIOD).write.partitionBy(PERIOD)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if kind == "append":
+            # A stream that follows the table takes any file it sees, so the folder gets its name only when finished.
+            writer.parquet(unfinished := f"{self.path}/writing-{name}")
+            rename(self.spark, unfinished, commit.folder)
+        else:
+            writer.parquet(commit.folder)
+        return commit
 
 
 class KeyedTable(Table):
@@ -121,21 +195,30 @@ class KeyedTable(Table):
     is written out whole, which keeps reading cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_merges: int = 8):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        max_merges: int = 8,
+        period: Column | None = None,
+    ):
+        super().__init__(spark, path, schema, period)
         self.keys = list(keys)
         self.max_merges = max_merges
         self._merge_schema = StructType([*schema, required("action", TEXT), required("commit_no", BIGINT)])
 
-    def read(self) -> DataFrame:
+    def read(self, periods: Column | None = None) -> DataFrame:
         live = self.live_commits()
         if not live:
             return no_rows(self.spark, self.schema)
         oldest, *merges = live
         inserted = F.col("action") == "insert"
-        settled = self.rows_of(oldest)
         if oldest.kind == "merge":
-            settled = settled.where(inserted).select(self.schema.names)
+            settled = self.rows_of(oldest).where(inserted).select(self.schema.names)
+        else:
+            settled = self._scan([oldest], self.schema, periods)
         if not merges:
             return settled
         changes = self._scan(merges, self._merge_schema)
@@ -143,8 +226,9 @@ class KeyedTable(Table):
         untouched = without_keys(settled, changes, self.keys, nulls_match=True)
         return untouched.unionByName(deciding.where(inserted).select(self.schema.names))
 
-    def rows_of(self, commit: Commit) -> DataFrame:
-        return self._scan([commit], self._merge_schema if commit.kind == "merge" else self.schema)
+    def rows_of(self, *commits: Commit) -> DataFrame:
+        are_merges = all(commit.kind == "merge" for commit in commits)
+        return self._scan(commits, self._merge_schema if are_merges else self.schema)
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
         """Add `rows`; each takes the place of a stored row with its key."""
@@ -166,6 +250,32 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.rows_of(table.replace(rows))
 
 
-def _since_last(commits: list[Commit], kinds: set[str]) -> list[Commit]:
-    start = max((place for place, commit in enumerate(commits) if commit.kind in kinds), default=0)
-    return commits[start:]
+def added_since(commits: Sequence[Commit], seen: str | None) -> list[Commit]:
+    """The writes that hold every row added after the one whose token is `seen`.
+
+    These are just the later appends, unless the table has been replaced or some of them are gone.
+    """
+    place = next((place for place, commit in enumerate(commits) if commit.token == seen), None)
+    if place is not None:
+        later = commits[place + 1 :]
+        are_all_there = commits[-1].number - commits[place].number == len(later)
+        if are_all_there and only_grows(later):
+            return [commit for commit in later if commit.kind == "append"]
+    return _live(commits)
+
+
+def only_grows(commits: Sequence[Commit]) -> bool:
+    return all(commit.kind in ("append", "gather") for commit in commits)
+
+
+def _live(commits: Sequence[Commit]) -> list[Commit]:
+    live: list[Commit] = []
+    for commit in commits:
+        while live and live[-1].number >= commit.supersedes_from:
+            live.pop()
+        live.append(commit)
+    return live
+
+
+def _are_alike(commits: Sequence[Commit]) -> bool:
+    return len(commits) > 1 and only_grows(commits) and len({commit.depth for commit in commits}) == 1

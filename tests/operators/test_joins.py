@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chronoloom.operators.joins import flag_keys, lookup, with_keys, without_keys
+from chronoloom.operators.joins import flag_keys, lookup, possibly_with_keys, with_keys, without_keys
 from tests.support import bag, final_plan, frame, settings
 
 
@@ -33,3 +33,9 @@ def test_spark_splits_a_hot_key_joined_to_its_own_aggregate(spark, how):
     }
     with settings(spark, as_if_large):
         assert "skew=true" in final_plan(lookup(rows, totals, ["key"], how))
+
+
+def test_the_bloom_filter_loses_no_listed_key_and_lets_few_others_pass(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    passed = {row.key for row in possibly_with_keys(rows, rows.where("key % 10 = 0 OR key IS NULL"), ["key"]).collect()}
+    assert {None, *range(10, 20_000, 10)} <= passed and len(passed) < 2010

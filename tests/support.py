@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from chronoloom.operators.ordered import MIN_SLICE_ROWS_SETTING
 from chronoloom.sources.inputs import source_path
 from chronoloom.sources.schemas import SOURCE_TABLES
-from chronoloom.sources.tables import Table
+from chronoloom.sources.tables import PERIOD, Table
 
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
@@ -69,6 +69,14 @@ def final_plan(result: DataFrame) -> str:
     return plan_of(result).split("== Initial Plan ==")[0]
 
 
+def ruin_periods_before(location: str, day: str) -> None:
+    """Make the stored files of early periods unreadable, so that a job which opens one fails."""
+    early = [file for file in Path(location).rglob(f"{PERIOD}=*/*.parquet") if file.parent.name < f"{PERIOD}={day}"]
+    assert early
+    for file in early:
+        file.write_bytes(b"ruined on purpose")
+
+
 def assert_scalable_plan(rows: DataFrame) -> None:
     """No join may pair all rows with all, and no row may pass through a Python function."""
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(rows))

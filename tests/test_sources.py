@@ -14,8 +14,8 @@ from chronoloom.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope
 from chronoloom.sources.delimited import is_accepted, judge_lines, typed_rows
 from chronoloom.sources.inputs import read_dictionary_csv, read_path
 from chronoloom.sources.schemas import ACCOUNT_MODEL, BIGINT, DATE, FLAG, TEXT, TIME, optional, required
-from chronoloom.sources.tables import KeyedTable, Table
-from tests.support import bag, frame, write_rows
+from chronoloom.sources.tables import PERIOD, KeyedTable, Table, added_since
+from tests.support import bag, frame, ruin_periods_before, write_rows
 
 SCHEMA = StructType([required("id", BIGINT), optional("name", TEXT)])
 
@@ -74,6 +74,38 @@ def test_a_label_is_written_once_until_the_table_is_emptied(spark, table):
         table.append(rows, "../elsewhere")
 
 
+def test_appends_are_gathered_in_tiers_and_keep_their_labels(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, max_appends=3)
+    commits = [table.append(frame(spark, [(number, "a")], SCHEMA), str(number)) for number in range(14)]
+    assert [commit.depth for commit in table.live_commits()] == [2, 1, 0, 0]
+    assert table.append(frame(spark, [(0, "again")], SCHEMA), "0") == commits[0]
+    assert bag(read_path(spark, table.path, SCHEMA)) == bag((number, "a") for number in range(14))
+
+    assert added_since(table.commits(), commits[4].token) == commits[5:]
+    partly_archived = [commit for commit in table.commits() if commit != commits[6]]
+    assert added_since(partly_archived, commits[4].token) == added_since(table.commits(), None) == table.live_commits()
+
+
+def test_periods_are_skipped_unread_and_undated_writes_are_not_lost(spark, table):
+    dated = Table(spark, table.path, SCHEMA, period=F.make_date(F.lit(2025), F.lit(1), F.col("id").cast("int")))
+    table.append(frame(spark, [(1, "undated")], SCHEMA))
+    for ids in ([1, 2, 3], [], [3, 4]):
+        dated.append(frame(spark, [(number, "dated") for number in ids], SCHEMA))
+    assert table.read().count() == 6
+    ruin_periods_before(table.path, "2025-01-03")
+    recent = dated.read(F.col(PERIOD) >= spark.range(1).agg(F.max(F.lit(date(2025, 1, 3)))).scalar())
+    assert bag(recent) == bag([(1, "undated"), (3, "dated"), (3, "dated"), (4, "dated")])
+
+
+def test_a_table_sees_the_writes_of_others_and_refuses_to_misread_merges(spark, table):
+    table.append(frame(spark, [(1, "a")], SCHEMA))
+    assert table.read().count() == 1
+    KeyedTable(spark, table.path, SCHEMA, ["id"]).append(frame(spark, [(1, "b")], SCHEMA))
+    assert [commit.kind for commit in table.commits()] == ["append", "merge"]
+    with pytest.raises(ValueError, match="holds merges"):
+        read_path(spark, table.path, SCHEMA)
+
+
 def test_merges_act_like_changes_to_a_dictionary_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], max_merges=3)
     random, expected = Random(1), {}
