@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronoloom.functions.logic import all_of
+from chronoloom.functions.logic import all_of, holds
 from chronoloom.functions.text import canonical_phone, is_placeholder, name_words
-from chronoloom.operators.aggregates import greatest_per_key
+from chronoloom.operators.aggregates import overall
 from chronoloom.operators.joins import lookup
 from chronoloom.plans.phones.contacts import PARTY
 from chronoloom.scratch import materialize
@@ -28,43 +28,76 @@ CLUES = {
     **{f"{form}_contact": [form, "contact"] for form in _NAME_FORMS},
 }
 
+# Clues that two people seldom share. Relatives share contacts and namesakes names, but not both.
+DECISIVE_CLUES = ["name_contact", "name_opened"]
+
+# Such a clue proves nothing if the name and the day or contact are so common that this many namesakes would share it
+# by chance. A table smaller than the population below says too little about how common anything is.
+MAX_CHANCE_SHARERS = 0.02
+MIN_POPULATION = 10_000
+
+# Given names that differ in more letters than this belong to different people.
+MAX_TYPOS = 2
+
 
 def name_forms(parties: DataFrame) -> DataFrame:
-    """Store each party's distinct names and opening dates, with the hashed forms of the name (null without one)."""
+    """Store each party's distinct names and opening dates, with the hashed forms of the name (null without one).
+
+    `spelled` holds the given names as text, and is null where any of them is cut to its initial.
+    """
     words = F.col("words")
     given_names = F.slice(words, 2, F.array_size(words))
     initials = F.transform(given_names, lambda word: F.left(word, F.lit(1)))
+    is_spelled_out = F.forall(given_names, lambda word: F.length(word) > 1)
     return materialize(
-        parties.groupBy(PARTY, "counterparty_name", F.col("counterparty_open_date").alias("opened"))
-        .agg(F.max("processed_dttm").alias("entered"))
+        parties.select(PARTY, "counterparty_name", F.col("counterparty_open_date").alias("opened"))
+        .distinct()
         .withColumn("words", name_words("counterparty_name"))
         .select(
             PARTY,
-            "entered",
             "opened",
+            F.when(is_spelled_out, F.array_join(given_names, "")).alias("spelled"),
             F.when(F.array_size(words) > 0, F.xxhash64(F.array_join(words, ""))).alias("name"),
             F.when(F.array_size(words) > 1, F.xxhash64(words[0], initials)).alias("initials"),
             F.when(F.array_size(words) > 2, F.xxhash64(given_names)).alias("given_names"),
         )
+        .distinct()
     )
 
 
 def party_clues(records: DataFrame, contacts: DataFrame, kinds: Sequence[str] = tuple(CLUES)) -> DataFrame:
     """The `clue` and hashed `value` pairs of the parties in `records` (from `name_forms`), possibly repeated.
 
-    Contacts are combined only with a party's latest name, so clues grow with the rows and not with their product.
+    Each contact is combined with every name that its party has had. A row also has the `name` and `spelled` of its
+    record, and as `detail` the hash of the clue's last part.
     """
-    latest = greatest_per_key(records, [PARTY], [F.col("name").isNotNull(), "entered"])
-    reachable = lookup(contacts.select(PARTY, "contact_desc").distinct(), latest, [PARTY], "inner")
-    reachable = reachable.withColumn("contact", _contact_value())
+    values = contacts.select(PARTY, _contact_value().alias("contact")).distinct()
+    reachable = lookup(values, records, [PARTY], "inner")
     of_records = _one_row_per_clue(records, [kind for kind in kinds if "contact" not in CLUES[kind]])
     return of_records.unionByName(_one_row_per_clue(reachable, [kind for kind in kinds if "contact" in CLUES[kind]]))
 
 
-def sole_holders(clues: DataFrame, holder: str) -> DataFrame:
-    """The clues that only one value of the column `holder` has, each with that value."""
-    holders = clues.groupBy(*CLUE).agg(F.min(holder).alias(holder), (F.min(holder) == F.max(holder)).alias("is_sole"))
-    return holders.where("is_sole").drop("is_sole")
+def same_person_edges(clues: DataFrame) -> DataFrame:
+    """Edges (`a`, `b`) among the parties that share a decisive clue which chance does not explain.
+
+    Abbreviated names are never decisive, since one of them could join two people through a chain.
+    """
+    decisive = clues.where(F.col("clue").isin(DECISIVE_CLUES) & F.col("spelled").isNotNull())
+    decisive = materialize(decisive.select(PARTY, *CLUE, "name", "detail").distinct())
+    shared = decisive.groupBy(*CLUE, "name", "detail").agg(F.min(PARTY).alias("b"), F.count("*").alias("sharers"))
+    shared = shared.where("sharers > 1")
+    for part in ("name", "detail"):
+        holders = decisive.groupBy(part).agg(F.count_distinct(PARTY).alias(f"with_{part}"))
+        shared = lookup(shared, holders, [part], "inner")
+    population = F.greatest(overall(decisive, F.count_distinct(PARTY)), F.lit(MIN_POPULATION))
+    by_chance = (F.col("with_name") - F.col("sharers")) / population * (F.col("with_detail") - F.col("sharers"))
+    telling = shared.where(by_chance < MAX_CHANCE_SHARERS).select(*CLUE, "b")
+    return lookup(decisive, telling, CLUE, "inner").select(F.col(PARTY).alias("a"), "b")
+
+
+def contradict(spelled: str, other_spelled: str) -> Column:
+    """Both records spell their given names out, and these differ by more than a typo."""
+    return holds(F.levenshtein(spelled, other_spelled, MAX_TYPOS) < 0)
 
 
 def _contact_value() -> Column:
@@ -75,6 +108,8 @@ def _contact_value() -> Column:
 def _one_row_per_clue(rows: DataFrame, kinds: Sequence[str]) -> DataFrame:
     def entry(kind: str) -> Column:
         is_complete = all_of(F.col(part).isNotNull() for part in CLUES[kind])
-        return F.struct(F.lit(kind).alias("clue"), F.when(is_complete, F.xxhash64(*CLUES[kind])).alias("value"))
+        value, detail = F.when(is_complete, F.xxhash64(*CLUES[kind])), F.xxhash64(CLUES[kind][-1])
+        return F.struct(F.lit(kind).alias("clue"), value.alias("value"), detail.alias("detail"))
 
-    return rows.select(PARTY, F.inline(F.array(*map(entry, kinds)))).where(F.col("value").isNotNull())
+    clues = rows.select(PARTY, "name", "spelled", F.inline(F.array(*map(entry, kinds))))
+    return clues.where(F.col("value").isNotNull())

@@ -8,48 +8,69 @@ from pyspark.sql import functions as F
 from chronoloom.functions.validity import START
 from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.classifier import Classifier
+from chronoloom.operators.graph import component_leaders
 from chronoloom.operators.joins import flag_keys, lookup, with_keys, without_keys
-from chronoloom.plans.parties.clues import CLUE, CLUES, name_forms, party_clues, sole_holders
+from chronoloom.plans.parties.clues import CLUE, CLUES, name_forms, party_clues, same_person_edges
 from chronoloom.plans.phones.contacts import MASTER, PARTY, PartyData
 from chronoloom.plans.phones.rules import from_local_system, from_master_system
 from chronoloom.scratch import materialize
 
 MIN_CONFIDENCE = 0.5
 
+# Support is a whole number, so that its sums do not depend on their order.
+_FULL_SUPPORT = 1000
 
-def candidate_masters(data: PartyData) -> DataFrame:
-    """Pair each local with the masters that its clues identify, flagging the kinds of clue that do.
 
-    A clue identifies a master if no other master has it. A common name or a shared phone therefore identifies
-    nobody on its own, and the combined clues decide among its bearers. `lead` is how many kinds of clue the
-    candidate has over all the local's other candidates together.
-    """
-    records = name_forms(data.parties)
-
-    def clues_of(role: Column) -> DataFrame:
-        return party_clues(with_keys(records, data.parties.where(role), [PARTY]), data.contacts)
+def candidate_persons(local_clues: DataFrame, master_clues: DataFrame) -> DataFrame:
+    """Pair each local with the persons that its clues put forward, and with the key that fits best as `MASTER`.
 
-    identifying = sole_holders(clues_of(from_master_system()), PARTY).withColumnRenamed(PARTY, MASTER)
+    Every clue puts forward one of the persons who have it, so candidates grow with the clues and not with their
+    square. The column of each kind of clue says how many persons have its rarest one. The combined clues tell the
+    bearers of a common name or a shared phone apart. `lead` is the candidate's evidence, weighed by rarity, less that
+    of all the local's other candidates.
+    """
+    bearers = (
+        master_clues.groupBy(*CLUE, "person")
+        .agg(F.min(PARTY).alias(MASTER), (F.min(PARTY) < F.max(PARTY)).alias("fits_several_keys"))
+        .groupBy(*CLUE)
+        .agg(F.count("*").alias("bearers"), F.min(F.struct(MASTER, "person", "fits_several_keys")).alias("first"))
+        .select(*CLUE, "bearers", "first.*")
+    )
+    best_key = F.coalesce(F.min(F.when(~F.col("fits_several_keys"), F.col(MASTER))), F.min(MASTER))
+    rarest = (F.min(F.when(F.col("clue") == clue, F.col("bearers"))).alias(clue) for clue in CLUES)
     candidates = materialize(
-        lookup(clues_of(from_local_system()), identifying, CLUE, "inner")
+        lookup(local_clues, bearers, CLUE, "inner")
         .where(F.col(PARTY) != F.col(MASTER))
-        .groupBy(PARTY, MASTER)
-        .agg(*(F.bool_or(F.col("clue") == clue).alias(clue) for clue in CLUES))
-        .withColumn("support", sum(F.col(clue).cast("int") for clue in CLUES))
+        .groupBy(PARTY, "person")
+        .agg(best_key.alias(MASTER), *rarest)
+        .withColumn("support", sum(F.zeroifnull(F.floor(_FULL_SUPPORT / F.col(clue))) for clue in CLUES))
     )
     contest = candidates.groupBy(PARTY).agg(F.sum("support").alias("all_support"))
     return lookup(candidates, contest, [PARTY], "inner").withColumn("lead", 2 * F.col("support") - F.col("all_support"))
 
 
 def proposed_masters(data: PartyData, train_before: date) -> DataFrame:
-    """Learn from the bridge rows that start before a day, and propose a master for each local without such a row."""
+    """Learn from the bridge rows that start before a day, and propose a master for each local without such a row.
+
+    Master keys of one person are resolved first, so they do not compete. The score is the confidence in the person.
+    """
     known = data.bridge.where(F.col(START) < train_before)
     locals_ = data.parties.where(from_local_system()).select(PARTY).distinct()
-    candidates = candidate_masters(data)
+    records = name_forms(data.parties)
+
+    def clues_of(role: Column) -> DataFrame:
+        return party_clues(with_keys(records, data.parties.where(role), [PARTY]), data.contacts)
+
+    master_clues = materialize(clues_of(from_master_system()))
+    twins = materialize(component_leaders(same_person_edges(master_clues)))
+
+    def with_person(rows: DataFrame, key: str) -> DataFrame:
+        return lookup(rows, twins.toDF(key, "person"), [key]).withColumn("person", F.coalesce("person", key))
 
+    candidates = candidate_persons(clues_of(from_local_system()), with_person(master_clues, PARTY))
     of_linked_locals = with_keys(candidates, known.dropna(subset=[MASTER]), [PARTY])
-    examples = flag_keys(of_linked_locals, known, [PARTY, MASTER], "is_linked")
-    features = {**{clue: clue for clue in CLUES}, "lead": F.signum("lead")}
+    examples = flag_keys(of_linked_locals, with_person(known, MASTER), [PARTY, "person"], "is_linked")
+    features = {**{clue: F.ceil(F.log(4.0, clue)) for clue in CLUES}, "lead": F.signum("lead")}
     scored = Classifier.fit(examples, features, "is_linked").score(without_keys(candidates, known, [PARTY]), "score")
 
     confident = scored.where(F.col("score") >= MIN_CONFIDENCE).select(PARTY, MASTER, "score", "lead")

@@ -9,19 +9,19 @@ from chronoloom.functions.logic import holds
 from chronoloom.functions.times import OPEN_DATE
 from chronoloom.functions.validity import END, START, valid_on
 from chronoloom.operators.aggregates import greatest_per_key
-from chronoloom.operators.graph import connected_components, link_sharers
+from chronoloom.operators.graph import connected_components
 from chronoloom.operators.joins import flag_keys, lookup, union_all, with_keys, without_keys
-from chronoloom.plans.parties.clues import CLUE, name_forms, party_clues, sole_holders
+from chronoloom.plans.parties.clues import CLUE, DECISIVE_CLUES, contradict, name_forms, party_clues, same_person_edges
 from chronoloom.plans.phones.contacts import CUSTOMER, MASTER, PARTY, PartyData, current_links
 from chronoloom.plans.phones.rules import MASTER_SOURCE, from_master_system
 from chronoloom.scratch import materialize, scratch_scope
 from chronoloom.sources.tables import publish
 
-# Clues that two people practically never share. Relatives share contacts and namesakes names, but not both.
-DECISIVE_CLUES = ["name_contact", "name_opened", "initials_contact", "initials_opened"]
-
-# Clues too weak to merge two masters, but enough to place a local party if only one known person has them.
-SUGGESTIVE_CLUES = ["name", "initials", "given_names_contact", "given_names_opened"]
+# Clues too weak to merge two masters, but enough to place a local party if they point to one known person.
+SUGGESTIVE_CLUES = [
+    *("name", "initials", "initials_contact", "initials_opened"),
+    *("given_names_contact", "given_names_opened"),
+]
 
 
 def cluster_persons(data: PartyData, day: date) -> DataFrame:
@@ -29,7 +29,7 @@ def cluster_persons(data: PartyData, day: date) -> DataFrame:
 
     Keys that share a decisive clue are one person. The bridge is overruled by such evidence, not by the lack of it:
     merged masters stay merged, and locals that nothing decisive ties to a master stay with the one they are linked
-    to. If they have no link, they go where their suggestive clues point.
+    to. If they have no link, they go where their suggestive clues point, unless the given names contradict that.
     """
     keys = materialize(
         data.parties.groupBy(F.col(PARTY).alias("node")).agg(
@@ -41,10 +41,10 @@ def cluster_persons(data: PartyData, day: date) -> DataFrame:
     masters = keys.where("is_master").select(F.col("node").alias(PARTY), F.col("node").alias(CUSTOMER))
     merges = with_keys(with_keys(links, masters, [PARTY]), masters, [CUSTOMER]).toDF("a", "b")
     clues = materialize(party_clues(name_forms(data.parties), data.contacts, DECISIVE_CLUES + SUGGESTIVE_CLUES))
-    is_decisive = F.col("clue").isin(DECISIVE_CLUES)
-    edges = union_all([merges, link_sharers(clues.where(is_decisive).withColumnRenamed(PARTY, "node"), CLUE)])
+    edges = union_all([merges, same_person_edges(clues)])
     groups = materialize(connected_components(keys, edges).withColumnRenamed("node", PARTY).drop("component_size"))
-    hosted = lookup(groups, _hosts_of_masterless(groups, links, clues.where(~is_decisive)), ["component"])
+    hints = clues.where(F.col("clue").isin(SUGGESTIVE_CLUES)).select(PARTY, *CLUE, "spelled")
+    hosted = lookup(groups, _hosts_of_masterless(groups, links, hints), ["component"])
     return hosted.withColumn("person", F.coalesce("host", "component")).drop("host", "component")
 
 
@@ -96,8 +96,14 @@ def _hosts_of_masterless(groups: DataFrame, links: DataFrame, hints: DataFrame)
 
     linked_hosts = hosts.where("is_master").withColumnRenamed(PARTY, CUSTOMER)
     by_link = lookup(lookup(homeless, links, [PARTY], "inner"), linked_hosts, [CUSTOMER], "inner")
-    hinted_hosts = sole_holders(lookup(hints, hosts, [PARTY], "inner"), "host")
-    by_hint = lookup(lookup(hints, homeless, [PARTY], "inner").distinct(), hinted_hosts, CLUE, "inner")
+    bearers = (
+        lookup(hints, hosts, [PARTY], "inner")
+        .groupBy(*CLUE)
+        .agg(F.min("host").alias("host"), F.max("host").alias("last_host"), F.min("spelled").alias("host_spelled"))
+    )
+    # A hint that fits several people says nothing on which of them it is; the combined hints tell them apart.
+    is_telling = (F.col("host") == F.col("last_host")) & ~contradict("spelled", "host_spelled")
+    by_hint = lookup(lookup(hints, homeless, [PARTY], "inner").distinct(), bearers, CLUE, "inner").where(is_telling)
     votes = union_all([by_link, by_hint]).groupBy("component", "host")
     votes = votes.agg(F.count(CUSTOMER).alias("links"), F.count("clue").alias("hints"))
     return greatest_per_key(votes, ["component"], ["links", "hints"]).select("component", "host")

@@ -1,8 +1,11 @@
+from collections import defaultdict
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from chronoloom.functions.times import OPEN_DATE as OPEN
 from chronoloom.plans import RUN_DAY
+from chronoloom.plans.parties.clues import name_forms
+from chronoloom.plans.parties.matching import proposed_masters
 from chronoloom.plans.parties.rebuild import rebuild_bridge
 from chronoloom.plans.phones.contacts import PartyData, current_links
 from chronoloom.sources.schemas import ACCOUNT_MODEL, BRIDGE, CONTACTS, no_rows
@@ -24,16 +27,57 @@ PEOPLE = [
 ]
 
 
-def test_the_bridge_is_changed_by_evidence_only_and_keeps_its_past(spark, tmp_path):
+def party_data(spark, people: list[tuple]) -> PartyData:
     version = (LONG_AGO, OPEN, "clerk", False, datetime(2020, 1, 1))
-    parties = [(key, name, "P1", date(2019, 1, day), system, *version) for key, system, name, day, *_ in PEOPLE]
-    contacts = [(key, LONG_AGO, OPEN, phone, "HomePhone", None, None, system) for key, system, _, _, phone, _ in PEOPLE]
-    data = PartyData(
+    parties = [(key, name, "P1", LONG_AGO - timedelta(day), system, *version) for key, system, name, day, *_ in people]
+    contacts = [(key, LONG_AGO, OPEN, phone, "HomePhone", None, None, system) for key, system, _, _, phone, _ in people]
+    return PartyData(
         frame(spark, parties, ACCOUNT_MODEL["counterparty"]),
         no_rows(spark, ACCOUNT_MODEL["dict_counterparty_type"]),
         frame(spark, contacts, CONTACTS),
-        frame(spark, [(key, master, LONG_AGO, OPEN, "MDMP") for key, *_, master in PEOPLE if master], BRIDGE),
+        frame(spark, [(key, master, LONG_AGO, OPEN, "MDMP") for key, *_, master in people if master], BRIDGE),
     )
+
+
+def test_people_who_only_resemble_each_other_stay_apart(spark, tmp_path):
+    people = [
+        # Equal initials with one opening day, or with one switchboard, and an abbreviation that fits them all.
+        (1, "MDMP", "Иванов Иван Петрович", 1, "+70001110001", None),
+        (2, "MDMP", "Иванов Игорь Павлович", 1, "+70001110002", None),
+        (3, "MDMP", "Иванов Илья Платонович", 2, "+70001110002", None),
+        (101, "WAYN", "Иванов И.П.", 1, "+70001110002", None),
+        # Only one master has these initials: the abbreviation and the typo go to it, the other given names do not.
+        (4, "MDMP", "Тестов Тест Тестович", 3, None, None),
+        (102, "WAYN", "Тестов Тимур Трофимович", 3, None, None),
+        (103, "WAYN", "Тестов Т.Т.", 3, None, None),
+        (104, "WAYN", "Тестов Тест Тестоич", 3, None, None),
+        # Two of many namesakes, on a day on which a whole branch was taken over.
+        *((200 + n, "MDMP", "Частов Част Частович", 500 + max(n, 1), None, None) for n in range(30)),
+        *((300 + n, "MDMP", f"Разный{n} Имя{n}", 501, None, None) for n in range(30)),
+    ]
+    rebuilt = rebuild_bridge(party_data(spark, people), str(tmp_path), RUN_DAY)
+    assert bag(current_links(rebuilt, RUN_DAY)) == bag([(103, 4), (104, 4)])
+
+
+def test_duplicate_masters_and_former_names_still_give_a_proposal(spark):
+    def person(key: int, system: str, number: int, phone: int, master: int | None = None) -> tuple:
+        return key, system, f"Фамилия{number} Имя{number} Отчество", key, f"+7000111{phone:04}", master
+
+    people = [
+        # Links to learn from: relatives share a phone, and the name says who is who.
+        *(person(number, "MDMP", number, number // 2) for number in range(2, 40)),
+        *(person(100 + number, "WAYN", number, number // 2, number) for number in range(2, 40)),
+        *(person(50, "MDMP", 50, 50), person(51, "MDMP", 50, 50), person(150, "RTLL", 50, 50)),
+        # 61 has had two names; 60 is a namesake by the first.
+        *(person(60, "MDMP", 60, 60), person(61, "MDMP", 60, 61), person(61, "MDMP", 99, 61)),
+        person(161, "RTLL", 60, 61),
+    ]
+    proposals = proposed_masters(party_data(spark, people), RUN_DAY)
+    assert bag(proposals.drop("score")) == bag([(150, 50), (161, 61)])
+
+
+def test_the_bridge_is_changed_by_evidence_only_and_keeps_its_past(spark, tmp_path):
+    data = party_data(spark, PEOPLE)
     assert bag(rebuild_bridge(data, str(tmp_path), RUN_DAY).drop("src_cd")) == bag(
         [
             # Of one person's two keys, the one in use survives. Namesakes (3, 103) and a relative (4) stay apart.
@@ -62,5 +106,13 @@ def test_withheld_links_are_found_again_and_a_second_rebuild_changes_nothing(spa
     found_again = [master_of.get(local, local) == master_of.get(master, master) for local, master in withheld]
     assert len(withheld) > 500 and sum(found_again) > 0.85 * len(withheld)
 
+    # About one link in seventy joins unrelated names. Overruling one of those is no false merge.
+    initials = defaultdict(set)
+    for key, form in name_forms(data.parties).select("counterparty_rk", "initials").dropna().collect():
+        initials[key].add(form)
+    credible = {local for local, master in withheld if initials[local] & initials[master]}
+    placed_rightly = {local for (local, _), is_right in zip(withheld, found_again) if is_right}
+    assert len(credible & master_of.keys() - placed_rightly) < 0.02 * len(credible)
+
     again = rebuild_bridge(replace(data, bridge=rebuilt.drop("change")), str(tmp_path), RUN_DAY)
     assert again.where("change <> 'kept'").count() == 0
