@@ -11,7 +11,7 @@ from chronoloom.operators.classifier import Classifier, crossed, magnitude
 from chronoloom.operators.versions import PRECEDENCE
 from chronoloom.plans.accounts.model import ACCOUNT, BALANCE, STATUS, is_open
 
-_TRAINING_YEARS_BACK = (1, 2, 3)
+TRAINING_YEARS = 3
 
 
 def open_at_cut_offs(accounts: DataFrame, cut_off: date, years_back: Sequence[int]) -> DataFrame:
@@ -38,8 +38,11 @@ def open_at_cut_offs(accounts: DataFrame, cut_off: date, years_back: Sequence[in
     )
 
 
-def predicted_closures(accounts: DataFrame, cut_off: date) -> DataFrame:
-    """Give each account open at the cut-off `p_close`, learned from the three years before, beside what happened."""
+def predicted_closures(accounts: DataFrame, cut_off: date, training_years: int = TRAINING_YEARS) -> DataFrame:
+    """Give each account open at the cut-off `p_close`, beside what happened.
+
+    The examples are the accounts open at each of the last `training_years` anniversaries of the cut-off.
+    """
     balance_group = F.substring("balance_cd", 1, 3)
     features = {
         "balance": "balance_cd",
@@ -48,6 +51,6 @@ def predicted_closures(accounts: DataFrame, cut_off: date) -> DataFrame:
         "status": STATUS,
         "age_in_group": crossed(balance_group, magnitude(F.floor(F.col("age_days") / 183))),
     }
-    past, present = (open_at_cut_offs(accounts, cut_off, years) for years in (_TRAINING_YEARS_BACK, [0]))
+    past, present = (open_at_cut_offs(accounts, cut_off, years) for years in (range(1, training_years + 1), [0]))
     scored = Classifier.fit(past, features, "closed", shrinkage=5).score(present, "p_close")
     return scored.select(ACCOUNT, "balance_cd", "closed", "p_close")

@@ -16,8 +16,7 @@ from chronoloom.plans.warehouse.statuses import OUT_OF_STOCK, STATUSES, has_stat
 
 HORIZON = timedelta(days=7)
 FORECAST_STATES = [*STATUSES, "other", "deleted"]
-
-_TRAINING_WEEKS_BACK = (1, 2, 3)
+TRAINING_WEEKS = 3
 
 
 def available_at_cut_offs(log: DataFrame, cut_offs: Sequence[datetime]) -> DataFrame:
@@ -42,15 +41,18 @@ def available_at_cut_offs(log: DataFrame, cut_offs: Sequence[datetime]) -> DataF
     )
 
 
-def predicted_stock_outs(log: DataFrame, cut_off: datetime) -> DataFrame:
-    """Give each product available at the cut-off `p_out`, learned from the three weeks before, beside what happened."""
+def predicted_stock_outs(log: DataFrame, cut_off: datetime, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
+    """Give each product available at the cut-off `p_out`, beside what happened.
+
+    The examples are the products available at the start of each of the `training_weeks` before the cut-off.
+    """
     features = {
         "status": "status_nm",
         "recent_changes": F.least("recent_changes", F.lit(8)),
         "idle": magnitude("idle_days"),
         "age": magnitude("age_days"),
     }
-    past = available_at_cut_offs(log, [cut_off - weeks * HORIZON for weeks in _TRAINING_WEEKS_BACK])
+    past = available_at_cut_offs(log, [cut_off - weeks * HORIZON for weeks in range(1, training_weeks + 1)])
     scored = Classifier.fit(past, features, "ran_out").score(available_at_cut_offs(log, [cut_off]), "p_out")
     return scored.select("id", "status_nm", "ran_out", "p_out")
 

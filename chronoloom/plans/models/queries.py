@@ -15,14 +15,27 @@ def status_forecast(spark: SparkSession, data_dir: str, days: int = 30) -> DataF
     return products.projected_status_mix(read_log(spark, data_dir), days)
 
 
-def stock_out_model(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 1, 25)) -> DataFrame:
-    """The chance that each available product is reported out of stock within seven days of the cut-off."""
-    return products.predicted_stock_outs(read_log(spark, data_dir), cut_off)
-
-
-def account_closure_model(spark: SparkSession, data_dir: str, cut_off: date = date(2024, 2, 1)) -> DataFrame:
-    """The chance that each open account is closed within a year of the cut-off."""
-    return accounts.predicted_closures(read_source(spark, data_dir, ACCOUNTS_TABLE), cut_off)
+def stock_out_model(
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: datetime = datetime(2025, 1, 25),
+    training_weeks: int = products.TRAINING_WEEKS,
+) -> DataFrame:
+    """The chance that each available product is reported out of stock within seven days of the cut-off.
+
+    It is learned from the `training_weeks` before the cut-off.
+    """
+    return products.predicted_stock_outs(read_log(spark, data_dir), cut_off, training_weeks)
+
+
+def account_closure_model(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2024, 2, 1), training_years: int = accounts.TRAINING_YEARS
+) -> DataFrame:
+    """The chance that each open account is closed within a year of the cut-off.
+
+    It is learned from the `training_years` before the cut-off.
+    """
+    return accounts.predicted_closures(read_source(spark, data_dir, ACCOUNTS_TABLE), cut_off, training_years)
 
 
 def contact_quality_model(spark: SparkSession, data_dir: str, train_before: date = date(2024, 1, 1)) -> DataFrame:
