@@ -46,29 +46,31 @@ def flag_duplicates(contacts: DataFrame) -> OrderedGroups:
     """Group stored contacts by phone. `duplication_flg` says that another row has the same phone and end date."""
     end = F.struct(END)
     phones = OrderedGroups.of(contacts, [PHONE], [END, PARTY, START])
-    phones = phones.scan(_end_before=previous(end), _end_after=following(end), _latest_of_phone=group_max(START))
+    phones = phones.scan(_end_before=previous(end), _end_after=following(end))
     end_is_shared = end.eqNullSafe(F.col("_end_before")) | end.eqNullSafe(F.col("_end_after"))
     return phones.with_columns(duplication_flg=F.col(PHONE).isNotNull() & end_is_shared)
 
 
-def elect_owners(contacts: DataFrame, as_of: datetime, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Add `duplication_flg`, the `merit` that both elections start from, the phone's score and `main_dup_flg`.
-
-    A contact that is no duplicate owns its phone anyway. A duplicate without a score is left undecided (null).
-    """
-    merit = (
+def merit(is_duplicate: Column, as_of: datetime, weights: Weights = DEFAULT_WEIGHTS) -> Column:
+    """A contact's points for everything but starting last. Null for an unlisted type."""
+    return (
         _points(F.col(END) > as_of.date(), weights.still_valid)
-        + _points(~F.col("duplication_flg"), weights.not_duplicate)
+        + _points(~is_duplicate, weights.not_duplicate)
         + _points(F.col("trust_system_flg"), weights.trusted)
         + _points(has_good_quality(), weights.good_quality)
         + F.col("src_cd_value")
         + decode(TYPE, weights.types)
     )
+
+
+def elect_owners(contacts: DataFrame, as_of: datetime, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Add `duplication_flg`, the `merit` that both elections start from, the phone's score and `main_dup_flg`.
+
+    A contact that is no duplicate owns its phone anyway. A duplicate without a score is left undecided (null).
+    """
+    phones = flag_duplicates(contacts).with_columns(merit=merit(F.col("duplication_flg"), as_of, weights))
     return (
-        flag_duplicates(contacts)
-        .with_columns(merit=merit)
-        .with_columns(value_1=_score("_latest_of_phone", weights))
-        .scan(_best=group_max("value_1"))
+        _hold_election(phones, "value_1", weights)
         .with_columns(main_dup_flg=~F.col("duplication_flg") | (F.col("value_1") == F.col("_best")))
         .rows.select(*contacts.columns, "duplication_flg", "merit", "value_1", "main_dup_flg")
     )
@@ -78,13 +80,9 @@ def elect_main_phones(
     owned: DataFrame, like: DataFrame | None = None, weights: Weights = DEFAULT_WEIGHTS
 ) -> OrderedGroups:
     """Group the result of `elect_owners` by customer, and add the customer's score and `main_phone_flg`."""
-    return (
-        OrderedGroups.of(owned, [PARTY], [TYPE, PHONE, *_nulls_last(START, END)], like=like)
-        .scan(_latest_of_customer=group_max(START))
-        .with_columns(value_2=_score("_latest_of_customer", weights))
-        .scan(_best=group_max("value_2"))
-        .with_columns(main_phone_flg=holds(F.col("value_2") == F.col("_best")), **role_flags())
-    )
+    customers = OrderedGroups.of(owned, [PARTY], [TYPE, PHONE, *_nulls_last(START, END)], like=like)
+    is_main = holds(F.col("value_2") == F.col("_best"))
+    return _hold_election(customers, "value_2", weights).with_columns(main_phone_flg=is_main, **role_flags())
 
 
 def collapse(customers: OrderedGroups, extend_end: bool = False) -> DataFrame:
@@ -136,8 +134,16 @@ def _points(condition: Column, points: int) -> Column:
     return F.when(condition, points).otherwise(0)
 
 
-def _score(latest_start: str, weights: Weights) -> Column:
-    return F.col("merit") + _points(F.col(START) == F.col(latest_start), weights.latest_start)
+def _hold_election(groups: OrderedGroups, name: str, weights: Weights) -> OrderedGroups:
+    """Add each contact's score as `name`, and its group's highest as `_best`.
+
+    The best is the highest merit, or else that among the latest starters with their bonus, so one scan finds it.
+    """
+    latest = F.col("_latest")
+    groups = groups.scan(_most=group_max("merit"), _latest=group_max(F.struct(START, "merit")))
+    score = F.col("merit") + _points(F.col(START) == latest[START], weights.latest_start)
+    best = F.greatest("_most", latest["merit"] + _points(latest[START].isNotNull(), weights.latest_start))
+    return groups.with_columns(**{name: score}, _best=best)
 
 
 def _nulls_last(*names: str) -> list[Column]:

@@ -1,15 +1,17 @@
 """Streaming jobs on arriving contacts. Parties and the bridge are read as they stand when the job is made."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronoloom.functions.logic import holds
+from chronoloom.functions.validity import END, START
 from chronoloom.operators.changes import diff_rows
-from chronoloom.operators.joins import lookup, union_all, with_keys
+from chronoloom.operators.joins import lookup, possibly_with_keys, union_all, with_keys, without_keys
 from chronoloom.plans.phones.contacts import (
     CUSTOMER,
     PARTY,
@@ -18,11 +20,11 @@ from chronoloom.plans.phones.contacts import (
     rekey_contacts,
     routes_to_individuals,
 )
-from chronoloom.plans.phones.history import PHONE, collapse, elect_main_phones, elect_owners, history_table
-from chronoloom.plans.phones.rules import from_local_system, from_master_system
+from chronoloom.plans.phones.history import PHONE, collapse, elect_main_phones, history_table, merit
+from chronoloom.plans.phones.rules import DEFAULT_WEIGHTS, from_local_system, from_master_system
 from chronoloom.scratch import materialize
 from chronoloom.session import side_by_side
-from chronoloom.sources.schemas import BIGINT, CONTACTS, FLAG, INT, TEXT, optional, required
+from chronoloom.sources.schemas import BIGINT, CONTACTS, DATE, FLAG, INT, TEXT, optional, required
 from chronoloom.sources.tables import KeyedTable, Table
 from chronoloom.streaming.job import StreamJob
 
@@ -32,6 +34,19 @@ OWNED_CONTACTS = StructType(
     [*REKEYED_CONTACTS, required("duplication_flg", FLAG), optional("merit", INT), optional("main_dup_flg", FLAG)]
 )
 
+# Contacts with equal phone, end date and points fare alike in the owner's election, but for the bonus of starting last.
+# Where only those with `winning_start` win, it is set. `is_upset` says that the latest arrival changed the outcome.
+PEERS = [PHONE, END, "points"]
+OUTCOME = ["duplication_flg", "wins", "winning_start"]
+STANDINGS = StructType(
+    [
+        *(CONTACTS[PHONE], CONTACTS[END], optional("points", INT)),
+        *(required("n_contacts", BIGINT), optional("last_start", DATE)),
+        *(required("duplication_flg", FLAG), optional("wins", FLAG), optional("winning_start", DATE)),
+        required("is_upset", FLAG),
+    ]
+)
+
 
 class ContactResolution(StreamJob):
     """Appends each contact to `resolved` once per master party, or to `unresolved` if it has none."""
@@ -65,8 +80,10 @@ class ContactResolution(StreamJob):
 class PhoneHistoryUpkeep(StreamJob):
     """Keeps the published phone history current, holding again only the elections that an arrival can affect.
 
-    Owners are elected again for the phones that arrived. Main phones are elected again for the customers with a row
-    that this added or changed, who may be other people than those whose contacts arrived.
+    Owners are elected among a phone's groups of peers, whose number the calendar bounds, and stored contacts are
+    revisited only where their group's outcome changed. One more contact with a placeholder phone thus touches one row.
+    Main phones are elected again for the customers with a row that was added or changed, who may be other people than
+    those whose contacts arrived.
     """
 
     schema = CONTACTS
@@ -75,20 +92,71 @@ class PhoneHistoryUpkeep(StreamJob):
         super().__init__(spark)
         self.run_time = run_time
         self.routes = materialize(routes_to_individuals(data, run_time))
+        self.standings = KeyedTable(spark, f"{location}/phone_standings", STANDINGS, PEERS)
         self.owned = KeyedTable(spark, f"{location}/owned_contacts", OWNED_CONTACTS, REKEYED_CONTACTS.names)
         self.history = history_table(spark, f"{location}/phone_history")
 
     def absorb(self, arrival: DataFrame, label: str) -> None:
-        changed = self.owned.rows_of(self.owned.find(label) or self.owned.merge(self._owner_changes(arrival), label))
-        contacts = materialize(with_keys(self.owned.read(), changed, [PARTY]))
-        published = with_keys(self.history.read(), changed.withColumnRenamed(PARTY, CUSTOMER), [CUSTOMER])
+        commit = self.owned.find(label) or self.owned.append(self._owner_changes(arrival, label), label)
+        changed = self.owned.rows_of(commit)
+        contacts = materialize(_sharing(self.owned, changed, [PARTY]))
+        published = _sharing(self.history, changed.withColumnRenamed(PARTY, CUSTOMER), [CUSTOMER])
         self.history.merge(diff_rows(published, collapse(elect_main_phones(contacts))), label)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
-    def _owner_changes(self, arrival: DataFrame) -> DataFrame:
-        stored = with_keys(self.owned.read(), arrival, [PHONE], nulls_match=True)
-        arrived = rekey_contacts(arrival, self.routes)
-        contacts = materialize(arrived.unionByName(stored.select(arrived.columns)).distinct())
-        return diff_rows(stored, elect_owners(contacts, self.run_time).select(OWNED_CONTACTS.names))
+    def _owner_changes(self, arrival: DataFrame, label: str) -> DataFrame:
+        """The new contacts, and the stored ones whose outcome they change, as they fare now."""
+        contact, points = REKEYED_CONTACTS.names, merit(F.lit(True), self.run_time)
+        arrived = materialize(rekey_contacts(arrival, self.routes).select(contact).distinct())
+        known = possibly_with_keys(self.owned.read(), arrived, contact)
+        new = without_keys(arrived, known, contact, nulls_match=True).withColumn("points", points)
+        new = materialize(new) if self.owned.exists() else new
+        standings = self.standings.rows_of(self.standings.append(self._revised_standings(new), label))
+
+        upset = standings.where("is_upset")
+        stored = self.owned.read().select(contact).withColumn("points", points)
+        revisited = with_keys(possibly_with_keys(stored, upset, PEERS), upset, PEERS, nulls_match=True)
+        has_start_to_win = F.isnull("winning_start") | F.col(START).eqNullSafe(F.col("winning_start"))
+        outcome = {
+            "merit": merit(F.col("duplication_flg"), self.run_time),
+            "main_dup_flg": F.col("wins") & has_start_to_win,
+        }
+        return lookup(new.union(revisited), standings, PEERS, "inner", nulls_match=True).withColumns(outcome)
+
+    def _revised_standings(self, new: DataFrame) -> DataFrame:
+        """The groups of peers that gain contacts or whose outcome changes."""
+        stored = _sharing(self.standings, new, [PHONE]).withColumn("before", F.struct(*OUTCOME))
+        gained = new.select(*PEERS, F.lit(1).alias("n_contacts"), F.col(START).alias("last_start"))
+        groups = (
+            union_all([stored, gained])
+            .groupBy(*PEERS)
+            .agg(
+                F.sum("n_contacts").alias("n_contacts"),
+                F.max("last_start").alias("last_start"),
+                F.max("before").alias("before"),
+                F.bool_or(F.isnull("before")).alias("has_grown"),
+            )
+        )
+        phone, is_duplicate = Window.partitionBy(PHONE), F.col("duplication_flg")
+        same_end = phone.orderBy(END).rangeBetween(Window.currentRow, Window.currentRow)
+        score = (
+            F.col("points")
+            + F.when(is_duplicate, 0).otherwise(DEFAULT_WEIGHTS.not_duplicate)
+            + F.when(F.col("starts_last"), DEFAULT_WEIGHTS.latest_start).otherwise(0)
+        )
+        wins_by_bonus = is_duplicate & F.col("wins") & F.col("starts_last")
+        return (
+            groups.withColumn("duplication_flg", F.col(PHONE).isNotNull() & (F.sum("n_contacts").over(same_end) > 1))
+            .withColumn("starts_last", F.col("last_start") == F.max("last_start").over(phone))
+            .withColumn("wins", ~is_duplicate | (score == F.max(score).over(phone)))
+            .withColumn("winning_start", F.when(wins_by_bonus, F.col("last_start")))
+            .withColumn("is_upset", holds(F.col("before") != F.struct(*OUTCOME)))
+            .where("has_grown OR is_upset")
+        )
+
+
+def _sharing(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with the keys of `rows`. The others are dropped where they are read."""
+    return with_keys(possibly_with_keys(table.read(), rows, keys), rows, keys, nulls_match=True)

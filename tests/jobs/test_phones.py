@@ -4,6 +4,7 @@ from datetime import date, datetime
 import pytest
 
 from chronoloom.functions.times import OPEN_DATE as OPEN
+from chronoloom.plans import RUN_TIME
 from chronoloom.plans.phones.contacts import PartyData
 from chronoloom.plans.phones.history import (
     collapse,
@@ -103,8 +104,10 @@ def test_the_checks_find_the_tie_the_unranked_type_and_the_winner_without_a_numb
     )
 
 
-def test_consolidated_contacts_are_shuffled_only_twice(data):
-    assert final_plan(collapse(elected_contacts(data, AS_OF))).count("Exchange ") == 2
+def test_consolidated_contacts_are_shuffled_only_twice_and_hot_keys_add_little(spark, odd_dir, slicing):
+    # With hot keys, the rest are the slices' summaries and one more shuffle of the hot customers alone.
+    plan = final_plan(collapse(elected_contacts(PartyData.in_folder(spark, odd_dir), RUN_TIME)))
+    assert plan.count("Exchange hashpartitioning") == (5 if slicing else 2)
 
 
 def test_merging_leaves_the_newly_built_history_and_is_repeatable(data, spark, tmp_path):
