@@ -33,13 +33,14 @@ def upsert_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],
 def upsert_and_rechain(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """`upsert_versions`, after which each version of an incoming key ends at the key's next start.
 
-    Those versions are marked superseded, and the last one is left open. Other keys are not touched.
+    Those versions are marked superseded, and the last one is left open. Other keys, and versions without a start,
+    are not touched.
     """
     identity = [*keys, START]
     # The window sees a key's distinct start dates, not its rows.
     next_start = F.lead(START).over(Window.partitionBy(*keys).orderBy(START))
     chains = (
-        union_all([with_keys(stored.select(identity).distinct(), incoming, keys), incoming])
+        union_all([with_keys(stored.select(identity).dropna().distinct(), incoming, keys), incoming])
         .groupBy(*identity)
         .agg(F.max(sequence).alias("_deciding"))
         .withColumns({"_end": F.coalesce(next_start, F.lit(OPEN_DATE)), "_superseded": next_start.isNotNull()})

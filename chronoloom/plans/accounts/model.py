@@ -13,7 +13,7 @@ from chronoloom.scratch import materialize
 from chronoloom.session import side_by_side
 from chronoloom.sources.delimited import JUDGED_LINES, is_accepted, judge_lines, typed_rows
 from chronoloom.sources.inputs import read_dictionary_csv, read_source, source_path
-from chronoloom.sources.schemas import ACCOUNTS_TABLE, ACCOUNT_MODEL, BUSINESS_KEYS
+from chronoloom.sources.schemas import ACCOUNTS_TABLE, ACCOUNT_MODEL, BUSINESS_KEYS, PARTIES_TABLE
 from chronoloom.sources.tables import Commit, Table
 
 ACCOUNT = "account_num"
@@ -46,6 +46,7 @@ class AccountModel:
         self.location = location
         self.tables = {name: Table(spark, source_path(location, name), ACCOUNT_MODEL[name]) for name in ACCOUNT_MODEL}
         self.receipts = Table(spark, f"{location}/receipts", JUDGED_LINES)
+        self.merged_lines = Table(spark, f"{location}/merged_lines", StructType([JUDGED_LINES["line_id"]]))
         self.quarantine = Table(spark, f"{location}/quarantine", JUDGED_LINES)
 
     def read(self, name: str) -> DataFrame:
@@ -103,6 +104,40 @@ class AccountModel:
         table.replace(upsert_and_rechain(table.read(), incoming, [ACCOUNT], "line_id"))
         return counts
 
+    def adopt(self, data_dir: str) -> None:
+        """Start the model as a copy of the tables in a data folder, faults included."""
+
+        def copy(name: str) -> None:
+            self._as_found(name).replace(read_source(self.spark, data_dir, name))
+
+        side_by_side(self.spark, {name: partial(copy, name) for name in self.tables})
+
+    def merge_lines(self, lines: DataFrame) -> dict[str, int]:
+        """Merge landed lines into all tables, quarantine the refused ones, and return the lines that each table took.
+
+        Per key and start date the line received last wins. Parties and accounts then have their versions chained.
+        Merging is repeatable and the lines are recorded last, so a stopped run is simply made again, and a finished
+        day that is sent again cannot undo a later one. A table without new lines is not written.
+        """
+        judged = materialize(judge_lines(without_keys(lines, self.merged_lines.read(), ["line_id"]), ACCOUNT_MODEL))
+        accepted = judged.where(is_accepted()).withColumn("receipt", F.struct("received_date", "line_id"))
+        counts = dict(accepted.groupBy("target_table").count().collect())
+
+        def merge(name: str) -> None:
+            table = self._as_found(name)
+            incoming = typed_rows(accepted.where(F.col("target_table") == name), table.schema, "receipt")
+            upsert = upsert_and_rechain if name in (PARTIES_TABLE, ACCOUNTS_TABLE) else upsert_versions
+            table.replace(upsert(table.read(), incoming, BUSINESS_KEYS[name], "receipt"))
+
+        steps = {name: partial(merge, name) if name in counts else table.create for name, table in self.tables.items()}
+        side_by_side(self.spark, {**steps, "quarantine": partial(self._set_aside, judged)})
+        self.merged_lines.append(judged)
+        return counts
+
+    def _as_found(self, name: str) -> Table:
+        """A table that lets its stored rows keep their nulls. Lines are judged before they reach it."""
+        return Table(self.spark, self.tables[name].path, ACCOUNT_MODEL[name].toNullable())
+
     def _screen(self, lines: DataFrame, name: str, schema: StructType) -> tuple[DataFrame, dict[str, int]]:
         """Quarantine one table's refused lines, and return the others as typed rows with the counts of both."""
         judged = materialize(judge_lines(lines.where(F.col("target_table") == name), {name: schema}))

@@ -3,20 +3,33 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chronoloom.operators.aggregates import overall
 from chronoloom.operators.versions import attribute_changes
 from chronoloom.plans import RUN_DAY
 from chronoloom.plans.accounts import reports
+from chronoloom.plans.accounts.daily import refresh_accounts
 from chronoloom.plans.accounts.model import ACCOUNT, BALANCE, CURRENCY, DIVISION, STATUS, AccountModel
 from chronoloom.scratch import work_folder
 from chronoloom.session import report
 from chronoloom.sources.inputs import read_source
 from chronoloom.sources.schemas import ACCOUNTS_TABLE, HOLDINGS_TABLE, LINES_TABLE
 
+LAST_LANDING_DAY = date(2025, 2, 5)
 LAST_REPORTED_YEAR_END = date(2023, 12, 31)
 AUDITED_ATTRIBUTES = ["account_type", STATUS, CURRENCY, BALANCE, "account_close_date", DIVISION]
 
 
+def landing_to_accounts(spark: SparkSession, data_dir: str, day: date = LAST_LANDING_DAY) -> DataFrame:
+    """Merge the last day's landed lines into the stored model of the days before, check it and publish the accounts."""
+    model, lines = AccountModel(spark, work_folder(spark, "accounts")), read_source(spark, data_dir, LINES_TABLE)
+    last_day = overall(lines, F.max("received_date"))
+    model.adopt(data_dir)
+    model.merge_lines(lines.where(F.col("received_date") < last_day))
+    return refresh_accounts(lines.where(F.col("received_date") == last_day), model.location, day)
+
+
 def account_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the account model, load the landed lines into its tables, and return each line's verdict."""
     model = AccountModel(spark, work_folder(spark, "accounts"))

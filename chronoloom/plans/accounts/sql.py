@@ -86,6 +86,28 @@ ACCOUNT_TABLE = f"""
     LEFT JOIN {deciding_rows("dict_balance_account")} b ON b.dict_balance_account_2_cd = a.dict_balance_account_2_cd
     LEFT JOIN {deciding_rows("dict_bank_division")} d ON d.dict_bank_division_cd = a.dict_bank_division_cd"""
 
+
+def _after_all_lines(table: str) -> str:
+    keys = ", ".join(BUSINESS_KEYS[table])
+    identity = [*BUSINESS_KEYS[table], "effective_from_date"]
+    same = " AND ".join(f"s.{name} IS NOT DISTINCT FROM d.{name}" for name in identity)
+    is_chained = f"{keys} IN (SELECT {keys} FROM deciding)" if table in ("counterparty", "bank_account") else "false"
+    return f"""{table} AS MATERIALIZED (
+        WITH deciding AS (
+            SELECT a.* EXCLUDE (line_id) FROM {accepted_rows(table)} a JOIN landing_lines l ON l.line_id = a.line_id
+            QUALIFY row_number() OVER (PARTITION BY {keys}, effective_from_date
+                                       ORDER BY received_date DESC, l.line_id DESC) = 1)
+        SELECT * REPLACE (if(
+            {is_chained} AND effective_from_date IS NOT NULL,
+            coalesce(min(effective_from_date) OVER later, DATE '2999-12-31'), effective_to_date) AS effective_to_date)
+        FROM (SELECT * FROM main.{table} s ANTI JOIN deciding d ON {same} UNION ALL FROM deciding)
+        WINDOW later AS (PARTITION BY {keys} ORDER BY effective_from_date
+                         GROUPS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))"""
+
+
+LANDING_TO_ACCOUNTS = f"""
+    WITH {", ".join(map(_after_all_lines, ACCOUNT_MODEL))} {ACCOUNT_TABLE.replace("2025-02-01", "2025-02-05")}"""
+
 ACCOUNT_OWNER_HISTORY = """
     SELECT DISTINCT account_num, counterparty_rk, greatest(a.effective_from_date, h.effective_from_date) AS period_from,
            least(a.effective_to_date, h.effective_to_date) AS period_to, dict_status_cd, dict_bank_division_cd

@@ -1,6 +1,6 @@
 """Which technical check applies to which table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,14 @@ from chronoloom.operators.joins import union_all
 from chronoloom.plans.accounts.model import ACCOUNT, BALANCE, CURRENCY, DIVISION, STATUS
 from chronoloom.plans.phones.contacts import MASTER, PARTY
 from chronoloom.sources.schemas import (
+    ACCOUNT_MODEL,
     ACCOUNTS_TABLE,
     BRIDGE_TABLE,
     BUSINESS_KEYS,
     CONTACTS_TABLE,
     HOLDINGS_TABLE,
     PARTIES_TABLE,
+    required_columns,
 )
 
 TableReader = Callable[[str], DataFrame]
@@ -63,6 +65,13 @@ def nulls_in_needed_columns(read: TableReader) -> DataFrame:
     )
 
 
+def nulls_in_the_account_model(read: TableReader) -> DataFrame:
+    def check(table: str, keys: list[str]) -> DataFrame:
+        return missing_values(read(table), required_columns(ACCOUNT_MODEL[table]), keys)
+
+    return _in_versioned_tables(check)
+
+
 def repeated_versions(read: TableReader) -> DataFrame:
     return _in_versioned_tables(lambda table, keys: repeated_keys(read(table), [*keys, START]))
 
@@ -71,7 +80,7 @@ def faulty_periods(read: TableReader) -> DataFrame:
     return _in_versioned_tables(lambda table, keys: period_faults(read(table), keys))
 
 
-def broken_links(read: TableReader) -> DataFrame:
+def broken_links(read: TableReader, foreign_keys: Sequence[ForeignKey] = tuple(FOREIGN_KEYS)) -> DataFrame:
     def check(key: ForeignKey) -> DataFrame:
         parents = read(key.parent)
         if key.dictionary:
@@ -83,7 +92,7 @@ def broken_links(read: TableReader) -> DataFrame:
             "n_rows",
         )
 
-    return union_all(map(check, FOREIGN_KEYS))
+    return union_all(map(check, foreign_keys))
 
 
 def _in_versioned_tables(check: Callable[[str, list[str]], DataFrame]) -> DataFrame:

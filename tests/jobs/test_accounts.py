@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql.types import StructType
 
 from chronoloom.functions.times import OPEN_DATE as OPEN
+from chronoloom.plans.accounts.daily import refresh_accounts
 from chronoloom.plans.accounts.model import AccountModel, RefusedLines
 from chronoloom.plans.accounts.reports import publish_account_table
 from chronoloom.plans.quality import technical
 from chronoloom.plans.quality.accounts import account_faults, run_quality_gate
-from chronoloom.sources.inputs import read_path, source_path
+from chronoloom.sources.inputs import read_path, source_path, stored_schema
 from chronoloom.sources.schemas import ACCOUNT_MODEL, LANDING_LINES, TEXT, optional, required, versioned
 from tests.support import bag, data_dir, frame, stop_at_write_to
 
@@ -130,3 +131,25 @@ def test_the_gate_puts_every_version_in_exactly_one_of_its_tables(spark, tmp_pat
     counts = read_path(spark, str(tmp_path / "rule_counts"), StructType.fromDDL("rule string, n_accounts long"))
     failures = Counter(rule for row in verdicts if not row.published for rule in row.failed_rules.split(","))
     assert dict(counts.collect()) == failures and len(failures) > 2
+
+
+def test_the_daily_run_merges_checks_and_publishes_however_the_lines_come(spark, tmp_path):
+    first_day, second_day = date(2025, 2, 1), date(2025, 2, 2)
+    later = [account_line("FRZ", "2022-01-01"), ("counterparty", f"1|Новов Тест|P1||MDMP|{SINCE_2020}"), ("other", "")]
+    # The second day's lines have the lower numbers; the day of receipt decides.
+    rows = [(100 + n, first_day, *line) for n, line in enumerate(CLEAN)]
+    lines = frame(spark, rows + [(n, second_day, *line) for n, line in enumerate(later)], LANDING_LINES)
+    daily, at_once = (AccountModel(spark, str(tmp_path / name)) for name in ("daily", "at once"))
+    at_once.merge_lines(lines)
+    daily.merge_lines(frame(spark, rows, LANDING_LINES))
+    with stop_at_write_to("merged_lines"):
+        refresh_accounts(lines, daily.location, second_day)
+    published = refresh_accounts(lines, daily.location, second_day)
+    assert daily.merge_lines(frame(spark, rows, LANDING_LINES)) == {}
+
+    assert bag(published.select("counterparty_name", "status_name")) == bag([("Новов Тест", None)])
+    assert all(bag(daily.read(name)) == bag(at_once.read(name)) for name in ACCOUNT_MODEL)
+    assert bag(daily.quarantine.read().select("verdict")) == bag([("unknown_table",)])
+    findings = f"{daily.location}/findings/references"
+    broken_links = read_path(spark, findings, stored_schema(spark, findings))
+    assert bag(broken_links.select("missing_value")) == bag([("FRZ",)])
