@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from chronoloom.catalog import all_queries
 from chronoloom.functions.times import in_utc
+from chronoloom.plans.accounts.daily import refresh_accounts
 from chronoloom.plans.accounts.model import AccountModel
 from chronoloom.plans.accounts.reports import publish_account_table
 from chronoloom.plans.parties.rebuild import rebuild_bridge
@@ -20,7 +21,7 @@ from chronoloom.plans.phones.history import merge_phone_history, publish_phone_h
 from chronoloom.plans.quality.accounts import run_quality_gate
 from chronoloom.plans.warehouse.layers import rebuild_warehouse, refresh_warehouse
 from chronoloom.plans.warehouse.log import compact_log, ingest_changes
-from chronoloom.plans.warehouse.onboarding import Feed, onboard_feed
+from chronoloom.plans.warehouse.onboarding import Feed, OnboardedTable, onboard_feed
 from chronoloom.plans.warehouse.source_table import ProductSource, capture_extract_changes, refresh_replica
 from chronoloom.session import build_session
 from chronoloom.sources.inputs import read_path
@@ -44,8 +45,9 @@ _OPTIONS = {
     "--dictionary": {"required": True, "choices": [name for name in ACCOUNT_MODEL if name.startswith("dict_")]},
     "--feed": {"required": True, "help": "TOML file with table, keys, time and tracked"},
     "--cut-off": {"required": True, "type": datetime.fromisoformat, "help": "keep every change from this time on"},
-    "--source": {"required": True, "help": "folder in which Parquet files arrive"},
+    "--source": {"required": True, "help": "folder in which Parquet files arrive, or a stored log"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
+    "--batch-id": {"default": "", "help": "a name for the requests, needed only to carry out equal ones again"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time that the run describes; by default now, in UTC"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a further parameter of the query"},
@@ -94,7 +96,7 @@ def _parser() -> ArgumentParser:
     commands.add_parser("list", help="List the queries.")
     query = command(_query, "--data", "--target", "--run-time", "--set", "--expect-empty")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    command(_change_products, "--requests", "--location", "--run-time")
+    command(_change_products, "--requests", "--location", "--run-time", "--batch-id")
     command(_capture_changes, "--extracts", "--log")
     command(_ingest_changes, "--changes", "--log")
     command(_compact_log, "--log", "--target", "--cut-off")
@@ -102,14 +104,17 @@ def _parser() -> ArgumentParser:
     command(_refresh_warehouse, "--log", "--location", "--run-time", "--match")
     command(_rebuild_warehouse, "--log", "--location", "--run-time", "--match")
     command(_onboard, "--data", "--feed", "--location")
+    command(_refresh_onboarded, "--data", "--feed", "--location", "--run-time")
     command(_phone_history, "--data", "--target", "--run-time", "--extend-end", "--merge")
     command(_rebuild_bridge, "--data", "--target", "--run-time")
+    command(_refresh_accounts, "--lines", "--location", "--run-time")
     command(_load_accounts, "--lines", "--location", "--strict")
     command(_merge_accounts, "--lines", "--location")
     command(_load_dictionary, "--lines", "--location", "--dictionary")
     command(_import_dictionary, "--csv", "--location", "--dictionary", "--user", "--run-time")
     command(_account_table, "--location", "--target", "--run-time")
     command(_quality_gate, "--data", "--location")
+    command(_stream_extracts, *_STREAM_OPTIONS)
     command(_stream_warehouse, *_STREAM_OPTIONS, "--run-time", "--match")
     command(_stream_log, *_STREAM_OPTIONS).add_argument("table", choices=_LOG_STREAMS)
     command(_stream_contacts, *_STREAM_OPTIONS, "--data", "--run-time")
@@ -138,11 +143,11 @@ def _query(spark: SparkSession, options: Namespace) -> dict:
 def _change_products(spark: SparkSession, options: Namespace) -> dict:
     """Insert, update and delete products in the source table, logging every change."""
     requests = read_path(spark, options.requests, CHANGE_LOG)
-    return ProductSource(spark, options.location).apply(requests, _run_time(options))
+    return ProductSource(spark, options.location).apply(requests, _run_time(options), options.batch_id)
 
 
 def _capture_changes(spark: SparkSession, options: Namespace) -> dict:
-    """Log the changes between the earliest and the latest extract."""
+    """Log how the latest extract differs from the last one captured, or for a new log from the earliest."""
     return {"rows": capture_extract_changes(spark, options.extracts, options.log).count()}
 
 
@@ -177,6 +182,13 @@ def _onboard(spark: SparkSession, options: Namespace) -> dict:
     return {"rows": onboard_feed(spark, options.data, Feed.from_toml(options.feed), options.location).count()}
 
 
+def _refresh_onboarded(spark: SparkSession, options: Namespace) -> dict:
+    """Carry a further source table's changes since the last run through log, stage, history and report."""
+    feed = Feed.from_toml(options.feed)
+    source = feed.read(spark, options.data)
+    return {"rows": OnboardedTable(spark, options.location, feed, source.schema).refresh(source, _run_time(options))}
+
+
 def _phone_history(spark: SparkSession, options: Namespace) -> dict:
     """Publish the phone history of individual customers."""
     write = merge_phone_history if options.merge else publish_phone_history
@@ -190,6 +202,12 @@ def _rebuild_bridge(spark: SparkSession, options: Namespace) -> dict:
     return dict(bridge.groupBy("change").count().collect())
 
 
+def _refresh_accounts(spark: SparkSession, options: Namespace) -> dict:
+    """The daily run of the account area: merge landed lines, check the model and publish the accounts."""
+    lines = read_path(spark, options.lines, LANDING_LINES)
+    return {"rows": refresh_accounts(lines, options.location, _run_time(options).date()).count()}
+
+
 def _load_accounts(spark: SparkSession, options: Namespace) -> dict:
     """Append landed lines to the account model."""
     lines = read_path(spark, options.lines, LANDING_LINES)
@@ -226,6 +244,11 @@ def _quality_gate(spark: SparkSession, options: Namespace) -> dict:
     return {"published": verdicts.where("published").count(), "quarantined": verdicts.where("NOT published").count()}
 
 
+def _stream_extracts(spark: SparkSession, options: Namespace) -> dict:
+    """Log the changes of arriving extracts."""
+    return _follow(products.ExtractCapture(spark, options.location), options)
+
+
 def _stream_warehouse(spark: SparkSession, options: Namespace) -> dict:
     """Keep the warehouse up to date from arriving log files."""
     return _follow(products.WarehouseRefresh(spark, options.location, options.run_time, options.match), options)

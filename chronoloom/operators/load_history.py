@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from chronoloom.functions.logic import any_of, holds
 from chronoloom.functions.times import OPEN_TIME, instant
 from chronoloom.operators.aggregates import overall
-from chronoloom.operators.changes import DELETE, OPERATION, UPDATE, mark_tombstones
-from chronoloom.operators.joins import lookup, union_all
+from chronoloom.operators.capture_history import VALID_FROM, VALID_TO
+from chronoloom.operators.changes import DELETE, OPERATION, UPDATE
+from chronoloom.operators.joins import lookup, possibly_with_keys, union_all, without_keys
 
 RUN = "batch_dttm"
 CLOSING_GAP = timedelta(seconds=1)
@@ -27,14 +28,26 @@ CLOSING_GAP = timedelta(seconds=1)
 Match = Literal["separate", "pair"]
 
 
+def absent_rows(log: DataFrame, history: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The log rows that have no version with their `identity` and hash in their own run.
+
+    Only the versions from the log's first run on are compared, so the cost follows the part of the log that is given.
+    """
+    digest = F.xxhash64("hash").alias("_digest")
+    recent = history.where(F.col(VALID_FROM) >= overall(log, F.min(RUN)))
+    held = recent.select(*identity, F.col(VALID_FROM).alias(RUN), digest)
+    return without_keys(log.select("*", digest), held, held.columns).drop("_digest")
+
+
 def first_sightings(log: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values of `columns` that the log has and history lacks, each with the `first_run` that delivers it."""
+    """The values of `columns` that the log has and no earlier version does, with the `first_run` to deliver each."""
+    stored = possibly_with_keys(history.select(*columns, VALID_FROM), log, columns)
     return (
-        union_all([log.select(*columns, RUN), history.select(*columns)])
+        union_all([log.select(*columns, RUN), stored])
         .groupBy(*columns)
-        .agg(F.min(RUN).alias("first_run"), F.bool_or(F.col(RUN).isNull()).alias("in_history"))
-        .where(~F.col("in_history"))
-        .drop("in_history")
+        .agg(F.min(RUN).alias("first_run"), F.min(VALID_FROM).alias("first_stored"))
+        .where(F.col("first_run") == F.least("first_run", "first_stored"))
+        .drop("first_stored")
     )
 
 
@@ -45,37 +58,36 @@ def flag_first_sight(rows: DataFrame, sightings: DataFrame, flag: str) -> DataFr
 
 
 def stage_increment(log: DataFrame, history: DataFrame, key: str = "id", match: Match = "separate") -> DataFrame:
-    """Return the log rows that history does not hold yet, repeats included.
+    """Return the log rows that no earlier run holds, in history or in the log itself, repeats included.
 
     With `match="separate"` a row counts as held if its key is known and its hash is known under any key, so equal
     content under another key can hide a real change. `match="pair"` asks for both in one row and loses nothing.
 
-    Only keys and hashes are compared over the whole log. Whole rows are read from the first run with anything new.
+    Rows that may have been loaded before must pass `absent_rows` first. History is scanned for its keys and hashes,
+    and only those that the log has too are shuffled.
     """
     tests = {"separate": [["hash"], [key]], "pair": [[key, "hash"]]}
     if match not in tests:
         raise ValueError(f"match is 'separate' or 'pair', not {match!r}")
     sightings = {f"_new_{place}": first_sightings(log, history, columns) for place, columns in enumerate(tests[match])}
-    pending = log.where(F.col(RUN) >= overall(union_all(sightings.values()), F.min("first_run")))
+    flagged = log
     for flag, unseen in sightings.items():
-        pending = flag_first_sight(pending, unseen, flag)
-    return pending.where(any_of(map(F.col, sightings))).select(log.columns)
+        flagged = flag_first_sight(flagged, unseen, flag)
+    return flagged.where(any_of(map(F.col, sightings))).select(log.columns)
 
 
 def open_versions(stage: DataFrame) -> DataFrame:
     """Make each staged row a version that runs from its run's time without end."""
-    return stage.withColumns({"valid_from_dttm": F.col(RUN), "valid_to_dttm": instant(OPEN_TIME)}).drop(RUN)
+    return stage.withColumns({VALID_FROM: F.col(RUN), VALID_TO: instant(OPEN_TIME)}).drop(RUN)
 
 
-def close_versions(versions: DataFrame, stage: DataFrame, key: str = "id") -> DataFrame:
-    """End every version one second before the last later run that stages an update or delete for its key."""
-    closings = stage.where(F.col(OPERATION).isin(UPDATE, DELETE)).groupBy(key).agg(F.max(RUN).alias("_closing"))
-    closing = F.col("_closing")
-    end = F.when(closing > F.col("valid_from_dttm"), closing - CLOSING_GAP).otherwise(F.col("valid_to_dttm"))
-    return lookup(versions, closings, [key]).withColumn("valid_to_dttm", end).drop("_closing")
+def last_closings(versions: DataFrame, key: str = "id") -> DataFrame:
+    """For each key that has been updated or deleted, the last run that did so, as `closing`."""
+    return versions.where(F.col(OPERATION).isin(UPDATE, DELETE)).groupBy(key).agg(F.max(VALID_FROM).alias("closing"))
 
 
-def merge_history(history: DataFrame, stage: DataFrame, key: str = "id", deleted_at: str = "update_dttm") -> DataFrame:
-    """Return history after loading the stage. `deleted_at` is the column that dates a deletion."""
-    opened = mark_tombstones(open_versions(stage), deleted_at).select(history.columns)
-    return close_versions(history.unionByName(opened), stage, key)
+def close_versions(versions: DataFrame, closings: DataFrame, key: str = "id") -> DataFrame:
+    """End every version that started before its key's closing one second before that."""
+    closing = F.col("closing")
+    end = F.when(closing > F.col(VALID_FROM), closing - CLOSING_GAP).otherwise(F.col(VALID_TO))
+    return lookup(versions, closings, [key]).withColumn(VALID_TO, end).drop("closing")

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chronoloom.functions.times import OPEN_TIME, day_of, instant, week_start
+from chronoloom.operators.aggregates import overall
 from chronoloom.operators.capture_history import VALID_FROM, VALID_TO, chain_versions, splice_versions
 from chronoloom.operators.changes import OPERATION, mark_tombstones
 from chronoloom.operators.ordered import OrderedGroups
 from chronoloom.plans.warehouse.log import IMAGE
 from chronoloom.scratch import materialize
 from chronoloom.sources.schemas import CHANGE_LOG, TEXT, TIME, optional, required
-from chronoloom.sources.tables import KeyedTable
+from chronoloom.sources.tables import PERIOD, KeyedTable
 
 _CHANGE = ["change_seq", "id", *IMAGE, OPERATION]
 CONTINUOUS_HISTORY = StructType(
@@ -25,8 +27,11 @@ CONTINUOUS_HISTORY = StructType(
 
 
 class ContinuousHistory:
+    """Stored by the week in which a version ends, so that a merge skips what ended before its earliest change."""
+
     def __init__(self, spark: SparkSession, location: str):
-        self.table = KeyedTable(spark, f"{location}/detail/continuous_history", CONTINUOUS_HISTORY, ["change_seq"])
+        path = f"{location}/detail/continuous_history"
+        self.table = KeyedTable(spark, path, CONTINUOUS_HISTORY, ["change_seq"], period=week_start(day_of(VALID_TO)))
 
     def rebuild(self, log: DataFrame) -> None:
         """Replace the table with the history of the whole log."""
@@ -35,7 +40,9 @@ class ContinuousHistory:
 
     def merge(self, arrivals: DataFrame, label: str = "") -> DataFrame:
         """Merge log rows in, however late or often they come, and return the versions added or shortened."""
-        stored = self.table.read().drop("deleted_flg", "deleted_dttm")
+        earliest = F.least(F.min("load_dttm"), instant(OPEN_TIME))
+        in_reach = F.col(PERIOD) >= overall(arrivals, week_start(day_of(earliest)))
+        stored = self.table.read(in_reach).drop("deleted_flg", "deleted_dttm")
         repairs = materialize(splice_versions(stored, _as_versions(arrivals), ["id"], "change_seq"))
         self.table.append(mark_tombstones(repairs, VALID_FROM), label)
         return repairs

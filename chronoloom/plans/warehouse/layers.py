@@ -3,7 +3,7 @@
     change log -> stage/products -> detail/product_history -> detail/calendar -> report/<mart>
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,18 +11,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronoloom.functions.times import instant
+from chronoloom.functions.times import OPEN_TIME, instant
 from chronoloom.operators.aggregates import overall
-from chronoloom.operators.changes import OPERATION, is_delete, is_update
-from chronoloom.operators.joins import flag_keys
-from chronoloom.operators.load_history import RUN, Match, merge_history, stage_increment
+from chronoloom.operators.capture_history import VALID_FROM, VALID_TO
+from chronoloom.operators.changes import OPERATION, is_delete, is_update, mark_tombstones
+from chronoloom.operators.load_history import (
+    RUN,
+    Match,
+    absent_rows,
+    close_versions,
+    last_closings,
+    open_versions,
+    stage_increment,
+)
 from chronoloom.plans.warehouse.log import HASHED_LOG, IMAGE, with_hash
 from chronoloom.plans.warehouse.marts import all_marts, history_calendar
 from chronoloom.scratch import materialize, scratch_scope
 from chronoloom.session import side_by_side
 from chronoloom.sources.inputs import read_path, spread
 from chronoloom.sources.schemas import (
-    BIGINT,
     CHANGE_LOG,
     DATE,
     FLAG,
@@ -30,15 +37,17 @@ from chronoloom.sources.schemas import (
     TEXT,
     TIME,
     enforce_not_null,
+    no_rows,
     optional,
     required,
 )
-from chronoloom.sources.tables import Commit, Table
+from chronoloom.sources.tables import Commit, Table, added_since
 
 CHANGE = StructType([HASHED_LOG[name] for name in ["id", *IMAGE, OPERATION, "load_dttm", "hash"]])
 STAGE = StructType([*CHANGE, HASHED_LOG[RUN]])
 VERSION = StructType([*CHANGE, required("valid_from_dttm", TIME), required("valid_to_dttm", TIME)])
 HISTORY = StructType([*VERSION, required("deleted_flg", TEXT), optional("deleted_dttm", TIME)])
+STORED_VERSION = StructType([field for field in HISTORY if field.name != VALID_TO])
 CALENDAR = StructType(
     [
         required("date_key", INT),
@@ -58,7 +67,6 @@ DATED_VERSION = StructType(
         *(VERSION[name] for name in ["hash", "valid_from_dttm", "valid_to_dttm"]),
     ]
 )
-RUN_SIZES = StructType([HASHED_LOG[RUN], required("delivered_rows", BIGINT)])
 MARTS = {
     "actual": VERSION,
     "outdated": VERSION,
@@ -68,40 +76,86 @@ MARTS = {
 }
 
 
+class ProductHistory:
+    """Versions are only ever appended, so a load writes what it staged and no more.
+
+    A version's end follows from the updates and deletes of its product and is worked out on reading. One append
+    therefore opens and closes versions together, and a row that joins an old run late gets the right end too.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, match: Match):
+        self.versions = Table(spark, path, STORED_VERSION)
+        self.match = match
+
+    def read(self, closings: DataFrame | None = None) -> DataFrame:
+        """All versions with their ends. Several readers can share one stored result of `last_closings`."""
+        versions = self.versions.read()
+        closings = last_closings(versions) if closings is None else closings
+        return close_versions(versions.withColumn(VALID_TO, instant(OPEN_TIME)), closings).select(HISTORY.names)
+
+    def truncate(self) -> None:
+        self.versions.truncate()
+
+    def load(self, stage: DataFrame, label: str) -> None:
+        """Add the staged rows, once under `label`.
+
+        A row that joins an old run can show that a later run's version was nothing new. Only then is history rewritten.
+        """
+        if self.versions.find(label):
+            return
+        stored = self.versions.read().withColumnRenamed(VALID_FROM, RUN).select(STAGE.names)
+        write, rows = self.versions.append, stage.select(STAGE.names)
+        if self.versions.exists() and not stored.where(F.col(RUN) > overall(rows, F.min(RUN))).isEmpty():
+            together = stored.union(rows)
+            due = stage_increment(together, no_rows(stage.sparkSession, STORED_VERSION), match=self.match)
+            if due.count() < together.count():
+                write, rows = self.versions.replace, due
+        write(mark_tombstones(open_versions(rows), "update_dttm"), label)
+
+
 class Warehouse:
     """The tables under one location. Each load reads the stored layer below it, and can be repeated."""
 
     def __init__(self, spark: SparkSession, location: str, match: Match = "separate"):
         self.spark = spark
         self.location = location
-        self.match = match
         self.stage = Table(spark, f"{location}/stage/products", STAGE)
-        self.history = Table(spark, f"{location}/detail/product_history", HISTORY)
+        self.history = ProductHistory(spark, f"{location}/detail/product_history", match)
         self.calendar = Table(spark, f"{location}/detail/calendar", CALENDAR)
         self.marts = {name: Table(spark, f"{location}/report/{name}", schema) for name, schema in MARTS.items()}
         self.tables = {"stage": self.stage, "history": self.history, "calendar": self.calendar, **self.marts}
-        self.compared_runs = Table(spark, f"{location}/stage/compared_runs", RUN_SIZES)
+        self._bookmarks = Table(spark, f"{location}/stage/bookmarks", STAGE)
 
     def reset(self) -> None:
         """Create the tables that are missing and empty the others."""
-        self.compared_runs.truncate()
+        self._bookmarks.truncate()
         side_by_side(self.spark, {name: table.truncate for name, table in self.tables.items()})
 
     def load_stage(self, log: DataFrame, label: str = "") -> None:
-        """Replace the stage with the log rows that history does not hold."""
-        self.stage.replace(self._unheld(log), label)
+        """Replace the stage with the log rows that history does not hold.
+
+        A `label` that has been staged before marks a rerun, which leaves the stage alone unless there is more to load.
+        """
+        with scratch_scope(self.spark):
+            unheld = self._unheld(log)
+            if not self.stage.find(label):
+                self.stage.replace(unheld, label)
+            elif not (unheld := materialize(unheld)).isEmpty():
+                self.stage.replace(unheld)
 
     def load_history(self) -> None:
         """Close and append versions in one write. A stage is merged only once."""
         if staged := self.stage.commits():
-            self._merge(self.stage.rows_of(staged[-1]), staged[-1])
+            self.history.load(self.stage.rows_of(staged[-1]), _stage_label(staged[-1]))
 
     def load_calendar(self) -> None:
-        self.calendar.replace(history_calendar(self.history.read()))
+        self.calendar.replace(history_calendar(self.history.versions.read()))
 
-    def load_marts(self, as_of: datetime, names: Iterable[str] = tuple(MARTS)) -> None:
-        rows = all_marts(self.history.read(), self.calendar.read(), as_of)
-        side_by_side(self.spark, {name: partial(self.marts[name].replace, rows[name]) for name in names})
+    def load_marts(self, as_of: datetime, names: Sequence[str] = tuple(MARTS)) -> None:
+        with scratch_scope(self.spark):
+            closings = materialize(last_closings(self.history.versions.read())) if len(names) > 1 else None
+            rows = all_marts(self.history.read(closings), self.calendar.read(), as_of)
+            side_by_side(self.spark, {name: partial(self.marts[name].replace, rows[name]) for name in names})
 
     def load_all(self, log: DataFrame, as_of: datetime, label: str = "") -> None:
         """Carry the log through every layer. Under a `label`, a second call finishes what the first began."""
@@ -110,38 +164,38 @@ class Warehouse:
         self.load_calendar()
         self.load_marts(as_of)
 
-    def refresh(self, log: DataFrame, as_of: datetime) -> None:
-        """`load_all` for a log that only grows, without reading again the runs whose size has not changed.
+    def refresh(self, log_path: str, as_of: datetime) -> None:
+        """`load_all` for the log at a path.
 
-        The log's length tells a rerun, which must leave the stage as it is, from a second run with more to load.
+        Files in a plain folder may have been corrected, so all of them are compared with history. The writes to a
+        stored log never change, so those up to the last refresh's bookmark are skipped.
         """
-        sizes = run_sizes(log)
-        first_changed, length = (
-            flag_keys(sizes, self.compared_runs.read(), sizes.columns, "is_unchanged")
-            .agg(F.min(F.when(~F.col("is_unchanged"), F.col(RUN))), F.sum("delivered_rows"))
-            .first()
-        )
-        pending = log.where(F.col(RUN) >= instant(first_changed)) if first_changed else log.limit(0)
-        self.load_all(pending, as_of, label=f"{as_of:%Y%m%dT%H%M%S}-{length or 0}")
-        self.compared_runs.replace(sizes)
+        label, stored = f"run-{as_of:%Y%m%dT%H%M%S}", Table(self.spark, log_path, CHANGE_LOG)
+        if commits := stored.commits():
+            bookmark = next(reversed(self._bookmarks.labelled()), None)
+            self.load_all(stored.rows_of(*added_since(commits, bookmark)), as_of, label)
+            self._bookmarks.replace(no_rows(self.spark, STAGE), commits[-1].token)
+        else:
+            self.load_all(read_path(self.spark, log_path, CHANGE_LOG), as_of, label)
 
     def reload_all(self, log: DataFrame, as_of: datetime) -> None:
         """Start from empty tables and leave them as the log's last daily run would, with only that run staged."""
         self.reset()
         all_runs = materialize(self._unheld(log))
-        self._merge(all_runs, self.stage.replace(all_runs.where(F.col(RUN) == overall(log, F.max(RUN)))))
+        staged = self.stage.replace(all_runs.where(F.col(RUN) == overall(log, F.max(RUN))))
+        self.history.load(all_runs, _stage_label(staged))
         self.load_calendar()
         self.load_marts(as_of)
-        self.compared_runs.replace(run_sizes(log))
 
     def row_counts(self) -> dict[str, int]:
-        return side_by_side(self.spark, {name: table.read().count for name, table in self.tables.items()})
+        stored = self.tables | {"history": self.history.versions}
+        return side_by_side(self.spark, {name: table.read().count for name, table in stored.items()})
 
     def _unheld(self, log: DataFrame) -> DataFrame:
-        return stage_increment(with_hash(spread(log, "change_seq")), self.history.read(), match=self.match)
-
-    def _merge(self, rows: DataFrame, staged: Commit) -> None:
-        self.history.replace(merge_history(self.history.read(), rows), f"stage-{staged.number}")
+        rows, versions = with_hash(spread(log, "change_seq")).select(STAGE.names), self.history.versions.read()
+        if self.history.versions.exists():
+            rows = materialize(absent_rows(rows, versions, ["id", "load_dttm"]))
+        return stage_increment(rows, versions, match=self.history.match)
 
 
 def refresh_warehouse(
@@ -149,10 +203,11 @@ def refresh_warehouse(
 ) -> dict[str, int]:
     """The daily run: bring all layers up to date with the log, and return the rows in each table.
 
-    Runs that were missed are caught up as if each had happened. `run_time` is the time that the marts describe.
+    Missed runs and rows that join an old run are loaded as a rebuild would load them. A loaded row stays if it leaves
+    the log, and a further copy of it adds nothing. `run_time` is the time that the marts describe.
     """
     warehouse = Warehouse(spark, location, match)
-    warehouse.refresh(read_path(spark, log_path, CHANGE_LOG), run_time)
+    warehouse.refresh(log_path, run_time)
     return warehouse.row_counts()
 
 
@@ -189,3 +244,7 @@ def rows_per_run(log: DataFrame, history: DataFrame) -> DataFrame:
         .fillna(0, ["loaded_rows", "closed_rows"])
         .withColumn("history_rows", F.sum("loaded_rows").over(Window.orderBy("run_dttm")))
     )
+
+
+def _stage_label(staged: Commit) -> str:
+    return f"stage-{staged.number}"

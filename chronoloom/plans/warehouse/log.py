@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronoloom.functions.hashing import content_hash
-from chronoloom.functions.times import day_of, instant, midnight
+from chronoloom.functions.times import day_of, in_utc, instant, midnight
 from chronoloom.operators.aggregates import greatest_per_key, overall
 from chronoloom.operators.changes import OPERATION, is_delete, with_new_keys
 from chronoloom.operators.joins import without_keys
@@ -37,6 +37,11 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, LOG_TABLE)
 
 
+def stored_log(spark: SparkSession, path: str) -> Table:
+    """The log that the library keeps: with hashes, and partitioned by the day of the run that delivers a row."""
+    return Table(spark, path, HASHED_LOG, period=day_of("batch_dttm"))
+
+
 def with_hash(log: DataFrame) -> DataFrame:
     """Make log rows fit for loading: fail on a null in a required column, and add the content hash."""
     return enforce_not_null(log, required_columns(CHANGE_LOG)).withColumn("hash", content_hash(HASHED_FIELDS))
@@ -59,7 +64,7 @@ def live_products(log: DataFrame) -> DataFrame:
 
 def ingest_changes(spark: SparkSession, changes_path: str, log_path: str) -> int:
     """Append the captured changes that the stored log lacks, with their hash, and return how many rows that was."""
-    log = Table(spark, log_path, HASHED_LOG)
+    log = stored_log(spark, log_path)
     changes = read_path(spark, changes_path, CHANGE_LOG)
     # The bound lets Parquet skip the older part of the log.
     held = log.read().where(F.col("change_seq") >= overall(changes, F.min("change_seq")))
@@ -67,20 +72,24 @@ def ingest_changes(spark: SparkSession, changes_path: str, log_path: str) -> int
     return log.rows_of(log.append(unheld)).count()
 
 
-def record_changes(changes: DataFrame, log_path: str, label: str) -> DataFrame:
+def record_changes(changes: DataFrame, log: Table, label: str, run: datetime | None = None) -> DataFrame:
     """Log changes (id, image, operation and `load_dttm`) once under `label`, and return the logged rows.
 
-    They get the next capture numbers and fall to the daily run at the following midnight.
+    They get the next capture numbers and fall to `run`, by default the daily run at the following midnight.
     """
-    log = Table(changes.sparkSession, log_path, HASHED_LOG)
     commit = log.find(label)
     if commit is None:
         numbered = with_new_keys(changes, log.read(), "change_seq")
-        next_run = midnight(F.date_add(day_of("load_dttm"), 1))
-        commit = log.append(with_hash(numbered.withColumn("batch_dttm", next_run)), label)
+        delivery = instant(run) if run else midnight(F.date_add(day_of("load_dttm"), 1))
+        commit = log.append(with_hash(numbered.withColumn("batch_dttm", delivery)), label)
     return log.rows_of(commit)
 
 
+def time_label(kind: str, at: datetime) -> str:
+    """A label for the work of one moment. Labels of one kind sort by time."""
+    return f"{kind}-{in_utc(at).isoformat(timespec='microseconds').replace(':', '')}"
+
+
 def compacted(log: DataFrame, cut_off: datetime) -> DataFrame:
     """The changes from `cut_off` on, and of the earlier ones only what each product was at that time."""
     is_recent = F.col("load_dttm") >= instant(cut_off)

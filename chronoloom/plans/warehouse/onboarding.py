@@ -1,29 +1,43 @@
-"""A type-2 history for any further source table, from a configuration alone."""
+"""Any further source table in the warehouse, from a configuration alone."""
 
 import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chronoloom.files import escape_glob
+from chronoloom.functions.times import OPEN_DATE, OPEN_TIME, day_of, instant
+from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.capture_history import VALID_FROM, VALID_TO, tracked_history
-from chronoloom.sources.inputs import source_path
-from chronoloom.sources.schemas import enforce_not_null
-from chronoloom.sources.tables import publish
+from chronoloom.operators.changes import OPERATION, capture_changes, is_delete, mark_tombstones
+from chronoloom.operators.joins import lookup, union_all
+from chronoloom.operators.load_history import CLOSING_GAP, RUN, open_versions
+from chronoloom.plans.warehouse.log import time_label
+from chronoloom.sources.inputs import read_path, source_path, stored_schema
+from chronoloom.sources.schemas import TEXT, TIME, enforce_not_null, optional, required
+from chronoloom.sources.tables import PERIOD, Commit, KeyedTable, Table, publish
 
-TECHNICAL_COLUMNS = {"version_no", VALID_FROM, VALID_TO, "is_current"}
+TECHNICAL_COLUMNS = {
+    *("version_no", VALID_FROM, VALID_TO, "is_current"),
+    *(OPERATION, RUN, PERIOD, "deleted_flg", "deleted_dttm", "action", "commit_no"),
+}
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A table of row images: its name, its key, when a row changed, and the columns whose changes matter."""
+    """A source table: its name, its key, when a row changed, and the columns whose changes matter.
+
+    `time` is needed only for a table that keeps its own earlier row images.
+    """
 
     table: str
     keys: Sequence[str]
-    time: str
-    tracked: Sequence[str]
+    time: str | None = None
+    tracked: Sequence[str] = ()
 
     @classmethod
     def from_toml(cls, path: str) -> "Feed":
@@ -33,7 +47,7 @@ class Feed:
         """Raise `ValueError` unless the configuration fits a table with these columns."""
         if not self.keys or not self.tracked:
             raise ValueError(f"{self.table} needs at least one key and one tracked column")
-        named = [*self.keys, self.time, *self.tracked]
+        named = [*self.keys, *filter(None, [self.time]), *self.tracked]
         if missing := [name for name in named if name not in available]:
             raise ValueError(f"{self.table} has no column {', '.join(missing)}")
         if len(set(named)) < len(named):
@@ -41,10 +55,76 @@ class Feed:
         if taken := TECHNICAL_COLUMNS.intersection([*self.keys, *self.tracked]):
             raise ValueError(f"the history table needs {', '.join(sorted(taken))} for itself")
 
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table in a data folder, whether plain Parquet or written by this library."""
+        path = source_path(data_dir, self.table)
+        return read_path(spark, path, stored_schema(spark, path))
+
 
 def onboard_feed(spark: SparkSession, data_dir: str, feed: Feed, location: str) -> DataFrame:
-    """Write the feed's history to `<location>/detail/<table>_history` and return it."""
-    images = spark.read.parquet(escape_glob(source_path(data_dir, feed.table)))
+    """Build the history of a table of row images in one go, at `<location>/detail/<table>_history`, and return it."""
+    if feed.time is None:
+        raise ValueError(f"{feed.table} needs a time column to have its images ordered")
+    images = feed.read(spark, data_dir)
     feed.check(images.columns)
     history = tracked_history(enforce_not_null(images, [feed.time]), feed.keys, feed.time, feed.tracked)
     return publish(history, f"{location}/detail/{feed.table}_history")
+
+
+class OnboardedTable:
+    """Log, stage, history and report of a source table that shows only its present rows.
+
+    Each run compares the source with the report of the run before. History is written only for the keys that differ.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, feed: Feed, source_schema: StructType):
+        feed.check(source_schema.names)
+        self.feed = feed
+        row = [
+            *(required(name, source_schema[name].dataType) for name in feed.keys),
+            *(optional(name, source_schema[name].dataType) for name in feed.tracked),
+        ]
+        change = StructType([*row, required(OPERATION, TEXT), required(RUN, TIME)])
+        validity = [required(VALID_FROM, TIME), required(VALID_TO, TIME), required("deleted_flg", TEXT)]
+        version = StructType([*row, change[OPERATION], *validity])
+        self.log = Table(spark, f"{location}/capture/{feed.table}", change, period=day_of(RUN))
+        self.stage = Table(spark, f"{location}/stage/{feed.table}", change)
+        self.history = KeyedTable(
+            spark,
+            f"{location}/detail/{feed.table}_versions",
+            version,
+            [*feed.keys, VALID_FROM],
+            period=day_of(VALID_TO),
+        )
+        self.report = Table(spark, f"{location}/report/{feed.table}", StructType(row))
+
+    def refresh(self, source: DataFrame, run_time: datetime) -> int:
+        """Carry the source's inserts, updates and deletes through all layers, and return their number.
+
+        Of a key's several rows the greatest by the tracked columns counts, and a null key fails the run. A run that
+        was stopped is finished first. Repeating a run does nothing, and one older than the last is refused.
+        """
+        label, runs = time_label("run", run_time), self.log.labelled()
+        if runs:
+            self._load(runs[max(runs)])
+        if label not in runs:
+            if label < max(runs, default=""):
+                raise ValueError(f"{self.feed.table} has had a later run than {run_time}")
+            keys, tracked = self.feed.keys, self.feed.tracked
+            present = greatest_per_key(source.select(*keys, *tracked), keys, tracked)
+            changes = capture_changes(self.report.read(), present, keys).withColumn(RUN, instant(run_time))
+            runs[label] = self.log.append(changes, label)
+            self._load(runs[label])
+        return self.log.rows_of(runs[label]).count()
+
+    def _load(self, logged: Commit) -> None:
+        if self.report.find(logged.label):
+            return
+        stage = self.stage.rows_of(self.stage.replace(self.log.rows_of(logged), logged.label))
+        superseded = lookup(self._open_versions(), stage.select(*self.feed.keys, RUN), self.feed.keys, "inner")
+        closed = superseded.withColumn(VALID_TO, F.col(RUN) - CLOSING_GAP)
+        self.history.append(union_all([closed, mark_tombstones(open_versions(stage), VALID_FROM)]), logged.label)
+        self.report.replace(self._open_versions().where(~is_delete()), logged.label)
+
+    def _open_versions(self) -> DataFrame:
+        return self.history.read(F.col(PERIOD) == OPEN_DATE).where(F.col(VALID_TO) == instant(OPEN_TIME))

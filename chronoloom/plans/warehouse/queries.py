@@ -1,5 +1,6 @@
 """The warehouse jobs, each run over a folder of source tables."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,19 @@ from chronoloom.operators.aggregates import overall
 from chronoloom.operators.capture_history import VALID_FROM, VALID_TO
 from chronoloom.operators.changes import OPERATION, is_delete, is_insert, is_update
 from chronoloom.operators.joins import union_all
-from chronoloom.operators.load_history import RUN, first_sightings, flag_first_sight
+from chronoloom.operators.load_history import RUN, Match, first_sightings, flag_first_sight
 from chronoloom.operators.load_history import stage_increment as unheld_rows
+from chronoloom.operators.versions import version_on
 from chronoloom.plans import RUN_TIME
+from chronoloom.plans.accounts.model import ACCOUNT, CURRENCY, DIVISION, STATUS, is_open
 from chronoloom.plans.warehouse.continuous import ContinuousHistory
 from chronoloom.plans.warehouse.layers import (
     CHANGE,
     HISTORY,
+    ProductHistory,
     Warehouse,
     rebuild_warehouse,
     refresh_warehouse,
-    run_sizes,
 )
 from chronoloom.plans.warehouse.log import (
     HASHED_LOG,
@@ -30,21 +33,25 @@ from chronoloom.plans.warehouse.log import (
     last_changes,
     live_products,
     read_log,
+    stored_log,
     with_hash,
 )
-from chronoloom.plans.warehouse.onboarding import Feed, onboard_feed
+from chronoloom.plans.warehouse.onboarding import Feed, OnboardedTable, onboard_feed
 from chronoloom.plans.warehouse.source_table import (
     ProductSource,
+    capture_each_extract,
+    capture_extract,
     capture_extract_changes,
     extract_at,
     last_extract_time,
+    one_row_per_product,
     refresh_replica,
 )
 from chronoloom.scratch import work_folder
 from chronoloom.session import report
 from chronoloom.sources.inputs import read_path, read_source, source_path
-from chronoloom.sources.schemas import CHANGE_LOG, EXTRACTS_TABLE, LOG_TABLE, PARTIES_TABLE, no_rows
-from chronoloom.sources.tables import publish
+from chronoloom.sources.schemas import ACCOUNTS_TABLE, CHANGE_LOG, EXTRACTS_TABLE, LOG_TABLE, PARTIES_TABLE, no_rows
+from chronoloom.sources.tables import Table, publish
 
 COMPACTION_CUT_OFF = datetime(2025, 1, 1)
 PARTY_FEED = Feed(
@@ -53,27 +60,42 @@ PARTY_FEED = Feed(
     time="processed_dttm",
     tracked=["counterparty_name", "counterparty_type_cd", "src_cd"],
 )
+ACCOUNT_FEED = Feed(table=ACCOUNTS_TABLE, keys=[ACCOUNT], tracked=["account_type", STATUS, CURRENCY, DIVISION])
+ACCOUNT_RUNS = (datetime(2024, 11, 1), datetime(2024, 12, 1), datetime(2025, 1, 1), datetime(2025, 2, 1))
+EXTRACT_INTERVAL = timedelta(days=7)
 
 
 def warehouse_daily_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Perform the log's last daily run on the stored history of the earlier ones, and return the five marts."""
-    loaded = earlier_runs(read_log(spark, data_dir))
-    warehouse = stored_history(loaded)
-    warehouse.compared_runs.replace(run_sizes(loaded))
-    report("warehouse rows", refresh_warehouse(spark, source_path(data_dir, LOG_TABLE), warehouse.location, run_time))
-    return _stacked_marts(warehouse)
+    return _stacked(_after_last_run(spark, data_dir, run_time, "separate").marts, "mart")
+
+
+def history_load_by_pair(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The daily run with id and hash matched together, so that no change is hidden; returns history and the marts."""
+    warehouse = _after_last_run(spark, data_dir, run_time, "pair")
+    return _stacked({"history": warehouse.history, **warehouse.marts}, "table_name")
 
 
 def source_to_marts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """A whole day from end to end: change the source table, capture and load the changes, and return the five marts.
+    """Four days from end to end, each changing the source table and loading its log; returns the five marts.
 
-    The table starts as the latest extract. What was logged since is applied to it as requests, a day before the run.
+    The first day opens table and warehouse with the latest extract. The inserts, updates and deletes logged since are
+    then applied as requests, on a day each.
     """
-    source, requests = _source_and_requests(spark, data_dir)
-    report("products", source.apply(requests, run_time - timedelta(days=1)))
-    location = work_folder(spark, "warehouse")
-    report("warehouse rows", refresh_warehouse(spark, source.log_path, location, run_time))
-    return _stacked_marts(Warehouse(spark, location))
+    extract, requests = _extract_and_requests(spark, data_dir)
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    source = ProductSource(spark, warehouse.location)
+    days = [
+        (source.open_with, one_row_per_product(extract)),
+        (source.insert, requests.where(is_insert())),
+        (source.update, last_changes(requests.where(is_update()))),
+        (source.delete, requests.where(is_delete())),
+    ]
+    for days_ahead, (change, rows) in enumerate(days, -len(days)):
+        changed_at = run_time + timedelta(days=days_ahead)
+        report("products changed", change(rows, changed_at))
+        warehouse.refresh(source.log.path, changed_at + timedelta(days=1))
+    return _stacked(warehouse.marts, "mart")
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -183,12 +205,31 @@ def onboard_source_table(spark: SparkSession, data_dir: str, feed: Feed = PARTY_
     return end_as_precise_text(onboard_feed(spark, data_dir, feed, work_folder(spark, "warehouse")))
 
 
+def onboarded_table_refresh(
+    spark: SparkSession, data_dir: str, feed: Feed = ACCOUNT_FEED, runs: Sequence[datetime] = ACCOUNT_RUNS
+) -> DataFrame:
+    """Carry the accounts open at each run through log, stage, history and report, and return the history."""
+    accounts = read_source(spark, data_dir, feed.table)
+    onboarded = OnboardedTable(spark, work_folder(spark, "warehouse"), feed, accounts.schema)
+    for run in runs:
+        report("accounts changed", onboarded.refresh(version_on(accounts, feed.keys, run.date()).where(is_open()), run))
+    return end_as_text(onboarded.history.read())
+
+
 def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the inserts, updates and deletes between the earliest and the latest extract of the source table."""
     logged = capture_extract_changes(spark, source_path(data_dir, EXTRACTS_TABLE), work_folder(spark, "log"))
     return logged.select("id", *IMAGE, OPERATION, "load_dttm")
 
 
+def capture_successive_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one log going over all extracts, and a last one of the live products a week later; return that log."""
+    log_path = work_folder(spark, "log")
+    if latest := capture_each_extract(read_source(spark, data_dir, EXTRACTS_TABLE), log_path):
+        capture_extract(live_products(read_log(spark, data_dir)), latest + EXTRACT_INTERVAL, log_path)
+    return stored_log(spark, log_path).read().select(CHANGE.names)
+
+
 def insert_with_keys(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Add to the latest extract one product, under the next free id, for each insert logged since."""
     source, requests = _source_and_requests(spark, data_dir)
@@ -221,9 +262,9 @@ def earlier_runs(log: DataFrame) -> DataFrame:
     return log.where(F.col(RUN) < overall(log, F.max(RUN)))
 
 
-def stored_history(log: DataFrame) -> Warehouse:
+def stored_history(log: DataFrame, match: Match = "separate") -> Warehouse:
     """A new warehouse whose history holds all runs of the log."""
-    warehouse = Warehouse(log.sparkSession, work_folder(log.sparkSession, "warehouse"))
+    warehouse = Warehouse(log.sparkSession, work_folder(log.sparkSession, "warehouse"), match)
     warehouse.load_stage(log)
     warehouse.load_history()
     return warehouse
@@ -244,9 +285,16 @@ def end_as_precise_text(versions: DataFrame) -> DataFrame:
     return versions.withColumn(VALID_TO, precise_time_text(VALID_TO))
 
 
-def _stacked_marts(warehouse: Warehouse) -> DataFrame:
-    marts = (table.read().select(F.lit(name).alias("mart"), "*") for name, table in warehouse.marts.items())
-    return end_as_text(union_all(marts))
+def _after_last_run(spark: SparkSession, data_dir: str, run_time: datetime, match: Match) -> Warehouse:
+    warehouse = stored_history(earlier_runs(read_log(spark, data_dir)), match)
+    log_path = source_path(data_dir, LOG_TABLE)
+    report("warehouse rows", refresh_warehouse(spark, log_path, warehouse.location, run_time, match))
+    return warehouse
+
+
+def _stacked(tables: Mapping[str, Table | ProductHistory], name_column: str) -> DataFrame:
+    named = (table.read().select(F.lit(name).alias(name_column), "*") for name, table in tables.items())
+    return end_as_text(union_all(named))
 
 
 def _refreshed_mart(warehouse: Warehouse, name: str, run_time: datetime) -> DataFrame:
@@ -260,10 +308,15 @@ def _refreshed_calendar_mart(spark: SparkSession, data_dir: str, name: str) -> D
     return _refreshed_mart(warehouse, name, RUN_TIME)
 
 
-def _source_and_requests(spark: SparkSession, data_dir: str) -> tuple[ProductSource, DataFrame]:
-    """The source table restored from its latest extract, and the changes logged since that was taken."""
+def _extract_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The source table's latest extract, and the changes logged since that was taken."""
     extracts = read_source(spark, data_dir, EXTRACTS_TABLE)
     taken = last_extract_time(extracts)
+    return extract_at(extracts, taken), read_log(spark, data_dir).where(F.col("load_dttm") >= taken)
+
+
+def _source_and_requests(spark: SparkSession, data_dir: str) -> tuple[ProductSource, DataFrame]:
+    extract, requests = _extract_and_requests(spark, data_dir)
     source = ProductSource(spark, work_folder(spark, "source"))
-    source.restore(extract_at(extracts, taken))
-    return source, read_log(spark, data_dir).where(F.col("load_dttm") >= taken)
+    source.restore(extract)
+    return source, requests

@@ -22,7 +22,15 @@ from chronoloom.operators.changes import (
     with_new_keys,
 )
 from chronoloom.operators.joins import with_keys, without_keys
-from chronoloom.plans.warehouse.log import CHANGE_ORDER, IMAGE, STATE_COLUMNS, last_changes, record_changes
+from chronoloom.plans.warehouse.log import (
+    CHANGE_ORDER,
+    IMAGE,
+    STATE_COLUMNS,
+    last_changes,
+    record_changes,
+    stored_log,
+    time_label,
+)
 from chronoloom.plans.warehouse.statuses import ORDERED, STOPPED
 from chronoloom.sources.inputs import read_path
 from chronoloom.sources.schemas import (
@@ -32,6 +40,7 @@ from chronoloom.sources.schemas import (
     PRODUCT_EXTRACTS,
     PRODUCT_IMAGE,
     TEXT,
+    no_rows,
     optional,
     required,
 )
@@ -41,26 +50,35 @@ from chronoloom.sources.tables import KeyedTable, Table
 PRODUCTS = StructType(
     [optional("id", BIGINT), *PRODUCT_IMAGE, optional("request_seq", BIGINT), required("updated", FLAG)]
 )
-REPLICA = StructType([required("id", BIGINT), *PRODUCT_IMAGE, required("origin", TEXT)])
+EXTRACT = StructType([required("id", BIGINT), *PRODUCT_IMAGE])
+REPLICA = StructType([*EXTRACT, required("origin", TEXT)])
 
 
 class ProductSource:
     """The product table and its change log under one location.
 
-    An operation is known by its kind and time. It writes the log and then the table, each once, so repeating it
-    after a stop completes it and repeating it later does nothing. Each returns the number of rows it changed.
+    A batch is known by its requests, whenever it is sent. It writes the log and then the table, each once, so sending
+    it again completes it after a stop and otherwise does nothing. To ask for the same change anew, give the batch a
+    new `batch_id`; an id that returns with other requests is refused. Each operation returns the rows it changed.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.products = Table(spark, f"{location}/source/products", PRODUCTS)
-        self.log_path = f"{location}/capture/products"
+        self.log = stored_log(spark, f"{location}/capture/products")
 
-    def restore(self, rows: DataFrame) -> None:
+    def restore(self, rows: DataFrame, label: str = "") -> None:
         """Set the table's content, as from a backup, without logging anything."""
-        self.products.replace(rows.withColumns({"request_seq": F.lit(None), "updated": F.lit(False)}))
+        self.products.replace(rows.withColumns({"request_seq": F.lit(None), "updated": F.lit(False)}), label)
+
+    def open_with(self, rows: DataFrame, at: datetime) -> int:
+        """Start a new table with existing products and log them as inserts, so that the log implies the table."""
+        logged = self._log(rows, INSERT, at, "opening")
+        self.restore(rows, "opening")
+        return logged
 
-    def insert(self, requests: DataFrame, at: datetime) -> int:
+    def insert(self, requests: DataFrame, at: datetime, batch_id: str = "") -> int:
         """Add an ordered product under the next free id for each distinct request (`load_dttm`, `change_seq`)."""
+        label, at = self._begin(INSERT, requests, at, batch_id)
         table = self.products.read()
         added = with_new_keys(requests.select(CHANGE_ORDER).distinct(), table, "id", CHANGE_ORDER).select(
             "id",
@@ -70,37 +88,54 @@ class ProductSource:
             F.col("change_seq").alias("request_seq"),
             F.lit(False).alias("updated"),
         )
-        logged = self._log(added, INSERT, at)
-        self.products.append(added, _label(INSERT, at))
+        logged = self._log(added, INSERT, at, label)
+        self.products.append(added, label)
         return logged
 
-    def update(self, requests: DataFrame, at: datetime) -> int:
+    def update(self, requests: DataFrame, at: datetime, batch_id: str = "") -> int:
         """Give products the `status_nm` of their one request, unless they are stopped or have no status."""
+        label, at = self._begin(UPDATE, requests, at, batch_id)
         allowed = F.col("status_nm") != STOPPED
         statuses = requests.select("id", "status_nm")
         table = update_by_key(self.products.read(), statuses, ["id"], allowed, {"update_dttm": instant(at)})
-        logged = self._log(table.where("updated"), UPDATE, at)
-        self.products.replace(table, _label(UPDATE, at))
+        logged = self._log(table.where("updated"), UPDATE, at, label)
+        self.products.replace(table, label)
         return logged
 
-    def delete(self, ids: DataFrame, at: datetime) -> int:
+    def delete(self, ids: DataFrame, at: datetime, batch_id: str = "") -> int:
         """Remove all rows of the listed ids."""
+        label, at = self._begin(DELETE, ids, at, batch_id)
         table = self.products.read()
-        logged = self._log(with_keys(table, ids, ["id"]), DELETE, at)
-        self.products.replace(without_keys(table, ids, ["id"]), _label(DELETE, at))
+        logged = self._log(with_keys(table, ids, ["id"]), DELETE, at, label)
+        self.products.replace(without_keys(table, ids, ["id"]), label)
         return logged
 
-    def apply(self, requests: DataFrame, at: datetime) -> dict[str, int]:
+    def apply(self, requests: DataFrame, at: datetime, batch_id: str = "") -> dict[str, int]:
         """Carry out requests given as log rows: the inserts, then each product's last update, then the deletes."""
         return {
-            "inserted": self.insert(requests.where(is_insert()), at),
-            "updated": self.update(last_changes(requests.where(is_update())), at),
-            "deleted": self.delete(requests.where(is_delete()), at),
+            "inserted": self.insert(requests.where(is_insert()), at, batch_id),
+            "updated": self.update(last_changes(requests.where(is_update())), at, batch_id),
+            "deleted": self.delete(requests.where(is_delete()), at, batch_id),
         }
 
-    def _log(self, rows: DataFrame, operation: str, at: datetime) -> int:
+    def _begin(self, operation: str, requests: DataFrame, at: datetime, batch_id: str) -> tuple[str, datetime]:
+        """The batch's label, and its time: for one that was stopped half-way, the time that it was logged with."""
+        digests = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+        name = f"{operation}-{batch_id}"
+        label = f"{name}-{int(requests.agg(digests).first()[0] or 0) % 2**64:016x}"
+        logged, applied = self.log.labelled(), self.products.labelled()
+        if label not in logged:
+            if batch_id and any(other.rpartition("-")[0] == name for other in logged):
+                raise ValueError(f"batch {batch_id} was sent before with other requests")
+            if logged and (last := next(reversed(logged))) not in applied:
+                raise ValueError(f"batch {last} was stopped half-way; send it again before any other")
+        elif label not in applied:
+            at = self.log.rows_of(logged[label]).agg(F.min("load_dttm")).first()[0] or at
+        return label, at
+
+    def _log(self, rows: DataFrame, operation: str, at: datetime, label: str) -> int:
         changes = rows.select("id", *IMAGE, F.lit(operation).alias(OPERATION), instant(at).alias("load_dttm"))
-        return record_changes(changes, self.log_path, _label(operation, at)).count()
+        return record_changes(changes, self.log, label).count()
 
 
 def first_extract_time(extracts: DataFrame) -> Column:
@@ -120,14 +155,46 @@ def one_row_per_product(extract: DataFrame, *also_by: str) -> DataFrame:
     return greatest_per_key(extract.where(F.col("id").isNotNull()), [*also_by, "id"], ["update_dttm"])
 
 
+def capture_extract(extract: DataFrame, taken: datetime, log_path: str, baseline: DataFrame | None = None) -> DataFrame:
+    """Log how an extract differs from the last one captured into this log, as a run of its own, and return that.
+
+    The first extract is compared with `baseline`, by default with nothing. Capturing a time again adds nothing, and
+    an extract older than the last is refused.
+    """
+    spark, label = extract.sparkSession, time_label("extract", taken)
+    log, copies = stored_log(spark, log_path), Table(spark, f"{log_path}/extracts", EXTRACT)
+    captured = [name for name in log.labelled() if name.startswith("extract-")]
+    if label in captured:
+        return log.rows_of(log.find(label))
+    if not captured:
+        before = no_rows(spark, EXTRACT) if baseline is None else one_row_per_product(baseline)
+    elif label < captured[-1]:
+        raise ValueError(f"the extract of {taken} is older than the last one captured")
+    elif last := copies.find(captured[-1]):
+        before = copies.rows_of(last)
+    else:
+        raise ValueError(f"{copies.path} no longer has {captured[-1]}, which the next extract must be compared with")
+    # The copy is written first and counts only once the log has its label, so a stop between the two does no harm.
+    after = copies.rows_of(copies.replace(one_row_per_product(extract), label))
+    changes = capture_changes(before, after, ["id"]).withColumn("load_dttm", instant(taken))
+    return record_changes(changes, log, label, run=taken)
+
+
+def capture_each_extract(extracts: DataFrame, log_path: str) -> datetime | None:
+    """Capture extracts in the order of their `snapshot_dttm`, and return the last of these times."""
+    taken = None
+    for (taken,) in extracts.select("snapshot_dttm").distinct().orderBy("snapshot_dttm").toLocalIterator():
+        capture_extract(extract_at(extracts, instant(taken)), taken, log_path)
+    return taken
+
+
 def capture_extract_changes(spark: SparkSession, extracts_path: str, log_path: str) -> DataFrame:
-    """Log the net changes between the earliest and the latest extract, and return the logged rows."""
+    """Capture the latest extract of a folder. A new log starts from the earliest, whose products it does not list."""
     extracts = read_path(spark, extracts_path, PRODUCT_EXTRACTS)
-    times = extracts.agg(F.min("snapshot_dttm"), F.max("snapshot_dttm")).first()
-    first, last = (time or datetime.min for time in times)
-    before, after = (one_row_per_product(extract_at(extracts, instant(time))) for time in (first, last))
-    changes = capture_changes(before, after, ["id"]).withColumn("load_dttm", instant(last))
-    return record_changes(changes, log_path, _label("extract", last))
+    first, last = extracts.agg(F.min("snapshot_dttm"), F.max("snapshot_dttm")).first()
+    if last is None:
+        return stored_log(spark, log_path).rows_of()
+    return capture_extract(extract_at(extracts, instant(last)), last, log_path, extract_at(extracts, instant(first)))
 
 
 def refresh_replica(spark: SparkSession, extracts_path: str, log_path: str, target: str) -> DataFrame:
@@ -142,7 +209,3 @@ def refresh_replica(spark: SparkSession, extracts_path: str, log_path: str, targ
     deciding = last_changes(since.select(*STATE_COLUMNS, OPERATION))
     replica.merge(deciding.select("id", *IMAGE, F.lit("log").alias("origin"), merge_action(is_delete())))
     return replica.read()
-
-
-def _label(kind: str, at: datetime) -> str:
-    return f"{kind}-{at:%Y%m%dT%H%M%S.%f}"

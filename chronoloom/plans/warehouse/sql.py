@@ -1,7 +1,9 @@
 """What the warehouse queries return, in DuckDB's SQL."""
 
+from chronoloom.sources.schemas import ACCOUNT_MODEL, ACCOUNTS_TABLE
 
-def _epoch_text(column: str) -> str:
+
+def epoch_text(column: str) -> str:
     seconds = f"epoch_us(coalesce({column}, TIMESTAMP '1990-01-01'))::DECIMAL(24, 0) * 0.000001"
     return rf"regexp_replace(({seconds})::VARCHAR, '\.?0*$', '')"
 
@@ -15,7 +17,7 @@ def calendar_attributes(day: str) -> str:
 
 
 CONTENT_TEXT = f"""
-    coalesce(status_nm, '#$%^&') || {_epoch_text("create_dttm")} || {_epoch_text("update_dttm")} || operation_type"""
+    coalesce(status_nm, '#$%^&') || {epoch_text("create_dttm")} || {epoch_text("update_dttm")} || operation_type"""
 
 CHANGES = "(SELECT DISTINCT * FROM cdc_tracking_products)"
 IN_ORDER = "PARTITION BY id ORDER BY load_dttm, change_seq"
@@ -177,22 +179,74 @@ REPLICA_MERGE = f"""
     SELECT id, status_nm, create_dttm, update_dttm, 'snapshot'
     FROM {CLEAN_EXTRACTS} ANTI JOIN deciding USING (id) WHERE snapshot_dttm = {_FIRST_EXTRACT}"""
 
-_DAY_BEFORE = "TIMESTAMP '2025-01-31 12:00:00'"
+_DAYS = [f"TIMESTAMP '2025-01-{day} 12:00:00'" for day in (28, 29, 30, 31)]
 SOURCE_TO_MARTS = f"""
-    WITH {_SOURCE_AND_REQUESTS},
+    WITH requests AS (SELECT * FROM {CHANGES} WHERE load_dttm >= {LAST_EXTRACT}),
+    opening AS (SELECT * EXCLUDE (snapshot_dttm) FROM {CLEAN_EXTRACTS} WHERE snapshot_dttm = {LAST_EXTRACT}),
     inserted AS (
-        SELECT id, status_nm, {_DAY_BEFORE} AS create_dttm, {_DAY_BEFORE} AS update_dttm
+        SELECT id, status_nm, {_DAYS[1]} AS create_dttm, {_DAYS[1]} AS update_dttm
         FROM ({INSERT_WITH_KEYS}) WHERE request_seq IS NOT NULL),
     revised AS (
         SELECT p.id, if(r.id IS NULL, p.status_nm, r.status_nm), p.create_dttm,
-               if(r.id IS NULL, p.update_dttm, {_DAY_BEFORE}), r.id IS NOT NULL AS updated
-        FROM (FROM products UNION ALL FROM inserted) p
+               if(r.id IS NULL, p.update_dttm, {_DAYS[2]}), r.id IS NOT NULL AS updated
+        FROM (FROM opening UNION ALL FROM inserted) p
         LEFT JOIN (FROM requests WHERE operation_type = 'U' QUALIFY {IS_LAST}) r
                ON r.id = if(p.status_nm <> 'stopped', p.id, NULL)),
     captured AS MATERIALIZED (
-        SELECT *, {_DAY_BEFORE} AS load_dttm, TIMESTAMP '2025-02-01' AS batch_dttm
-        FROM (SELECT *, 'I' AS operation_type FROM inserted
-              UNION ALL SELECT * EXCLUDE (updated), 'U' FROM revised WHERE updated
-              UNION ALL SELECT * EXCLUDE (updated), 'D' FROM revised
+        SELECT *, (load_dttm::DATE + 1)::TIMESTAMP AS batch_dttm
+        FROM (SELECT *, 'I' AS operation_type, {_DAYS[0]} AS load_dttm FROM opening
+              UNION ALL SELECT *, 'I', {_DAYS[1]} FROM inserted
+              UNION ALL SELECT * EXCLUDE (updated), 'U', {_DAYS[2]} FROM revised WHERE updated
+              UNION ALL SELECT * EXCLUDE (updated), 'D', {_DAYS[3]} FROM revised
                         WHERE id IN (SELECT id FROM requests WHERE operation_type = 'D')))
     {WAREHOUSE_DAILY_REFRESH.replace("cdc_tracking_products", "captured")}"""
+
+_JUDGED_BY_PAIR = f"""(
+    SELECT *, batch_dttm = min(batch_dttm) OVER (PARTITION BY id, hash) AS is_loaded FROM ({CHANGE_LOG_INGEST}))"""
+
+HISTORY_LOAD_BY_PAIR = f"""
+    SELECT 'history' AS table_name, * FROM ({HISTORY_LOAD})
+    UNION ALL BY NAME SELECT * RENAME (mart AS table_name) FROM ({WAREHOUSE_DAILY_REFRESH})
+    """.replace(JUDGED_LOG, _JUDGED_BY_PAIR)
+
+
+def successive_changes(states: str, times: str, key: str) -> str:
+    """The changes from each of `states` (rows with the time `taken`) to the next of `times`, the first from nothing."""
+    return f"""(
+        WITH schedule AS (SELECT *, lead(taken) OVER (ORDER BY taken) AS next FROM (SELECT DISTINCT * FROM {times})),
+        later AS (FROM {states}),
+        earlier AS (
+            SELECT later.* REPLACE (next AS taken) FROM later JOIN schedule USING (taken) WHERE next IS NOT NULL)
+        SELECT *, if(EXISTS (FROM earlier e WHERE e.{key} = c.{key} AND e.taken = c.taken), 'U', 'I') AS operation_type
+        FROM (FROM later EXCEPT FROM earlier) c
+        UNION ALL
+        SELECT *, 'D' FROM earlier ANTI JOIN later USING ({key}, taken))"""
+
+
+EXTRACT_TIMES = "SELECT snapshot_dttm AS taken FROM tracking_products"
+EXTRACT_STATES = f"SELECT * RENAME (snapshot_dttm AS taken) FROM {CLEAN_EXTRACTS}"
+_WEEK_LATER = f"{LAST_EXTRACT} + INTERVAL 7 DAY"
+_CHANGES_UP_TO_NOW = successive_changes(
+    f"""({EXTRACT_STATES} UNION ALL SELECT id, status_nm, create_dttm, update_dttm, {_WEEK_LATER}
+         FROM ({CURRENT_STATE}) WHERE {LAST_EXTRACT} IS NOT NULL)""",
+    f"({EXTRACT_TIMES} UNION ALL SELECT {_WEEK_LATER})",
+    "id",
+)
+
+CAPTURE_SUCCESSIVE_EXTRACTS = f"""
+    SELECT * EXCLUDE (taken), taken AS load_dttm, sha256({CONTENT_TEXT}) AS hash FROM {_CHANGES_UP_TO_NOW}"""
+
+_MONTHLY_RUNS = "generate_series(TIMESTAMP '2024-11-01', TIMESTAMP '2025-02-01', INTERVAL 1 MONTH) runs(taken)"
+_OPEN_ACCOUNTS = f"""(
+    SELECT account_num, account_type, dict_status_cd, dict_currency_cd, dict_bank_division_cd, taken
+    FROM bank_account JOIN {_MONTHLY_RUNS} ON effective_from_date <= taken AND taken < effective_to_date
+    QUALIFY dict_status_cd <> 'CLS' AND row_number() OVER (
+        PARTITION BY account_num, taken ORDER BY effective_from_date DESC, processed_dttm DESC,
+        {", ".join(f"{name} DESC" for name in ACCOUNT_MODEL[ACCOUNTS_TABLE].names)}) = 1)"""
+
+ONBOARDED_TABLE_REFRESH = f"""
+    SELECT * EXCLUDE (taken), taken AS valid_from_dttm,
+           strftime(coalesce(lead(taken) OVER (PARTITION BY account_num ORDER BY taken) - INTERVAL 1 SECOND, {_OPEN}),
+                    '%Y-%m-%d %H:%M:%S') AS valid_to_dttm,
+           if(operation_type = 'D', 'Y', 'N') AS deleted_flg
+    FROM {successive_changes(_OPEN_ACCOUNTS, _MONTHLY_RUNS, "account_num")}"""

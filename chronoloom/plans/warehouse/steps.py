@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoloom.operators.changes import OPERATION, mark_tombstones
-from chronoloom.operators.load_history import close_versions, open_versions
+from chronoloom.operators.load_history import close_versions, last_closings, open_versions
 from chronoloom.plans.warehouse.layers import VERSION
 from chronoloom.plans.warehouse.log import read_log, with_hash
 from chronoloom.plans.warehouse.queries import end_as_text, staged_last_run
@@ -17,7 +17,8 @@ def change_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_after_closing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier runs' versions with the ends that the last run's updates and deletes give them."""
     warehouse = staged_last_run(read_log(spark, data_dir))
-    return end_as_text(close_versions(warehouse.history.read(), warehouse.stage.read()).select(VERSION.names))
+    closings = last_closings(open_versions(warehouse.stage.read()))
+    return end_as_text(close_versions(warehouse.history.read(), closings).select(VERSION.names))
 
 
 def opened_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoloom.operators.joins import without_keys
+from chronoloom.functions.times import day_of
+from chronoloom.operators.aggregates import overall
+from chronoloom.operators.joins import possibly_with_keys, without_keys
 from chronoloom.plans.accounts.model import AccountModel
 from chronoloom.scratch import materialize
 from chronoloom.sources.delimited import is_accepted, judge_lines, typed_rows
 from chronoloom.sources.schemas import ACCOUNTS_TABLE, LANDING_LINES
+from chronoloom.sources.tables import PERIOD, Table
 from chronoloom.streaming.job import StreamJob
 
 
 class AccountIngest(StreamJob):
     """Appends the account versions that the model's table lacks, and quarantines the lines that it refuses.
 
-    The table itself is the memory of what has been seen, so a line sent again is dropped however much later.
+    The table itself is the memory of what has been seen, so a line sent again is dropped however much later. Rows are
+    stored by the month of their entry, and only the months that an arrival has are read.
     """
 
     schema = LANDING_LINES
@@ -22,7 +26,8 @@ class AccountIngest(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark)
         model = AccountModel(spark, location)
-        self.accounts = model.tables[ACCOUNTS_TABLE]
+        table = model.tables[ACCOUNTS_TABLE]
+        self.accounts = Table(spark, table.path, table.schema, period=F.trunc(day_of("processed_dttm"), "month"))
         self.quarantine = model.quarantine
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -32,8 +37,10 @@ class AccountIngest(StreamJob):
     def absorb(self, arrival: DataFrame, label: str) -> None:
         judged, schema = materialize(arrival), self.accounts.schema
         self.quarantine.append(judged.where(~is_accepted()), label)
-        versions = typed_rows(judged.where(is_accepted()), schema).distinct()
-        self.accounts.append(without_keys(versions, self.accounts.read(), schema.names, nulls_match=True), label)
+        versions = typed_rows(judged.where(is_accepted()), schema)
+        months = overall(versions, F.collect_set(self.accounts.period))
+        stored = possibly_with_keys(self.accounts.read(F.array_contains(months, F.col(PERIOD))), versions, schema.names)
+        self.accounts.append(without_keys(versions.distinct(), stored, schema.names, nulls_match=True), label)
 
     def result(self) -> DataFrame:
         return self.accounts.read()

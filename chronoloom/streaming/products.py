@@ -2,11 +2,12 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronoloom.functions.times import hour_start
+from chronoloom.functions import ColumnOrName
+from chronoloom.functions.times import day_of, hour_start, week_start
 from chronoloom.operators.aggregates import overall
 from chronoloom.operators.changes import OPERATION, diff_rows, is_delete, merge_action
 from chronoloom.operators.joins import flag_keys, lookup, without_keys
@@ -14,10 +15,11 @@ from chronoloom.operators.load_history import Match
 from chronoloom.plans.products.sequences import lead_times, orders_and_arrivals, stock_outs
 from chronoloom.plans.warehouse.continuous import ContinuousHistory
 from chronoloom.plans.warehouse.layers import Warehouse
-from chronoloom.plans.warehouse.log import CHANGE_ORDER, STATE_COLUMNS, last_changes
+from chronoloom.plans.warehouse.log import CHANGE_ORDER, STATE_COLUMNS, last_changes, stored_log
+from chronoloom.plans.warehouse.source_table import capture_each_extract
 from chronoloom.scratch import materialize
-from chronoloom.sources.schemas import BIGINT, CHANGE_LOG, FLAG, TIME, optional, required
-from chronoloom.sources.tables import KeyedTable, Table
+from chronoloom.sources.schemas import BIGINT, CHANGE_LOG, FLAG, PRODUCT_EXTRACTS, TIME, optional, required
+from chronoloom.sources.tables import PERIOD, KeyedTable, Table
 from chronoloom.streaming.job import StreamJob
 
 
@@ -25,6 +27,15 @@ def _log_fields(*names: str) -> StructType:
     return StructType([CHANGE_LOG[name] for name in names])
 
 
+def _week(time: ColumnOrName) -> Column:
+    return week_start(day_of(time))
+
+
+def _weeks_from(rows: DataFrame, time: Column) -> Column:
+    """The stored weeks from that of `time`, an aggregate of `rows`, on. Spark prunes files by it."""
+    return F.col(PERIOD) >= overall(rows, _week(time))
+
+
 HOURLY_GROUP = StructType([required("window_start", TIME), *_log_fields(OPERATION, "status_nm")])
 HOURLY_COUNTS = StructType([*HOURLY_GROUP, required("n_changes", BIGINT)])
 COUNTED_CHANGES = StructType([*HOURLY_GROUP, CHANGE_LOG["change_seq"]])
@@ -50,8 +61,27 @@ LEAD_TIMES = StructType(
 )
 
 
+class ExtractCapture(StreamJob):
+    """Logs the changes of each arriving extract. Extracts must arrive whole and in time order.
+
+    The log that it keeps can be the source of any other job here.
+    """
+
+    schema = PRODUCT_EXTRACTS
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark)
+        self.log = stored_log(spark, f"{location}/capture/products")
+
+    def absorb(self, arrival: DataFrame, label: str) -> None:
+        capture_each_extract(arrival, self.log.path)
+
+    def result(self) -> DataFrame:
+        return self.log.read()
+
+
 class WarehouseRefresh(StreamJob):
-    """Loads history, calendar and marts from new log files only. Runs must arrive whole and in time order.
+    """Loads history, calendar and marts from new log files only. It is cheapest when runs arrive in time order.
 
     The marts describe `run_time`, or the moment of each arrival if there is none.
     """
@@ -117,7 +147,7 @@ class HourlyChangeCounts(StreamJob):
     """Counts distinct changes per hour of capture time, operation and status.
 
     A copy may come at any time, so every capture number must be remembered. They are kept in a table, not in the
-    stream's state: there only the hours that an arrival reaches back to are read, and copies are dropped before the
+    stream's state: there only the weeks that an arrival reaches back to are read, and copies are dropped before the
     shuffle, which a streaming `dropDuplicates` does not do.
     """
 
@@ -125,15 +155,15 @@ class HourlyChangeCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark)
-        self.counted = Table(spark, f"{location}/detail/counted_changes", COUNTED_CHANGES)
+        self.counted = Table(spark, f"{location}/detail/counted_changes", COUNTED_CHANGES, _week("window_start"))
         self.counts = KeyedTable(spark, f"{location}/report/hourly_changes", HOURLY_COUNTS, HOURLY_GROUP.names)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.withColumn("window_start", hour_start("load_dttm")).select(COUNTED_CHANGES.names)
 
     def absorb(self, arrival: DataFrame, label: str) -> None:
-        in_reach = F.col("window_start") >= overall(arrival, F.min("window_start"))
-        uncounted = without_keys(arrival.distinct(), self.counted.read().where(in_reach), ["change_seq"])
+        in_reach = self.counted.read(_weeks_from(arrival, F.min("window_start")))
+        uncounted = without_keys(arrival.distinct(), in_reach, ["change_seq"])
         group = HOURLY_GROUP.names
         added = self.counted.rows_of(self.counted.append(uncounted, label)).groupBy(group).count()
         totals = lookup(added, self.counts.read(), group, nulls_match=True)
@@ -154,7 +184,7 @@ class StockOutAlerts(StreamJob):
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(hours=72)):
         super().__init__(spark)
         self.patience = patience
-        self.changes = Table(spark, f"{location}/detail/status_changes", STATUS_CHANGES)
+        self.changes = Table(spark, f"{location}/detail/status_changes", STATUS_CHANGES, _week("load_dttm"))
         self.episodes = KeyedTable(spark, f"{location}/detail/stock_outs", STOCK_OUTS, ["start_seq"])
         self.alerts = KeyedTable(spark, f"{location}/report/stock_out_alerts", STOCK_OUTS, ["start_seq"])
 
@@ -163,13 +193,15 @@ class StockOutAlerts(StreamJob):
 
     def absorb(self, arrival: DataFrame, label: str) -> None:
         arrived = self.changes.rows_of(self.changes.append(arrival.distinct(), label))
+        if arrived.isEmpty():
+            return
         revised = self.episodes.rows_of(self.episodes.merge(self._episode_changes(arrived), label))
 
         def unsettled(rows: DataFrame) -> DataFrame:
             flagged = flag_keys(rows, revised, ["start_seq"], "is_revised")
             return flagged.where(F.col("is_revised") | F.col("cleared_dttm").isNull()).drop("is_revised")
 
-        now = overall(self.changes.read(), F.max("load_dttm"))
+        now = overall(self.changes.read(_weeks_from(arrived, F.max("load_dttm"))), F.max("load_dttm"))
         due = unsettled(self.episodes.read()).where(F.coalesce("cleared_dttm", now) >= F.col("alert_dttm"))
         self.alerts.merge(diff_rows(unsettled(self.alerts.read()), due), label)
 
@@ -186,7 +218,8 @@ class StockOutAlerts(StreamJob):
         starts = affected.select("id", start)
         restarts = earliest.union(starts).groupBy("id").agg(F.min("restart").alias("restart"))
 
-        recent = lookup(self.changes.read(), restarts, ["id"], "inner").where(position >= F.col("restart"))
+        in_reach = self.changes.read(_weeks_from(restarts, F.min("restart.load_dttm")))
+        recent = lookup(in_reach, restarts, ["id"], "inner").where(position >= F.col("restart"))
         redone = stock_outs(materialize(recent.drop("restart"))).withColumns(
             {"alert_dttm": F.col("start_dttm") + self.patience, "cleared_dttm": F.col("end_dttm")}
         )
@@ -201,7 +234,7 @@ class OrderLeadTimes(StreamJob):
     def __init__(self, spark: SparkSession, location: str, within: timedelta = timedelta(days=7)):
         super().__init__(spark)
         self.within = within
-        self.events = Table(spark, f"{location}/detail/order_events", ORDER_EVENTS)
+        self.events = Table(spark, f"{location}/detail/order_events", ORDER_EVENTS, _week("load_dttm"))
         self.matches = KeyedTable(spark, f"{location}/report/order_lead_times", LEAD_TIMES, ["order_seq"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -216,7 +249,8 @@ class OrderLeadTimes(StreamJob):
         )
         last_needed = F.when(F.col("is_arrival"), F.col("last_order") + self.within).otherwise(F.col("last_order"))
         is_nearby = F.col("load_dttm").between(F.col("first_order"), last_needed)
-        nearby = lookup(self.events.read(), spans, ["id"], "inner").where(is_nearby)
+        in_reach = self.events.read(_weeks_from(spans, F.min("first_order")))
+        nearby = lookup(in_reach, spans, ["id"], "inner").where(is_nearby)
         self.matches.append(lead_times(materialize(nearby.select(ORDER_EVENTS.names)), self.within), label)
 
     def result(self) -> DataFrame:

@@ -8,9 +8,10 @@ from chronoloom.functions.validity import END, START
 from chronoloom.plans import RUN_DAY, RUN_TIME
 from chronoloom.plans.phones.contacts import CUSTOMER, PARTY, PartyData
 from chronoloom.plans.warehouse.queries import end_as_precise_text, end_as_text
+from chronoloom.plans.warehouse.source_table import capture_each_extract, first_extract_time
 from chronoloom.scratch import work_folder
 from chronoloom.sources.inputs import read_source, source_path
-from chronoloom.sources.schemas import BRIDGE_TABLE, CONTACTS_TABLE, LINES_TABLE, LOG_TABLE
+from chronoloom.sources.schemas import BRIDGE_TABLE, CONTACTS_TABLE, EXTRACTS_TABLE, LINES_TABLE, LOG_TABLE
 from chronoloom.streaming import accounts, contacts, products
 from chronoloom.streaming.job import StreamJob
 
@@ -20,6 +21,21 @@ def stream_warehouse_refresh(spark: SparkSession, data_dir: str, run_time: datet
     return end_as_text(_run(products.WarehouseRefresh, spark, source_path(data_dir, LOG_TABLE), run_time))
 
 
+def stream_captured_log(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Capture arriving extracts into a stored log, follow that log into history and marts, and return the history.
+
+    The earliest extract is captured and loaded first, as an opening load. The loader then resumes from its checkpoint.
+    """
+    location = work_folder(spark, "stream")
+    capture, loader = products.ExtractCapture(spark, location), products.WarehouseRefresh(spark, location, run_time)
+    extracts = read_source(spark, data_dir, EXTRACTS_TABLE)
+    if capture_each_extract(extracts.where(extracts.snapshot_dttm == first_extract_time(extracts)), capture.log.path):
+        loader.catch_up(capture.log.path, f"{location}/checkpoints/loader")
+        capture.catch_up(source_path(data_dir, EXTRACTS_TABLE), f"{location}/checkpoints/capture")
+        loader.catch_up(capture.log.path, f"{location}/checkpoints/loader")
+    return end_as_text(loader.result())
+
+
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of live products from changes that arrive in any order."""
     return _run(products.CurrentState, spark, source_path(data_dir, LOG_TABLE))

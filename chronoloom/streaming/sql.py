@@ -3,13 +3,27 @@
 from chronoloom.plans.accounts.sql import accepted_rows
 from chronoloom.plans.phones.sql import CURRENT_BRIDGE, IS_LOCAL, PHONE_HISTORY
 from chronoloom.plans.products.sql import EPISODES, LAST_CAPTURE
-from chronoloom.plans.warehouse.sql import CHANGES, CURRENT_STATE, HISTORY_CONTINUOUS, HISTORY_LOAD
+from chronoloom.plans.warehouse.sql import (
+    CHANGES,
+    CURRENT_STATE,
+    EXTRACT_STATES,
+    EXTRACT_TIMES,
+    HISTORY_CONTINUOUS,
+    HISTORY_LOAD,
+    successive_changes,
+)
 
 STREAM_WAREHOUSE_REFRESH = HISTORY_LOAD
 STREAM_CURRENT_STATE = CURRENT_STATE
 STREAM_HISTORY_CONTINUOUS = HISTORY_CONTINUOUS
 STREAM_PHONE_HISTORY = PHONE_HISTORY
 
+STREAM_CAPTURED_LOG = f"""
+    WITH captured AS (
+        SELECT *, taken AS load_dttm, taken AS batch_dttm
+        FROM {successive_changes(f"({EXTRACT_STATES})", f"({EXTRACT_TIMES})", "id")})
+    {HISTORY_LOAD.replace("cdc_tracking_products", "captured")}"""
+
 STREAM_HOURLY_CHANGE_COUNTS = f"""
     SELECT date_trunc('hour', load_dttm) AS window_start, operation_type, status_nm, count(*) AS n_changes
     FROM {CHANGES} GROUP BY ALL"""

@@ -6,13 +6,23 @@ from unittest.mock import patch
 
 import pytest
 
+from chronoloom.functions.times import OPEN_DATE, OPEN_TIME
 from chronoloom.plans import RUN_DAY, RUN_TIME
 from chronoloom.plans.phones.contacts import PartyData
 from chronoloom.plans.warehouse import sql as warehouse_sql
 from chronoloom.plans.warehouse.queries import end_as_precise_text, end_as_text
-from chronoloom.sources.schemas import CHANGE_LOG
+from chronoloom.sources.schemas import CHANGE_LOG, CONTACTS
 from chronoloom.streaming import accounts, contacts, products, sql
-from tests.support import Stopped, assert_matches_sql, bag, database, stop_at_write_to, write_rows
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    bag,
+    database,
+    frame,
+    ruin_periods_before,
+    stop_at_write_to,
+    write_rows,
+)
 
 
 def thirds(rows: list[tuple]) -> list[list[tuple]]:
@@ -145,3 +155,69 @@ def test_a_new_checkpoint_over_the_same_tables_is_not_taken_for_a_repeat(spark,
     for number in (1, 2):
         source = write_rows(tmp_path / f"{number}.parquet", [change(number, 1, "in stock", number)], CHANGE_LOG)
         assert job.catch_up(source, str(tmp_path / f"checkpoint-{number}")).count() == number
+
+
+def test_a_stream_follows_the_log_that_another_captures(spark, location, deliver, tmp_path):
+    capture, loader = products.ExtractCapture(spark, location), products.WarehouseRefresh(spark, location, RUN_TIME)
+    first, second, third = (datetime(2025, 1, day) for day in (1, 2, 3))
+
+    def load():
+        return loader.catch_up(capture.log.path, str(tmp_path / "loaded"))
+
+    deliver(capture, [(1, "ordered", first, first, first), (2, "ordered", first, first, first)])
+    assert load().count() == 2
+    stop_before_renaming = patch("chronoloom.sources.tables.rename", side_effect=Stopped("stopped on purpose"))
+    with stop_before_renaming, pytest.raises(Exception, match="stopped on purpose"):
+        deliver(capture, [(1, "in stock", first, second, second), (3, "ordered", third, third, third)])
+    assert load().count() == 2
+    deliver(capture)
+    before_second, before_third = (time - timedelta(seconds=1) for time in (second, third))
+    assert bag(load().select("id", "operation_type", "valid_from_dttm", "valid_to_dttm")) == bag(
+        [
+            *((1, "I", first, before_third), (1, "U", second, before_third), (1, "D", third, OPEN_TIME)),
+            *((2, "I", first, before_second), (2, "D", second, OPEN_TIME), (3, "I", third, OPEN_TIME)),
+        ]
+    )
+    assert bag(loader.warehouse.marts["actual"].read().select("id")) == bag([(3,)])
+
+
+@pytest.mark.parametrize(
+    "job", [products.HourlyChangeCounts, products.StockOutAlerts, products.OrderLeadTimes, products.HistoryUpkeep]
+)
+def test_an_arrival_does_not_open_the_weeks_before_its_reach(spark, location, job):
+    job = job(spark, location)
+    old = frame(spark, [change(1, 1, "ordered", 0, "I"), change(2, 1, "in stock", 1)], CHANGE_LOG)
+    if isinstance(job, products.HistoryUpkeep):
+        job.history.rebuild(old)
+    else:
+        job.absorb(job.prepare(old), "old")
+    ruin_periods_before(location, "2025-03-01")
+    job.absorb(job.prepare(frame(spark, [change(3, 1, "in stock", 2000)], CHANGE_LOG)), "new")
+
+
+def test_account_lines_are_compared_only_with_their_months_of_entry(spark, location):
+    job = accounts.AccountIngest(spark, location)
+
+    def absorb(entered: str, label: str) -> int:
+        line = f"1|x|ACT|810|40817|2020-01-01||0001|2020-01-01|2999-12-31|clerk|false|{entered}"
+        job.absorb(job.prepare(frame(spark, [(1, RUN_DAY, "bank_account", line)], job.schema)), label)
+        return job.accounts.rows_of(job.accounts.find(label)).count()
+
+    absorb("2024-01-31", "old")
+    ruin_periods_before(location, "2025-01-01")
+    assert (absorb("2025-02-01", "new"), absorb("2025-02-01", "again")) == (1, 0)
+
+
+def test_one_more_contact_with_a_crowded_phone_revisits_no_other(spark, odd_dir, location):
+    job = contacts.PhoneHistoryUpkeep(spark, location, PartyData.in_folder(spark, odd_dir), RUN_TIME)
+    customer = job.routes.first().uniq_counterparty_rk
+
+    def absorb(label: str, kind: str, *ages: int) -> int:
+        starts = (RUN_DAY - timedelta(age) for age in ages)
+        rows = [(customer, start, OPEN_DATE, "+70000000000", kind, None, None, "MDMP") for start in starts]
+        job.absorb(frame(spark, rows, CONTACTS), label)
+        return job.owned.rows_of(job.owned.find(label)).count()
+
+    assert absorb("crowd", "HomePhone", *range(1, 101)) == 100
+    assert absorb("another", "HomePhone", 200) == 1
+    assert job.owned.read().where("main_dup_flg").count() == 1

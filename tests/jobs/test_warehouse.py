@@ -1,17 +1,25 @@
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from chronoloom.functions.times import OPEN_TIME
+from chronoloom.plans.accounts.model import AccountModel
 from chronoloom.plans.warehouse.continuous import ContinuousHistory
 from chronoloom.plans.warehouse.layers import Warehouse, rebuild_warehouse, refresh_warehouse
 from chronoloom.plans.warehouse.log import HASHED_LOG, compact_log, compacted, ingest_changes, live_products, read_log
-from chronoloom.plans.warehouse.onboarding import Feed, onboard_feed
-from chronoloom.plans.warehouse.source_table import ProductSource, capture_extract_changes, refresh_replica
+from chronoloom.plans.warehouse.onboarding import Feed, OnboardedTable, onboard_feed
+from chronoloom.plans.warehouse.source_table import (
+    EXTRACT,
+    ProductSource,
+    capture_extract,
+    capture_extract_changes,
+    refresh_replica,
+)
 from chronoloom.sources.inputs import read_path, source_path
-from chronoloom.sources.schemas import CHANGE_LOG
-from chronoloom.sources.tables import Table
+from chronoloom.sources.schemas import CHANGE_LOG, PRODUCT_EXTRACTS
+from chronoloom.sources.tables import PERIOD, Table
 from tests.support import bag, frame, stop_at_write_to, write_rows
 
 
@@ -109,7 +117,7 @@ def test_a_run_stopped_at_every_step_in_turn_ends_with_the_same_tables(spark, lo
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.load_all(frame(spark, LOG[:8], CHANGE_LOG), SATURDAY)
     earlier_history = bag(warehouse.history.read())
-    for step in ["stage/products", "product_history", "calendar", "report/stopped", "compared_runs"]:
+    for step in ["stage/products", "product_history", "calendar", "report/stopped"]:
         with stop_at_write_to(step):
             refresh_warehouse(spark, log_path, warehouse.location, AS_OF)
         assert bag(warehouse.history.read()) in (earlier_history, bag(loaded_daily.history.read()))
@@ -129,6 +137,45 @@ def test_a_row_added_to_a_run_that_was_already_compared_is_still_loaded(spark, t
     assert (counts["stage"], counts["history"]) == (1, 9)
 
 
+CORRECTED_LOGS = {
+    "a row replaced within its run": [*LOG[:8], (9, 99, "ordered", at(7), at(7), "I", at(7), SUNDAY), LOG[9]],
+    "a late update of a deleted product": [*LOG, (12, 3, "in stock", at(5), at(6, 9), "U", at(6, 9), SATURDAY)],
+    "a late row with content known from its own run": [*LOG, (12, 2, "stopped", at(5), at(6), "U", at(6), SATURDAY)],
+    "a late row that makes a later one old news": [*LOG, (12, 2, "in stock", at(5), at(6), "U", at(5), FRIDAY)],
+}
+
+
+@pytest.mark.parametrize("correction", CORRECTED_LOGS)
+def test_refreshing_from_a_corrected_log_equals_a_rebuild(spark, tmp_path, correction):
+    refreshed, rebuilt = (Warehouse(spark, str(tmp_path / name)) for name in ("refreshed", "rebuilt"))
+    refreshed.load_stage(frame(spark, LOG, CHANGE_LOG))
+    refreshed.load_history()
+    before = bag(refreshed.history.read())
+    corrected = write_rows(tmp_path / "corrected.parquet", CORRECTED_LOGS[correction], CHANGE_LOG)
+    for warehouse in (refreshed, rebuilt):
+        warehouse.refresh(corrected, AS_OF + timedelta(days=1))
+    found = contents(refreshed)
+    assert found["history"] != before and found["stage"].total() == 1
+    assert found == contents(rebuilt) | {"stage": found["stage"]}
+
+
+def test_a_run_reads_only_new_writes_of_a_stored_log_and_writes_only_what_it_staged(spark, loaded_daily, tmp_path):
+    log, warehouse = str(tmp_path / "log"), Warehouse(spark, str(tmp_path))
+    ingest_changes(spark, write_rows(tmp_path / "first.parquet", LOG[:8], CHANGE_LOG), log)
+    warehouse.refresh(log, SATURDAY)
+    ingest_changes(spark, write_rows(tmp_path / "second.parquet", LOG[8:], CHANGE_LOG), log)
+    with stop_at_write_to("bookmarks"):
+        warehouse.refresh(log, AS_OF)
+    with patch.object(warehouse, "load_stage", wraps=warehouse.load_stage) as load_stage:
+        warehouse.refresh(log, AS_OF)
+
+    compared = load_stage.call_args.args[0]
+    assert bag(compared) == bag(LOG[8:]) and all(f"{PERIOD}=2024-01-07" in file for file in compared.inputFiles())
+    versions = warehouse.history.versions
+    assert [versions.rows_of(commit).count() for commit in versions.commits()] == [8, 1]
+    assert contents(warehouse) == contents(loaded_daily)
+
+
 def test_ingesting_keeps_repeats_but_adds_nothing_twice(spark, log_path, tmp_path):
     stored = str(tmp_path / "log")
     assert ingest_changes(spark, write_rows(tmp_path / "first.parquet", LOG[:4] + LOG[:1], CHANGE_LOG), stored) == 5
@@ -186,15 +233,63 @@ def test_changes_to_the_source_reach_the_warehouse_through_its_log(spark, tmp_pa
     assert source.update(statuses((1, "in stock"), (2, "reserved")), at(7)) == 1
     assert source.delete(statuses((3, None), (3, None)), at(8)) == 1
 
-    log = read_path(spark, source.log_path, CHANGE_LOG)
+    log = read_path(spark, source.log.path, CHANGE_LOG)
     assert sorted(row.change_seq for row in log.collect()) == list(range(1, 8))
     columns = ["id", "status_nm", "update_dttm"]
     expected = bag([(1, "stopped", at(6)), (2, "reserved", at(7))])
     assert bag(source.products.read().select(columns)) == bag(live_products(log).select(columns)) == expected
-    refresh_warehouse(spark, source.log_path, str(tmp_path), at(10))
+    refresh_warehouse(spark, source.log.path, str(tmp_path), at(10))
     assert bag(Warehouse(spark, str(tmp_path)).marts["actual"].read().select(columns)) == expected
 
 
+def test_a_batch_of_requests_is_known_by_its_content_and_not_by_its_time(spark, tmp_path):
+    source = ProductSource(spark, str(tmp_path))
+
+    def requests(*numbers):
+        return frame(spark, [(at(1), number) for number in numbers], "load_dttm timestamp_ntz, change_seq long")
+
+    assert (source.insert(requests(1, 2), at(5)), source.insert(requests(3), at(5))) == (2, 1)
+    source.insert(requests(2, 1), at(6))
+    with stop_at_write_to("source/products"):
+        source.insert(requests(3), at(7), batch_id="again")
+    with pytest.raises(ValueError, match="stopped half-way"):
+        source.insert(requests(4), at(8))
+    with pytest.raises(ValueError, match="other requests"):
+        source.insert(requests(4), at(8), batch_id="again")
+    source.insert(requests(3), at(9), batch_id="again")
+
+    expected = bag([(1, at(5)), (2, at(5)), (3, at(5)), (4, at(7))])
+    assert [bag(table.read().select("id", "create_dttm")) for table in (source.products, source.log)] == 2 * [expected]
+
+
+EXTRACTS = {1: {1: "a"}, 2: {1: "b", 2: "a", 3: "a"}, 3: {1: "a", 3: "a"}}
+
+
+def test_the_log_implies_each_extract_in_turn(spark, tmp_path):
+    def capture(day: int, statuses: dict) -> None:
+        extract = frame(spark, [(*row, None, None) for row in statuses.items()], EXTRACT)
+        capture_extract(extract, at(day), f"{tmp_path}/log")
+
+    for day, statuses in EXTRACTS.items():
+        # An extract whose capture is stopped and never repeated leaves no trace.
+        with stop_at_write_to("log"):
+            capture(2 * day, {7: "lost"})
+        capture(2 * day + 1, statuses)
+        log = read_path(spark, f"{tmp_path}/log", CHANGE_LOG)
+        assert dict(live_products(log).select("id", "status_nm").collect()) == statuses
+    assert sorted(f"{row.id}{row.operation_type}" for row in log.collect()) == ["1I", "1U", "1U", "2D", "2I", "3I"]
+    with pytest.raises(ValueError, match="older than the last"):
+        capture(1, {})
+
+
+def test_a_growing_folder_of_extracts_is_compared_with_the_last_capture(spark, tmp_path):
+    for day, statuses in EXTRACTS.items():
+        rows = [(*row, None, None, at(day)) for row in statuses.items()]
+        write_rows(tmp_path / "extracts" / f"{day}.parquet", rows, PRODUCT_EXTRACTS)
+        logged = capture_extract_changes(spark, f"{tmp_path}/extracts", f"{tmp_path}/log")
+    assert bag(logged.select("id", "status_nm", "operation_type")) == bag([(1, "a", "U"), (2, "a", "D")])
+
+
 def test_capturing_and_replicating_again_change_nothing(spark, odd_dir, tmp_path):
     extracts, log = source_path(odd_dir, "tracking_products"), source_path(odd_dir, "cdc_tracking_products")
     captured, replica = str(tmp_path / "captured"), str(tmp_path / "replica")
@@ -213,6 +308,38 @@ def test_another_table_is_onboarded_from_a_configuration_file(spark, odd_dir, od
     assert bag(history.where("is_current").select("account_num")) == bag({row[:1] for row in odd_rows["bank_account"]})
 
 
+def test_the_librarys_own_tables_can_be_onboarded(spark, odd_dir, tmp_path):
+    model = AccountModel(spark, f"{tmp_path}/model")
+    feed = Feed("bank_account", ["account_num"], "processed_dttm", ["user_nm"])
+    accounts = feed.read(spark, odd_dir)
+    model.tables["bank_account"].replace(accounts.withColumn("user_nm", F.lit("superseded")))
+    model.tables["bank_account"].replace(accounts)
+    from_model, from_files = (onboard_feed(spark, folder, feed, str(tmp_path)) for folder in (model.location, odd_dir))
+    assert bag(from_model) == bag(from_files)
+
+
+def test_an_onboarded_table_follows_its_source_through_stops_and_deletes(spark, tmp_path):
+    sources = [frame(spark, rows.items(), "code int, name string") for rows in [*EXTRACTS.values(), {2: None, 3: "a"}]]
+    table = OnboardedTable(spark, str(tmp_path), Feed("codes", ["code"], tracked=["name"]), sources[0].schema)
+    for day, stop in enumerate(["stage/codes", "codes_versions", "report/codes"], 1):
+        with stop_at_write_to(stop):
+            table.refresh(sources[day - 1], at(day))
+        if day < 3:
+            table.refresh(sources[day - 1], at(day))
+    assert table.refresh(sources[3], at(4)) == table.refresh(sources[3], at(4)) == 2
+
+    assert bag(table.report.read()) == bag(sources[3])
+    assert bag(table.history.read()) == bag(
+        (code, name, operation, at(start), at(end) - SECOND if end else OPEN_TIME, "Y" if operation == "D" else "N")
+        for code, name, operation, start, end in [
+            *((1, "a", "I", 1, 2), (1, "b", "U", 2, 3), (1, "a", "U", 3, 4), (1, "a", "D", 4, None)),
+            *((2, "a", "I", 2, 3), (2, "a", "D", 3, 4), (2, None, "I", 4, None), (3, "a", "I", 2, None)),
+        ]
+    )
+    with pytest.raises(ValueError, match="later run"):
+        table.refresh(sources[0], at(3, 11))
+
+
 @pytest.mark.parametrize(
     ("keys", "tracked", "complaint"),
     [

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pytest import mark
 
 from chronoloom.functions.times import OPEN_TIME
-from chronoloom.operators.load_history import merge_history, stage_increment
+from chronoloom.operators.load_history import absent_rows, close_versions, last_closings, open_versions, stage_increment
 from tests.support import bag, frame
 
 RUNS = [datetime(2024, 1, day) for day in range(1, 7)]
@@ -34,5 +34,6 @@ def load_run_by_run(log: list[tuple], match: str) -> list[list]:
 @given(log=st.lists(ROWS, min_size=25, max_size=40), loaded_before=st.sampled_from(RUNS))
 def test_catching_up_from_any_run_gives_the_history_of_daily_loads(spark, match, log, loaded_before):
     history = frame(spark, load_run_by_run([row for row in log if row[3] < loaded_before], match), HISTORY)
-    stage = frame(spark, stage_increment(frame(spark, log, LOG), history, match=match).collect(), LOG)
-    assert bag(merge_history(history, stage, deleted_at="valid_from_dttm")) == bag(load_run_by_run(log, match))
+    absent = absent_rows(frame(spark, log, LOG), history, ["id"])
+    opened = open_versions(frame(spark, stage_increment(absent, history, match=match).collect(), LOG))
+    assert bag(close_versions(history.union(opened), last_closings(opened))) == bag(load_run_by_run(log, match))

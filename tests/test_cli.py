@@ -7,6 +7,7 @@ from chronoloom.catalog import JOB_MODULES, SMALL_QUERY_MODULES, queries_in
 from chronoloom.cli import main
 from chronoloom.plans.phones.history import history_table
 from chronoloom.plans.phones.sql import PHONE_HISTORY
+from chronoloom.plans.warehouse.source_table import ProductSource
 from chronoloom.plans.warehouse.sql import CURRENT_STATE, HISTORY_LOAD, MART_ACTUAL
 from tests.support import assert_matches_sql, exact
 
@@ -38,13 +39,19 @@ def test_ingested_changes_feed_the_daily_run(run, odd_dir, tmp_path):
     assert (counts["history"], counts["actual"]) == (size(odd_dir, HISTORY_LOAD), size(odd_dir, MART_ACTUAL))
 
 
-def test_a_stream_reads_arriving_files_and_refuses_a_stored_table(run, odd_dir, tmp_path):
-    arriving = f"{odd_dir}/cdc_tracking_products.parquet"
+def test_a_stream_follows_a_stored_log_and_refuses_a_rewritten_one(run, odd_dir, tmp_path):
     stream = f"stream-log current-state --location {tmp_path} --checkpoint {tmp_path}/progress"
-    assert run(f"{stream} --source {arriving}") == {"rows": size(odd_dir, CURRENT_STATE)}
-    run(f"ingest-changes --changes {arriving} --log {tmp_path}/log")
-    with pytest.raises(ValueError, match="is a stored table"):
-        run(f"{stream} --source {tmp_path}/log")
+    run(f"ingest-changes --changes {odd_dir}/cdc_tracking_products.parquet --log {tmp_path}/log")
+    assert run(f"{stream} --source {tmp_path}/log") == {"rows": size(odd_dir, CURRENT_STATE)}
+    run(f"compact-log --log {tmp_path}/log --target {tmp_path}/short --cut-off 2025-01-10")
+    with pytest.raises(ValueError, match="has been rewritten"):
+        run(f"{stream} --source {tmp_path}/short")
+
+
+def test_retrying_requests_at_a_later_time_adds_nothing(run, spark, odd_dir, tmp_path):
+    change = f"change-products --requests {odd_dir}/cdc_tracking_products.parquet --location {tmp_path}"
+    counts = run(change)
+    assert run(change) == counts and ProductSource(spark, str(tmp_path)).log.read().count() == sum(counts.values()) > 0
 
 
 def test_a_run_time_with_a_zone_is_read_as_that_instant(run, spark, odd_dir, tmp_path):
