@@ -28,6 +28,14 @@ def instant(value: datetime) -> Column:
     return F.lit(in_utc(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def parse_time(text: ColumnOrName, *formats: str) -> Column:
+    """The zone-less timestamp that the first fitting of Spark's datetime `formats` reads, or null if none fits."""
+    # Spark's forgiving parser returns only instants, so the text is read as UTC and taken back to a UTC clock.
+    zoned = F.concat(text, F.lit(" Z"))
+    moment = F.coalesce(*(F.try_to_timestamp(zoned, F.lit(f"{form} X")) for form in formats))
+    return instant(EPOCH) + F.unix_micros(moment) * F.lit(timedelta(microseconds=1))
+
+
 def day_of(time: ColumnOrName) -> Column:
     return column(time).cast("date")
 

@@ -1,11 +1,12 @@
 """Text, time and number expressions over the change log, written so that no session setting changes their value."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoloom.functions.hashing import NULL_TEXT, NULL_TIME, content_hash
+from chronoloom.functions.hashing import NULL_TEXT, NULL_TIME, content_hash, epoch_text
 from chronoloom.functions.times import (
     calendar_columns,
     date_key,
@@ -13,6 +14,7 @@ from chronoloom.functions.times import (
     day_of_week,
     epoch_seconds,
     instant,
+    parse_time,
     seconds_between,
     whole_seconds,
 )
@@ -20,9 +22,10 @@ from chronoloom.operators.changes import OPERATION
 from chronoloom.operators.load_history import CLOSING_GAP, RUN
 from chronoloom.plans import RUN_TIME
 from chronoloom.plans.warehouse.log import HASHED_FIELDS, read_log
-from chronoloom.sources.delimited import parsed
 from chronoloom.sources.inputs import read_source
-from chronoloom.sources.schemas import LINES_TABLE, TIME
+from chronoloom.sources.schemas import LINES_TABLE
+
+ENTRY_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "yyyy/MM/dd HH:mm:ss")
 
 
 def filled_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +49,8 @@ def update_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_change(spark, data_dir, update_epoch=epoch_seconds("update_dttm").cast("double"))
 
 
-def update_times_in_utc(spark: SparkSession, data_dir: str, source_zone: str = "Europe/Berlin") -> DataFrame:
-    """The update time in UTC, for a source that writes the wall-clock time of another zone."""
+def update_times_in_utc(spark: SparkSession, data_dir: str, source_zone: str = "UTC") -> DataFrame:
+    """The update time on a UTC clock. `source_zone` is the zone whose wall-clock time the source writes."""
     return _per_change(spark, data_dir, update_utc=F.convert_timezone(F.lit(source_zone), F.lit("UTC"), "update_dttm"))
 
 
@@ -62,9 +65,9 @@ def closing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_change(spark, data_dir, closing_dttm=F.col(RUN) - CLOSING_GAP)
 
 
-def landed_entry_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entry time that ends each landed line, or null where it is no valid timestamp."""
-    entered = parsed(F.substring_index("line_text", "|", -1), TIME)
+def landed_entry_times(spark: SparkSession, data_dir: str, formats: Sequence[str] = ENTRY_FORMATS) -> DataFrame:
+    """The entry time that ends each landed line, read by the first of `formats` that fits, or else null."""
+    entered = parse_time(F.substring_index("line_text", "|", -1), *formats)
     return read_source(spark, data_dir, LINES_TABLE).select("line_id", entered.alias("processed_dttm"))
 
 
@@ -84,10 +87,20 @@ def capture_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_change(spark, data_dir, day_of_week=day_of_week(day_of("load_dttm")))
 
 
-def changes_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Id and capture time as text, and the capture date, as an export would give them."""
-    id_text, load_text = F.col("id").cast("string"), F.col("load_dttm").cast("string")
-    return _per_change(spark, data_dir, id_text=id_text, load_text=load_text, load_date=day_of("load_dttm"))
+def converted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers and times as an export writes them and as an import reads them back; fractions round to the even."""
+    load_text = F.col("load_dttm").cast("string")
+    return _per_change(
+        spark,
+        data_dir,
+        id_text=F.col("id").cast("string"),
+        epoch_text=epoch_text("load_dttm"),
+        load_text=load_text,
+        load_dttm=load_text.cast("timestamp_ntz"),
+        load_date=day_of("load_dttm"),
+        load_year=F.left(load_text, F.lit(4)).cast("int"),
+        lag_hours=F.bround(_lag_hours()).cast("int"),
+    )
 
 
 def delivery_lags(spark: SparkSession, data_dir: str) -> DataFrame:

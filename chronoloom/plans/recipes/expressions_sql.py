@@ -1,8 +1,6 @@
 """What the expression recipes return, in DuckDB's SQL."""
 
-from chronoloom.plans.accounts.sql import IS_WELL_FORMED
-from chronoloom.plans.warehouse.sql import CONTENT_TEXT, calendar_attributes
-from chronoloom.sources.schemas import TIME
+from chronoloom.plans.warehouse.sql import CONTENT_TEXT, calendar_attributes, epoch_text
 
 _LAG_HOURS = "(epoch_us(batch_dttm) - epoch_us(load_dttm)) / 3600e6"
 
@@ -17,20 +15,24 @@ FILLED_IMAGES = _per_change(
 CHANGE_CAPTIONS = _per_change("operation_type || ': ' || status_nm AS caption")
 BINARY_HASHES = _per_change(f"unhex(sha256({CONTENT_TEXT})) AS digest")
 UPDATE_EPOCHS = _per_change("epoch_us(update_dttm) / 1e6 AS update_epoch")
-UPDATE_TIMES_IN_UTC = _per_change("update_dttm AT TIME ZONE 'Europe/Berlin' AT TIME ZONE 'UTC' AS update_utc")
+UPDATE_TIMES_IN_UTC = _per_change("update_dttm AS update_utc")
 AGES_AT_RUN_TIME = _per_change(
     "TIMESTAMP '2025-02-01 12:00:00' AS run_dttm, floor(epoch(run_dttm - load_dttm))::BIGINT AS age_seconds"
 )
 CLOSING_TIMES = _per_change("batch_dttm - INTERVAL 1 SECOND AS closing_dttm")
 CAPTURE_DATE_KEYS = _per_change("strftime(load_dttm, '%Y%m%d')::INT AS date_key")
 CAPTURE_WEEKDAYS = _per_change("dayofweek(load_dttm)::INT AS day_of_week")
-CHANGES_AS_TEXT = _per_change("id::VARCHAR AS id_text, load_dttm::VARCHAR AS load_text, load_dttm::DATE AS load_date")
+CONVERTED_CHANGES = _per_change(f"""
+    id::VARCHAR AS id_text, {epoch_text("load_dttm")} AS epoch_text, load_dttm::VARCHAR AS load_text, load_dttm,
+    load_dttm::DATE AS load_date, year(load_dttm)::INT AS load_year, round_even({_LAG_HOURS}, 0)::INT AS lag_hours""")
 DELIVERY_LAGS = _per_change(f"{_LAG_HOURS} AS lag_hours")
 ROUNDED_DELIVERY_LAGS = _per_change(f"round_even({_LAG_HOURS}, 0)::BIGINT AS lag_hours")
 COMPLETED_LAG_HOURS = _per_change(f"floor({_LAG_HOURS})::BIGINT AS lag_hours")
 
+_ENTRY_FORMATS = "['%Y-%m-%d %H:%M:%S', '%Y-%m-%d', '%Y/%m/%d %H:%M:%S']"
 LANDED_ENTRY_TIMES = f"""
-    SELECT line_id, if({IS_WELL_FORMED[TIME].format("entered")}, try_cast(entered AS TIMESTAMP), NULL) AS processed_dttm
+    SELECT line_id, if(regexp_full_match(entered, '[0-9]{{4}}(.[0-9]{{2}}){{2}}( [0-9]{{2}}(:[0-9]{{2}}){{2}})?'),
+                       try_strptime(entered, {_ENTRY_FORMATS}), NULL) AS processed_dttm
     FROM (SELECT line_id, string_split(line_text, '|')[-1] AS entered FROM landing_lines)"""
 
 CREATION_CALENDAR = f"""

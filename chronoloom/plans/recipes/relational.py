@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chronoloom.functions.logic import decode, holds
 from chronoloom.functions.times import day_of
 from chronoloom.functions.validity import END, START, valid_at, valid_on
-from chronoloom.operators.aggregates import top_with_ties
 from chronoloom.operators.changes import DELETE, INSERT, OPERATION, UPDATE, is_delete, is_update
 from chronoloom.operators.joins import lookup, with_keys, without_keys
 from chronoloom.operators.ordered import OrderedGroups, group_max, group_sum, previous, running_sum
@@ -21,6 +20,7 @@ from chronoloom.plans.products.daily import full_calendar
 from chronoloom.plans.quality.accounts import codes_in_number
 from chronoloom.plans.warehouse.log import ordered_changes, read_log
 from chronoloom.plans.warehouse.marts import with_calendar
+from chronoloom.plans.warehouse.source_table import extract_at, last_extract_time
 from chronoloom.sources.inputs import read_source
 from chronoloom.sources.schemas import (
     ACCOUNTS_TABLE,
@@ -128,10 +128,10 @@ def parties_without_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_keys(parties, contacts, [PARTY])
 
 
-def next_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id that the next product would have got at the time of each extract."""
-    next_id = F.coalesce(F.max("id"), F.lit(0)) + 1
-    return read_source(spark, data_dir, EXTRACTS_TABLE).groupBy("snapshot_dttm").agg(next_id.alias("next_id"))
+def next_product_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id that the next product gets: one above the greatest in the latest extract, or 1 if there is none."""
+    extracts = read_source(spark, data_dir, EXTRACTS_TABLE)
+    return extract_at(extracts, last_extract_time(extracts)).agg((F.zeroifnull(F.max("id")) + 1).alias("next_id"))
 
 
 def distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +164,11 @@ def numbered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each party's contacts with its latest start date, ties included."""
-    return top_with_ties(read_source(spark, data_dir, CONTACTS_TABLE), [PARTY], START, 1, "place").drop("place")
+    """Every contact, marking those with its party's latest start date. Ties all win, and an unknown date never does."""
+    contacts = read_source(spark, data_dir, CONTACTS_TABLE)
+    latest = contacts.groupBy(PARTY).agg(F.max(START).alias("latest"))
+    is_newest = holds(F.col(START) == F.col("latest")).alias("is_newest")
+    return lookup(contacts, latest, [PARTY], nulls_match=True).select(*contacts.columns, is_newest)
 
 
 def known_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,9 @@ ACCOUNT_HOLDERS = "SELECT * FROM counterparty SEMI JOIN counterparty_x_account U
 
 PARTIES_WITHOUT_CONTACTS = "SELECT * FROM counterparty ANTI JOIN counterparty_contact USING (counterparty_rk)"
 
-NEXT_PRODUCT_IDS = "SELECT snapshot_dttm, coalesce(max(id), 0) + 1 AS next_id FROM tracking_products GROUP BY ALL"
+NEXT_PRODUCT_ID = """
+    SELECT coalesce(max(id), 0) + 1 AS next_id FROM tracking_products
+    WHERE snapshot_dttm = (SELECT max(snapshot_dttm) FROM tracking_products)"""
 
 DISTINCT_CONTACTS = "SELECT DISTINCT * FROM counterparty_contact"
 
@@ -91,8 +93,9 @@ PREVIOUS_STATUSES = f"""
 NUMBERED_CHANGES = f"SELECT id, load_dttm, change_seq, row_number() OVER ({IN_ORDER}) AS change_no FROM {CHANGES}"
 
 NEWEST_CONTACTS = """
-    SELECT * FROM counterparty_contact
-    QUALIFY rank() OVER (PARTITION BY counterparty_rk ORDER BY effective_from_date DESC) = 1"""
+    SELECT *, coalesce(effective_from_date = max(effective_from_date) OVER (PARTITION BY counterparty_rk), false)
+              AS is_newest
+    FROM counterparty_contact"""
 
 KNOWN_PRODUCT_IDS = "SELECT id FROM cdc_tracking_products UNION SELECT id FROM tracking_products"
 

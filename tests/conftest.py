@@ -7,7 +7,7 @@ from tests.odd_tables import odd_tables
 from tests.support import tiny_slices, write_tables
 
 settings.register_profile(
-    "spark", max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
 settings.load_profile("spark")
 
