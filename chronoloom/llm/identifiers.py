@@ -61,7 +61,8 @@ def spans_of(text: Column, kind: Kind) -> Column:
         gaps = F.slice(F.split(text, kind.pattern), 1, F.size(values))
         strides = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
         ends = F.slice(running(strides, operator.add), 2, F.size(values))
-        spans = F.zip_with(values, ends, lambda value, end: F.struct(end - F.length(value), end, F.lit(kind.name), value))
+        name = F.lit(kind.name)
+        spans = F.zip_with(values, ends, lambda value, end: F.struct(end - F.length(value), end, name, value))
         return F.when(F.size(values) > 0, F.filter(spans.cast(SPANS), lambda span: kind.is_valid(span.value)))
 
     found = F.when(text.contains(kind.marker), let(matches_of(text, kind.pattern), locate))

@@ -35,7 +35,7 @@ def scan_licenses(
     gram_words: int = 3,
     max_shift: int = 8,
 ) -> DataFrame:
-    """Add `n_words`, the `matches` of the templates, their distinct sorted `labels`, and the best similarity as `score`.
+    """Add `n_words`, the templates' `matches`, their distinct sorted `labels`, and the best similarity as `score`.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A match has its
     `first_word` and `last_word` (from 0), the `template`'s place in the list, its `label` and its `similarity`: one
@@ -112,7 +112,8 @@ def _with_grams(rows: DataFrame, gram_words: int) -> DataFrame:
 
 def _vote(hits: DataFrame, catalogue: DataFrame, gram_words: int) -> DataFrame:
     """One row per diagonal with its `hits`. It `is_whole` if every gram of the template has voted for it."""
-    diagonals = hits.groupBy("key", "template", "diagonal").agg(F.collect_list(F.struct("place", "ahead")).alias("hits"))
+    votes = F.collect_list(F.struct("place", "ahead"))
+    diagonals = hits.groupBy("key", "template", "diagonal").agg(votes.alias("hits"))
     sizes = catalogue.select("template", "reach", (F.size("words") - gram_words + 1).alias("n_grams"))
     voted = diagonals.join(F.broadcast(sizes), "template").withColumn("is_whole", F.size("hits") == F.col("n_grams"))
     return voted.where("is_whole OR reach > 0")

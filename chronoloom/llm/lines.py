@@ -120,7 +120,7 @@ class _Windows:
         def describe(place: Column) -> Column:
             centre = F.least(place, F.lit(self.min_lines - 1))
             around = F.slice(lines, place - centre + 1, centre + self.min_lines)
-            return F.struct(F.get(lines, place).hash.alias("fingerprint"), around.alias("around"), centre.alias("centre"))
+            return F.struct(lines[place].hash.alias("fingerprint"), around.alias("around"), centre.alias("centre"))
 
         return F.transform(F.array_distinct(F.array_compact(F.transform(lines, least_place))), describe)
 

@@ -18,7 +18,9 @@ from chronoloom.scratch import materialize
 Compare = Callable[[pa.Table, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
-def compare_within_cells(rows: DataFrame, cell: Sequence[str], tile_rows: int, compare: Compare, schema: str) -> DataFrame:
+def compare_within_cells(
+    rows: DataFrame, cell: Sequence[str], tile_rows: int, compare: Compare, schema: str
+) -> DataFrame:
     """Bring every two rows of a cell together exactly once. `cell` names never-null integers; `node` identifies a row.
 
     A cell of more than `tile_rows` is dealt into slices of about that size, and each pair of slices is a tile that

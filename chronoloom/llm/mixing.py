@@ -183,7 +183,7 @@ def _in_drawn_order(sized: DataFrame) -> DataFrame:
     bits = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     ranged = sized.withColumn("range", F.shiftright("draw", 64 - bits))
     before = F.sum("size").over(Window.partitionBy("key").orderBy("range")) - F.col("size")
-    ranges = ranged.groupBy("key", "range").agg(F.sum("size").alias("size")).select("key", "range", before.alias("before"))
+    ranges = ranged.groupBy("key", "range").agg(F.sum("size").alias("size")).withColumn("before", before).drop("size")
     within = F.sum("size").over(Window.partitionBy("key", "range").orderBy("draw"))
     draws = ranged.groupBy("key", "range", "draw").agg(F.sum("size").alias("size"))
     return draws.join(ranges, ["key", "range"]).withColumn("reached", F.col("before") + within)

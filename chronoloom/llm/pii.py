@@ -60,7 +60,8 @@ def sanitise(
     """
     text, key = text_or_empty(text_col), row_key(id_col, text_col)
     revealing = materialize(revealing_terms(docs, text_col, kinds, disclosure).select("term", "replacement"))
-    terms = docs.select(key, text).toDF("key", "text").select("key", F.posexplode(_terms("text")).alias("place", "term"))
+    texts = docs.select(key, text).toDF("key", "text")
+    terms = texts.select("key", F.posexplode(_terms("text")).alias("place", "term"))
     hits = (
         lookup(_possibly_among(terms, revealing, F.col("term")), revealing, ["term"], "inner")
         .groupBy("key")
@@ -100,7 +101,8 @@ def revealing_terms(
     )
     stem = F.substring("term", 1, disclosure.stem_chars)
     occurrences = texts.select(F.explode(F.array_distinct(_terms("text"))).alias("term"))
-    vocabulary = materialize(_possibly_among(occurrences, together, stem).groupBy("term").agg(F.count("*").alias("n_term")))
+    related = _possibly_among(occurrences, together, stem)
+    vocabulary = materialize(related.groupBy("term").agg(F.count("*").alias("n_term")))
     # A stem is in at least as many documents as its commonest term, and beside an entity in at most all of the
     # entity's. So its disclosure is never underestimated.
     stems = vocabulary.groupBy(stem.alias("stem")).agg(F.max("n_term").alias("n_stem"))
@@ -116,7 +118,8 @@ def revealing_terms(
     return (
         lookup(risky.where(F.col("disclosure") >= disclosure.threshold), stems, ["stem"], "inner")
         .groupBy("term")
-        .agg(F.max("disclosure").alias("disclosure"), generalised.otherwise(_mask(F.lit(TERM.name))).alias("replacement"))
+        .agg(F.max("disclosure"), generalised.otherwise(_mask(F.lit(TERM.name))))
+        .toDF("term", "disclosure", "replacement")
     )
 
 
@@ -164,7 +167,10 @@ def _contexts(text: Column, spans: Column, disclosure: Disclosure) -> Column:
         terms = F.array_distinct(F.transform(whole, lambda term: F.lower(term)))
         return F.struct(F.xxhash64(span.kind, F.lower(span.value)).alias("entity"), terms.alias("terms"))
 
-    contexts = let(blocks_of(padded, _BLOCK_CHARS), lambda blocks: F.transform(spans, lambda span: context(blocks, span)))
+    def of_all_spans(blocks: Column) -> Column:
+        return F.transform(spans, lambda span: context(blocks, span))
+
+    contexts = let(blocks_of(padded, _BLOCK_CHARS), of_all_spans)
     return F.when(F.size(spans) > 0, contexts)
 
 
@@ -176,7 +182,7 @@ def _with_reach(spans: Column) -> Column:
 
 def _without_covered_terms(spans: Column) -> Column:
     """The spans by start, longest first, without the terms that lie within another span."""
-    sortable = F.transform(spans, lambda span: F.struct(span.start, -span.end, span.kind == TERM.name, span.alias("span")))
+    sortable = F.transform(spans, lambda one: F.struct(one.start, -one.end, one.kind == TERM.name, one.alias("span")))
     ordered = let(F.sort_array(sortable).span, _with_reach)
     uncovered = F.filter(ordered, lambda span: (span.kind != TERM.name) | (span.end > span.reach))
     return F.transform(uncovered, lambda span: span.dropFields("reach"))
@@ -185,7 +191,7 @@ def _without_covered_terms(spans: Column) -> Column:
 def _replace(text: Column, spans: Column) -> Column:
     def rewrite(blocks: Column) -> Column:
         outermost = F.filter(_with_reach(spans), lambda span: span.end > span.reach)
-        parts = F.transform(outermost, lambda span: F.concat(_excerpt(blocks, span.reach, span.start), span.replacement))
+        parts = F.transform(outermost, lambda one: F.concat(_excerpt(blocks, one.reach, one.start), one.replacement))
         return F.concat(F.array_join(parts, ""), _excerpt(blocks, F.array_max(spans.end), F.length(text)))
 
     return let(blocks_of(text, _BLOCK_CHARS), rewrite)

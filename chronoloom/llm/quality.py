@@ -1,7 +1,7 @@
 """Quality rules whose thresholds adapt to each language and source. Only built-in functions are used.
 
 A fixed cut-off rejects German for its long words and a forum for its symbols. Here each measure is sketched per group,
-and a document fails only if it lies far outside the quartiles of its own group. Quartiles are not moved by a minority of
+and a document fails only if it lies far outside the quartiles of its own group. Quartiles withstand a minority of
 junk, and no share of a group is rejected by construction: a clean group loses nothing.
 """
 

@@ -17,7 +17,7 @@ _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
 
 def build_sketches(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Rows (`keys`, `bucket`, `n`) for the finite values. Those up to `SMALLEST_VALUE` count as zero; nulls are left out.
+    """Rows (`keys`, `bucket`, `n`) for the finite values, of which those up to `SMALLEST_VALUE` count as zero.
 
     Values below a trillion fill at most 2,100 buckets per key.
     """

@@ -56,7 +56,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`weights` by cue, where `stem*` stands for all words that start so. `leak` is the score of a text without cues."""
+    """`weights` by cue, where `stem*` stands for all words that start so. A text without cues scores `leak`."""
 
     weights: Mapping[str, float]
     leak: float
