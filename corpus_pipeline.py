@@ -7,6 +7,7 @@ return the columns they were given. Stages meet nulls, repeats and empty tables
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronoloom.files import escape_glob
 from chronoloom.llm import corpus
 from chronoloom.llm.expressions import WORD
 from chronoloom.llm.lines import remove_repeated_lines
@@ -14,7 +15,7 @@ from chronoloom.llm.mixing import repeat_documents
 from chronoloom.llm.packing import pack_pieces
 from chronoloom.llm.simhash import drop_near_duplicates
 from chronoloom.llm.toxicity import score_toxicity
-from chronoloom.scratch import materialize
+from chronoloom.scratch import scratch_scope, work_folder
 from chronoloom.sources.inputs import spread
 
 
@@ -42,13 +43,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document, under its own id, as often as the weighted mix takes it. Texts without words are not taken."""
+    """Return each document, under its own id, as often as the weighted mix takes it; one without words never."""
     return repeat_documents(corpus.mixed_by_source(_enclosed(docs, "doc_id", "text", "source"))).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row of `docs`, with its tokens, its sequence and its offset there."""
-    packed = pack_pieces(corpus.training_pieces(docs), ["doc_id", "piece", "ids_crc32"], capacity=corpus.SEQUENCE_TOKENS)
+    pieces = corpus.training_pieces(docs)
+    packed = pack_pieces(pieces, ["doc_id", "piece", "ids_crc32"], capacity=corpus.SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
 
@@ -62,10 +64,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
+    """Apply all stages to the folder's documents.
+
+    Each result is written to the shared folder and read back, and the stage's intermediate tables are then released.
+    """
     docs = spread(corpus.read_table(spark, sf_dir, "documents"), "doc_id", "text")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = work_folder(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.mode("append").parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(escape_glob(folder))
     return docs
 
 
