@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PORTION_BYTES = 1 << 20
+PORTION_BYTES = 2 << 20
 
 _SPACE = re.compile(rb"\s")
 
 
 def portions(batches: Iterable[pa.Array]) -> Iterator[list]:
-    """The never-null texts of the batches, in order, as lists of about a megabyte or of one long text and a few more."""
+    """The never-null texts of the batches, in order, in lists of about `PORTION_BYTES`; no text is divided."""
     for batch in batches:
         lengths = pc.binary_length(batch).to_numpy()
         _, starts = np.unique((np.cumsum(lengths) - lengths) // PORTION_BYTES, return_index=True)
@@ -22,7 +22,7 @@ def portions(batches: Iterable[pa.Array]) -> Iterator[list]:
 
 
 def word_runs(text: bytes) -> Iterator[list[bytes]]:
-    """All words of a text, split at ASCII white space, in consecutive lists that cover about a megabyte each."""
+    """All words of a text, split at ASCII white space, in consecutive lists that cover about `PORTION_BYTES`."""
     start = 0
     while start < len(text):
         space = _SPACE.search(text, start + PORTION_BYTES)

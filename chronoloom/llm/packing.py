@@ -48,15 +48,13 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
-    vocabulary = Vocabulary.read(tokenizer_file)
+    vocabulary = Vocabulary.read(docs.sparkSession, tokenizer_file)
     ending, step = np.array([end_id], TOKEN_TYPE).tobytes(), capacity * TOKEN_TYPE.itemsize
 
     @F.arrow_udf("array<binary>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
         for texts in portions(batches):
-            encoder = encoder or vocabulary.open()
-            documents = (ids + ending for ids in encoder.encode(texts))
+            documents = (ids + ending for ids in vocabulary.open().encode(texts))
             cut = [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in documents]
             yield pa.array(cut, pa.list_(pa.binary()))
 

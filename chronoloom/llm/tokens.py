@@ -39,7 +39,7 @@ def count_tokens(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
-    vocabulary = Vocabulary.read(tokenizer_file)
+    vocabulary = Vocabulary.read(docs.sparkSession, tokenizer_file)
     text = text_or_empty(text_col)
     valid, n_bytes = F.make_valid_utf8(text), F.octet_length(text).cast("long")
     is_long = (n_bytes > chunk_chars) & (F.length(text) > chunk_chars)
@@ -55,9 +55,8 @@ def count_tokens(
 def _count_whole(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = vocabulary.open()
         for texts in portions(batches):
-            yield pa.array([len(ids) // TOKEN_TYPE.itemsize for ids in encoder.encode(texts)], pa.int64())
+            yield pa.array([len(ids) // TOKEN_TYPE.itemsize for ids in vocabulary.open().encode(texts)], pa.int64())
 
     return n_tokens(text.cast("binary"))
 
@@ -95,11 +94,9 @@ def _encode_chunks(chunks: DataFrame, vocabulary: Vocabulary, overlap: int) -> D
 
     @F.arrow_udf("n_tokens long, head map<long, long>, tail map<long, long>")
     def encode_chunk(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = None
         for owns, shareds in batches:
-            encoder = encoder or vocabulary.open()
             texts = ((own.as_py(), shared.as_py()) for own, shared in zip(owns, shareds))
-            yield pa.array([_encode_chunk(encoder, own, shared, overlap) for own, shared in texts], fields)
+            yield pa.array([_encode_chunk(vocabulary.open(), own, shared, overlap) for own, shared in texts], fields)
 
     return chunks.select("key", "chunk", encode_chunk("own", "shared").alias("found")).select("key", "chunk", "found.*")
 

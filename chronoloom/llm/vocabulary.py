@@ -4,20 +4,23 @@ import os
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
-from chronoloom.llm.batches import word_runs
 from chronoloom.llm.expressions import WHITE_SPACE
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 1000
+_REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_CALL = 250
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -26,7 +29,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class Encoder(ABC):
-    """Encodes texts without begin or end tokens, truncation or padding. It lives for one task."""
+    """Encodes texts without begin or end tokens, truncation or padding."""
 
     @abstractmethod
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -43,19 +46,22 @@ class Encoder(ABC):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a tokenizer file. It travels with the tasks, so executors need not see the file."""
+    """A tokenizer file, broadcast so that executors need not see it."""
 
-    suffix: str
-    content: bytes
+    _file: Broadcast
 
     @classmethod
-    def read(cls, path: str) -> "Vocabulary":
+    def read(cls, spark: SparkSession, path: str) -> "Vocabulary":
         if Path(path).suffix not in (".model", ".json"):
             raise ValueError(f"{path} is neither a sentencepiece .model nor a tokenizers .json file")
-        return cls(Path(path).suffix, Path(path).read_bytes())
+        return cls(spark.sparkContext.broadcast({"suffix": Path(path).suffix, "content": Path(path).read_bytes()}))
 
     def open(self) -> Encoder:
-        return _PieceEncoder(self.content) if self.suffix == ".model" else _PreTokenizingEncoder(self.content)
+        """This process's encoder. It is kept with the worker's copy of the broadcast, and so serves task after task."""
+        file = self._file.value
+        if "encoder" not in file:
+            file["encoder"] = (_PieceEncoder if file["suffix"] == ".model" else _PreTokenizingEncoder)(file["content"])
+        return file["encoder"]
 
 
 class _PieceEncoder(Encoder):
@@ -94,7 +100,7 @@ class _PreTokenizingEncoder(Encoder):
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
         self._added_tokens_avoid_spaces = not any(
             token.lstrip or token.rstrip or set(token.content) & set(WHITE_SPACE)
             for token in self._tokenizer.get_added_tokens_decoder().values()
@@ -108,7 +114,10 @@ class _PreTokenizingEncoder(Encoder):
         if not self._drops_spaces:
             encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
             return [np.array(encoding.ids, TOKEN_TYPE).tobytes() for encoding in encodings]
-        return [b"".join(map(self._encode_words, word_runs(text))) for text in texts]
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        numbered = words.flatten().dictionary_encode()
+        ids = self._ids_of(numbered.dictionary.to_numpy(zero_copy_only=False).tolist()).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
 
     def token_starts(self, text: str) -> np.ndarray:
         offsets = self._tokenizer.encode(text, add_special_tokens=False).offsets
@@ -121,19 +130,18 @@ class _PreTokenizingEncoder(Encoder):
             return False
         return self._split(around) == self._split(around[:1]) + self._split(around[1:])
 
-    def _encode_words(self, words: list[bytes]) -> bytes:
+    def _ids_of(self, distinct_words: list[str]) -> pa.Array:
         known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            # Frequent words were met first, and the dictionary gives up its latest entries.
-            for _ in range(len(known) - _REMEMBERED_WORDS // 2):
-                known.popitem()
-        new = list(set(words).difference(known))
+        # Frequent words were met first, and a dictionary gives up its latest entries.
+        while len(known) > _REMEMBERED_WORDS:
+            known.popitem()
+        new = list(filterfalse(known.__contains__, distinct_words))
         for start in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[start : start + _WORDS_PER_CALL])
-        return b"".join(map(known.__getitem__, words))
+        return pa.array(list(map(known.__getitem__, distinct_words)), pa.large_binary())
 
-    def _learn(self, words: list[bytes]) -> None:
-        encoding = self._tokenizer.encode(list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False)
+    def _learn(self, words: list[str]) -> None:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
         ends = TOKEN_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words)), side="right")
         self._known.update(zip(words, (ids[start:end] for start, end in pairwise(chain([0], ends.tolist())))))
