@@ -9,6 +9,7 @@ packing all pieces one by one on a single machine would give.
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +21,15 @@ from chronoloom.llm.batches import portions
 from chronoloom.llm.expressions import text_or_empty
 from chronoloom.llm.rows import unused_name
 from chronoloom.llm.vocabulary import TOKEN_TYPE, Vocabulary
-from chronoloom.operators.ordered import OrderedGroups, running_sum
+from chronoloom.operators.ordered import number_rows
 from chronoloom.scratch import materialize
 
-_MIN_SLICE_ROWS = 32
-
 
 class Slot(NamedTuple):
-    """`n_pieces` of one length, from rank `first_rank` on, go `per_sequence` at a time into consecutive sequences."""
+    """`n_pieces` of one length, from rank `first_rank` on, go `per_sequence` at a time into consecutive sequences.
+
+    Ranks count all pieces from 1, shortest first.
+    """
 
     piece_length: int
     first_rank: int
@@ -66,7 +68,8 @@ def cut_pieces(
         "length": (F.length(ids) / TOKEN_TYPE.itemsize).cast("long"),
         "token_ids": F.col(ids),
     }
-    return docs.select("*", F.posexplode(encoded).alias(place, ids)).drop(text_col).withColumns(described).drop(place, ids)
+    exploded = docs.select("*", F.posexplode(encoded).alias(place, ids)).drop(text_col)
+    return exploded.withColumns(described).drop(place, ids)
 
 
 def pack_pieces(pieces: DataFrame, identity: Sequence[str] = ("doc_id", "piece"), *, capacity: int = 2048) -> DataFrame:
@@ -82,18 +85,24 @@ def pack_pieces(pieces: DataFrame, identity: Sequence[str] = ("doc_id", "piece")
             "row", "length", "draw", "serial"
         )
     )
-    histogram = dict(stored.where("length IS NOT NULL").groupBy("length").count().collect())
+    packable = stored.drop("row").where("length IS NOT NULL")
+    histogram = dict(packable.groupBy("length").count().collect())
     planned = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slot._fields))
     slots = pieces.sparkSession.createDataFrame(pa.table(list(planned.T), names=list(Slot._fields)))
 
-    by_length = OrderedGroups.of(stored, ["length"], ["draw", "serial"], min_slice_rows=_MIN_SLICE_ROWS)
     place = F.col("rank") - F.col("first_rank")
     in_slot = (F.col("length") == F.col("piece_length")) & place.between(0, F.col("n_pieces") - 1)
-    placed = by_length.scan(rank=running_sum(F.lit(1))).rows.join(F.broadcast(slots), in_slot, "left")
-    sequence_id = F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))
-    offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
-    packed = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
-    return placed.select(packed.alias("row")).select("row.*")
+    placed = (
+        number_rows(packable, ["length", "draw", "serial"], "rank")
+        .join(F.broadcast(slots), in_slot)
+        .select(
+            "serial",
+            (F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))).alias("sequence_id"),
+            (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
+        )
+    )
+    packed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return stored.join(placed, "serial", "left").select(packed.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -139,7 +148,9 @@ class _Run(NamedTuple):
 class _Packer:
     def __init__(self, histogram: Mapping[int, int], capacity: int):
         self.slots: list[Slot] = []
-        self._histogram, self._capacity = histogram, capacity
+        self._capacity = capacity
+        lengths = sorted(histogram)
+        self._last_rank = dict(zip(lengths, accumulate(map(histogram.get, lengths))))
         self._waiting = Counter(histogram)
         self._by_gap: list[_Run] = []
         self._n_sequences = 0
@@ -178,7 +189,7 @@ class _Packer:
         return _Run(self._capacity, self._n_sequences - count, count)
 
     def _fill(self, run: _Run, length: int, each: int) -> _Run:
-        first_rank = self._histogram[length] - self._waiting[length] + 1
+        first_rank = self._last_rank[length] - self._waiting[length] + 1
         self.slots.append(Slot(length, first_rank, run.count * each, run.first, each, self._capacity - run.gap))
         self._waiting[length] -= run.count * each
         return run._replace(gap=run.gap - each * length)
