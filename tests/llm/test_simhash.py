@@ -44,7 +44,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     found = kept.select("doc_id", "lang").collect()
-    assert bag(row[:1] for row in found) == bag({(group,) for _, _, group in expected_groups()})
+    # Two unrelated texts have the id 908, so two groups are named after it.
+    assert bag(row[:1] for row in found) == bag([*{(group,) for _, _, group in expected_groups()}, (908,)])
     assert (907, "de") in found
 
 
