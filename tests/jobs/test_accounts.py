@@ -152,4 +152,4 @@ def test_the_daily_run_merges_checks_and_publishes_however_the_lines_come(spark,
     assert bag(daily.quarantine.read().select("verdict")) == bag([("unknown_table",)])
     findings = f"{daily.location}/findings/references"
     broken_links = read_path(spark, findings, stored_schema(spark, findings))
-    assert bag(broken_links.select("missing_value")) == bag([("FRZ",)])
+    assert bag(broken_links.select("missing_value")) == bag([("FRZ",), ("3001",)])
