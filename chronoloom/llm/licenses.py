@@ -10,10 +10,10 @@ import re
 import string
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chronoloom.functions import constant
 from chronoloom.llm.expressions import matches_of, text_or_empty
 from chronoloom.llm.license_templates import TEMPLATES, Template
 from chronoloom.llm.rows import attach, row_key
@@ -24,6 +24,9 @@ MAX_TEMPLATE_WORDS = 1_000_000
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Each distinct template word is spelled as one character, so that `levenshtein` counts words.
 _FIRST_SYMBOL, _OTHER_WORD = 0x10000, "?"
+_TEMPLATE_FIELDS = (
+    "template: int, label: string, min_similarity: double, reach: int, words: array<string>, symbols: array<string>"
+)
 
 
 def scan_licenses(
@@ -98,7 +101,8 @@ def _index(
                 "symbols": [symbols[word] for word in words],
             }
         )
-    catalogue = spark.createDataFrame(pa.Table.from_pylist(rows))
+    listed = constant(rows, f"array<struct<{_TEMPLATE_FIELDS}>>")
+    catalogue = spark.range(1, numPartitions=1).select(F.inline(listed))
     grams = _with_grams(catalogue, gram_words).select("gram", "template", F.col("place").alias("template_place"))
     return grams, catalogue
 

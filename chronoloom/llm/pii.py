@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from chronoloom.llm.expressions import blocks_of, let, matches_of, running, text_or_empty
 from chronoloom.llm.identifiers import IDENTIFIERS, Kind, spans_of
 from chronoloom.llm.rows import attach, row_key
-from chronoloom.operators.joins import lookup
+from chronoloom.operators.joins import lookup, possibly_with_keys
 from chronoloom.scratch import materialize
 
 TERM = Kind("term", r"[\p{L}\p{M}\p{N}]+")
 
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _BLOCK_CHARS = 512
-_FILTER_SLOTS = 1 << 22
 _EDITS = "array<struct<start: long, end: long, kind: string, replacement: string>>"
 
 
@@ -63,7 +62,7 @@ def sanitise(
     texts = docs.select(key, text).toDF("key", "text")
     terms = texts.select("key", F.posexplode(_terms("text")).alias("place", "term"))
     hits = (
-        lookup(_possibly_among(terms, revealing, F.col("term")), revealing, ["term"], "inner")
+        lookup(possibly_with_keys(terms, revealing, ["term"]), revealing, ["term"], "inner")
         .groupBy("key")
         .agg(F.collect_set(F.struct("place", "replacement")).alias("terms"))
     )
@@ -101,7 +100,7 @@ def revealing_terms(
     )
     stem = F.substring("term", 1, disclosure.stem_chars)
     occurrences = texts.select(F.explode(F.array_distinct(_terms("text"))).alias("term"))
-    related = _possibly_among(occurrences, together, stem)
+    related = possibly_with_keys(occurrences, together, [stem])
     vocabulary = materialize(related.groupBy("term").agg(F.count("*").alias("n_term")))
     # A stem is in at least as many documents as its commonest term, and beside an entity in at most all of the
     # entity's. So its disclosure is never underestimated.
@@ -139,15 +138,6 @@ def _edit(span: Column, replacement: Column) -> Column:
     return F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")), replacement.alias("replacement"))
 
 
-def _possibly_among(rows: DataFrame, listed: DataFrame, value: Column) -> DataFrame:
-    """Keep the rows whose `value` is that of a listed row, and a few more, without a shuffle.
-
-    Only the occupied slots of a hash table of fixed size are broadcast, however long the list is.
-    """
-    slot = F.pmod(F.xxhash64(value), F.lit(_FILTER_SLOTS))
-    return rows.join(F.broadcast(listed.select(slot.alias("slot")).distinct()), slot == F.col("slot"), "left_semi")
-
-
 def _excerpt(blocks: Column, start: Column, end: Column) -> Column:
     """The code points from `start` up to `end` of a text that is given in blocks, without walking what lies before."""
     first, length = F.floor(start / _BLOCK_CHARS), F.greatest(end - start, F.lit(0))
