@@ -23,7 +23,8 @@ def matches_of(text: Column, pattern: str) -> Column:
 
 def blocks_of(text: Column, length: int) -> Column:
     """The text in consecutive parts of `length` code points. Unlike `substring`, this walks the text only once."""
-    return matches_of(text, f"(?s).{{1,{length}}}")
+    # Unless it is possessive, the matcher recurses wherever characters of one and of two UTF-16 units alternate.
+    return matches_of(text, f"(?s).{{1,{length}}}+")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -43,6 +43,12 @@ def test_the_end_of_a_word_is_stable_and_the_middle_of_a_run_is_not(spark, name)
     assert not any(encoder.is_stable("a" * 100, place) for place in range(100))
 
 
+def test_a_long_text_of_letters_and_emoji_is_cut_at_full_chunk_size(spark):
+    text = "a😀" * 50_000
+    found = count_tokens(documents(spark, numbered([text])), tokenizer_path(FILES[0]))
+    assert found.first().n_tokens == whole_count(FILES[0])(text)
+
+
 def test_invalid_bytes_count_as_replacement_characters(spark):
     found = count_tokens(spark.sql("SELECT cast(x'61ff62' AS string) AS text"), tokenizer_path(FILES[0]))
     assert found.select("n_bytes", "n_tokens").first() == (3, whole_count(FILES[0])("a�b"))
