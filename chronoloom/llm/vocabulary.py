@@ -77,7 +77,7 @@ class _PieceEncoder(Encoder):
     def is_stable(self, text: str, place: int) -> bool:
         """Every token and every merge on the way to it is a piece, so none crosses a place that no piece spans."""
         pieces, reach = self._pieces
-        if not reach <= place <= len(text) - reach:
+        if text[place - 1 : place + 1].replace(" ", "▁") in pieces or not reach <= place <= len(text) - reach:
             return False
         around = text[place - reach : place + reach]
         marked = around.replace(" ", "▁")
