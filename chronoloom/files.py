@@ -16,6 +16,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = hadoop_path(spark, path)
+    return file_system.exists(located)
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file that `DataFrame.inputFiles` has named."""
     file_system, path = hadoop_path(spark, spark._jvm.java.net.URI(uri))

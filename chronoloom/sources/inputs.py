@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronoloom.files import escape_glob, file_size
+from chronoloom.files import escape_glob, exists, file_size
 from chronoloom.functions.times import instant
 from chronoloom.sources.schemas import AUDIT, SOURCE_TABLES, conform
 from chronoloom.sources.tables import APPENDED_FOLDERS, PERIOD, Table, only_grows
@@ -58,6 +58,8 @@ def read_arrivals(
         if not only_grows(commits):
             raise ValueError(f"{path} has been rewritten; only a table that is just appended to can be followed")
         return reader.parquet(f"{escape_glob(path)}/{APPENDED_FOLDERS}", recursiveFileLookup=True)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} is neither a folder nor a table yet")
     # The file source refuses the path of a single file, but takes a pattern that matches only that path.
     parent, separator, name = escape_glob(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")

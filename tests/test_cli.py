@@ -41,6 +41,8 @@ def test_ingested_changes_feed_the_daily_run(run, odd_dir, tmp_path):
 
 def test_a_stream_follows_a_stored_log_and_refuses_a_rewritten_one(run, odd_dir, tmp_path):
     stream = f"stream-log current-state --location {tmp_path} --checkpoint {tmp_path}/progress"
+    with pytest.raises(FileNotFoundError):
+        run(f"{stream} --source {tmp_path}/log")
     run(f"ingest-changes --changes {odd_dir}/cdc_tracking_products.parquet --log {tmp_path}/log")
     assert run(f"{stream} --source {tmp_path}/log") == {"rows": size(odd_dir, CURRENT_STATE)}
     run(f"compact-log --log {tmp_path}/log --target {tmp_path}/short --cut-off 2025-01-10")
