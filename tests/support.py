@@ -112,13 +112,11 @@ def stop_at_write_to(table_name: str) -> Iterator[None]:
 
 
 def database(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each source table in the folder."""
+    """An in-memory DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = source_path(folder, name)
-        if os.path.exists(path):
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
