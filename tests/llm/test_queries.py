@@ -18,7 +18,7 @@ from chronoloom.llm.vocabulary import TOKEN_TYPE, tokenizer_path
 from tests.llm import brute_force
 from tests.llm.test_packing import loads_of
 from tests.llm.test_tokens import whole_count
-from tests.support import assert_same_rows, assert_scalable_plan, bag, checking_plans_of_writes, data_dir
+from tests.support import assert_same_rows, assert_scalable_plan, bag, checking_plans_of_writes, data_dir, database
 
 TABLES = ["documents", "labels", "embeddings"]
 
@@ -39,10 +39,7 @@ def labels_in(folder: str, name: str) -> dict[int, int]:
 
 def assert_matches(rows: list, statement: str, folder: str) -> None:
     """Compare the columns that the statement has."""
-    connection = duckdb.connect()
-    for table in TABLES:
-        connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-    expected = connection.sql(statement)
+    expected = database(folder).sql(statement)
     assert_same_rows([[row[name] for name in expected.columns] for row in rows], expected.fetchall())
 
 
