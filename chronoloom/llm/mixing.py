@@ -175,18 +175,28 @@ def _plan(patterns: Iterable[tuple], weights: Weights, budget_share: float, max_
     return planned
 
 
-def _in_drawn_order(sized: DataFrame) -> DataFrame:
-    """One row per pattern and draw, with its `size` and the total `reached` up to and including it.
+def _near_the_cut_off(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per pattern, the draws around the one that exhausts its `rest`, and the `room` left before the first of them.
 
-    Draws are uniform, so their leading bits cut even the largest pattern into equal ranges, about one per task.
+    Draws are uniform, so their leading bits cut even the largest pattern into equal ranges, each less than a task's
+    share. Only the sums of the ranges are put in order.
     """
     bits = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
-    ranged = sized.withColumn("range", F.shiftright("draw", 64 - bits))
-    before = F.sum("size").over(Window.partitionBy("key").orderBy("range")) - F.col("size")
-    ranges = ranged.groupBy("key", "range").agg(F.sum("size").alias("size")).withColumn("before", before).drop("size")
-    within = F.sum("size").over(Window.partitionBy("key", "range").orderBy("draw"))
-    draws = ranged.groupBy("key", "range", "draw").agg(F.sum("size").alias("size"))
-    return draws.join(ranges, ["key", "range"]).withColumn("reached", F.col("before") + within)
+    ranged = sized.where("size > 0").withColumn("range", F.shiftright("draw", 64 - bits))
+    earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (
+        ranged.groupBy("key", "range")
+        .agg(F.sum("size").alias("size"), F.count("*").alias("n_docs"))
+        .join(F.broadcast(plan.where("rest > 0").select("key", "rest")), "key")
+        .withColumn("room", F.col("rest") - F.zeroifnull(F.sum("size").over(earlier)))
+        .where("room < size")
+        .withColumn("n_beyond", F.zeroifnull(F.sum(F.when(F.col("room") < 0, F.col("n_docs"))).over(earlier)))
+        .where(F.col("n_beyond") < _FILLERS)
+        .groupBy("key")
+        .agg(F.min("range").alias("low"), F.max("range").alias("high"), F.max("room").alias("room"))
+    )
+    near = ranged.join(F.broadcast(stretches), "key").where("range BETWEEN low AND high")
+    return near.groupBy("key", "room", "draw").agg(F.sum("size").alias("size"))
 
 
 def _last_pass(sized: DataFrame, plan: DataFrame) -> DataFrame:
@@ -195,16 +205,17 @@ def _last_pass(sized: DataFrame, plan: DataFrame) -> DataFrame:
     The cut-off is the first document that does not fit. Those just after it fill what room is left, and the shortest
     one passed over is added if that ends nearer to the quota. The miss is at most half the cut-off document.
     """
+    in_order = Window.partitionBy("key").orderBy("draw")
     beyond = (
-        _in_drawn_order(sized.where("size > 0"))
-        .join(F.broadcast(plan.where("rest > 0").select("key", "rest")), "key")
-        .where("reached > rest")
-        .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("draw")))
+        _near_the_cut_off(sized, plan)
+        .withColumn("room", F.col("room") + F.col("size") - F.sum("size").over(in_order))
+        .where("room < size")
+        .withColumn("place", F.row_number().over(in_order))
         .where(F.col("place") <= _FILLERS)
         .groupBy("key")
         .agg(
             F.min("draw").alias("cutoff"),
-            F.max(F.col("rest") - F.col("reached") + F.col("size")).alias("room"),
+            F.max("room").alias("room"),
             F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("next"),
         )
     )
