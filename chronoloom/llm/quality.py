@@ -135,8 +135,11 @@ def _repeated_words(words: Column) -> Column:
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
 
-    starts = indices(F.size(words) - REPEAT_WINDOW + 1)
-    return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))), count)
+    def hash_windows(hashes: Column) -> Column:
+        starts = indices(F.size(hashes) - REPEAT_WINDOW + 1)
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start + 1, REPEAT_WINDOW)))
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), hash_windows), count)
 
 
 def _fences(sketches: DataFrame, rules: Sequence[Rule], fence_width: float, min_group_docs: int) -> DataFrame:
