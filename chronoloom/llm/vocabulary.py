@@ -4,7 +4,6 @@ import os
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +19,8 @@ from chronoloom.llm.expressions import WHITE_SPACE
 TOKEN_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 250
+_WORDS_PER_CALL = 100
+_SEPARATOR = "\x01"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -100,6 +100,8 @@ class _PreTokenizingEncoder(Encoder):
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        self._separator_id = separator[0] if len(separator) == 1 else None
         self._known: dict[str, bytes] = {}
         self._added_tokens_avoid_spaces = not any(
             token.lstrip or token.rstrip or set(token.content) & set(WHITE_SPACE)
@@ -112,8 +114,7 @@ class _PreTokenizingEncoder(Encoder):
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """A tokenizer that drops white space encodes each word on its own, so a word's ids can be reused."""
         if not self._drops_spaces:
-            encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-            return [np.array(encoding.ids, TOKEN_TYPE).tobytes() for encoding in encodings]
+            return self._encode_whole([text.decode() for text in texts])
         words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         numbered = words.flatten().dictionary_encode()
         ids = self._ids_of(numbered.dictionary.to_numpy(zero_copy_only=False).tolist()).take(numbered.indices)
@@ -135,16 +136,27 @@ class _PreTokenizingEncoder(Encoder):
         # Frequent words were met first, and a dictionary gives up its latest entries.
         while len(known) > _REMEMBERED_WORDS:
             known.popitem()
-        new = list(filterfalse(known.__contains__, distinct_words))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return pa.array(list(map(known.__getitem__, distinct_words)), pa.large_binary())
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-        ends = TOKEN_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words)), side="right")
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(chain([0], ends.tolist())))))
+        ids = list(map(known.get, distinct_words))
+        unknown = [place for place, found in enumerate(ids) if found is None]
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[start : start + _WORDS_PER_CALL]
+            words = [distinct_words[place] for place in places]
+            for place, word, found in zip(places, words, self._encode_words(words)):
+                ids[place] = known[word] = found
+        return pa.array(ids, pa.large_binary())
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text with a separator after each, which is far cheaper, unless one of them has it too."""
+        (joined,) = self._encode_whole([f" {_SEPARATOR} ".join([*words, ""])])
+        ids, size = np.frombuffer(joined, TOKEN_TYPE), TOKEN_TYPE.itemsize
+        ends = (size * np.flatnonzero(ids == self._separator_id)).tolist()
+        if len(ends) != len(words):
+            return self._encode_whole(words)
+        return [joined[before + size : end] for before, end in zip([-size, *ends], ends)]
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, TOKEN_TYPE).tobytes() for encoding in encodings]
 
     def _split(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer

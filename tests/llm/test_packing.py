@@ -48,7 +48,7 @@ def test_the_plan_stays_small_for_any_number_of_pieces():
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_encoding_gives_the_ids_of_the_tokenizer_itself(spark, name):
     random, tokenizer = Random(1), tokenizers.Tokenizer.from_file(tokenizer_path(name))
-    fragments = [*FRAGMENTS, *"\x0b\x0c\r\x1c\x85 ́ΣİA"]
+    fragments = [*FRAGMENTS, *"\x01\x0b\x0c\r\x1c\x85 ́ΣİA"]
     texts = ["".join(random.choices(fragments, k=length % 40)) for length in range(2000)]
     found = Vocabulary.read(spark, tokenizer_path(name)).open().encode([text.encode() for text in texts])
     expected = tokenizer.encode_batch(texts, add_special_tokens=False)
