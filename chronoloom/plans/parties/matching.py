@@ -17,33 +17,33 @@ from chronoloom.scratch import materialize
 
 MIN_CONFIDENCE = 0.5
 
-# Support is a whole number, so that its sums do not depend on their order.
-_FULL_SUPPORT = 1000
-
 
 def candidate_persons(local_clues: DataFrame, master_clues: DataFrame) -> DataFrame:
     """Pair each local with the persons that its clues put forward, and with the key that fits best as `MASTER`.
 
     Every clue puts forward one of the persons who have it, so candidates grow with the clues and not with their
     square. The column of each kind of clue says how many persons have its rarest one. The combined clues tell the
-    bearers of a common name or a shared phone apart. `lead` is the candidate's evidence, weighed by rarity, less that
-    of all the local's other candidates.
+    bearers of a common name or a shared phone apart. `lead` is how many more kinds of clue single the candidate out
+    than single out all the local's other candidates together.
     """
+    # Drawn by hash: the least key would favour old masters, as the old links that the model learns from do.
+    drawn = F.min(F.struct(F.xxhash64("person"), MASTER, "person", "fits_one_key"))
     bearers = (
         master_clues.groupBy(*CLUE, "person")
-        .agg(F.min(PARTY).alias(MASTER), (F.min(PARTY) < F.max(PARTY)).alias("fits_several_keys"))
+        .agg(F.min(PARTY).alias(MASTER), (F.min(PARTY) == F.max(PARTY)).alias("fits_one_key"))
         .groupBy(*CLUE)
-        .agg(F.count("*").alias("bearers"), F.min(F.struct(MASTER, "person", "fits_several_keys")).alias("first"))
-        .select(*CLUE, "bearers", "first.*")
+        .agg(F.count("*").alias("bearers"), drawn.alias("drawn"))
+        .select(*CLUE, "bearers", "drawn.*")
     )
-    best_key = F.coalesce(F.min(F.when(~F.col("fits_several_keys"), F.col(MASTER))), F.min(MASTER))
     rarest = (F.min(F.when(F.col("clue") == clue, F.col("bearers"))).alias(clue) for clue in CLUES)
     candidates = materialize(
         lookup(local_clues, bearers, CLUE, "inner")
         .where(F.col(PARTY) != F.col(MASTER))
+        .groupBy(PARTY, "person", MASTER)
+        .agg(F.count_if("fits_one_key").alias("own_clues"), *rarest)
         .groupBy(PARTY, "person")
-        .agg(best_key.alias(MASTER), *rarest)
-        .withColumn("support", sum(F.zeroifnull(F.floor(_FULL_SUPPORT / F.col(clue))) for clue in CLUES))
+        .agg(F.max(F.struct("own_clues", MASTER))[MASTER].alias(MASTER), *(F.min(clue).alias(clue) for clue in CLUES))
+        .withColumn("support", sum(F.col(clue).eqNullSafe(1).cast("int") for clue in CLUES))
     )
     contest = candidates.groupBy(PARTY).agg(F.sum("support").alias("all_support"))
     return lookup(candidates, contest, [PARTY], "inner").withColumn("lead", 2 * F.col("support") - F.col("all_support"))

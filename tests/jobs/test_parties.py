@@ -73,7 +73,7 @@ def test_duplicate_masters_and_former_names_still_give_a_proposal(spark):
         person(161, "RTLL", 60, 61),
     ]
     proposals = proposed_masters(party_data(spark, people), RUN_DAY)
-    assert bag(proposals.drop("score")) == bag([(150, 50), (161, 61)])
+    assert dict(proposals.drop("score").collect()) in ({150: 50, 161: 61}, {150: 51, 161: 61})
 
 
 def test_the_bridge_is_changed_by_evidence_only_and_keeps_its_past(spark, tmp_path):
