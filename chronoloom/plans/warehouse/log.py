@@ -68,7 +68,7 @@ def ingest_changes(spark: SparkSession, changes_path: str, log_path: str) -> int
     changes = read_path(spark, changes_path, CHANGE_LOG)
     # The bound lets Parquet skip the older part of the log.
     held = log.read().where(F.col("change_seq") >= overall(changes, F.min("change_seq")))
-    unheld = without_keys(with_hash(spread(changes, "change_seq")), held, ["change_seq"])
+    unheld = without_keys(with_hash(spread(changes, "batch_dttm")), held, ["change_seq"])
     return log.rows_of(log.append(unheld)).count()
 
 

@@ -43,7 +43,11 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal a scan of a few small files out to all cores, ahead of costly work per row. Others are left as they are."""
     spark, files = scan.sparkSession, scan.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    is_small = 0 < 2 * len(files) <= cores and sum(file_size(spark, file) for file in files) <= _SMALL_SCAN_BYTES
+    if files:
+        is_small = 2 * len(files) <= cores and sum(file_size(spark, file) for file in files) <= _SMALL_SCAN_BYTES
+    else:
+        # A micro-batch does not name its files, but it comes already cut into partitions.
+        is_small = 2 * scan.rdd.getNumPartitions() <= cores
     return scan.repartition(cores, *by) if is_small else scan
 
 

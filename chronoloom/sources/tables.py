@@ -177,7 +177,9 @@ class Table:
         commit, rows = Commit.at(self.path, name), conform(rows, schema)
         writer = rows.write
         if is_dated:
-            writer = rows.withColumn(PERIOD, self.period).hint("rebalance", PERIOD).write.partitionBy(PERIOD)
+            rows = rows.withColumn(PERIOD, self.period)
+            # An append spans few periods. In any other write, each task would open a file in all of them.
+            writer = (rows if kind == "append" else rows.hint("rebalance", PERIOD)).write.partitionBy(PERIOD)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         if kind == "append":
             # A stream that follows the table takes any file it sees, so the folder gets its name only when finished.
