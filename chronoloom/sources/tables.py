@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder removes the old files before the new ones exist, so a stopped job loses the table,
 and a job cannot read the table that it rewrites. Here every write goes to a new numbered folder and counts from the
-moment Spark marks that folder finished. Nothing is ever overwritten or removed. A table has one writer at a time.
+moment that folder is finished. Nothing is ever overwritten or removed. A table has one writer at a time.
 
 A write may carry a label that names the work it stands for, such as a run or a micro-batch. A label is written
 once, which is what lets a stopped job be started again from its beginning.
