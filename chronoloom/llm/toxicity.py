@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +43,17 @@ class Training:
     """Bounds and settings of the fit.
 
     It reads at most `max_examples` distinct texts and `max_bytes` of each class, chosen by their hash, and weighs them
-    up to the whole class. Of the cues whose link to the label is worth `min_evidence` nats, the `max_cues` strongest
-    get a weight. Its prior is normal around zero, with a deviation of `prior_scale` times that evidence.
+    up to the whole class. A cue must occur in `min_texts` toxic texts, and counts up to `max_uses` times in each. Of
+    the cues whose link to the label is worth `min_evidence` nats, the `max_cues` strongest get a weight. Its prior is
+    normal around zero, with a deviation of `prior_scale` times the root of that evidence.
     """
 
     max_examples: int = 20_000
     max_bytes: int = 32 << 20
     max_cues: int = 20_000
-    min_evidence: float = 5.0
+    min_texts: int = 2
+    max_uses: int = 6
+    min_evidence: float = 7.0
     prior_scale: float = 0.2
     steps: int = 120
 
@@ -93,8 +97,9 @@ def fit_toxicity(
     n_sampled = np.array([len(part) for part in chosen])
     class_weights = np.array([n_labelled[0], n_labelled[1]]) / n_sampled
     class_weights /= class_weights.min()
-    cues = _screen_cues(sample, n_sampled, class_weights, training)
-    deviations = training.prior_scale * np.array(list(cues.values()))
+    n_bytes = np.array([max(part["n_bytes"].to_numpy().sum(), 1) for part in chosen])
+    cues = _screen_cues(sample, n_bytes / n_bytes.sum(), class_weights, training)
+    deviations = training.prior_scale * np.sqrt(list(cues.values()))
     weights, leak = _maximise_posterior(_collect_bags(sample, list(cues)), deviations, class_weights, training.steps)
     return ToxicityModel({cue: weight for cue, weight in zip(cues, weights.tolist()) if weight > 0}, leak)
 
@@ -164,31 +169,45 @@ def _choose(examples: DataFrame, training: Training) -> pa.Table:
     return first.filter(np.cumsum(first["n_bytes"].to_numpy()) <= training.max_bytes)
 
 
+def _count_uses(texts: list[str], max_uses: int) -> pa.Table:
+    """Each `cue` with the `n_texts` that have it, and its `n_uses` when no text counts more than `max_uses` times."""
+    words = pa.array((_WORD.findall(text.lower()) for text in texts), pa.list_(pa.string()))
+    numbered = words.flatten().dictionary_encode()
+    cues = pa.array(map(_cues_of, numbered.dictionary.to_pylist()), pa.list_(pa.string())).take(numbered.indices)
+    uses = pa.table({"text": words.value_parent_indices().take(cues.value_parent_indices()), "cue": cues.flatten()})
+    by_text = uses.group_by(["text", "cue"], use_threads=False).aggregate([([], "count_all")])
+    damped = pa.table({"cue": by_text["cue"], "uses": pc.min_element_wise(by_text["count_all"], max_uses)})
+    by_cue = damped.group_by("cue", use_threads=False).aggregate([("uses", "count"), ("uses", "sum")])
+    return pa.table({"cue": by_cue["cue"], "n_texts": by_cue["uses_count"], "n_uses": by_cue["uses_sum"]})
+
+
 def _screen_cues(
-    sample: DataFrame, n_sampled: np.ndarray, class_weights: np.ndarray, training: Training
+    sample: DataFrame, text_shares: np.ndarray, class_weights: np.ndarray, training: Training
 ) -> dict[str, float]:
-    """The cues that occur mostly in toxic texts, with the log-likelihood ratio against occurring at random."""
+    """The cues that are used mostly in toxic texts, with the log-likelihood ratio against being used at random.
+
+    Uses are counted rather than texts, since an offender repeats what a long clean text says once by chance.
+    """
 
     def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in (0, 1):
                 for texts in portions([batch["text"].filter(batch["toxic"].to_numpy() == label)]):
-                    counts = Counter()
-                    for text in texts:
-                        counts.update({cue for word in _words_of(text) for cue in _cues_of(word)})
-                    n_texts = np.fromiter(counts.values(), np.int64)
-                    cues = pa.array(list(counts), pa.string())
-                    yield pa.record_batch({"cue": cues, "clean": n_texts * (1 - label), "toxic": n_texts * label})
-
-    counts = clean, toxic = F.sum("clean"), F.sum("toxic")
+                    counted = _count_uses(texts, training.max_uses)
+                    yield from counted.append_column("toxic", pa.repeat(label, len(counted))).to_batches()
+
+    counts = clean, toxic = F.sum(F.col("n_uses") * (1 - F.col("toxic"))), F.sum(F.col("n_uses") * F.col("toxic"))
     evidence = sum(
         F.when(count > 0, count * F.log(count / (clean + toxic) / float(expected))).otherwise(0.0)
-        for count, expected in zip(counts, n_sampled / n_sampled.sum())
+        for count, expected in zip(counts, text_shares)
+    )
+    is_telling = (
+        (toxic * float(class_weights[1]) > clean * float(class_weights[0]))
+        & (toxic * float(text_shares[0]) > clean * float(text_shares[1]))
+        & (F.sum(F.col("n_texts") * F.col("toxic")) >= training.min_texts)
     )
-    is_mostly_toxic = toxic * float(class_weights[1]) > clean * float(class_weights[0])
-    is_telling = is_mostly_toxic & (toxic * int(n_sampled[0]) > clean * int(n_sampled[1]))
     strongest = (
-        sample.mapInArrow(count_cues, "cue string, clean long, toxic long")
+        sample.mapInArrow(count_cues, "cue string, n_texts long, n_uses long, toxic long")
         .groupBy("cue")
         .agg(F.when(is_telling, evidence).alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)

@@ -43,6 +43,22 @@ def test_document_labels_teach_which_sentences_offend(spark, model):
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) == (row.text in unseen)
 
 
+def test_a_stem_that_offenders_repeat_is_learned_though_more_clean_texts_have_it_once(spark):
+    def using_stem(seed: int, times: int) -> str:
+        return " ".join([prose(seed, 80), *(f"Kalo {INSULTS[0]}{seed}x{use} mi." for use in range(times))])
+
+    times = [6] * 8 + [1] * 10 + [0] * 100
+    docs = documents(spark, numbered(using_stem(seed, n) for seed, n in enumerate(times)))
+    model = fit_toxicity(docs, frame(spark, [(seed, int(n > 1)) for seed, n in enumerate(times)], LABELS))
+    unseen = documents(spark, numbered(using_stem(500 + n, n) for n in (0, 1, 6)))
+    assert [row.predicted for row in score_toxicity(unseen, model).orderBy("doc_id").collect()] == [0, 0, 1]
+
+
+def test_labelled_texts_without_words_teach_nothing(spark):
+    docs = documents(spark, numbered(["", "?!", "..."]))
+    assert not fit_toxicity(docs, frame(spark, [(0, 0), (1, 1), (2, 1)], LABELS)).weights
+
+
 def test_sentences_combine_by_noisy_or(spark):
     docs = documents(spark, numbered([None, "Mild.", "Mild. Fine. Mild? Mild"]))
     nothing, once, thrice = score_toxicity(docs, ToxicityModel({"mild": 1.5}, leak=0.1)).orderBy("doc_id").collect()
