@@ -21,6 +21,7 @@ TOKEN_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 100
 _SEPARATOR = "\x01"
+_ENCODED_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -102,7 +103,7 @@ class _PreTokenizingEncoder(Encoder):
         self._tokenizer.no_padding()
         separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._separator_id = separator[0] if len(separator) == 1 else None
-        self._known: dict[str, bytes] = {}
+        self._known = _ENCODED_WORDS.empty_table()
         self._added_tokens_avoid_spaces = not any(
             token.lstrip or token.rstrip or set(token.content) & set(WHITE_SPACE)
             for token in self._tokenizer.get_added_tokens_decoder().values()
@@ -117,7 +118,7 @@ class _PreTokenizingEncoder(Encoder):
             return self._encode_whole([text.decode() for text in texts])
         words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         numbered = words.flatten().dictionary_encode()
-        ids = self._ids_of(numbered.dictionary.to_numpy(zero_copy_only=False).tolist()).take(numbered.indices)
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
 
     def token_starts(self, text: str) -> np.ndarray:
@@ -131,19 +132,18 @@ class _PreTokenizingEncoder(Encoder):
             return False
         return self._split(around) == self._split(around[:1]) + self._split(around[1:])
 
-    def _ids_of(self, distinct_words: list[str]) -> pa.Array:
-        known = self._known
-        # Frequent words were met first, and a dictionary gives up its latest entries.
-        while len(known) > _REMEMBERED_WORDS:
-            known.popitem()
-        ids = list(map(known.get, distinct_words))
-        unknown = [place for place, found in enumerate(ids) if found is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            words = [distinct_words[place] for place in places]
-            for place, word, found in zip(places, words, self._encode_words(words)):
-                ids[place] = known[word] = found
-        return pa.array(ids, pa.large_binary())
+    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
+        """The words met first, among them the frequent ones, are remembered as columns, far smaller than objects."""
+        recalled = self._known.filter(pc.is_in(self._known["word"], distinct_words))
+        unknown = distinct_words.filter(pc.invert(pc.is_in(distinct_words, recalled["word"])))
+        words, ids = unknown.to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            ids += self._encode_words(words[start : start + _WORDS_PER_CALL])
+        learned = pa.table({"word": unknown, "ids": ids}, schema=_ENCODED_WORDS)
+        if words and len(self._known) < _REMEMBERED_WORDS:
+            self._known = pa.concat_tables([self._known, learned]).combine_chunks()
+        found = pa.concat_tables([recalled, learned])
+        return found["ids"].combine_chunks().take(pc.index_in(distinct_words, found["word"]))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode words as one text with a separator after each, which is far cheaper, unless one of them has it too."""

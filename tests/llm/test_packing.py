@@ -45,6 +45,15 @@ def test_the_plan_stays_small_for_any_number_of_pieces():
     assert len(plan_slots({length: random.randrange(10**9) for length in range(1, 2049)}, 2048)) < 10 * 2048
 
 
+def test_encoding_stays_exact_when_no_more_words_can_be_remembered(spark, monkeypatch):
+    monkeypatch.setattr("chronoloom.llm.vocabulary._REMEMBERED_WORDS", 100)
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path(TOKENIZER))
+    encoder = Vocabulary.read(spark, tokenizer_path(TOKENIZER)).open()
+    for text in ["", *(prose(seed // 2, 90) for seed in range(8)), " "]:
+        (ids,) = encoder.encode([text.encode()])
+        assert np.frombuffer(ids, TOKEN_TYPE).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_encoding_gives_the_ids_of_the_tokenizer_itself(spark, name):
     random, tokenizer = Random(1), tokenizers.Tokenizer.from_file(tokenizer_path(name))
