@@ -12,10 +12,10 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -169,16 +169,16 @@ def _choose(examples: DataFrame, training: Training) -> pa.Table:
     return first.filter(np.cumsum(first["n_bytes"].to_numpy()) <= training.max_bytes)
 
 
-def _count_uses(texts: list[str], max_uses: int) -> pa.Table:
+def _count_uses(texts: list[str], max_uses: int) -> pa.RecordBatch:
     """Each `cue` with the `n_texts` that have it, and its `n_uses` when no text counts more than `max_uses` times."""
-    words = pa.array((_WORD.findall(text.lower()) for text in texts), pa.list_(pa.string()))
-    numbered = words.flatten().dictionary_encode()
-    cues = pa.array(map(_cues_of, numbered.dictionary.to_pylist()), pa.list_(pa.string())).take(numbered.indices)
-    uses = pa.table({"text": words.value_parent_indices().take(cues.value_parent_indices()), "cue": cues.flatten()})
-    by_text = uses.group_by(["text", "cue"], use_threads=False).aggregate([([], "count_all")])
-    damped = pa.table({"cue": by_text["cue"], "uses": pc.min_element_wise(by_text["count_all"], max_uses)})
-    by_cue = damped.group_by("cue", use_threads=False).aggregate([("uses", "count"), ("uses", "sum")])
-    return pa.table({"cue": by_cue["cue"], "n_texts": by_cue["uses_count"], "n_uses": by_cue["uses_sum"]})
+    having, repeats = Counter(), Counter()
+    for text in texts:
+        uses = Counter(chain.from_iterable(map(_cues_of, _WORD.findall(text.lower()))))
+        having.update(uses.keys())
+        repeats.update({cue: min(count, max_uses) - 1 for cue, count in uses.items() if count > 1})
+    n_texts = np.fromiter(having.values(), np.int64)
+    n_uses = n_texts + np.fromiter((repeats.get(cue, 0) for cue in having), np.int64)
+    return pa.record_batch({"cue": pa.array(list(having), pa.string()), "n_texts": n_texts, "n_uses": n_uses})
 
 
 def _screen_cues(
@@ -194,7 +194,7 @@ def _screen_cues(
             for label in (0, 1):
                 for texts in portions([batch["text"].filter(batch["toxic"].to_numpy() == label)]):
                     counted = _count_uses(texts, training.max_uses)
-                    yield from counted.append_column("toxic", pa.repeat(label, len(counted))).to_batches()
+                    yield counted.append_column("toxic", pa.repeat(label, len(counted)))
 
     counts = clean, toxic = F.sum(F.col("n_uses") * (1 - F.col("toxic"))), F.sum(F.col("n_uses") * F.col("toxic"))
     evidence = sum(
