@@ -19,6 +19,8 @@ def portions(batches: Iterable[pa.Array]) -> Iterator[list]:
         _, starts = np.unique((np.cumsum(lengths) - lengths) // PORTION_BYTES, return_index=True)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch[start:end].to_pylist()
+        # A worker outlives its task, and Arrow would hold on to the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def word_runs(text: bytes) -> Iterator[list[bytes]]:
