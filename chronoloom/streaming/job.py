@@ -58,3 +58,9 @@ class StreamJob(ABC):
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(self.spark):
             self.absorb(arrival, f"{query_id}-{number}")
+
+
+def spread_arrival(arrival: DataFrame, *by: str) -> DataFrame:
+    """Deal a small micro-batch out to all cores. It does not name its files, but comes already cut into partitions."""
+    cores = arrival.sparkSession.sparkContext.defaultParallelism
+    return arrival.repartition(cores, *by) if 2 * arrival.rdd.getNumPartitions() <= cores else arrival

@@ -20,7 +20,7 @@ from chronoloom.plans.warehouse.source_table import capture_each_extract
 from chronoloom.scratch import materialize
 from chronoloom.sources.schemas import BIGINT, CHANGE_LOG, FLAG, PRODUCT_EXTRACTS, TIME, optional, required
 from chronoloom.sources.tables import PERIOD, KeyedTable, Table
-from chronoloom.streaming.job import StreamJob
+from chronoloom.streaming.job import StreamJob, spread_arrival
 
 
 def _log_fields(*names: str) -> StructType:
@@ -94,7 +94,7 @@ class WarehouseRefresh(StreamJob):
         self.run_time = run_time
 
     def absorb(self, arrival: DataFrame, label: str) -> None:
-        self.warehouse.load_all(arrival, self.run_time or datetime.now(UTC), label)
+        self.warehouse.load_all(spread_arrival(arrival, "change_seq"), self.run_time or datetime.now(UTC), label)
 
     def result(self) -> DataFrame:
         return self.warehouse.history.read()
