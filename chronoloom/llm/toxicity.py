@@ -45,7 +45,7 @@ class Training:
     It reads at most `max_examples` distinct texts and `max_bytes` of each class, chosen by their hash, and weighs them
     up to the whole class. A cue must occur in `min_texts` toxic texts, and counts up to `max_uses` times in each. Of
     the cues whose link to the label is worth `min_evidence` nats, the `max_cues` strongest get a weight. Its prior is
-    normal around zero, with a deviation of `prior_scale` times the root of that evidence.
+    normal around zero, with a deviation of `prior_scale` times that evidence.
     """
 
     max_examples: int = 20_000
@@ -99,7 +99,7 @@ def fit_toxicity(
     class_weights /= class_weights.min()
     n_bytes = np.array([max(part["n_bytes"].to_numpy().sum(), 1) for part in chosen])
     cues = _screen_cues(sample, n_bytes / n_bytes.sum(), class_weights, training)
-    deviations = training.prior_scale * np.sqrt(list(cues.values()))
+    deviations = training.prior_scale * np.array(list(cues.values()))
     weights, leak = _maximise_posterior(_collect_bags(sample, list(cues)), deviations, class_weights, training.steps)
     return ToxicityModel({cue: weight for cue, weight in zip(cues, weights.tolist()) if weight > 0}, leak)
 
