@@ -28,15 +28,22 @@ class Classifier:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, features: Mapping[str, ColumnOrName], label: str, shrinkage: float = 1.0
+        cls,
+        examples: DataFrame,
+        features: Mapping[str, ColumnOrName],
+        label: str,
+        shrinkage: float = 1.0,
+        copies: str | None = None,
     ) -> "Classifier":
         """Learn from examples. Equal ones are counted first, so the optimizer's passes do not grow with the data.
 
         `shrinkage` pulls the effects of rare values towards none. Without examples of both outcomes there is
-        nothing to learn, and the classifier predicts the smoothed base rate.
+        nothing to learn, and the classifier predicts the smoothed base rate. The column `copies`, if named, says how
+        many examples each row stands for.
         """
         outcome = F.col(label).cast("double").alias("label")
-        cells = materialize(examples.groupBy(*_as_text(features), outcome).agg(F.count("*").alias("weight")))
+        weight = F.sum(copies) if copies else F.count("*")
+        cells = materialize(examples.groupBy(*_as_text(features), outcome).agg(weight.alias("weight")))
         total, positive = (value or 0 for value in cells.agg(F.sum("weight"), F.sum(F.expr("weight * label"))).first())
         model = None
         if 0 < positive < total:

@@ -9,7 +9,7 @@ from chronoloom.functions.validity import START
 from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.classifier import Classifier
 from chronoloom.operators.graph import component_leaders
-from chronoloom.operators.joins import flag_keys, lookup, with_keys, without_keys
+from chronoloom.operators.joins import flag_keys, lookup, union_all, with_keys, without_keys
 from chronoloom.plans.parties.clues import CLUE, CLUES, name_forms, party_clues, same_person_edges
 from chronoloom.plans.phones.contacts import MASTER, PARTY, PartyData
 from chronoloom.plans.phones.rules import from_local_system, from_master_system
@@ -17,36 +17,27 @@ from chronoloom.scratch import materialize
 
 MIN_CONFIDENCE = 0.5
 
+# A clue with more bearers than this is joined class by class. That changes the work, and no proposal or score.
+CROWD_BEARERS = 16
 
-def candidate_persons(local_clues: DataFrame, master_clues: DataFrame) -> DataFrame:
-    """Pair each local with the persons that its clues put forward, and with the key that fits best as `MASTER`.
 
-    Every clue puts forward one of the persons who have it, so candidates grow with the clues and not with their
-    square. The column of each kind of clue says how many persons have its rarest one. The combined clues tell the
-    bearers of a common name or a shared phone apart. `lead` is how many more kinds of clue single the candidate out
-    than single out all the local's other candidates together.
+def candidate_persons(local_clues: DataFrame, master_clues: DataFrame, links: DataFrame) -> DataFrame:
+    """Pair each local with all persons who share a clue with it, and with the key that fits best as `MASTER`.
+
+    The column of each kind of clue says how many persons have the rarest one that the two share. `lead` is how many
+    more kinds of clue single the candidate out than single out all the local's other candidates together.
+
+    Persons who share only common clues with a local, and are not paired with it in `links`, form crowds: one row
+    without `person` and `MASTER` for all those with equal evidence. `persons` says how many a row stands for.
     """
-    # Drawn by hash: the least key would favour old masters, as the old links that the model learns from do.
-    drawn = F.min(F.struct(F.xxhash64("person"), MASTER, "person", "fits_one_key"))
-    bearers = (
-        master_clues.groupBy(*CLUE, "person")
-        .agg(F.min(PARTY).alias(MASTER), (F.min(PARTY) == F.max(PARTY)).alias("fits_one_key"))
-        .groupBy(*CLUE)
-        .agg(F.count("*").alias("bearers"), drawn.alias("drawn"))
-        .select(*CLUE, "bearers", "drawn.*")
-    )
-    rarest = (F.min(F.when(F.col("clue") == clue, F.col("bearers"))).alias(clue) for clue in CLUES)
-    candidates = materialize(
-        lookup(local_clues, bearers, CLUE, "inner")
-        .where(F.col(PARTY) != F.col(MASTER))
-        .groupBy(PARTY, "person", MASTER)
-        .agg(F.count_if("fits_one_key").alias("own_clues"), *rarest)
-        .groupBy(PARTY, "person")
-        .agg(F.max(F.struct("own_clues", MASTER))[MASTER].alias(MASTER), *(F.min(clue).alias(clue) for clue in CLUES))
-        .withColumn("support", sum(F.col(clue).eqNullSafe(1).cast("int") for clue in CLUES))
-    )
-    contest = candidates.groupBy(PARTY).agg(F.sum("support").alias("all_support"))
-    return lookup(candidates, contest, [PARTY], "inner").withColumn("lead", 2 * F.col("support") - F.col("all_support"))
+    sought, held = _shared_clues(local_clues, master_clues)
+    is_common = F.col("bearers") > CROWD_BEARERS
+    by_rare_clue = lookup(sought.where(~is_common), held, CLUE, "inner")
+    # A local that is also a master must not be counted in its own crowd.
+    pairs = union_all(rows.select(PARTY, "person") for rows in (by_rare_clue, links, master_clues))
+    pairs = materialize(pairs.distinct())
+    listed = _evidence(lookup(lookup(pairs, sought, [PARTY], "inner"), held, [*CLUE, "person"], "inner"))
+    return _with_lead(union_all([listed, _crowds(sought.where(is_common), held, pairs)]))
 
 
 def proposed_masters(data: PartyData, train_before: date) -> DataFrame:
@@ -67,12 +58,80 @@ def proposed_masters(data: PartyData, train_before: date) -> DataFrame:
     def with_person(rows: DataFrame, key: str) -> DataFrame:
         return lookup(rows, twins.toDF(key, "person"), [key]).withColumn("person", F.coalesce("person", key))
 
-    candidates = candidate_persons(clues_of(from_local_system()), with_person(master_clues, PARTY))
-    of_linked_locals = with_keys(candidates, known.dropna(subset=[MASTER]), [PARTY])
-    examples = flag_keys(of_linked_locals, with_person(known, MASTER), [PARTY, "person"], "is_linked")
+    local_clues, person_clues = clues_of(from_local_system()), with_person(master_clues, PARTY)
+    links = with_person(known.dropna(subset=[MASTER]), MASTER)
+    candidates = candidate_persons(local_clues, person_clues, links)
+    examples = flag_keys(with_keys(candidates, links, [PARTY]), links, [PARTY, "person"], "is_linked")
     features = {**{clue: F.ceil(F.log(4.0, clue)) for clue in CLUES}, "lead": F.signum("lead")}
-    scored = Classifier.fit(examples, features, "is_linked").score(without_keys(candidates, known, [PARTY]), "score")
+    classifier = Classifier.fit(examples, features, "is_linked", copies="persons")
+
+    def best_of(rows: DataFrame) -> DataFrame:
+        scored = classifier.score(rows, "score").select(PARTY, MASTER, "score", "lead")
+        confident = scored.where(F.col("score") >= MIN_CONFIDENCE)
+        return greatest_per_key(confident, [PARTY], ["score", "lead", F.isnull(MASTER)]).drop("lead")
+
+    best = materialize(best_of(without_keys(candidates, known, [PARTY])))
+    # Where a crowd wins or ties, the local's candidates are compared one by one after all.
+    undecided = best.where(F.isnull(MASTER))
+    if not undecided.isEmpty():
+        sought, held = _shared_clues(with_keys(local_clues, undecided, [PARTY]), person_clues)
+        listed = _with_lead(_evidence(lookup(sought, held, CLUE, "inner")))
+        best = union_all([best.dropna(subset=[MASTER]), best_of(listed)])
+    return lookup(without_keys(locals_, known, [PARTY]), best.withColumnRenamed(MASTER, "proposed_rk"), [PARTY])
+
+
+def _shared_clues(local_clues: DataFrame, master_clues: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each local's clues with their number of `bearers`, and each person's with the keys that have them."""
+    keys = F.min(PARTY).alias("first_key"), F.max(PARTY).alias("last_key")
+    held = materialize(master_clues.groupBy(*CLUE, "person").agg(*keys))
+    bearers = held.groupBy(*CLUE).agg(F.count("*").alias("bearers"))
+    return materialize(lookup(local_clues.select(PARTY, *CLUE).distinct(), bearers, CLUE, "inner")), held
+
+
+def _rarest() -> list[Column]:
+    return [F.min(F.when(F.col("clue") == clue, F.col("bearers"))).alias(clue) for clue in CLUES]
 
-    confident = scored.where(F.col("score") >= MIN_CONFIDENCE).select(PARTY, MASTER, "score", "lead")
-    best = greatest_per_key(confident, [PARTY], ["score", "lead"]).drop("lead").withColumnRenamed(MASTER, "proposed_rk")
-    return lookup(without_keys(locals_, known, [PARTY]), best, [PARTY])
+
+def _evidence(shared: DataFrame) -> DataFrame:
+    """One row per local and person, from a row per clue that they share. No key is its own master."""
+    other_key = F.coalesce(F.nullif("first_key", PARTY), F.nullif("last_key", PARTY))
+    return (
+        shared.withColumn(MASTER, other_key)
+        .dropna(subset=[MASTER])
+        .groupBy(PARTY, "person", MASTER)
+        .agg(F.count_if(F.col("first_key") == F.col("last_key")).alias("own_clues"), *_rarest())
+        .groupBy(PARTY, "person")
+        .agg(F.max(F.struct("own_clues", MASTER))[MASTER].alias(MASTER), *(F.min(clue).alias(clue) for clue in CLUES))
+        .withColumn("persons", F.lit(1))
+    )
+
+
+def _crowds(sought: DataFrame, held: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per local and evidence, the number of `persons` who share one of the `sought` clues and are not `listed`.
+
+    On either side, those who have the same of these clues are one class, and only classes are paired.
+    """
+
+    def classes(clues: DataFrame, member: str, name: str) -> DataFrame:
+        sets = clues.groupBy(member).agg(F.sort_array(F.collect_set(F.struct(*CLUE, "bearers"))).alias("clues"))
+        return materialize(sets.withColumn(name, F.xxhash64("clues")))
+
+    locals_ = classes(sought, PARTY, "local_class")
+    persons = classes(lookup(held, sought.drop(PARTY).distinct(), CLUE, "inner"), "person", "person_class")
+    of_locals = locals_.drop(PARTY).distinct().select("local_class", F.inline("clues")).drop("bearers")
+    of_persons = persons.groupBy("person_class", "clues").count().select("person_class", "count", F.inline("clues"))
+    both = ["local_class", "person_class"]
+    met = materialize(lookup(of_locals, of_persons, CLUE, "inner").groupBy(*both, "count").agg(*_rarest()))
+    sizes = met.groupBy("local_class", *CLUES).agg(F.sum("count").alias("persons"))
+    everyone = lookup(locals_.drop("clues"), sizes, ["local_class"], "inner")
+    listed = lookup(lookup(listed, locals_.drop("clues"), [PARTY], "inner"), persons.drop("clues"), ["person"], "inner")
+    taken_out = lookup(listed, met, both, "inner").withColumn("persons", F.lit(-1))
+    left = union_all([everyone, taken_out]).groupBy(PARTY, *CLUES).agg(F.sum("persons").alias("persons"))
+    return left.where("persons > 0")
+
+
+def _with_lead(candidates: DataFrame) -> DataFrame:
+    support = sum(F.col(clue).eqNullSafe(1).cast("int") for clue in CLUES)
+    candidates = materialize(candidates.withColumn("support", support))
+    contest = candidates.groupBy(PARTY).agg(F.sum("support").alias("all_support"))
+    return lookup(candidates, contest, [PARTY], "inner").withColumn("lead", 2 * F.col("support") - F.col("all_support"))
