@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from chronoloom.llm.expressions import blocks_of, let, matches_of, running, text_or_empty
 from chronoloom.llm.identifiers import IDENTIFIERS, Kind, spans_of
 from chronoloom.llm.rows import attach, row_key
-from chronoloom.operators.joins import lookup, possibly_with_keys
+from chronoloom.operators.joins import lookup, possibly_with_keys, with_keys
 from chronoloom.scratch import materialize
 
 TERM = Kind("term", r"[\p{L}\p{M}\p{N}]+")
 
-_BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _BLOCK_CHARS = 512
 _EDITS = "array<struct<start: long, end: long, kind: string, replacement: string>>"
 
@@ -29,14 +28,13 @@ _EDITS = "array<struct<start: long, end: long, kind: string, replacement: string
 class Disclosure:
     """When a term is too revealing.
 
-    It co-occurs with an entity in a document if it stands within `context_chars` of it. It is sanitised if that
+    It co-occurs with an entity in every document that has both, however far apart. It is sanitised if that
     happens in at least `min_support` different texts and PMI is at least `threshold` times the entity's IC. It is
     generalised to its first `stem_chars` and an asterisk if that stays below the threshold, and removed otherwise.
     """
 
     threshold: float = 0.95
     min_support: int = 2
-    context_chars: int = 60
     stem_chars: int = 3
 
 
@@ -85,17 +83,26 @@ def revealing_terms(
     """One row per lower-cased `term` that `sanitise` replaces, with its highest `disclosure` and its `replacement`."""
     texts = docs.select(text_or_empty(text_col).alias("text"))
     text, n_docs = F.col("text"), docs.count()
-    mentions = materialize(
-        texts.withColumn("row", F.monotonically_increasing_id())
-        .select("*", F.inline(let(_identifiers(text, kinds), lambda spans: _contexts(text, spans, disclosure))))
-        .select("row", F.xxhash64(text).alias("digest"), "entity", "terms")
+    contents = materialize(
+        texts.select(F.inline(let(_identifiers(text, kinds), lambda spans: _contents("text", spans))))
+        .groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+    )
+    mentions = contents.select("digest", "copies", F.explode("entities").alias("entity"))
+    # Entities that stand in just the same texts have equal counts with every term, so one speaks for them all.
+    entities = materialize(
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("n_entity"), F.count("*").alias("support"), F.bit_xor("digest").alias("texts"))
+        .where(F.col("support") >= disclosure.min_support)
+        .groupBy("texts", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("texts")
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
     together = materialize(
-        mentions.select("row", "digest", "entity", F.explode("terms").alias("term"))
-        .distinct()
+        lookup(with_keys(mentions, entities, ["entity"]), contents.select("digest", "terms"), ["digest"], "inner")
+        .select("entity", "copies", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("digest").alias("support"))
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
         .where(F.col("support") >= disclosure.min_support)
     )
     stem = F.substring("term", 1, disclosure.stem_chars)
@@ -145,23 +152,12 @@ def _excerpt(blocks: Column, start: Column, end: Column) -> Column:
     return F.substring(F.array_join(covering, ""), (start % _BLOCK_CHARS + 1).cast("int"), length.cast("int"))
 
 
-def _contexts(text: Column, spans: Column, disclosure: Disclosure) -> Column:
-    """For each span its `entity`, and the whole `terms` that stand in and around it."""
-    margin = disclosure.context_chars + 1
-    padded = F.concat(F.lit(" " * margin), text, F.lit(" " * margin))
-
-    def context(blocks: Column, span: Column) -> Column:
-        parts = F.split(_excerpt(blocks, span.start, span.end + 2 * margin), _BETWEEN_TERMS)
-        # The first and the last part are empty, or else belong to terms that reach beyond the context.
-        whole = let(parts, lambda bound: F.slice(bound, 2, F.greatest(F.size(bound) - 2, F.lit(0))))
-        terms = F.array_distinct(F.transform(whole, lambda term: F.lower(term)))
-        return F.struct(F.xxhash64(span.kind, F.lower(span.value)).alias("entity"), terms.alias("terms"))
-
-    def of_all_spans(blocks: Column) -> Column:
-        return F.transform(spans, lambda span: context(blocks, span))
-
-    contexts = let(blocks_of(padded, _BLOCK_CHARS), of_all_spans)
-    return F.when(F.size(spans) > 0, contexts)
+def _contents(text_col: str, spans: Column) -> Column:
+    """A single entry with the text's `digest` and its distinct `entities` and `terms`; null if it has no spans."""
+    entities = F.array_distinct(F.transform(spans, lambda span: F.xxhash64(span.kind, F.lower(span.value))))
+    terms = F.array_distinct(_terms(text_col))
+    entry = F.struct(F.xxhash64(text_col).alias("digest"), entities.alias("entities"), terms.alias("terms"))
+    return F.when(F.size(spans) > 0, F.array(entry))
 
 
 def _with_reach(spans: Column) -> Column:

@@ -48,16 +48,25 @@ def test_overlapping_identifiers_leave_nothing_behind(spark):
 
 def test_terms_are_judged_by_how_much_they_reveal(spark):
     found = {row.term: row for row in revealing_terms(documents(spark, numbered(STORY))).collect()}
-    assert {term: row.replacement for term, row in found.items()} == {"quillfeather": "[TERM]", "maplewick": "map*"}
+    replacements = {"quillfeather": "[TERM]", "maplewick": "map*", "farawayword": "[TERM]"}
+    assert {term: row.replacement for term, row in found.items()} == replacements
     information = math.log(len(STORY) / 8)
     assert found["quillfeather"].disclosure == pytest.approx(math.log((8 / 9) / (8 / len(STORY))) / information)
     assert found["maplewick"].disclosure == pytest.approx(1)
 
-    stricter = Disclosure(threshold=0.99, min_support=1, context_chars=400)
+    stricter = Disclosure(threshold=0.99, min_support=1)
     terms = {row.term for row in revealing_terms(documents(spark, numbered(STORY)), disclosure=stricter).collect()}
     assert {"zebulon", "farawayword", "maplewick"} <= terms and "quillfeather" not in terms
 
 
+def test_a_term_counts_with_an_entity_however_far_apart_they_stand(spark):
+    letters = [f"Inkwhistle {'and so on ' * length} i@example.org 10.0.0.7" for length in (1, 50, 50, 5000)]
+    texts = [*letters, *(f"and so on i example org 10 0 7 page{number}" for number in range(20))]
+    docs = documents(spark, numbered(texts))
+    assert [tuple(row) for row in revealing_terms(docs).collect()] == [("inkwhistle", pytest.approx(1), "[TERM]")]
+    assert sanitise(docs).where("startswith(sanitised_text, '[TERM] and')").count() == len(letters)
+
+
 def test_a_revealing_term_goes_even_where_the_entity_is_absent(spark):
     found = [row.sanitised_text for row in sanitise(documents(spark, numbered(STORY))).orderBy("doc_id").collect()]
     assert found[0] == f"{prose(1, 30)} [TERM] of map* writes from [EMAIL] {prose(-1, 9)}"
