@@ -3,18 +3,18 @@
 Every run of k words in a document is hashed and joined to the places where a template has that run. The hits of one
 quotation all have the same offset between document and template: they vote for one diagonal. A word put in or left out
 moves the rest to a neighbouring diagonal, so those are merged, and the merged span is verified by its edit distance in
-words. A hit takes the few words after it along, so texts are never shuffled.
+words. A diagonal takes along the stretch of words that the template covers on it, so texts are never shuffled.
 """
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chronoloom.functions import constant
-from chronoloom.llm.expressions import matches_of, text_or_empty
+from chronoloom.llm.expressions import indices, let, matches_of, text_or_empty
 from chronoloom.llm.license_templates import TEMPLATES, Template
 from chronoloom.llm.rows import attach, row_key
 
@@ -42,9 +42,9 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A match has its
     `first_word` and `last_word` (from 0), the `template`'s place in the list, its `label` and its `similarity`: one
-    less the word edits divided by the longer length. Diagonals up to `max_shift` words apart are merged. Every exact
-    match is listed, overlapping or not. An inexact one gives way to a better match that covers most of it; ties are
-    all listed.
+    less the word edits divided by the longer length. Diagonals up to `max_shift` words apart are merged, and their
+    match is the most similar run of words on and around them. Every exact match is listed, overlapping or not. An
+    inexact one gives way to a better match that covers most of it; ties are all listed.
 
     Null and empty texts have no words, no matches and score 0. Texts of any length are read whole. Repeated rows get
     equal results, ids may be null or shared, and an empty table gives an empty result.
@@ -52,13 +52,17 @@ def scan_licenses(
     text, key = text_or_empty(text_col), row_key(id_col, text_col)
     grams, catalogue = _index(docs.sparkSession, templates, gram_words, max_shift)
     words = matches_of(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), WORD)
+    diagonal = F.col("place") - F.col("template_place")
+    start = F.greatest(diagonal - F.col("reach"), F.lit(0))
+    stretch = F.slice("words", start + 1, diagonal + F.col("size") + F.col("reach") - start)
+    # All hits of a diagonal have the same stretch, so of consecutive ones only the first carries it.
+    follows_hit = F.get("words", F.col("place") - 1) == F.col("word_before")
     hits = (
         _with_grams(docs.select(key, words).toDF("key", "words"), gram_words)
         .join(F.broadcast(grams), "gram")
         .select(
-            *("key", "template", "place"),
-            (F.col("place") - F.col("template_place")).alias("diagonal"),
-            F.slice("words", F.col("place") + 1, gram_words + max_shift).alias("ahead"),
+            *("key", "template", "place", diagonal.alias("diagonal"), start.alias("start")),
+            F.when(follows_hit, None).otherwise(stretch).alias("stretch"),
         )
         .distinct()
         .repartition("key")
@@ -103,7 +107,10 @@ def _index(
         )
     listed = constant(rows, f"array<struct<{_TEMPLATE_FIELDS}>>")
     catalogue = spark.range(1, numPartitions=1).select(F.inline(listed))
-    grams = _with_grams(catalogue, gram_words).select("gram", "template", F.col("place").alias("template_place"))
+    grams = _with_grams(catalogue, gram_words).select(
+        *("gram", "template", "reach", F.size("words").alias("size"), F.col("place").alias("template_place")),
+        F.get("words", F.col("place") - 1).alias("word_before"),
+    )
     return grams, catalogue
 
 
@@ -115,16 +122,16 @@ def _with_grams(rows: DataFrame, gram_words: int) -> DataFrame:
 
 
 def _vote(hits: DataFrame, catalogue: DataFrame, gram_words: int) -> DataFrame:
-    """One row per diagonal with its `hits`. It `is_whole` if every gram of the template has voted for it."""
-    votes = F.collect_list(F.struct("place", "ahead"))
-    diagonals = hits.groupBy("key", "template", "diagonal").agg(votes.alias("hits"))
+    """One row per diagonal with its `hits` and `stretch`. It `is_whole` if all the template's grams voted for it."""
+    votes = F.collect_list("place").alias("hits"), F.first("stretch", ignorenulls=True).alias("stretch")
+    diagonals = hits.groupBy("key", "template", "diagonal", "start").agg(*votes)
     sizes = catalogue.select("template", "reach", (F.size("words") - gram_words + 1).alias("n_grams"))
     voted = diagonals.join(F.broadcast(sizes), "template").withColumn("is_whole", F.size("hits") == F.col("n_grams"))
     return voted.where("is_whole OR reach > 0")
 
 
 def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
-    """One row per span with its ordered `hits`: a whole diagonal alone, or a chain of neighbouring partial ones."""
+    """One row per span with its ordered `parts`: a whole diagonal alone, or a chain of neighbouring partial ones."""
     alike = ["key", "template", "is_whole"]
     by_offset = Window.partitionBy(*alike).orderBy("diagonal")
     continues = ~F.col("is_whole") & (F.col("diagonal") - F.lag("diagonal").over(by_offset) <= F.col("reach"))
@@ -132,30 +139,57 @@ def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
         diagonals.withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("span", F.sum("opens").over(by_offset))
         .groupBy(*alike, "span")
-        .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("diagonal", "start", "stretch"))).alias("parts"),
+            F.min("start").alias("start"),
+            F.min("diagonal").alias("first_diagonal"),
+            F.max("diagonal").alias("last_diagonal"),
+            F.min(F.array_min("hits")).alias("first_hit"),
+            F.max(F.array_max("hits")).alias("last_hit"),
+        )
     )
 
 
 def _verify(spans: DataFrame, catalogue: DataFrame, gram_words: int) -> DataFrame:
-    """Keep the spans that are similar enough to their template. Words that no hit has taken along count as wrong."""
+    """Keep each span's most similar run of words, the shortest of equals, if it is similar enough to the template."""
+    size, start, threshold = F.size("words"), F.col("start"), F.col("min_similarity")
+    slack = F.when(F.col("is_whole"), 0).otherwise(F.col("reach"))
+    lowest, highest = F.col("first_diagonal") - slack, F.col("last_diagonal") + slack
+    # A run of another length, or with fewer of the template's words than `shortest`, cannot reach the threshold.
+    shortest, longest = F.greatest(F.floor(size * threshold), F.lit(1)), F.ceil(F.try_divide(size, threshold))
 
     def symbol(word: Column) -> Column:
         return F.coalesce(F.get("symbols", F.array_position("words", word).cast("int") - 1), F.lit(_OTHER_WORD))
 
-    def up_to_next(hit: Column, number: Column) -> Column:
-        stride = F.coalesce(F.get("hits", number + 1).place - hit.place, F.lit(gram_words))
-        return F.rpad(F.array_join(F.transform(F.slice(hit.ahead, 1, stride), symbol), ""), stride, _OTHER_WORD)
-
-    spelled = spans.join(F.broadcast(catalogue), "template").withColumns(
-        {"found": F.array_join(F.transform("hits", up_to_next), ""), "wanted": F.array_join("symbols", "")}
-    )
-    longer = F.greatest(F.length("found"), F.length("wanted"))
-    described = {
-        "first_word": F.array_min("hits.place").cast("long"),
-        "last_word": F.array_max("hits.place").cast("long") + gram_words - 1,
-        "similarity": (longer - F.levenshtein("found", "wanted")) / longer,
-    }
-    return spelled.withColumns(described).where("similarity >= min_similarity")
+    def up_to_next(part: Column, number: Column) -> Column:
+        return F.slice(part.stretch, 1, F.coalesce(F.get("parts", number + 1).start - part.start, F.size(part.stretch)))
+
+    def best_between(low: Column, high: Column, read: Callable[[Column], Column]) -> Column:
+        return F.array_max(F.transform(indices(high - low + 1), lambda step: read((low + step).cast("int"))))
+
+    def best_run(found: Column) -> Column:
+        def run(first: Column, end: Column) -> Column:
+            spelled, longer = F.slice(found, first - start + 1, end - first), F.greatest(end - first, size)
+            edits = F.levenshtein(F.array_join(spelled, ""), F.array_join("symbols", ""))
+            return F.struct(
+                ((longer - edits) / longer).alias("similarity"),
+                (first - end).alias("brevity"),
+                first.cast("long").alias("first_word"),
+                (end - 1).cast("long").alias("last_word"),
+            )
+
+        def best_from(first: Column) -> Column:
+            earliest = F.greatest(F.least(lowest + size, F.col("last_hit") + gram_words), first + shortest)
+            latest = F.least(highest + size, start + F.size(found), first + longest)
+            return best_between(earliest, latest, lambda end: run(first, end))
+
+        is_possible = F.size(F.array_remove(found, _OTHER_WORD)) >= shortest
+        best = best_between(F.greatest(lowest, start), F.greatest(highest, "first_hit"), best_from)
+        return F.when(is_possible, F.array(best))
+
+    stretch = F.transform(F.flatten(F.transform("parts", up_to_next)), symbol)
+    read = spans.join(F.broadcast(catalogue), "template").select("*", F.inline(let(stretch, best_run)))
+    return read.where("similarity >= min_similarity")
 
 
 def _best_readings(matches: Column) -> Column:

@@ -17,6 +17,20 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", brute_force.lower_ascii(text))
 
 
+def best_similarity(words: list[str], wanted: list[str]) -> float:
+    """That of the closest run of words, by trying them all."""
+    best = 0.0
+    for start in range(len(words)):
+        edits = list(range(len(wanted) + 1))
+        for length, word in enumerate(words[start:], 1):
+            before, edits = edits, [length]
+            for place, other in enumerate(wanted):
+                edits.append(min(before[place] + (word != other), before[place + 1] + 1, edits[-1] + 1))
+            longer = max(length, len(wanted))
+            best = max(best, (longer - edits[-1]) / longer)
+    return best
+
+
 def test_every_place_of_an_exact_phrase_is_found(spark):
     random, templates = Random(1), [*BASE_PHRASES, Template("song", "la la la la la")]
     separated = [fragment + separator for fragment in FRAGMENTS for separator in ("", " ", "\n", "_")]
@@ -54,6 +68,31 @@ def test_edited_notices_are_found_across_neighbouring_diagonals(spark):
         assert located == [(24, 23 + len(edited.split()), "mit")]
 
 
+def test_right_words_before_the_first_hit_and_after_the_last_count(spark):
+    notices = [
+        "This is free and unencumbered software released into public domain",
+        "This is gratis and unencumbered software released into the public domain",
+    ]
+    texts = [*notices, *(f"{prose(1, 24)} {notice} {prose(2, 24)}" for notice in notices)]
+    found = scan_licenses(documents(spark, numbered(texts))).orderBy("doc_id").collect()
+    assert [(row.labels, row.score) for row in found] == 4 * [(["unlicense"], pytest.approx(10 / 11))]
+    assert [match[:2] for row in found for match in row.matches] == [(0, 9), (0, 10), (24, 33), (24, 34)]
+
+
+def test_randomly_edited_notices_score_as_their_closest_run_of_words(spark):
+    random, texts, scores = Random(1), [], []
+    for notice in 40 * [notice for notice in NOTICES if notice.label != "gpl-2"]:
+        wanted, words = words_of(notice.wording), words_of(notice.wording)
+        for _ in range(random.randint(1, len(wanted) // 3)):
+            place, put_in = random.randrange(len(words)), random.choice([[], ["x"], [random.choice(wanted)]])
+            words[place : place + random.randint(0, 1)] = put_in
+        words = random.choice([0, 2, 12]) * ["y"] + words + random.choice([0, 2, 12]) * ["z"]
+        texts.append(" ".join(words))
+        scores.append(best if (best := best_similarity(words, wanted)) >= notice.min_similarity else 0)
+    found = scan_licenses(documents(spark, numbered(texts)), templates=NOTICES).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(scores)
+
+
 def test_each_wording_gets_its_own_label_and_no_relatives(spark):
     found = scan_licenses(documents(spark, numbered(template.wording for template in TEMPLATES))).orderBy("doc_id")
     assert [row.labels for row in found.collect()] == [[template.label] for template in TEMPLATES]
