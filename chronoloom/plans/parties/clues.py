@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronoloom.functions import ColumnOrName
 from chronoloom.functions.logic import all_of, holds
 from chronoloom.functions.text import canonical_phone, is_placeholder, name_words
 from chronoloom.operators.aggregates import overall
@@ -95,7 +96,7 @@ def same_person_edges(clues: DataFrame) -> DataFrame:
     return lookup(decisive, telling, CLUE, "inner").select(F.col(PARTY).alias("a"), "b")
 
 
-def contradict(spelled: str, other_spelled: str) -> Column:
+def contradict(spelled: ColumnOrName, other_spelled: ColumnOrName) -> Column:
     """Both records spell their given names out, and these differ by more than a typo."""
     return holds(F.levenshtein(spelled, other_spelled, MAX_TYPOS) < 0)
 

@@ -30,6 +30,7 @@ def cluster_persons(data: PartyData, day: date) -> DataFrame:
     Keys that share a decisive clue are one person. The bridge is overruled by such evidence, not by the lack of it:
     merged masters stay merged, and locals that nothing decisive ties to a master stay with the one they are linked
     to. If they have no link, they go where their suggestive clues point, unless the given names contradict that.
+    Clues that several persons share place a local only if together they favour one person over all others.
     """
     keys = materialize(
         data.parties.groupBy(F.col(PARTY).alias("node")).agg(
@@ -89,21 +90,47 @@ def rebuild_bridge(data: PartyData, target: str, day: date) -> DataFrame:
 
 
 def _hosts_of_masterless(groups: DataFrame, links: DataFrame, hints: DataFrame) -> DataFrame:
-    """For each component without a master, the component with one that most of its links, then hints, lead to."""
+    """For each component without a master, the component with one that most of its links, then hints, lead to.
+
+    Hints that only one host bears come first, and then all hints, each weighing one over its number of bearers.
+    """
     members = materialize(flag_keys(groups, groups.where("is_master"), ["component"], "has_master"))
     homeless = members.where(~F.col("has_master")).select(PARTY, "component")
     hosts = members.where("has_master").select(PARTY, "is_master", F.col("component").alias("host"))
 
     linked_hosts = hosts.where("is_master").withColumnRenamed(PARTY, CUSTOMER)
     by_link = lookup(lookup(homeless, links, [PARTY], "inner"), linked_hosts, [CUSTOMER], "inner")
-    bearers = (
-        lookup(hints, hosts, [PARTY], "inner")
-        .groupBy(*CLUE)
-        .agg(F.min("host").alias("host"), F.max("host").alias("last_host"), F.min("spelled").alias("host_spelled"))
-    )
-    # A hint that fits several people says nothing on which of them it is; the combined hints tell them apart.
-    is_telling = (F.col("host") == F.col("last_host")) & ~contradict("spelled", "host_spelled")
-    by_hint = lookup(lookup(hints, homeless, [PARTY], "inner").distinct(), bearers, CLUE, "inner").where(is_telling)
-    votes = union_all([by_link, by_hint]).groupBy("component", "host")
-    votes = votes.agg(F.count(CUSTOMER).alias("links"), F.count("clue").alias("hints"))
-    return greatest_per_key(votes, ["component"], ["links", "hints"]).select("component", "host")
+    by_link = by_link.groupBy("component", "host").agg(F.count("*").alias("links"))
+    held = lookup(hints, hosts, [PARTY], "inner").groupBy(*CLUE, "host")
+    held = materialize(held.agg(F.collect_set("spelled").alias("spellings")))
+    bearers = held.groupBy(*CLUE).agg(F.count("*").alias("bearers"))
+    sought = materialize(lookup(lookup(hints, homeless, [PARTY], "inner").distinct(), bearers, CLUE, "inner"))
+
+    # No other host can beat one with a link or a hint of its own, so only these are weighed where there are any.
+    by_own_hint = _votes(lookup(sought.where("bearers = 1"), held, CLUE, "inner"), "component")
+    pair = ["component", "host"]
+    favoured = union_all([by_link, by_own_hint]).groupBy(*pair)
+    favoured = materialize(favoured.agg(F.max("links").alias("links"), F.max("weight").alias("own_hints")))
+    shared = lookup(lookup(favoured, sought, ["component"], "inner"), held, [*CLUE, "host"], "inner")
+    votes = lookup(favoured, _votes(shared, "component"), pair)
+    placed = greatest_per_key(votes, ["component"], ["links", "own_hints", "weight"]).select(*pair)
+    return union_all([placed, _clear_winners(without_keys(sought, favoured, ["component"]), held)])
+
+
+def _votes(shared: DataFrame, voter: str) -> DataFrame:
+    """The `weight` of the hints that a voter shares with a host, but for those whose given names contradict it."""
+    fits = (F.size("spellings") == 0) | F.exists("spellings", lambda spelling: ~contradict("spelled", spelling))
+    # Decimals add up equally in any order, so that a tie is seen as one.
+    weight = (1 / F.col("bearers")).cast("decimal(18, 15)")
+    return shared.where(fits).groupBy(voter, "host").agg(F.sum(weight).alias("weight"))
+
+
+def _clear_winners(sought: DataFrame, held: DataFrame) -> DataFrame:
+    """Each component's host that outweighs all other bearers of its hints. Those with equal hints vote only once."""
+    hints = F.sort_array(F.collect_list(F.struct(*CLUE, "spelled", "bearers"))).alias("hints")
+    ballots = materialize(sought.groupBy("component").agg(hints).withColumn("ballot", F.xxhash64("hints")))
+    distinct = ballots.drop("component").distinct().select("ballot", F.inline("hints"))
+    votes = _votes(lookup(distinct, held, CLUE, "inner"), "ballot")
+    levels = votes.groupBy("ballot", "weight").agg(F.min("host").alias("host"), F.count("*").alias("hosts"))
+    winners = greatest_per_key(levels, ["ballot"], ["weight"]).where("hosts = 1")
+    return lookup(ballots, winners, ["ballot"], "inner").select("component", "host")

@@ -41,11 +41,14 @@ def party_data(spark, people: list[tuple]) -> PartyData:
 
 def test_people_who_only_resemble_each_other_stay_apart(spark, tmp_path):
     people = [
-        # Equal initials with one opening day, or with one switchboard, and an abbreviation that fits them all.
+        # Equal initials with one opening day, or with one switchboard, and abbreviations that fit them all.
         (1, "MDMP", "Иванов Иван Петрович", 1, "+70001110001", None),
         (2, "MDMP", "Иванов Игорь Павлович", 1, "+70001110002", None),
         (3, "MDMP", "Иванов Илья Платонович", 2, "+70001110002", None),
+        # Only one master has both the day and the switchboard; either alone leaves two.
         (101, "WAYN", "Иванов И.П.", 1, "+70001110002", None),
+        (105, "WAYN", "Иванов И.П.", 1, None, None),
+        (106, "WAYN", "Иванов И.П.", 9, "+70001110002", None),
         # Only one master has these initials: the abbreviation and the typo go to it, the other given names do not.
         (4, "MDMP", "Тестов Тест Тестович", 3, None, None),
         (102, "WAYN", "Тестов Тимур Трофимович", 3, None, None),
@@ -56,7 +59,24 @@ def test_people_who_only_resemble_each_other_stay_apart(spark, tmp_path):
         *((300 + n, "MDMP", f"Разный{n} Имя{n}", 501, None, None) for n in range(30)),
     ]
     rebuilt = rebuild_bridge(party_data(spark, people), str(tmp_path), RUN_DAY)
-    assert bag(current_links(rebuilt, RUN_DAY)) == bag([(103, 4), (104, 4)])
+    assert bag(current_links(rebuilt, RUN_DAY)) == bag([(101, 2), (103, 4), (104, 4)])
+
+
+def test_shared_hints_place_a_local_only_with_a_clear_winner_and_overrule_no_link(spark, tmp_path):
+    # Made-up people, none of whose hints has a single bearer.
+    people = [
+        (1, "MDMP", "Тестов Тест Пробович", 1, "+70001110001", None),
+        (2, "MDMP", "Тестов Тимур Павлович", 1, "+70001110002", None),
+        (3, "MDMP", "Тестов Трофим Петрович", 2, "+70001110001", None),
+        (101, "WAYN", "Тестов Т.П.", 1, "+70001110001", None),
+        (102, "RTLL", "Тестов Т.П.", 1, "+70001110001", None),
+        (103, "WAYN", "Тестов Т.П.", 1, "+70001110001", 3),
+        (104, "WAYN", "Тестов Тимур Павлвич", 7, None, None),
+        (105, "WAYN", "Тестов Т.П.", 8, None, None),
+        (106, "WAYN", "Тестов Тарас Платонович", 1, "+70001110001", None),
+    ]
+    rebuilt = rebuild_bridge(party_data(spark, people), str(tmp_path), RUN_DAY)
+    assert bag(current_links(rebuilt, RUN_DAY)) == bag([(101, 1), (102, 1), (103, 3), (104, 2)])
 
 
 def test_duplicate_masters_and_former_names_still_give_a_proposal(spark):
