@@ -17,7 +17,7 @@ NULL_TIME = datetime(1990, 1, 1)
 
 def epoch_text(time: ColumnOrName) -> Column:
     """Seconds since 1970 as the shortest plain decimal, such as `1733134784` or `1733134784.82`."""
-    return F.regexp_replace(epoch_seconds(time).cast("string"), r"\.?0+$", "")
+    return F.rtrim(F.rtrim(epoch_seconds(time).cast("string"), F.lit("0")), F.lit("."))
 
 
 def content_text(fields: Iterable[StructField]) -> Column:

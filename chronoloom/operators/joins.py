@@ -9,11 +9,12 @@ use it. They broadcast no rows by hint; Spark broadcasts a side when it has meas
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoloom.functions import ColumnOrName
-from chronoloom.functions.logic import all_of
+from chronoloom.functions.logic import all_of, holds
+from chronoloom.scratch import materialize
 
 _FILTER_INDEX_BITS = 21
 
@@ -45,15 +46,19 @@ def possibly_with_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[Column
     What is broadcast is a Bloom filter of at most two million 64-bit words, however long the list is. It stays
     selective up to some tens of millions of keys. The keys must have the same types on both sides.
     """
-    digest = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(digest, 64 - _FILTER_INDEX_BITS)
-    one = F.lit(1).cast("long")
-    first, second, third = (
-        F.call_function("shiftleft", one, F.shiftright(digest, skip).bitwiseAND(63).cast("int")) for skip in (0, 6, 12)
-    )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    words, is_its_word, has_its_bits = _bloom_filter(listed, keys)
+    return rows.join(F.broadcast(words), is_its_word & has_its_bits, "semi")
+
+
+def split_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame, DataFrame]:
+    """Return the rows whose key is surely not in `listed`, and the rest, which are those of `possibly_with_keys`.
+
+    Neither part is shuffled, and rows with one key stay in one part. `listed` is read once, by this call.
+    """
+    words, is_its_word, has_its_bits = _bloom_filter(listed, keys)
+    # Spark would push a semi join below the step that computes a key, and compute the key again for every bit.
+    probed = rows.join(F.broadcast(materialize(words)), is_its_word, "left")
+    return probed.where(~holds(has_its_bits)).drop(*words.columns), probed.where(has_its_bits).drop(*words.columns)
 
 
 def flag_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -65,3 +70,16 @@ def flag_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: str
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _bloom_filter(listed: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame, Column, Column]:
+    """The filter's words, and the conditions that a word is the one for a row's key and that it has the key's bits."""
+    digest = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(digest, 64 - _FILTER_INDEX_BITS)
+    one = F.lit(1).cast("long")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(digest, skip).bitwiseAND(63).cast("int")) for skip in (0, 6, 12)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return words, word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits

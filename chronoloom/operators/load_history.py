@@ -15,12 +15,13 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronoloom.functions.logic import any_of, holds
+from chronoloom.functions.logic import all_of, any_of, holds
 from chronoloom.functions.times import OPEN_TIME, instant
 from chronoloom.operators.aggregates import overall
 from chronoloom.operators.capture_history import VALID_FROM, VALID_TO
 from chronoloom.operators.changes import DELETE, OPERATION, UPDATE
-from chronoloom.operators.joins import lookup, possibly_with_keys, union_all, without_keys
+from chronoloom.operators.joins import lookup, possibly_with_keys, split_by_keys, union_all
+from chronoloom.scratch import materialize
 
 RUN = "batch_dttm"
 CLOSING_GAP = timedelta(seconds=1)
@@ -32,11 +33,34 @@ def absent_rows(log: DataFrame, history: DataFrame, identity: Sequence[str]) ->
     """The log rows that have no version with their `identity` and hash in their own run.
 
     Only the versions from the log's first run on are compared, so the cost follows the part of the log that is given.
+    Runs after the last stored one need no comparison. Of the others, whole rows are shuffled only if they seem absent.
     """
     digest = F.xxhash64("hash").alias("_digest")
     recent = history.where(F.col(VALID_FROM) >= overall(log, F.min(RUN)))
     held = recent.select(*identity, F.col(VALID_FROM).alias(RUN), digest)
-    return without_keys(log.select("*", digest), held, held.columns).drop("_digest")
+    held, keys = held.where(all_of(F.col(name).isNotNull() for name in held.columns)), held.columns
+    is_past = F.col(RUN) <= overall(history, F.max(VALID_FROM))
+    past = log.where(is_past).select("*", digest)
+    sides = union_all([past.select(keys).withColumn("_held", F.lit(False)), held.withColumn("_held", F.lit(True))])
+    missing = materialize(sides.groupBy(keys).agg(F.bool_or("_held").alias("_held")).where("NOT _held").select(keys))
+    _, doubtful = split_by_keys(past, missing, keys)
+    absent = lookup(doubtful, missing, keys, "inner", nulls_match=True).drop("_digest")
+    return log.where(~holds(is_past)).unionByName(absent)
+
+
+def split_by_recurrence(
+    rows: DataFrame, log: DataFrame, history: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` of the log into those whose value of `columns` surely occurs in one run only, and the rest.
+
+    Only digests are shuffled for this. Values with equal digests count as one, which merely adds to the rest.
+    """
+    digest = F.xxhash64(*columns).alias("_digest")
+    stored = possibly_with_keys(history.select(*columns, F.col(VALID_FROM).alias(RUN)), log, columns)
+    runs = union_all(side.select(digest, RUN) for side in (log, stored))
+    recurring = runs.groupBy("_digest").agg((F.min(RUN) < F.max(RUN)).alias("_recurs")).where("_recurs")
+    single, doubtful = split_by_keys(rows.select("*", digest), recurring, ["_digest"])
+    return single.drop("_digest"), materialize(doubtful.drop("_digest"))
 
 
 def first_sightings(log: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,16 +88,19 @@ def stage_increment(log: DataFrame, history: DataFrame, key: str = "id", match:
     content under another key can hide a real change. `match="pair"` asks for both in one row and loses nothing.
 
     Rows that may have been loaded before must pass `absent_rows` first. History is scanned for its keys and hashes,
-    and only those that the log has too are shuffled.
+    and only those that the log has too are shuffled. A whole row is shuffled only if another run may have its hash.
     """
-    tests = {"separate": [["hash"], [key]], "pair": [[key, "hash"]]}
-    if match not in tests:
+    contents = {"separate": ["hash"], "pair": [key, "hash"]}
+    if match not in contents:
         raise ValueError(f"match is 'separate' or 'pair', not {match!r}")
-    sightings = {f"_new_{place}": first_sightings(log, history, columns) for place, columns in enumerate(tests[match])}
-    flagged = log
+    single, doubtful = split_by_recurrence(log, log, history, contents[match])
+    sightings = {"_new_content": first_sightings(doubtful, history, contents[match])}
+    if match == "separate":
+        sightings["_new_key"] = first_sightings(possibly_with_keys(log, doubtful, [key]), history, [key])
     for flag, unseen in sightings.items():
-        flagged = flag_first_sight(flagged, unseen, flag)
-    return flagged.where(any_of(map(F.col, sightings))).select(log.columns)
+        doubtful = flag_first_sight(doubtful, unseen, flag)
+    unheld = doubtful.where(any_of(map(F.col, sightings))).select(log.columns)
+    return single.where(F.col(RUN).isNotNull()).unionByName(unheld)
 
 
 def open_versions(stage: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from chronoloom.operators.load_history import (
     open_versions,
     stage_increment,
 )
-from chronoloom.plans.warehouse.log import HASHED_LOG, IMAGE, with_hash
+from chronoloom.plans.warehouse.log import HASHED_LOG, IMAGE, hashed, with_hash
 from chronoloom.plans.warehouse.marts import all_marts, history_calendar
 from chronoloom.scratch import materialize, scratch_scope
 from chronoloom.session import side_by_side
@@ -91,7 +91,7 @@ class ProductHistory:
         """All versions with their ends. Several readers can share one stored result of `last_closings`."""
         versions = self.versions.read()
         closings = last_closings(versions) if closings is None else closings
-        return close_versions(versions.withColumn(VALID_TO, instant(OPEN_TIME)), closings).select(HISTORY.names)
+        return hashed(close_versions(versions.withColumn(VALID_TO, instant(OPEN_TIME)), closings)).select(HISTORY.names)
 
     def truncate(self) -> None:
         self.versions.truncate()
@@ -105,12 +105,13 @@ class ProductHistory:
             return
         stored = self.versions.read().withColumnRenamed(VALID_FROM, RUN).select(STAGE.names)
         write, rows = self.versions.append, stage.select(STAGE.names)
-        if self.versions.exists() and not stored.where(F.col(RUN) > overall(rows, F.min(RUN))).isEmpty():
-            together = stored.union(rows)
-            due = stage_increment(together, no_rows(stage.sparkSession, STORED_VERSION), match=self.match)
-            if due.count() < together.count():
-                write, rows = self.versions.replace, due
-        write(mark_tombstones(open_versions(rows), "update_dttm"), label)
+        with scratch_scope(stage.sparkSession):
+            if self.versions.exists() and not stored.where(F.col(RUN) > overall(rows, F.min(RUN))).isEmpty():
+                together = stored.union(rows)
+                due = stage_increment(together, no_rows(stage.sparkSession, STORED_VERSION), match=self.match)
+                if due.count() < together.count():
+                    write, rows = self.versions.replace, due
+            write(mark_tombstones(open_versions(rows), "update_dttm"), label)
 
 
 class Warehouse:
@@ -152,10 +153,11 @@ class Warehouse:
         self.calendar.replace(history_calendar(self.history.versions.read()))
 
     def load_marts(self, as_of: datetime, names: Sequence[str] = tuple(MARTS)) -> None:
+        """Replace the named marts. History is shuffled once for all of them, without its hashes."""
         with scratch_scope(self.spark):
-            closings = materialize(last_closings(self.history.versions.read())) if len(names) > 1 else None
-            rows = all_marts(self.history.read(closings), self.calendar.read(), as_of)
-            side_by_side(self.spark, {name: partial(self.marts[name].replace, rows[name]) for name in names})
+            history = self.history.read().drop("hash", "deleted_flg", "deleted_dttm")
+            rows = all_marts(materialize(history) if len(names) > 1 else history, self.calendar.read(), as_of)
+            side_by_side(self.spark, {name: partial(self.marts[name].replace, hashed(rows[name])) for name in names})
 
     def load_all(self, log: DataFrame, as_of: datetime, label: str = "") -> None:
         """Carry the log through every layer. Under a `label`, a second call finishes what the first began."""
@@ -193,7 +195,9 @@ class Warehouse:
 
     def _unheld(self, log: DataFrame) -> DataFrame:
         rows, versions = with_hash(spread(log, "change_seq")).select(STAGE.names), self.history.versions.read()
-        if self.history.versions.exists():
+        if versions.isEmpty():
+            versions = no_rows(self.spark, STORED_VERSION)
+        else:
             rows = materialize(absent_rows(rows, versions, ["id", "load_dttm"]))
         return stage_increment(rows, versions, match=self.history.match)
 

@@ -44,7 +44,12 @@ def stored_log(spark: SparkSession, path: str) -> Table:
 
 def with_hash(log: DataFrame) -> DataFrame:
     """Make log rows fit for loading: fail on a null in a required column, and add the content hash."""
-    return enforce_not_null(log, required_columns(CHANGE_LOG)).withColumn("hash", content_hash(HASHED_FIELDS))
+    return hashed(enforce_not_null(log, required_columns(CHANGE_LOG)))
+
+
+def hashed(changes: DataFrame) -> DataFrame:
+    """Work out the content hash. It outweighs the rest of a row, so this is done again after a shuffle."""
+    return changes.withColumn("hash", content_hash(HASHED_FIELDS))
 
 
 def ordered_changes(log: DataFrame, *columns: str) -> OrderedGroups:

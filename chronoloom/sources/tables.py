@@ -181,6 +181,8 @@ class Table:
             # An append spans few periods. In any other write, each task would open a file in all of them.
             writer = (rows if kind == "append" else rows.hint("rebalance", PERIOD)).write.partitionBy(PERIOD)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        # Snappy, the default, cannot shrink hexadecimal hashes at all.
+        writer = writer.option("compression", "zstd")
         if kind == "append":
             # A stream that follows the table takes any file it sees, so the folder gets its name only when finished.
             writer.parquet(unfinished := f"{self.path}/writing-{name}")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chronoloom.operators.joins import flag_keys, lookup, possibly_with_keys, with_keys, without_keys
+from chronoloom.operators.joins import flag_keys, lookup, possibly_with_keys, split_by_keys, with_keys, without_keys
 from tests.support import bag, final_plan, frame, settings
 
 
@@ -39,3 +39,9 @@ def test_the_bloom_filter_loses_no_listed_key_and_lets_few_others_pass(spark):
     rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
     passed = {row.key for row in possibly_with_keys(rows, rows.where("key % 10 = 0 OR key IS NULL"), ["key"]).collect()}
     assert {None, *range(10, 20_000, 10)} <= passed and len(passed) < 2010
+
+
+def test_a_split_keeps_every_row_once_and_clears_no_listed_key(spark):
+    rows = frame(spark, [(1,), (1,), (2,), (2,), (None,)], "key int")
+    unlisted, doubtful = split_by_keys(rows, frame(spark, [(1,), (1,), (None,)], "key int"), ["key"])
+    assert (bag(unlisted), bag(doubtful)) == (bag([(2,), (2,)]), bag([(1,), (1,), (None,)]))

@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -93,6 +94,39 @@ def checking_plans_of_writes():
     return patch.object(DataFrameWriter, "parquet", check_and_write)
 
 
+class Shuffle(NamedTuple):
+    columns: set[str]
+    rows: int
+
+
+@contextmanager
+def recorded_shuffles(spark: SparkSession) -> Iterator[list[Shuffle]]:
+    """List the shuffles behind everything that a block writes, as if no table were small enough to be broadcast."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record(step) -> None:
+        if step.nodeName() == "Exchange":
+            shuffles.append(Shuffle(set(step.schema().names()), step.metrics().apply("shuffleRecordsWritten").value()))
+        children = step.children()
+        for place in range(children.size()):
+            record(children.apply(place))
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        if "Exchange hashpartitioning" in plan_of(writer._df):
+            writer._df.collect()
+            record(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path)
+
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, as_if_large), patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield shuffles
+
+
+def rows_with(shuffles: Iterable[Shuffle], *columns: str) -> int:
+    """How many of the shuffled rows had all these columns."""
+    return sum(shuffle.rows for shuffle in shuffles if shuffle.columns.issuperset(columns))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
