@@ -10,8 +10,8 @@ from chronoloom.functions.times import precise_time_text, time_text
 from chronoloom.operators.aggregates import overall
 from chronoloom.operators.capture_history import VALID_FROM, VALID_TO
 from chronoloom.operators.changes import OPERATION, is_delete, is_insert, is_update
-from chronoloom.operators.joins import union_all
-from chronoloom.operators.load_history import RUN, Match, first_sightings, flag_first_sight
+from chronoloom.operators.joins import split_by_keys, union_all
+from chronoloom.operators.load_history import RUN, Match, first_sightings, flag_first_sight, split_by_recurrence
 from chronoloom.operators.load_history import stage_increment as unheld_rows
 from chronoloom.operators.versions import version_on
 from chronoloom.plans import RUN_TIME
@@ -118,10 +118,13 @@ def stage_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_increment_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all runs stage when id and hash are matched together; `recovered` rows are lost when they are not."""
     log, history = with_hash(read_log(spark, data_dir)), no_rows(spark, HISTORY)
-    staged = unheld_rows(log, history, match="pair")
+    single, doubtful = split_by_recurrence(unheld_rows(log, history, match="pair"), log, history, ["hash"])
+    flagged = doubtful
     for name in ("hash", "id"):
-        staged = flag_first_sight(staged, first_sightings(log, history, [name]), f"new_{name}")
-    return staged.select(*log.columns, (~F.col("new_hash") & ~F.col("new_id")).alias("recovered"))
+        _, related = split_by_keys(log, doubtful, [name])
+        flagged = flag_first_sight(flagged, first_sightings(related, history, [name]), f"new_{name}")
+    judged = flagged.select(*log.columns, (~F.col("new_hash") & ~F.col("new_id")).alias("recovered"))
+    return single.withColumn("recovered", F.lit(False)).unionByName(judged)
 
 
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:

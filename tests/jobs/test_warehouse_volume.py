@@ -21,6 +21,7 @@ LOADS = [
     "history_load_by_pair",
     "warehouse_daily_refresh",
     "stream_warehouse_refresh",
+    "stage_increment_by_pair",
 ]
 
 
