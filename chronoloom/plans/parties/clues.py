@@ -13,7 +13,7 @@ from chronoloom.functions import ColumnOrName
 from chronoloom.functions.logic import all_of, holds
 from chronoloom.functions.text import canonical_phone, is_placeholder, name_words
 from chronoloom.operators.aggregates import overall
-from chronoloom.operators.joins import lookup
+from chronoloom.operators.joins import lookup, possibly_with_keys
 from chronoloom.plans.phones.contacts import PARTY
 from chronoloom.scratch import materialize
 
@@ -70,10 +70,11 @@ def party_clues(records: DataFrame, contacts: DataFrame, kinds: Sequence[str] =
     """The `clue` and hashed `value` pairs of the parties in `records` (from `name_forms`), possibly repeated.
 
     Each contact is combined with every name that its party has had. A row also has the `name` and `spelled` of its
-    record, and as `detail` the hash of the clue's last part.
+    record, and as `detail` the hash of the clue's last part. What is stored is one row per contact and name, not per
+    clue, so with stored `records` the result can be read again without a shuffle.
     """
     values = contacts.select(PARTY, _contact_value().alias("contact")).distinct()
-    reachable = lookup(values, records, [PARTY], "inner")
+    reachable = materialize(lookup(values, records, [PARTY], "inner"))
     of_records = _one_row_per_clue(records, [kind for kind in kinds if "contact" not in CLUES[kind]])
     return of_records.unionByName(_one_row_per_clue(reachable, [kind for kind in kinds if "contact" in CLUES[kind]]))
 
@@ -86,14 +87,15 @@ def same_person_edges(clues: DataFrame) -> DataFrame:
     decisive = clues.where(F.col("clue").isin(DECISIVE_CLUES) & F.col("spelled").isNotNull())
     decisive = materialize(decisive.select(PARTY, *CLUE, "name", "detail").distinct())
     shared = decisive.groupBy(*CLUE, "name", "detail").agg(F.min(PARTY).alias("b"), F.count("*").alias("sharers"))
-    shared = shared.where("sharers > 1")
+    shared = counted = materialize(shared.where("sharers > 1"))
     for part in ("name", "detail"):
-        holders = decisive.groupBy(part).agg(F.count_distinct(PARTY).alias(f"with_{part}"))
-        shared = lookup(shared, holders, [part], "inner")
+        holders = possibly_with_keys(decisive, shared, [part]).groupBy(part)
+        counted = lookup(counted, holders.agg(F.count_distinct(PARTY).alias(f"with_{part}")), [part], "inner")
     population = F.greatest(overall(decisive, F.count_distinct(PARTY)), F.lit(MIN_POPULATION))
     by_chance = (F.col("with_name") - F.col("sharers")) / population * (F.col("with_detail") - F.col("sharers"))
-    telling = shared.where(by_chance < MAX_CHANCE_SHARERS).select(*CLUE, "b")
-    return lookup(decisive, telling, CLUE, "inner").select(F.col(PARTY).alias("a"), "b")
+    telling = counted.where(by_chance < MAX_CHANCE_SHARERS).select(*CLUE, "b")
+    sharers = possibly_with_keys(decisive, shared, CLUE)
+    return lookup(sharers, telling, CLUE, "inner").select(F.col(PARTY).alias("a"), "b")
 
 
 def contradict(spelled: ColumnOrName, other_spelled: ColumnOrName) -> Column:

@@ -9,7 +9,15 @@ from chronoloom.functions.validity import START
 from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.classifier import Classifier
 from chronoloom.operators.graph import component_leaders
-from chronoloom.operators.joins import flag_keys, lookup, union_all, with_keys, without_keys
+from chronoloom.operators.joins import (
+    flag_keys,
+    lookup,
+    possibly_with_keys,
+    split_by_keys,
+    union_all,
+    with_keys,
+    without_keys,
+)
 from chronoloom.plans.parties.clues import CLUE, CLUES, name_forms, party_clues, same_person_edges
 from chronoloom.plans.phones.contacts import MASTER, PARTY, PartyData
 from chronoloom.plans.phones.rules import from_local_system, from_master_system
@@ -20,6 +28,12 @@ MIN_CONFIDENCE = 0.5
 # A clue with more bearers than this is joined class by class. That changes the work, and no proposal or score.
 CROWD_BEARERS = 16
 
+# A clue counts as hot if a sample at this rate has it twice. That too changes only the work.
+CLUE_SAMPLE_RATE = 0.0002
+
+_TASK_CLUES = 500_000
+_BEARER = ["person", "first_key", "last_key"]
+
 
 def candidate_persons(local_clues: DataFrame, master_clues: DataFrame, links: DataFrame) -> DataFrame:
     """Pair each local with all persons who share a clue with it, and with the key that fits best as `MASTER`.
@@ -30,13 +44,17 @@ def candidate_persons(local_clues: DataFrame, master_clues: DataFrame, links: Da
     Persons who share only common clues with a local, and are not paired with it in `links`, form crowds: one row
     without `person` and `MASTER` for all those with equal evidence. `persons` says how many a row stands for.
     """
-    sought, held = _shared_clues(local_clues, master_clues)
+    sought = _sought(local_clues, master_clues)
+    # A clue with one bearer comes with that person, so only the others are joined to their bearers.
+    by_own_clue, sought = sought.where("bearers = 1"), sought.where("bearers > 1").drop(*_BEARER)
+    held = materialize(_held(possibly_with_keys(master_clues, sought, CLUE)))
     is_common = F.col("bearers") > CROWD_BEARERS
     by_rare_clue = lookup(sought.where(~is_common), held, CLUE, "inner")
     # A local that is also a master must not be counted in its own crowd.
-    pairs = union_all(rows.select(PARTY, "person") for rows in (by_rare_clue, links, master_clues))
+    pairs = union_all(rows.select(PARTY, "person") for rows in (by_own_clue, by_rare_clue, links, master_clues))
     pairs = materialize(pairs.distinct())
-    listed = _evidence(lookup(lookup(pairs, sought, [PARTY], "inner"), held, [*CLUE, "person"], "inner"))
+    by_other_clue = lookup(lookup(pairs, sought, [PARTY], "inner"), held, [*CLUE, "person"], "inner")
+    listed = _evidence(union_all([by_own_clue, by_other_clue]))
     return _with_lead(union_all([listed, _crowds(sought.where(is_common), held, pairs)]))
 
 
@@ -50,13 +68,15 @@ def proposed_masters(data: PartyData, train_before: date) -> DataFrame:
     records = name_forms(data.parties)
 
     def clues_of(role: Column) -> DataFrame:
-        return party_clues(with_keys(records, data.parties.where(role), [PARTY]), data.contacts)
+        return party_clues(materialize(with_keys(records, data.parties.where(role), [PARTY])), data.contacts)
 
-    master_clues = materialize(clues_of(from_master_system()))
+    master_clues = clues_of(from_master_system())
     twins = materialize(component_leaders(same_person_edges(master_clues)))
 
     def with_person(rows: DataFrame, key: str) -> DataFrame:
-        return lookup(rows, twins.toDF(key, "person"), [key]).withColumn("person", F.coalesce("person", key))
+        persons = twins.toDF(key, "person")
+        alone, doubtful = split_by_keys(rows, persons, [key])
+        return union_all([alone, lookup(doubtful, persons, [key])]).withColumn("person", F.coalesce("person", key))
 
     local_clues, person_clues = clues_of(from_local_system()), with_person(master_clues, PARTY)
     links = with_person(known.dropna(subset=[MASTER]), MASTER)
@@ -74,18 +94,41 @@ def proposed_masters(data: PartyData, train_before: date) -> DataFrame:
     # Where a crowd wins or ties, the local's candidates are compared one by one after all.
     undecided = best.where(F.isnull(MASTER))
     if not undecided.isEmpty():
-        sought, held = _shared_clues(with_keys(local_clues, undecided, [PARTY]), person_clues)
+        their_clues = materialize(with_keys(possibly_with_keys(local_clues, undecided, [PARTY]), undecided, [PARTY]))
+        related = materialize(possibly_with_keys(person_clues.select(PARTY, *CLUE, "person"), their_clues, CLUE))
+        sought, held = _sought(their_clues, related).drop(*_BEARER), _held(related)
         listed = _with_lead(_evidence(lookup(sought, held, CLUE, "inner")))
         best = union_all([best.dropna(subset=[MASTER]), best_of(listed)])
     return lookup(without_keys(locals_, known, [PARTY]), best.withColumnRenamed(MASTER, "proposed_rk"), [PARTY])
 
 
-def _shared_clues(local_clues: DataFrame, master_clues: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each local's clues with their number of `bearers`, and each person's with the keys that have them."""
-    keys = F.min(PARTY).alias("first_key"), F.max(PARTY).alias("last_key")
-    held = materialize(master_clues.groupBy(*CLUE, "person").agg(*keys))
-    bearers = held.groupBy(*CLUE).agg(F.count("*").alias("bearers"))
-    return materialize(lookup(local_clues.select(PARTY, *CLUE).distinct(), bearers, CLUE, "inner")), held
+def _held(master_clues: DataFrame) -> DataFrame:
+    """Each person's clues, with the keys that have them."""
+    return master_clues.groupBy(*CLUE, "person").agg(F.min(PARTY).alias("first_key"), F.max(PARTY).alias("last_key"))
+
+
+def _sought(local_clues: DataFrame, master_clues: DataFrame) -> DataFrame:
+    """Each local's clues with their number of `bearers`. A clue with one bearer also has that person and its keys.
+
+    Both sides are shuffled once, by clue. Hot clues would fill a task that way, and are reduced step by step instead.
+    """
+
+    def bearers(clues: DataFrame) -> DataFrame:
+        sole = (F.when(F.count("*") == 1, F.min(name)).alias(name) for name in _BEARER)
+        return _held(clues).groupBy(*CLUE).agg(F.count("*").alias("bearers"), *sole)
+
+    locals_, masters = local_clues.select(PARTY, *CLUE), master_clues.select(PARTY, *CLUE, "person")
+    sample = union_all([locals_, masters]).select(CLUE).sample(CLUE_SAMPLE_RATE, seed=1)
+    drawn = materialize(sample.groupBy(CLUE).count())
+    total, most = (value or 0 for value in drawn.agg(F.sum("count"), F.max("count")).first())
+    parts = []
+    if most > 1:
+        hot = drawn.where("count > 1")
+        (locals_, hot_locals), (masters, hot_masters) = (split_by_keys(side, hot, CLUE) for side in (locals_, masters))
+        parts.append(lookup(hot_locals.distinct(), bearers(hot_masters), CLUE, "inner"))
+    tasks = max(drawn.sparkSession.sparkContext.defaultParallelism, round(total / CLUE_SAMPLE_RATE / _TASK_CLUES))
+    parts.append(locals_.repartition(tasks, *CLUE).distinct().join(bearers(masters.repartition(tasks, *CLUE)), CLUE))
+    return materialize(union_all(parts))
 
 
 def _rarest() -> list[Column]:

@@ -5,6 +5,7 @@ import pytest
 from chronoloom.plans import RUN_DAY
 from chronoloom.plans.parties import matching
 from tests.jobs.test_parties import party_data
+from tests.support import bag, frame, recorded_shuffles, rows_with
 
 
 def person(key: int, system: str, name: int, phone: int, master: int | None = None) -> tuple:
@@ -34,3 +35,19 @@ def test_crowds_give_the_same_proposals_as_single_persons(spark, monkeypatch):
     one_by_one = proposals(len(people))
     assert (200, 22) in one_by_one and (24, 24) not in one_by_one
     assert proposals(3) == pytest.approx(one_by_one, abs=1e-5)
+
+
+def test_a_clue_with_one_bearer_is_shuffled_once_and_gives_the_same_candidate_when_hot(spark, monkeypatch):
+    schema = "counterparty_rk long, clue string, value long, person long"
+    masters = frame(spark, [(n, "name", n, n) for n in range(100)], schema)
+    locals_ = frame(spark, [(100 + n, "name", n, None) for n in range(100)], schema).drop("person")
+
+    def candidates():
+        found = matching.candidate_persons(locals_, masters, masters.limit(0))
+        return bag(found.select("counterparty_rk", "uniq_counterparty_rk", "name"))
+
+    with recorded_shuffles(spark) as shuffles:
+        when_rare = candidates()
+    assert rows_with(shuffles, "clue", "value") < 210
+    monkeypatch.setattr(matching, "CLUE_SAMPLE_RATE", 1.0)
+    assert candidates() == when_rare == bag((100 + n, n, 1) for n in range(100))
