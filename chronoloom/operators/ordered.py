@@ -4,8 +4,12 @@
 `OrderedGroups` looks at a sample first. If no key is larger than a task should be, it uses plain windows.
 Otherwise it cuts each hot key into consecutive slices of its order, runs the window in every slice, and completes
 the result from one summary row per slice. The sample decides only where the cuts fall; results are exact.
+
+The sample also says how many tasks a large input needs. Adaptive execution sizes them by compressed bytes, while
+every sort and aggregate after the shuffle holds a task's rows once more, uncompressed.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -20,6 +24,8 @@ from chronoloom.scratch import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.chronoloom.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 16_000
+TASK_ROWS_SETTING = "spark.chronoloom.windowTaskRows"
+DEFAULT_TASK_ROWS = 250_000
 
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 32
@@ -130,16 +136,18 @@ class OrderedGroups:
         `min_slice_rows` takes the place of the session's setting.
         """
         order = [column(term) for term in order]
-        cuts = _find_cuts(rows if like is None else like, keys, order, min_slice_rows)
+        tasks, cuts = _find_cuts(rows if like is None else like, keys, order, min_slice_rows)
         if cuts is not None:
             # Slice summaries read the rows a second time.
             rows = cuts.assign(rows if like is None else materialize(rows), keys, order)
         groups = cls(rows, keys, order, is_sliced=cuts is not None)
-        if not distinct:
-            return groups
-        if cuts is not None and cuts.has_long_tie:
-            return replace(groups, _frame=rows.distinct())
-        return replace(groups, _frame=rows.repartition(*groups._partition).distinct())
+        if distinct and cuts is not None and cuts.has_long_tie:
+            rows, distinct = rows.distinct(), False
+        if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+            rows = rows.repartition(tasks, *groups._partition)
+        elif distinct:
+            rows = rows.repartition(*groups._partition)
+        return replace(groups, _frame=rows.distinct() if distinct else rows)
 
     @property
     def rows(self) -> DataFrame:
@@ -222,22 +230,23 @@ class _Cuts:
 
 def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], min_slice_rows: int | None
-) -> _Cuts | None:
-    """Cut hot keys into slices of about a quarter of a shuffle partition, or return None if no key fills two.
+) -> tuple[int, _Cuts | None]:
+    """Return the tasks that the rows fill, and the cuts of hot keys into slices of about a quarter of a partition.
 
-    The number of cuts is limited by the number of shuffle partitions, not by the data, so they can be broadcast.
+    There are no cuts if no key fills two slices, and at most a few for each partition, so they can be broadcast.
     Reaching that limit would only make some slices longer.
     """
     settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
     min_slice_rows = min_slice_rows or int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
     rate = min(1.0, _SAMPLED_ROWS_PER_SLICE / min_slice_rows)
     sizes = rows.select(*keys).sample(rate, seed=1).groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
     total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
+    tasks = math.ceil((total or 0) / int(settings.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    partitions = max(tasks, int(settings.get("spark.sql.shuffle.partitions")))
     slice_rows = max(min_slice_rows, (total or 0) / (_SLICES_PER_PARTITION * partitions))
     if (largest or 0) <= 2 * slice_rows:
-        return None
+        return tasks, None
 
     rate = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
@@ -251,7 +260,7 @@ def _find_cuts(
         .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"), F.count("*").alias("_wanted"))
     )
     most, has_long_tie = per_key.agg(F.max(F.size("_cuts")), F.bool_or(F.size("_cuts") < F.col("_wanted"))).first()
-    return _Cuts(per_key.drop("_wanted"), most, has_long_tie) if most else None
+    return tasks, _Cuts(per_key.drop("_wanted"), most, has_long_tie) if most else None
 
 
 def _position(order: Sequence[Column]) -> Column:

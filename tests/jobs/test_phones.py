@@ -1,9 +1,11 @@
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
 from chronoloom.functions.times import OPEN_DATE as OPEN
+from chronoloom.operators.ordered import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING
 from chronoloom.plans import RUN_TIME
 from chronoloom.plans.phones.contacts import PartyData
 from chronoloom.plans.phones.history import (
@@ -16,7 +18,7 @@ from chronoloom.plans.phones.history import (
 from chronoloom.plans.phones.rules import DEFAULT_WEIGHTS, INDIVIDUAL
 from chronoloom.plans.quality.parties import election_faults
 from chronoloom.sources.schemas import BRIDGE, CONTACTS
-from tests.support import bag, final_plan, frame
+from tests.support import bag, final_plan, frame, settings
 
 AS_OF = datetime(2024, 1, 15, 12)
 
@@ -116,3 +118,14 @@ def test_merging_leaves_the_newly_built_history_and_is_repeatable(data, spark, t
     assert {row.action for row in merge_phone_history(data, target, AS_OF).collect()} == {"insert", "delete"}
     assert merge_phone_history(data, target, AS_OF).count() == 0
     assert bag(history_table(spark, target).read()) == bag(publish_phone_history(data, str(tmp_path / "built"), AS_OF))
+
+
+@pytest.mark.parametrize("extend_end", [True])
+def test_the_elections_get_more_tasks_as_the_contacts_grow(spark, odd_dir, extend_end):
+    data = PartyData.in_folder(spark, odd_dir)
+    elected = elected_contacts(data, RUN_TIME)
+    with settings(spark, {TASK_ROWS_SETTING: elected.rows.count() // 8, MIN_SLICE_ROWS_SETTING: 32}):
+        history = collapse(elected_contacts(data, RUN_TIME), extend_end)
+        tasks = [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", final_plan(history))]
+    assert len(tasks) >= 2 and min(tasks) >= 8
+    assert bag(history) == bag(collapse(elected, extend_end))
