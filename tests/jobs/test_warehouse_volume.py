@@ -22,6 +22,7 @@ LOADS = [
     "warehouse_daily_refresh",
     "stream_warehouse_refresh",
     "stage_increment_by_pair",
+    "warehouse_rebuild",
 ]
 
 
