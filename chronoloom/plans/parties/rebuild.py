@@ -10,7 +10,7 @@ from chronoloom.functions.times import OPEN_DATE
 from chronoloom.functions.validity import END, START, valid_on
 from chronoloom.operators.aggregates import greatest_per_key
 from chronoloom.operators.graph import connected_components
-from chronoloom.operators.joins import flag_keys, lookup, union_all, with_keys, without_keys
+from chronoloom.operators.joins import flag_keys, lookup, possibly_with_keys, union_all, with_keys, without_keys
 from chronoloom.plans.parties.clues import CLUE, DECISIVE_CLUES, contradict, name_forms, party_clues, same_person_edges
 from chronoloom.plans.phones.contacts import CUSTOMER, MASTER, PARTY, PartyData, current_links
 from chronoloom.plans.phones.rules import MASTER_SOURCE, from_master_system
@@ -41,7 +41,7 @@ def cluster_persons(data: PartyData, day: date) -> DataFrame:
     links = current_links(data.bridge, day)
     masters = keys.where("is_master").select(F.col("node").alias(PARTY), F.col("node").alias(CUSTOMER))
     merges = with_keys(with_keys(links, masters, [PARTY]), masters, [CUSTOMER]).toDF("a", "b")
-    clues = materialize(party_clues(name_forms(data.parties), data.contacts, DECISIVE_CLUES + SUGGESTIVE_CLUES))
+    clues = party_clues(name_forms(data.parties), data.contacts, DECISIVE_CLUES + SUGGESTIVE_CLUES)
     edges = union_all([merges, same_person_edges(clues)])
     groups = materialize(connected_components(keys, edges).withColumnRenamed("node", PARTY).drop("component_size"))
     hints = clues.where(F.col("clue").isin(SUGGESTIVE_CLUES)).select(PARTY, *CLUE, "spelled")
@@ -101,10 +101,12 @@ def _hosts_of_masterless(groups: DataFrame, links: DataFrame, hints: DataFrame)
     linked_hosts = hosts.where("is_master").withColumnRenamed(PARTY, CUSTOMER)
     by_link = lookup(lookup(homeless, links, [PARTY], "inner"), linked_hosts, [CUSTOMER], "inner")
     by_link = by_link.groupBy("component", "host").agg(F.count("*").alias("links"))
-    held = lookup(hints, hosts, [PARTY], "inner").groupBy(*CLUE, "host")
+    # Only the hints that a component without a master has can place one, so no others are shuffled.
+    sought = materialize(lookup(possibly_with_keys(hints, homeless, [PARTY]), homeless, [PARTY], "inner").distinct())
+    held = lookup(possibly_with_keys(hints, sought, CLUE), hosts, [PARTY], "inner").groupBy(*CLUE, "host")
     held = materialize(held.agg(F.collect_set("spelled").alias("spellings")))
     bearers = held.groupBy(*CLUE).agg(F.count("*").alias("bearers"))
-    sought = materialize(lookup(lookup(hints, homeless, [PARTY], "inner").distinct(), bearers, CLUE, "inner"))
+    sought = materialize(lookup(sought, bearers, CLUE, "inner"))
 
     # No other host can beat one with a link or a hint of its own, so only these are weighed where there are any.
     by_own_hint = _votes(lookup(sought.where("bearers = 1"), held, CLUE, "inner"), "component")

@@ -9,7 +9,7 @@ from chronoloom.plans.parties.matching import proposed_masters
 from chronoloom.plans.parties.rebuild import rebuild_bridge
 from chronoloom.plans.phones.contacts import PartyData, current_links
 from chronoloom.sources.schemas import ACCOUNT_MODEL, BRIDGE, CONTACTS, no_rows
-from tests.support import bag, data_dir, frame
+from tests.support import bag, data_dir, frame, recorded_shuffles, rows_with
 
 LONG_AGO = date(2020, 1, 1)
 
@@ -136,3 +136,13 @@ def test_withheld_links_are_found_again_and_a_second_rebuild_changes_nothing(spa
 
     again = rebuild_bridge(replace(data, bridge=rebuilt.drop("change")), str(tmp_path), RUN_DAY)
     assert again.where("change <> 'kept'").count() == 0
+
+
+def test_hints_that_no_unplaced_local_has_are_not_shuffled(spark, tmp_path):
+    # Made-up people.
+    people = [(n, "MDMP", f"Фамилия{n} Имя{n} Отчество", n, f"+7000111{n:04}", None) for n in range(1, 101)]
+    people.append((200, "WAYN", "Фамилия7 И.О.", 500, None, None))
+    with recorded_shuffles(spark) as shuffles:
+        rebuilt = rebuild_bridge(party_data(spark, people), str(tmp_path), RUN_DAY)
+    assert bag(current_links(rebuilt, RUN_DAY)) == bag([(200, 7)])
+    assert 0 < rows_with(shuffles, "clue", "host") < 20
