@@ -23,6 +23,7 @@ LOADS = [
     "stream_warehouse_refresh",
     "stage_increment_by_pair",
     "warehouse_rebuild",
+    "history_after_closing",
 ]
 
 
