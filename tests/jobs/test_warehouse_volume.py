@@ -24,6 +24,7 @@ LOADS = [
     "stage_increment_by_pair",
     "warehouse_rebuild",
     "history_after_closing",
+    "history_load",
 ]
 
 
