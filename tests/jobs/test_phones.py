@@ -120,7 +120,7 @@ def test_merging_leaves_the_newly_built_history_and_is_repeatable(data, spark, t
     assert bag(history_table(spark, target).read()) == bag(publish_phone_history(data, str(tmp_path / "built"), AS_OF))
 
 
-@pytest.mark.parametrize("extend_end", [True])
+@pytest.mark.parametrize("extend_end", [True, False])
 def test_the_elections_get_more_tasks_as_the_contacts_grow(spark, odd_dir, extend_end):
     data = PartyData.in_folder(spark, odd_dir)
     elected = elected_contacts(data, RUN_TIME)
