@@ -25,6 +25,7 @@ LOADS = [
     "warehouse_rebuild",
     "history_after_closing",
     "history_load",
+    "mart_outdated",
 ]
 
 
