@@ -26,6 +26,7 @@ LOADS = [
     "history_after_closing",
     "history_load",
     "mart_outdated",
+    "stage_increment",
 ]
 
 
