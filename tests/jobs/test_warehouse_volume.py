@@ -27,6 +27,7 @@ LOADS = [
     "history_load",
     "mart_outdated",
     "stage_increment",
+    "opened_versions",
 ]
 
 
