@@ -28,6 +28,7 @@ LOADS = [
     "mart_outdated",
     "stage_increment",
     "opened_versions",
+    "mart_actual",
 ]
 
 
