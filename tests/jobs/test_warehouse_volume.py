@@ -30,6 +30,7 @@ LOADS = [
     "opened_versions",
     "mart_actual",
     "mart_out_of_stock",
+    "calendar_load",
 ]
 
 
