@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoloom.functions import constant
-from chronoloom.operators.joins import lookup, union_all
+from chronoloom.operators.joins import lookup, split_by_keys, union_all
 from chronoloom.scratch import materialize
 
 MAX_EDITS = 2
@@ -37,23 +37,27 @@ def close_pairs(texts: DataFrame, crowded_above: int = 64) -> DataFrame:
     entries = (
         texts.select("text", F.inline(constant(_ROLES, "array<struct<longer: boolean, extra: int>>")))
         .withColumns({"rest": F.col("text"), "bucket": F.length("text") - F.col("extra")})
+        .withColumn("moved", F.col("extra") > 0)
         .where(F.col("bucket") >= 0)
     )
-    smaller_side = F.least(F.count_if("longer"), F.count_if(~F.col("longer")))
 
     found = []
     while True:
         entries = _split_buckets(entries)
+        # A shorter text is in its bucket as a longer one too, so the shorter ones are the smaller side.
         crowded = materialize(
-            entries.groupBy("bucket")
-            .agg(smaller_side.alias("rows"), F.min(_size()).alias("size"))
+            entries.where(~F.col("longer"))
+            .groupBy("bucket")
+            .agg(F.count("*").alias("rows"), F.min(_size()).alias("size"))
             .where((F.col("rows") > crowded_above) & (F.col("size") > MAX_EDITS))
             .select("bucket")
         )
-        found.append(_compare(lookup(entries, crowded, ["bucket"], "left_anti")))
         if crowded.isEmpty():
-            return union_all(found).distinct()
-        entries = materialize(lookup(entries, crowded, ["bucket"], "left_semi"))
+            return union_all([*found, _compare(entries)]).distinct()
+        sparse, doubtful = split_by_keys(entries, crowded, ["bucket"])
+        doubtful = materialize(lookup(doubtful, crowded.withColumn("crowded", F.lit(True)), ["bucket"]))
+        found.append(_compare(sparse.unionByName(doubtful.where(F.isnull("crowded")).drop("crowded"))))
+        entries = doubtful.where("crowded").drop("crowded")
 
 
 def _size() -> Column:
@@ -82,6 +86,7 @@ def _split_buckets(entries: DataFrame) -> DataFrame:
             "text",
             "longer",
             "extra",
+            (F.col("moved") | (shift != 0)).alias("moved"),
             F.concat(first_out, second_out).alias("rest"),
             F.xxhash64("bucket", first, second, head, middle, tail).alias("bucket"),
         )
@@ -89,11 +94,14 @@ def _split_buckets(entries: DataFrame) -> DataFrame:
 
 
 def _compare(entries: DataFrame) -> DataFrame:
+    """A longer entry whose parts have not `moved` repeats a shorter one, which stands in for it."""
     shorter = entries.where(~F.col("longer")).select("bucket", "text")
-    longer = entries.where("longer").select("bucket", "extra", F.col("text").alias("other"))
+    moved = entries.where("moved").select("bucket", "text")
+    is_in_order = (F.length("text") < F.length("other")) | (F.col("text") < F.col("other"))
+    met = (shorter.alias("a").join(longer.alias("b"), "bucket") for longer in (shorter, moved))
     return (
-        shorter.join(longer, "bucket")
-        .where((F.col("extra") > 0) | (F.col("text") < F.col("other")))
+        union_all(pairs.toDF("bucket", "text", "other") for pairs in met)
+        .where(is_in_order)
         .select(
             F.least("text", "other").alias("text_a"),
             F.greatest("text", "other").alias("text_b"),

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 
 from chronoloom.operators.similarity import close_pairs
-from tests.support import bag, frame
+from tests.support import bag, frame, recorded_shuffles, rows_with
 
 LETTERS = "abё𝔵"
 
@@ -33,3 +33,12 @@ def test_all_pairs_within_two_edits_are_found_and_no_others(spark, crowded_above
     distances = ((a, b, edit_distance(a, b)) for a, b in combinations(texts, 2) if abs(len(a) - len(b)) <= 2)
     found = close_pairs(frame(spark, zip(texts), "text string"), crowded_above)
     assert bag(found) == bag(pair for pair in distances if pair[2] <= 2)
+
+
+def test_a_text_is_shuffled_once_per_bucket(spark, tmp_path):
+    random = Random(2)
+    texts = {"".join(random.choices(LETTERS, k=24)) for _ in range(100)}
+    with recorded_shuffles(spark) as shuffles:
+        close_pairs(frame(spark, zip(texts), "text string")).write.parquet(str(tmp_path / "pairs"))
+    # Six buckets as the shorter of a pair, and 22 more as the longer. Only the six are counted beforehand.
+    assert rows_with(shuffles, "bucket") <= (6 + 28) * len(texts)
