@@ -31,6 +31,7 @@ LOADS = [
     "mart_actual",
     "mart_out_of_stock",
     "calendar_load",
+    "mart_deleted",
 ]
 
 
