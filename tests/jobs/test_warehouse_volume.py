@@ -32,6 +32,7 @@ LOADS = [
     "mart_out_of_stock",
     "calendar_load",
     "mart_deleted",
+    "mart_stopped",
 ]
 
 
