@@ -75,6 +75,8 @@ MARTS = {
     "deleted": DATED_VERSION,
 }
 
+_BACKFILL = "backfill-of-history"
+
 
 class ProductHistory:
     """Versions are only ever appended, so a load writes what it staged and no more.
@@ -149,6 +151,18 @@ class Warehouse:
         if staged := self.stage.commits():
             self.history.load(self.stage.rows_of(staged[-1]), _stage_label(staged[-1]))
 
+    def backfill(self, log: DataFrame) -> None:
+        """Load all runs of the log into a new or reset warehouse, leaving stage and history as the daily runs would.
+
+        Each run's stage would be replaced by the next one's, so only the last is written.
+        """
+        if self.history.versions.labelled():
+            raise ValueError(f"{self.location} has been loaded before; reset it first")
+        with scratch_scope(self.spark):
+            self.history.load(self._unheld(log), _BACKFILL)
+        loaded = self.history.versions.read().withColumnRenamed(VALID_FROM, RUN)
+        self.stage.replace(loaded.where(F.col(RUN) == overall(log, F.max(RUN))), _BACKFILL)
+
     def load_calendar(self) -> None:
         self.calendar.replace(history_calendar(self.history.versions.read()))
 
@@ -251,4 +265,5 @@ def rows_per_run(log: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _stage_label(staged: Commit) -> str:
-    return f"stage-{staged.number}"
+    """The label under which history takes this stage. That of a backfill is in history before it is written."""
+    return _BACKFILL if staged.label == _BACKFILL else f"stage-{staged.number}"

@@ -268,8 +268,7 @@ def earlier_runs(log: DataFrame) -> DataFrame:
 def stored_history(log: DataFrame, match: Match = "separate") -> Warehouse:
     """A new warehouse whose history holds all runs of the log."""
     warehouse = Warehouse(log.sparkSession, work_folder(log.sparkSession, "warehouse"), match)
-    warehouse.load_stage(log)
-    warehouse.load_history()
+    warehouse.backfill(log)
     return warehouse
 
 

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronoloom.catalog import all_queries
-from chronoloom.sources.schemas import LOG_TABLE
+from chronoloom.plans.warehouse.layers import Warehouse
+from chronoloom.sources.schemas import CHANGE_LOG, LOG_TABLE
 from chronoloom.sources.tables import publish
-from tests.jobs.test_warehouse import LOG, RUNS, at
-from tests.support import recorded_shuffles, rows_with, write_tables
+from tests.jobs.test_warehouse import LOG, RUNS, at, changes_in
+from tests.support import bag, frame, recorded_shuffles, recorded_writes, rows_with, stop_at_write_to, write_tables
 
 LIFE = list(zip(["out of stock", "stopped", "stopped"], "IUD", RUNS))
 DISTINCT_CHANGES = [
@@ -34,6 +35,9 @@ LOADS = [
     "mart_deleted",
     "mart_stopped",
 ]
+BACKFILLED = [
+    "warehouse_daily_refresh",
+]
 
 
 @pytest.mark.parametrize("name", LOADS)
@@ -47,3 +51,34 @@ def test_hashes_are_shuffled_only_for_the_few_rows_whose_content_recurs(spark, t
 def test_a_stored_hash_takes_little_more_than_its_32_bytes(spark, tmp_path):
     publish(spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("hash")), str(tmp_path))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 40 * 5000
+
+
+@pytest.mark.parametrize("name", BACKFILLED)
+def test_the_earlier_runs_are_written_once_on_their_way_into_history(spark, tmp_path, name):
+    log = LOG + [row for row in DISTINCT_CHANGES if row[7] == RUNS[0]]
+    with recorded_writes() as files:
+        all_queries()[name](spark, write_tables(tmp_path, {LOG_TABLE: log}))
+    below_the_marts = sum(file.rows for file in files if "hash" in file.columns and "/report/" not in file.folder)
+    assert len(log) <= below_the_marts < 1.1 * len(log)
+
+
+def test_a_backfill_leaves_the_history_of_a_staged_load_and_the_last_run_staged_and_merged(spark, tmp_path):
+    log = frame(spark, LOG, CHANGE_LOG)
+    filled, staged = (Warehouse(spark, str(tmp_path / name)) for name in ("filled", "staged"))
+    filled.backfill(log)
+    staged.load_stage(log)
+    for warehouse in (filled, staged):
+        warehouse.load_history()
+        with pytest.raises(ValueError, match="loaded before"):
+            warehouse.backfill(log)
+    assert bag(filled.history.read()) == bag(staged.history.read())
+    assert sorted(changes_in(filled.stage)) == [10]
+
+
+def test_a_run_after_a_stopped_backfill_loses_and_doubles_nothing(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with stop_at_write_to("stage/products"):
+        warehouse.backfill(frame(spark, LOG[:8], CHANGE_LOG))
+    warehouse.load_stage(frame(spark, LOG, CHANGE_LOG))
+    warehouse.load_history()
+    assert sorted(changes_in(warehouse.stage)) == [10] and warehouse.history.versions.read().count() == 9

@@ -127,6 +127,29 @@ def rows_with(shuffles: Iterable[Shuffle], *columns: str) -> int:
     return sum(shuffle.rows for shuffle in shuffles if shuffle.columns.issuperset(columns))
 
 
+class WrittenFile(NamedTuple):
+    folder: str
+    columns: set[str]
+    rows: int
+    codec: str
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[WrittenFile]]:
+    """List the non-empty Parquet files that a block writes, those of intermediate results included."""
+    files, write = [], DataFrameWriter.parquet
+
+    def write_and_record(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        for footer in map(pq.read_metadata, Path(path.removeprefix("file:")).rglob("*.parquet")):
+            if footer.num_rows:
+                codec = footer.row_group(0).column(0).compression
+                files.append(WrittenFile(path, set(footer.schema.names), footer.num_rows, codec))
+
+    with patch.object(DataFrameWriter, "parquet", write_and_record):
+        yield files
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
