@@ -26,7 +26,7 @@ from chronoloom.operators.load_history import (
 )
 from chronoloom.plans.warehouse.log import HASHED_LOG, IMAGE, hashed, with_hash
 from chronoloom.plans.warehouse.marts import all_marts, history_calendar
-from chronoloom.scratch import materialize, scratch_scope
+from chronoloom.scratch import materialize, scratch_scope, work_folder
 from chronoloom.session import side_by_side
 from chronoloom.sources.inputs import read_path, spread
 from chronoloom.sources.schemas import (
@@ -41,7 +41,7 @@ from chronoloom.sources.schemas import (
     optional,
     required,
 )
-from chronoloom.sources.tables import Commit, Table, added_since
+from chronoloom.sources.tables import Commit, Table, added_since, publish
 
 CHANGE = StructType([HASHED_LOG[name] for name in ["id", *IMAGE, OPERATION, "load_dttm", "hash"]])
 STAGE = StructType([*CHANGE, HASHED_LOG[RUN]])
@@ -93,7 +93,8 @@ class ProductHistory:
         """All versions with their ends. Several readers can share one stored result of `last_closings`."""
         versions = self.versions.read()
         closings = last_closings(versions) if closings is None else closings
-        return hashed(close_versions(versions.withColumn(VALID_TO, instant(OPEN_TIME)), closings)).select(HISTORY.names)
+        closed = close_versions(versions.withColumn(VALID_TO, instant(OPEN_TIME)), closings)
+        return mark_tombstones(hashed(closed), "update_dttm").select(HISTORY.names)
 
     def truncate(self) -> None:
         self.versions.truncate()
@@ -170,7 +171,9 @@ class Warehouse:
         """Replace the named marts. History is shuffled once for all of them, without its hashes."""
         with scratch_scope(self.spark):
             history = self.history.read().drop("hash", "deleted_flg", "deleted_dttm")
-            rows = all_marts(materialize(history) if len(names) > 1 else history, self.calendar.read(), as_of)
+            if len(names) > 1:
+                history = publish(history, work_folder(self.spark, "versions"))
+            rows = all_marts(history, self.calendar.read(), as_of)
             side_by_side(self.spark, {name: partial(self.marts[name].replace, hashed(rows[name])) for name in names})
 
     def load_all(self, log: DataFrame, as_of: datetime, label: str = "") -> None:

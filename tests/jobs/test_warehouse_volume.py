@@ -82,3 +82,11 @@ def test_a_run_after_a_stopped_backfill_loses_and_doubles_nothing(spark, tmp_pat
     warehouse.load_stage(frame(spark, LOG, CHANGE_LOG))
     warehouse.load_history()
     assert sorted(changes_in(warehouse.stage)) == [10] and warehouse.history.versions.read().count() == 9
+
+
+def test_the_stream_shuffles_no_deletion_marks_and_compresses_the_history_that_its_marts_share(spark, tmp_path):
+    folder = write_tables(tmp_path, {LOG_TABLE: LOG})
+    with recorded_shuffles(spark) as shuffles, recorded_writes() as files:
+        publish(all_queries()["stream_warehouse_refresh"](spark, folder), f"{folder}/result")
+    assert rows_with(shuffles, "deleted_dttm") == 0 < rows_with(shuffles, "valid_from_dttm")
+    assert {file.codec for file in files if "valid_to_dttm" in file.columns} == {"ZSTD"}
