@@ -109,7 +109,7 @@ class ProductHistory:
         stored = self.versions.read().withColumnRenamed(VALID_FROM, RUN).select(STAGE.names)
         write, rows = self.versions.append, stage.select(STAGE.names)
         with scratch_scope(stage.sparkSession):
-            if self.versions.exists() and not stored.where(F.col(RUN) > overall(rows, F.min(RUN))).isEmpty():
+            if not stored.isEmpty() and not stored.where(F.col(RUN) > overall(rows, F.min(RUN))).isEmpty():
                 together = stored.union(rows)
                 due = stage_increment(together, no_rows(stage.sparkSession, STORED_VERSION), match=self.match)
                 if due.count() < together.count():
@@ -200,9 +200,7 @@ class Warehouse:
     def reload_all(self, log: DataFrame, as_of: datetime) -> None:
         """Start from empty tables and leave them as the log's last daily run would, with only that run staged."""
         self.reset()
-        all_runs = materialize(self._unheld(log))
-        staged = self.stage.replace(all_runs.where(F.col(RUN) == overall(log, F.max(RUN))))
-        self.history.load(all_runs, _stage_label(staged))
+        self.backfill(log)
         self.load_calendar()
         self.load_marts(as_of)
 
@@ -238,8 +236,7 @@ def rebuild_warehouse(
     """Empty all layers and reload the whole log as its runs loaded it. Return the rows that each run affected."""
     log = read_path(spark, log_path, CHANGE_LOG)
     warehouse = Warehouse(spark, location, match)
-    with scratch_scope(spark):
-        warehouse.reload_all(log, run_time)
+    warehouse.reload_all(log, run_time)
     return rows_per_run(log, warehouse.history.read())
 
 
