@@ -34,11 +34,13 @@ def absent_rows(log: DataFrame, history: DataFrame, identity: Sequence[str]) ->
 
     Only the versions from the log's first run on are compared, so the cost follows the part of the log that is given.
     Runs after the last stored one need no comparison. Of the others, whole rows are shuffled only if they seem absent.
+    The rest travel as their key, which is the first column of `identity`, their run and one digest of all else.
     """
-    digest = F.xxhash64("hash").alias("_digest")
+    key, *others = identity
+    digest, keys = F.xxhash64(*others, "hash").alias("_digest"), [key, RUN, "_digest"]
     recent = history.where(F.col(VALID_FROM) >= overall(log, F.min(RUN)))
-    held = recent.select(*identity, F.col(VALID_FROM).alias(RUN), digest)
-    held, keys = held.where(all_of(F.col(name).isNotNull() for name in held.columns)), held.columns
+    identified = recent.where(all_of(F.col(name).isNotNull() for name in identity))
+    held = identified.select(key, F.col(VALID_FROM).alias(RUN), digest)
     is_past = F.col(RUN) <= overall(history, F.max(VALID_FROM))
     past = log.where(is_past).select("*", digest)
     sides = union_all([past.select(keys).withColumn("_held", F.lit(False)), held.withColumn("_held", F.lit(True))])

@@ -38,6 +38,7 @@ LOADS = [
 BACKFILLED = [
     "warehouse_daily_refresh",
     "warehouse_rebuild",
+    "history_after_closing",
 ]
 
 
@@ -91,3 +92,14 @@ def test_the_stream_shuffles_no_deletion_marks_and_compresses_the_history_that_i
         publish(all_queries()["stream_warehouse_refresh"](spark, folder), f"{folder}/result")
     assert rows_with(shuffles, "deleted_dttm") == 0 < rows_with(shuffles, "valid_from_dttm")
     assert {file.codec for file in files if "valid_to_dttm" in file.columns} == {"ZSTD"}
+
+
+def test_comparing_a_loaded_log_shuffles_capture_times_only_for_the_rows_that_history_lacks(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load_stage(frame(spark, LOG + DISTINCT_CHANGES, CHANGE_LOG))
+    warehouse.load_history()
+    captured_again = (11, *LOG[0][1:6], at(5, 11), LOG[0][7])
+    with recorded_shuffles(spark) as shuffles:
+        warehouse.load_stage(frame(spark, [*LOG, *DISTINCT_CHANGES, captured_again], CHANGE_LOG))
+    assert bag(warehouse.stage.read().select("id", "load_dttm")) == bag([(1, at(5, 11))])
+    assert rows_with(shuffles, "load_dttm") < len(DISTINCT_CHANGES) / 10 < rows_with(shuffles)
