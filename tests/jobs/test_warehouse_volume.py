@@ -39,6 +39,7 @@ BACKFILLED = [
     "warehouse_daily_refresh",
     "warehouse_rebuild",
     "history_after_closing",
+    "history_load",
 ]
 
 
