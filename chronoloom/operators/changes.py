@@ -9,7 +9,7 @@ from chronoloom.functions import ColumnOrName, column
 from chronoloom.functions.logic import holds
 from chronoloom.operators.aggregates import last_key
 from chronoloom.operators.joins import lookup
-from chronoloom.operators.ordered import number_rows
+from chronoloom.operators.ordered import number_rows, tasks_for
 
 # A change carries the new row if it is an insert or update, and the old row if it is a delete.
 OPERATION = "operation_type"
@@ -62,10 +62,16 @@ def capture_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def diff_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Return each distinct row that only one side has, with `action` 'insert' if it is new and 'delete' if old."""
+def diff_rows(old: DataFrame, new: DataFrame, expected_rows: int = 0) -> DataFrame:
+    """Return each distinct row that only one side has, with `action` 'insert' if it is new and 'delete' if old.
+
+    For whole tables, give a rough size of both sides together as `expected_rows`. They are then dealt out to enough
+    tasks before they are grouped. Otherwise a task holds all rows of its file split, however well that was compressed.
+    """
     columns = new.columns
     sides = old.select(*columns, F.lit(True).alias("_is_old")).unionByName(new.withColumn("_is_old", F.lit(False)))
+    if (tasks := tasks_for(new.sparkSession, expected_rows)) > 1:
+        sides = sides.repartition(max(tasks, new.sparkSession.sparkContext.defaultParallelism), *columns)
     return (
         sides.groupBy(*columns)
         .agg(F.bool_and("_is_old").alias("_only_old"), F.bool_or("_is_old").alias("_in_old"))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chronoloom.functions import ColumnOrName, column, constant
@@ -197,6 +197,11 @@ class OrderedGroups:
         return summaries.select(*self._partition, *far)
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks a step needs that holds this many rows in memory."""
+    return math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0) -> DataFrame:
     """Add the column `name`, counting all rows in `order` from `after + 1`, without a single-task sort.
 
@@ -242,7 +247,7 @@ def _find_cuts(
     rate = min(1.0, _SAMPLED_ROWS_PER_SLICE / min_slice_rows)
     sizes = rows.select(*keys).sample(rate, seed=1).groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
     total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
-    tasks = math.ceil((total or 0) / int(settings.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    tasks = tasks_for(rows.sparkSession, total or 0)
     partitions = max(tasks, int(settings.get("spark.sql.shuffle.partitions")))
     slice_rows = max(min_slice_rows, (total or 0) / (_SLICES_PER_PARTITION * partitions))
     if (largest or 0) <= 2 * slice_rows:

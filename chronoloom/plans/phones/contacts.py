@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chronoloom.functions.logic import decode, holds
 from chronoloom.functions.validity import START, valid_at, valid_on
 from chronoloom.operators.joins import flag_keys, lookup, with_keys
+from chronoloom.operators.ordered import OrderedGroups
 from chronoloom.operators.periods import value_on_day, winning_timeline
 from chronoloom.plans.phones.rules import (
     DEFAULT_WEIGHTS,
@@ -96,8 +97,12 @@ def rekey_contacts(contacts: DataFrame, routes: DataFrame, weights: Weights = DE
 
 
 def consolidate(data: PartyData, as_of: datetime, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
-    """The distinct contacts, of every type and date, that all systems hold for the current individuals."""
-    return rekey_contacts(data.contacts, routes_to_individuals(data, as_of), weights).distinct()
+    """The distinct contacts, of every type and date, that all systems hold for the current individuals.
+
+    Repeats are dropped in tasks sized by their rows. A plain `distinct` would hold each join task's rows a second time.
+    """
+    rekeyed = rekey_contacts(data.contacts, routes_to_individuals(data, as_of), weights)
+    return OrderedGroups.of(rekeyed, CONTACTS.names, [START], like=data.contacts, distinct=True).rows
 
 
 def current_links(bridge: DataFrame, day: date) -> DataFrame:

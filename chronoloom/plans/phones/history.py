@@ -126,7 +126,9 @@ def merge_phone_history(
     """Bring the table at `target` up to `run_time` by writing only what changed, and return those changes."""
     table = history_table(data.contacts.sparkSession, target)
     with scratch_scope(table.spark):
-        changes = diff_rows(table.read(), collapse(elected_contacts(data, run_time, weights), extend_end))
+        published, due = table.read(), collapse(elected_contacts(data, run_time, weights), extend_end)
+        stored_rows = sum(table.rows_of(commit).count() for commit in table.live_commits())
+        changes = diff_rows(published, due, expected_rows=stored_rows + data.contacts.count())
         return table.rows_of(table.merge(changes)).select(changes.columns)
 
 

@@ -1,13 +1,14 @@
 import re
 from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
 from chronoloom.functions.times import OPEN_DATE as OPEN
 from chronoloom.operators.ordered import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING
 from chronoloom.plans import RUN_TIME
-from chronoloom.plans.phones.contacts import PartyData
+from chronoloom.plans.phones.contacts import PartyData, consolidate, rekey_contacts, routes_to_individuals
 from chronoloom.plans.phones.history import (
     collapse,
     elected_contacts,
@@ -18,7 +19,8 @@ from chronoloom.plans.phones.history import (
 from chronoloom.plans.phones.rules import DEFAULT_WEIGHTS, INDIVIDUAL
 from chronoloom.plans.quality.parties import election_faults
 from chronoloom.sources.schemas import BRIDGE, CONTACTS
-from tests.support import bag, final_plan, frame, settings
+from chronoloom.sources.tables import KeyedTable
+from tests.support import bag, final_plan, frame, plan_of, settings
 
 AS_OF = datetime(2024, 1, 15, 12)
 
@@ -129,3 +131,30 @@ def test_the_elections_get_more_tasks_as_the_contacts_grow(spark, odd_dir, exten
         tasks = [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", final_plan(history))]
     assert len(tasks) >= 2 and min(tasks) >= 8
     assert bag(history) == bag(collapse(elected, extend_end))
+
+
+def test_repeated_contacts_are_dropped_in_more_tasks_as_the_contacts_grow(spark, odd_dir, slicing):
+    data = PartyData.in_folder(spark, odd_dir)
+    data = replace(data, contacts=data.contacts.crossJoin(spark.range(5)).drop("id"))
+    with settings(spark, {TASK_ROWS_SETTING: data.contacts.count() // 16}):
+        with settings(spark, {} if slicing else {MIN_SLICE_ROWS_SETTING: 32}):
+            contacts = consolidate(data, RUN_TIME)
+    tasks = re.search(r"(\d+)\), REPARTITION_BY_NUM", plan_of(contacts))
+    assert tasks and int(tasks[1]) >= 16
+    assert bag(contacts) == bag(rekey_contacts(data.contacts, routes_to_individuals(data, RUN_TIME)).distinct())
+
+
+def test_a_merge_groups_both_histories_only_after_dealing_them_out_to_enough_tasks(spark, odd_dir, tmp_path):
+    data, target = PartyData.in_folder(spark, odd_dir), str(tmp_path)
+    old = bag(publish_phone_history(data, target, datetime(2024, 6, 1, 12)))
+    new = bag(collapse(elected_contacts(data, RUN_TIME)))
+    small_tasks = settings(spark, {TASK_ROWS_SETTING: (len(old) + len(new)) // 8})
+    with small_tasks, patch.object(KeyedTable, "merge", autospec=True, side_effect=KeyedTable.merge) as merge:
+        changes = merge_phone_history(data, target, RUN_TIME)
+
+    plan = plan_of(merge.call_args.args[1])
+    _, last_shuffle, before_it = re.split(r"(Exchange hashpartitioning.*)", plan, maxsplit=1)
+    tasks = re.search(r"(\d+)\), REPARTITION_BY_NUM", last_shuffle)
+    assert tasks and int(tasks[1]) >= 8 and "HashAggregate" not in before_it
+    due = [*(("insert", *row) for row in new - old), *(("delete", *row) for row in old - new)]
+    assert due and bag(changes) == bag(due)
