@@ -40,6 +40,7 @@ BACKFILLED = [
     "warehouse_rebuild",
     "history_after_closing",
     "history_load",
+    "mart_outdated",
 ]
 
 
