@@ -41,6 +41,7 @@ BACKFILLED = [
     "history_after_closing",
     "history_load",
     "mart_outdated",
+    "stage_increment",
 ]
 
 
