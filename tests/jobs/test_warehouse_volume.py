@@ -42,6 +42,7 @@ BACKFILLED = [
     "history_load",
     "mart_outdated",
     "stage_increment",
+    "opened_versions",
 ]
 
 
