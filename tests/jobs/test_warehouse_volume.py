@@ -43,6 +43,7 @@ BACKFILLED = [
     "mart_outdated",
     "stage_increment",
     "opened_versions",
+    "mart_actual",
 ]
 
 
