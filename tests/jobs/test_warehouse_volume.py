@@ -45,6 +45,7 @@ BACKFILLED = [
     "opened_versions",
     "mart_actual",
     "mart_out_of_stock",
+    "calendar_load",
 ]
 
 
