@@ -46,6 +46,7 @@ BACKFILLED = [
     "mart_actual",
     "mart_out_of_stock",
     "calendar_load",
+    "mart_deleted",
 ]
 
 
