@@ -47,6 +47,7 @@ BACKFILLED = [
     "mart_out_of_stock",
     "calendar_load",
     "mart_deleted",
+    "mart_stopped",
 ]
 
 
